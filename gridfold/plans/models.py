@@ -1,0 +1,192 @@
+"""Models fitted on the series and on the pixels."""
+
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gridfold import catalog
+from gridfold.functions.cells import clamp
+from gridfold.functions.dates import leading_date, month_number, month_start
+from gridfold.functions.values import is_present, none_null
+from gridfold.functions.variables import unit_scale
+from gridfold.operators.imagery import Collection
+from gridfold.operators.observations import SENSOR_NAMES, loadable_rows
+from gridfold.operators.regression import least_squares, varies
+from gridfold.operators.series import observed_months, variables_side_by_side
+from gridfold.runtime import materialize, run_together
+from gridfold.schemas import SERIES, ZONE
+from gridfold.sinks.outputs import Outputs
+from gridfold.sources.tables import read_table, read_tables
+
+CLIMATE_VARIABLES = ("pr", "tmmx")
+COVER_FEATURES = ("afg", "pfg", "shr", "tre")
+
+# How greenness responds to weather: to amounts in proportion to their normal, to temperature in kelvin.
+WEATHER_ANOMALIES = {
+    "pr": "try_divide(pr - pr_normal, pr_normal)",
+    "etr": "try_divide(etr - etr_normal, etr_normal)",
+    "tmmx": "tmmx - tmmx_normal",
+}
+WEATHER_LAGS = (0, 1, 2, 3)
+LEAST_TRAINING_YEARS = 3
+
+_CLUSTERING_SEEDS = (1, 2, 3)
+_ZONES_PER_PARTITION = 20_000
+
+
+def climate_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None, regions: int = 5) -> DataFrame:
+    """Cluster the zones by their standardised monthly means of precipitation and temperature.
+
+    Returns each zone's ``region`` and its ``distance`` from the region's mean; saves scaling and means.
+    """
+    months = observed_months(read_table(spark, data_dir, "stored_historical"))
+    names = [f"{variable}_{month:02d}" for variable in sorted(CLIMATE_VARIABLES) for month in range(1, 13)]
+    profiles = materialize(
+        months.where(F.col("variable").isin(*CLIMATE_VARIABLES))
+        .groupBy(*SERIES, F.month("date").alias("month"))
+        .agg(F.avg("value").alias("mean"))
+        .groupBy(*ZONE)
+        .agg(F.expr("sort_array(collect_list(struct(variable, month, mean))).mean").alias("profile"))
+        .where(F.size("profile") == len(names))
+    )
+    outputs = Outputs(spark, out_dir)
+    scaling = outputs.save(
+        "models/region_scaling",
+        profiles.select(F.posexplode("profile").alias("position", "value"))
+        .groupBy(F.get(F.lit(names), "position").alias("feature"))
+        .agg(
+            F.count("*").alias("zones"),
+            F.avg("value").alias("mean"),
+            F.when(varies("value"), 1 / F.stddev_pop("value")).otherwise(0.0).alias("factor"),
+        ),
+    )
+    scales = sorted(scaling.collect())
+    if not scales:
+        return profiles.selectExpr(*ZONE, "0 AS region", "0D AS distance")
+    standardised = ", ".join(f"(profile[{n}] - ({s.mean!r}D)) * {s.factor!r}D" for n, s in enumerate(scales))
+    members = _cluster(profiles.withColumn("profile", F.expr(f"array({standardised})")), scales[0].zones, regions)
+    centre = F.expr(f"array({', '.join(f'avg(profile[{n}])' for n in range(len(names)))})")
+    centres = outputs.save("models/region_means", members.groupBy("region").agg(centre.alias("centre")))
+    distance = "sqrt(aggregate(zip_with(profile, centre, (p, c) -> p - c), 0D, (sum, d) -> sum + d * d))"
+    return members.join(centres, "region").selectExpr(*ZONE, "region", f"{distance} AS distance")
+
+
+def ndvi_from_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2016, 1, 1)
+) -> DataFrame:
+    """Predict each zone's monthly greenness from its recent weather, in the years that training left out.
+
+    The ``baseline`` is the zone's mean for the calendar month. One linear model over all zones predicts the
+    departure from it, from the weather anomalies of this and the last months; absent weather counts as
+    normal. The normals and the coefficients are saved.
+    """
+    stored = read_table(spark, data_dir, "stored_historical")
+    training = F.col("date") < test_from
+    normal_columns = [f"{name}_normal" for name in ("ndvi", *WEATHER_ANOMALIES)]
+    same_month = Window.partitionBy(*ZONE, "month")
+    in_time = Window.partitionBy(*ZONE).orderBy("month_number")
+    normals = {f"{name}_normal": F.avg(F.when(training, F.col(name))).over(same_month) for name in ("ndvi", *WEATHER_ANOMALIES)}
+    features = {
+        f"{name}_lag_{lag}": F.coalesce(F.max(name).over(in_time.rangeBetween(-lag, -lag)), F.lit(0.0))
+        for name in WEATHER_ANOMALIES
+        for lag in WEATHER_LAGS
+    }
+    examples = materialize(
+        variables_side_by_side(stored, "ndvi", *WEATHER_ANOMALIES)
+        .repartition(*ZONE)
+        .withColumns({"month": F.month("date"), "month_number": month_number("date")})
+        .withColumns({**normals, "years": F.count(F.when(training, F.col("ndvi"))).over(same_month)})
+        .withColumns({name: F.expr(anomaly) for name, anomaly in WEATHER_ANOMALIES.items()})
+        .withColumns(features)
+        .where(f"ndvi IS NOT NULL AND years >= {LEAST_TRAINING_YEARS}")
+    )
+    coefficients = dict.fromkeys(features, 0.0)
+    if not examples.isEmpty():
+        labelled = examples.where(training).select(
+            array_to_vector(F.array(*features)).alias("features"), F.expr("ndvi - ndvi_normal").alias("label")
+        )
+        model = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False).fit(labelled)
+        coefficients = dict(zip(features, map(float, model.coefficients)))
+
+    outputs = Outputs(spark, out_dir)
+    terms = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
+    run_together(
+        spark,
+        lambda: outputs.save("models/ndvi_coefficients", spark.tvf.explode(terms).toDF("feature", "coefficient")),
+        lambda: outputs.save("models/ndvi_normals", examples.select(*ZONE, "month", *normal_columns).distinct()),
+    )
+    predicted = F.expr(" + ".join(["ndvi_normal", *(f"{name} * {value!r}D" for name, value in coefficients.items())]))
+    return (
+        examples.where(~training)
+        .withColumn("predicted", clamp(predicted, -1.0, 1.0))
+        .selectExpr(*ZONE, "date", "ndvi AS actual", "ndvi_normal AS baseline", "predicted")
+    )
+
+
+def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the line that maps the second vegetation sensor's monthly zonal means onto the first's.
+
+    ``rmse_before`` is the disagreement that pooling the sensors accepts; ``rmse_after`` is what the line leaves.
+    """
+    variable = F.col("variable")
+    first, second = (
+        F.avg(F.when(F.col("product") == sensor, F.col("value"))) * unit_scale(variable) for sensor in SENSOR_NAMES
+    )
+    pairs = (
+        loadable_rows(read_table(spark, data_dir, "observations"))
+        .where(F.col("product").isin(*SENSOR_NAMES) & is_present("value"))
+        .withColumns({"variable": F.lower(variable), "date": month_start(leading_date("date"))})
+        .where(variable.isin(*catalog.INDEX_VARIABLES) & none_null(["id", "date"]))
+        .groupBy(*SERIES, "date")
+        .agg(first.alias("y"), second.alias("x"))
+        .where(none_null(["x", "y"]))
+    )
+    group = ["zone_type", "variable"]
+    lines = pairs.groupBy(*group).agg(
+        F.when(varies("x"), F.regr_slope("y", "x")).alias("slope"),
+        F.when(varies("x"), F.regr_intercept("y", "x")).alias("intercept"),
+    )
+    # Residuals are summed in a second pass: from the moments alone, a close fit would cancel to noise.
+    return (
+        pairs.join(F.broadcast(lines), group)
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("pairs"),
+            F.max("slope").alias("slope"),
+            F.max("intercept").alias("intercept"),
+            F.expr("sqrt(avg(pow(y - x, 2)))").alias("rmse_before"),
+            F.expr("sqrt(avg(pow(y - intercept - slope * x, 2)))").alias("rmse_after"),
+        )
+    )
+
+
+def npp_from_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit total plant productivity on the cover fractions of the same pixels, for every year."""
+    pixels, scenes = read_tables(spark, data_dir, "scene_pixels", "scenes")
+    place = ["cy", "cx", "ts", "grid_id"]
+    total = F.expr(" + ".join(catalog.NPP_VARIABLES)) * catalog.NPP_SCALE
+    cover = Collection(pixels, scenes, [catalog.COVER]).masked_pixels().select(*place, *COVER_FEATURES)
+    productivity = Collection(pixels, scenes, [catalog.NPP]).masked_pixels().select(*place, total.alias("total"))
+    matched = cover.join(productivity.hint("merge"), place).where(none_null([*COVER_FEATURES, "total"]))
+    slopes = (f"slopes[{n}] AS coef_{feature}" for n, feature in enumerate(COVER_FEATURES))
+    fits = least_squares(matched, ["ts"], COVER_FEATURES, "total")
+    return fits.selectExpr("ts", "rows AS pixels", "intercept", *slopes, "rmse")
+
+
+def _cluster(profiles: DataFrame, zones: int, regions: int) -> DataFrame:
+    """Add ``region``, from the best of a few k-means runs.
+
+    Their starts are drawn per partition, so the rows are first laid out in a way that only they decide.
+    """
+    points = materialize(
+        profiles.repartition(zones // _ZONES_PER_PARTITION + 1, *ZONE)
+        .sortWithinPartitions(*ZONE)
+        .withColumn("features", array_to_vector(F.col("profile")))
+    )
+    trials = [KMeans(k=regions, seed=seed, maxIter=100, predictionCol="region") for seed in _CLUSTERING_SEEDS]
+    models = run_together(points.sparkSession, *(lambda trial=trial: trial.fit(points) for trial in trials))
+    return min(models, key=lambda model: round(model.summary.trainingCost / zones, 6)).transform(points)
