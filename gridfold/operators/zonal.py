@@ -20,10 +20,18 @@ _SPAN_BYTES = 96
 class _Strips(NamedTuple):
     """How one grid is cut: strips of ``2 ** shift`` cells, numbered row by row from ``first``."""
 
-    first: int
-    per_row: int
-    rows: int
+    grid: Grid
     shift: int
+    first: int
+
+    @property
+    def per_row(self) -> int:
+        return (self.grid.nx >> self.shift) + 1
+
+    def number(self, column: str) -> Column:
+        """The number of the strip in which a column of the row ``cy`` lies; null off the grid."""
+        on_grid = f"{column} >= 0 AND {column} < {self.grid.nx} AND cy >= 0 AND cy < {self.grid.ny}"
+        return F.expr(f"if({on_grid}, {self.first}L + cy * {self.per_row}L + ({column} >> {self.shift}), NULL)")
 
 
 class ZoneIndex:
@@ -88,21 +96,14 @@ class ZoneIndex:
         )
         first = 0
         for grid_id, spans, cells, label_bytes in sorted(sizes.collect()):
-            grid = grids[grid_id]
             shift = round(math.log2(min(2 * cells / spans, MAX_STRIP_WIDTH)))
-            strips = self._strips[grid_id] = _Strips(first, (grid.nx >> shift) + 1, grid.ny, shift)
-            first += strips.per_row * strips.rows
+            strips = self._strips[grid_id] = _Strips(grids[grid_id], shift, first)
+            first += strips.per_row * strips.grid.ny
             most_listings = min(cells, 2 * spans + (cells >> shift))
             self._size_in_bytes += most_listings * (_SPAN_BYTES + label_bytes)
 
     def _strip_of(self, column: str) -> Column:
-        """The number of the strip in which a column of the row ``cy`` lies; null off the grids' rows."""
-        numbers = {
-            grid_id: F.expr(
-                f"if(cy >= 0 AND cy < {rows}, {first}L + cy * {per_row}L + shiftright({column}, {shift}), NULL)"
-            )
-            for grid_id, (first, per_row, rows, shift) in self._strips.items()
-        }
+        numbers = {grid_id: strips.number(column) for grid_id, strips in self._strips.items()}
         return lookup(F.col("grid_id"), numbers) if numbers else F.col(column).cast("bigint")
 
     def _listed_spans(self) -> DataFrame:

@@ -65,10 +65,12 @@ def climate_regions(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ),
     )
     scales = sorted(scaling.collect())
-    if not scales:
-        return profiles.selectExpr(*ZONE, "0 AS region", "0D AS distance")
-    standardised = ", ".join(f"(profile[{n}] - ({s.mean!r}D)) * {s.factor!r}D" for n, s in enumerate(scales))
-    members = _cluster(profiles.withColumn("profile", F.expr(f"array({standardised})")), scales[0].zones, regions)
+    means, factors = (F.lit([scale[name] for scale in scales]) for name in ("mean", "factor"))
+    profiles = profiles.withColumn("profile", F.transform("profile", lambda value, n: (value - means[n]) * factors[n]))
+    if any(scale.factor for scale in scales):
+        members = _cluster(profiles, scales[0].zones, regions)
+    else:
+        members = profiles.withColumn("region", F.lit(0))
     centre = F.expr(f"array({', '.join(f'avg(profile[{n}])' for n in range(len(names)))})")
     centres = outputs.save("models/region_means", members.groupBy("region").agg(centre.alias("centre")))
     distance = "sqrt(aggregate(zip_with(profile, centre, (p, c) -> p - c), 0D, (sum, d) -> sum + d * d))"

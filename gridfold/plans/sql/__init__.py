@@ -10,22 +10,25 @@ from importlib import resources
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each job that has one."""
-    views = _sql_files("gridfold.plans.sql", "views")
     jobs = _sql_files("gridfold.plans", "sql") | _sql_files("gridfold.streaming", "sql")
-    return {job: _with_views(sql, views) for job, sql in jobs.items()}
+    return {job: with_views(sql) for job, sql in jobs.items()}
 
 
-def _sql_files(package: str, folder: str) -> dict[str, str]:
-    files = sorted((resources.files(package) / folder).iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
+def with_views(sql: str) -> str:
+    """Put the definitions of the views that a statement reads in front of it."""
+    definitions = ",\n".join(f"{name} AS (\n{_VIEWS[name]})" for name in _views_read_by(sql))
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
 
 
-def _views_read_by(sql: str, views: dict[str, str]) -> list[str]:
+def _views_read_by(sql: str) -> list[str]:
     """The views behind a statement, each after those that it reads itself."""
-    named = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in views]
-    return list(dict.fromkeys(view for name in named for view in (*_views_read_by(views[name], views), name)))
+    named = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in _VIEWS]
+    return list(dict.fromkeys(view for name in named for view in (*_views_read_by(_VIEWS[name]), name)))
 
 
-def _with_views(sql: str, views: dict[str, str]) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_read_by(sql, views))
-    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
+def _sql_files(package: str, folder: str) -> dict[str, str]:
+    files = sorted((resources.files(package) / folder).iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
+
+
+_VIEWS = _sql_files(__name__, "views")

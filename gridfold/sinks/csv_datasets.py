@@ -1,6 +1,7 @@
 """Headed CSV output in named datasets."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +36,13 @@ class CsvDatasets:
 
     def folders(self) -> dict[str, str]:
         """The current folder of each dataset."""
-        return {
-            partition.removeprefix("dataset="): self._table.folders([partition])[0]
-            for partition in sorted(self._table.partitions())
-        }
+        return {_dataset(name): self._table.folders([name])[0] for name in sorted(self._table.partitions())}
 
     def read(self) -> DataFrame:
         """Read all datasets back with the types they were written with, behind a ``dataset`` column."""
-        return union_all(
-            [
-                self._table.read([partition]).select(F.lit(partition.removeprefix("dataset=")).alias("dataset"), "*")
-                for partition in sorted(self._table.partitions()) or [""]
-            ]
-        )
+        names = sorted(self._table.partitions()) or [""]
+        return union_all([self._table.read([name]).select(F.lit(_dataset(name)).alias("dataset"), "*") for name in names])
+
+
+def _dataset(partition: str) -> str:
+    return unquote(partition.removeprefix("dataset="))

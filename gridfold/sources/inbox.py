@@ -19,6 +19,7 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loose files under ``inbox/`` if there is such a folder, or else the table ``inbox_files``.
 
     The table holds the same files packed into Parquet, which suits millions of small deliveries better.
+    It also shows empty files, which Spark's file sources pass over when they are loose.
     """
     folder = inbox_folder(spark, data_dir)
     if not folder.exists():

@@ -57,13 +57,14 @@ def open_raster(content: bytes) -> Raster:
     variables = _read_variables(content)
     try:
         data = next(variable for variable in variables.values() if len(variable.dimensions) == 3)
-        time, latitude, longitude = (variables[name] for name in data.dimensions)
+        axes = {name: variable for name, variable in variables.items() if variable.dimensions == (name,)}
+        time, latitude, longitude = (axes[name] for name in data.dimensions)
         if time.attributes.get("calendar", "standard") not in _GREGORIAN_CALENDARS:
             raise UnreadableRaster("other_calendar")
         *origin, hours, minutes, seconds = map(int, _TIME_UNITS.match(time.attributes["units"]).groups("0"))
         days = np.floor(time.unpack() + (hours * 3600 + minutes * 60 + seconds) / 86400)
         dates = [date.fromordinal(date(*origin).toordinal() + int(day)) for day in days]
-        data.unpack(slice(0))
+        data.unpack(slice(0))  # Fails now, and not after some layers, if the packing is no number.
         return Raster(dates, latitude.unpack(), longitude.unpack(), data)
     except (StopIteration, LookupError, AttributeError, TypeError, ValueError, OverflowError) as error:
         raise UnreadableRaster("other_layout") from error
