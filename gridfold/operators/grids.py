@@ -24,9 +24,9 @@ def grids_named(grids: DataFrame, *grid_ids: str) -> list[Grid]:
     return list_grids(grids.where(F.col("grid_id").isin(*grid_ids)))
 
 
-def grids_used_by(grids: DataFrame, rows: DataFrame) -> list[Grid]:
-    """The definitions of the grids that occur in the ``grid_id`` of some row."""
-    return list_grids(grids.join(rows.select("grid_id").distinct(), "grid_id"))
+def grids_used_by(grids: DataFrame, listing: DataFrame) -> list[Grid]:
+    """The definitions of the grids named in a list of files, layers or images."""
+    return list_grids(grids.join(listing, "grid_id", "left_semi"))
 
 
 def crop_cells(cells: DataFrame, grids: Sequence[Grid], zones: DataFrame) -> DataFrame:

@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 
 from gridfold.functions.dates import month_number
 from gridfold.functions.values import is_present, none_null
-from gridfold.schemas import FUTURE, HISTORICAL, ZONE, Family
+from gridfold.schemas import FUTURE, HISTORICAL, SERIES, ZONE, Family
 
 
 def observed_months(stored: DataFrame) -> DataFrame:
     """The historical rows fit for analysis, once each: a complete key, a first of a month and a value."""
-    return _sound_months(stored).distinct()
+    return _once_each(_sound_months(stored), SERIES)
 
 
 def projected_values(stored: DataFrame) -> DataFrame:
     """The future rows fit for analysis, once each: a complete key and a value."""
-    return _sound_rows(stored, FUTURE).distinct()
+    return _once_each(_sound_rows(stored, FUTURE), (*SERIES, "scenario"))
 
 
 def variables_side_by_side(stored: DataFrame, *variables: str) -> DataFrame:
     """One row per zone and month that has any of the variables, with a column for each."""
     variable, value = F.col("variable"), F.col("value")
     return (
-        _sound_months(stored.where(variable.isin(*variables)))
+        _once_each(_sound_months(stored.where(variable.isin(*variables))), ZONE)
         .groupBy(*ZONE, "date")
         .agg(*(F.max(F.when(variable == name, value)).alias(name) for name in variables))
     )
@@ -47,6 +47,12 @@ def sorted_quantile(ascending: Column, share: float) -> Column:
     return F.when(below == above, below).otherwise(below + (above - below) * (position % 1))
 
 
+def _once_each(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Drop copies before the shuffle, and leave the rows partitioned by series so that no other is needed."""
+    entry = F.struct(*(name for name in rows.columns if name not in series))
+    return rows.groupBy(*series).agg(F.inline(F.collect_set(entry)))
+
+
 def _sound_rows(stored: DataFrame, family: Family) -> DataFrame:
     return stored.where(none_null(family.key) & is_present("value")).select(*family.key, "value")
 

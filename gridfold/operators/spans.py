@@ -63,6 +63,7 @@ def coverage_spans(zones: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     eastward = Window.partitionBy(*_ZONE_ROW).orderBy("cx")
     outline_cells = (
         _cell_pieces(_edges(zones, grids))
+        .repartition(*_ZONE_ROW)
         .groupBy(*_ZONE_ROW, "nx", "cx")
         .agg(F.sum("height").alias("height"), F.sum("area_west").alias("area_west"))
         .withColumns(

@@ -1,6 +1,8 @@
 """Daily weather: dating its layers and reducing it over time first, then over space."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,10 @@ from pyspark.sql import functions as F
 from gridfold.catalog import WEATHER_EPOCH
 from gridfold.functions.dates import day_offset_date, month_start
 from gridfold.functions.names import file_name
-from gridfold.functions.values import nan_to_null
+from gridfold.functions.values import nan_to_null, none_null
 from gridfold.functions.variables import is_summed_weather
 from gridfold.operators.zonal import ZoneIndex, for_every_zone
-from gridfold.runtime import materialize
+from gridfold.runtime import measured
 from gridfold.schemas import CELL, HISTORICAL, ZONE
 
 # A weather file is named <variable>_<year>.nc, and each of its layers <text>=<days since the epoch>.
@@ -19,34 +21,46 @@ _FILE_NAME = r"\A([A-Za-z0-9]++)[^A-Za-z0-9]++[0-9]{4}\.nc\z"
 _LAYER_NAME = r"\A[^=]*+=([0-9]{1,5})(?:\.[0-9]++)?\z"
 
 LAYER = ("variable", "date")
+_STORED_LAYER = ("path", "layer_name", "grid_id")
 
 
-def weather_readings(cells: DataFrame) -> DataFrame:
-    """Keep the rows of well-named files and layers, adding their ``variable`` and day (``date``).
+class DailyWeather:
+    """A table of daily weather cells. Its readings are the rows of well-named files and layers.
 
-    Exploding a list of no or one match filters and extracts with a single run of each pattern.
+    A first pass over three repetitive columns lists the ``layers``. Their names are thus parsed once each and
+    not once per cell, and the grids, variables and days are known before any value is read.
     """
-    return (
-        cells.withColumn("variable", F.explode(_variable_matches()))
-        .withColumn("date", F.explode(_day_matches()))
-        .withColumns({"date": day_offset_date(F.col("date"), WEATHER_EPOCH), "value": nan_to_null("value")})
-    )
 
+    def __init__(self, cells: DataFrame):
+        self._cells = cells
+        self._all_layers = measured(
+            cells.groupBy(*_STORED_LAYER)
+            .agg(F.count("*").alias("cells"))
+            .withColumns({"variable": F.get(_variable_matches(), 0), "date": _day(F.get(_day_matches(), 0))})
+        )
+        self.layers = self._all_layers.where(none_null(LAYER))
+
+    def readings(self, *variables: str) -> DataFrame:
+        """The readings of the named variables, or of all, with their ``variable`` and day (``date``)."""
+        layers = self.layers.where(F.col("variable").isin(*variables)) if variables else self.layers
+        readings = _likely_of(self._cells, variables).join(layers.drop("cells"), list(_STORED_LAYER))
+        return readings.withColumn("value", nan_to_null("value"))
 
-def readings_of(cells: DataFrame, *variables: str) -> DataFrame:
-    """The readings of some variables. A plain test of the path spares the other rows any parsing."""
-    likely = F.lit(False)
-    for variable in variables:
-        likely |= F.col("path").contains(variable)
-    return weather_readings(cells.where(likely)).where(F.col("variable").isin(*variables))
+    def unread_layers(self) -> DataFrame:
+        """The layers that give no readings, with their number of ``cells`` and the ``reason``."""
+        reason = "if(variable IS NULL, 'misnamed_file', 'undated_layer') AS reason"
+        return self._all_layers.where(~none_null(LAYER)).selectExpr("path", "layer_name", "cells", reason)
 
 
-def unread_layers(cells: DataFrame) -> DataFrame:
-    """The layers that give no readings, with the ``reason`` and their number of ``cells``."""
-    reason = F.when(F.size(_variable_matches()) == 0, "misnamed_file").when(F.size(_day_matches()) == 0, "undated_layer")
-    layers = cells.groupBy("path", "layer_name").agg(F.count("*").alias("cells"))
-    # Mentioning the count keeps Spark from moving the patterns below the aggregation, onto every cell.
-    return layers.withColumn("reason", F.when(F.expr("cells > 0"), reason)).where("reason IS NOT NULL")
+def arriving_readings(cells: DataFrame, *variables: str) -> DataFrame:
+    """``DailyWeather.readings`` for a stream, whose layers can't be listed beforehand.
+
+    Exploding a list of no or one match filters and extracts with a single run of each pattern.
+    """
+    named = _likely_of(cells, variables).withColumn("variable", F.explode(_variable_matches()))
+    chosen = named.where(F.col("variable").isin(*variables)) if variables else named
+    dated = chosen.withColumn("date", F.explode(_day_matches()))
+    return dated.withColumns({"date": _day(F.col("date")), "value": nan_to_null("value")})
 
 
 def decoded_readings(cells: DataFrame) -> DataFrame:
@@ -78,27 +92,34 @@ def cell_months(readings: DataFrame) -> DataFrame:
 
 
 def zonal_months(
-    months: DataFrame,
-    index: ZoneIndex,
+    held_months: DataFrame,
+    layers: DataFrame,
     regions: DataFrame,
     measures: Sequence[Column],
     region_key: Sequence[str] = ZONE,
 ) -> DataFrame:
-    """Measure every region in every variable and month that occurs anywhere, also where it has no cells.
-
-    Cells in no region pass through the join under a null key, so one pass also finds all the layers.
-    """
-    stats = materialize(index.attach(months, "left").groupBy(*region_key, *LAYER).agg(*measures))
-    return for_every_zone(stats, regions, stats.select(*LAYER).distinct(), (*region_key, *LAYER))
+    """Measure the cell months of every region, for every variable and month that has one of the ``layers``."""
+    stats = held_months.groupBy(*region_key, *LAYER).agg(*measures)
+    months = layers.select("variable", month_start("date").alias("date")).distinct()
+    return for_every_zone(stats, regions, months, (*region_key, *LAYER))
 
 
-def historical_series(readings: DataFrame, index: ZoneIndex, zones: DataFrame) -> DataFrame:
+def historical_series(readings: DataFrame, layers: DataFrame, index: ZoneIndex, zones: DataFrame) -> DataFrame:
     """Rows for the historical tables: each zone's plain mean over the cell months that aren't missing."""
-    named_zones = zones.select(*ZONE, "name")
-    series = zonal_months(cell_months(readings), index, named_zones, [F.avg("value").alias("value")])
+    held_months = index.attach(cell_months(readings))
+    series = zonal_months(held_months, layers, zones.select(*ZONE, "name"), [F.avg("value").alias("value")])
     return series.select(*HISTORICAL.columns)
 
 
+def _likely_of(cells: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """A rough choice of variables that Parquet can answer from its dictionaries, skipping the other files."""
+    return cells.where(reduce(or_, map(F.col("path").contains, variables))) if variables else cells
+
+
+def _day(days: Column) -> Column:
+    return day_offset_date(days, WEATHER_EPOCH)
+
+
 def _variable_matches() -> Column:
     return F.regexp_extract_all(file_name("path"), F.lit(_FILE_NAME))
 

@@ -2,52 +2,72 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfold.functions.cells import Grid, each_index
-from gridfold.functions.values import lookup
 from gridfold.operators.spans import centre_spans, coverage_spans, span_length
-from gridfold.runtime import join_side, materialize
+from gridfold.runtime import join_side, materialize_observing, row_bytes
 from gridfold.schemas import ZONE
 
 MAX_STRIP_WIDTH = 256
-_SPAN_BYTES = 96
+
+# Strips are widened once long spans would be listed more often than this, or than twice the spans' number.
+_SPARE_LISTINGS = 200_000
 
 
 class _Strips(NamedTuple):
-    """How one grid is cut: strips of ``2 ** shift`` cells, numbered row by row from ``first``."""
+    """The box around one grid's spans, cut into strips of ``2 ** shift`` cells that are numbered from ``first``."""
 
-    grid: Grid
+    min_cx: int
+    max_cx: int
+    min_cy: int
+    max_cy: int
     shift: int
     first: int
 
     @property
     def per_row(self) -> int:
-        return (self.grid.nx >> self.shift) + 1
+        return ((self.max_cx - self.min_cx) >> self.shift) + 1
+
+    @property
+    def end(self) -> int:
+        return self.first + self.per_row * (self.max_cy - self.min_cy + 1)
+
+    def has_cell(self) -> Column:
+        return F.expr(f"cx >= {self.min_cx} AND cx <= {self.max_cx} AND cy >= {self.min_cy} AND cy <= {self.max_cy}")
 
     def number(self, column: str) -> Column:
-        """The number of the strip in which a column of the row ``cy`` lies; null off the grid."""
-        on_grid = f"{column} >= 0 AND {column} < {self.grid.nx} AND cy >= 0 AND cy < {self.grid.ny}"
-        return F.expr(f"if({on_grid}, {self.first}L + cy * {self.per_row}L + ({column} >> {self.shift}), NULL)")
+        row, strip = f"cy - {self.min_cy}", f"({column} - {self.min_cx}) >> {self.shift}"
+        return F.expr(f"{self.first}L + ({row}) * {self.per_row}L + ({strip})")
 
 
 class ZoneIndex:
     """The spans of a set of zones, computed once and ready to be joined to any rows that name a cell.
 
-    Grid rows are cut into numbered strips about twice as wide as the average span. A cell meets only the
+    Grid rows are cut into numbered strips about twice as wide as a typical span. A cell meets only the
     spans of its own strip, and a long span is listed under each strip that it passes. The join key is a
     place, never a zone or an image, so a huge zone or image makes no hot key. A small index is broadcast
     and the cells aren't shuffled at all; a large one is joined by sort-merge.
     """
 
     def __init__(self, spans: DataFrame, grids: Sequence[Grid]):
-        self.spans = materialize(spans)
+        measures = {f"grid_{n}": _measure_spans(grid) for n, grid in enumerate(grids)}
+        self.spans, found = materialize_observing(spans, row_bytes=F.max(row_bytes(spans)), **measures)
         self._strips: dict[str, _Strips] = {}
-        self._size_in_bytes = 0
-        self._lay_out_strips({grid.grid_id: grid for grid in grids})
+        self._size_in_bytes = first = 0
+        for grid, name in zip(grids, measures):
+            count, cells, mean_log_length, *box = found[name]
+            if count:
+                width = max(2 * 2**mean_log_length, cells / max(2 * count, _SPARE_LISTINGS))
+                shift = round(math.log2(min(width, MAX_STRIP_WIDTH)))
+                self._strips[grid.grid_id] = _Strips(*box, shift, first)
+                self._size_in_bytes += min(cells, 2 * count + (cells >> shift)) * found["row_bytes"]
+                first = self._strips[grid.grid_id].end
 
     @classmethod
     def by_centre(cls, zones: DataFrame, grids: Sequence[Grid]) -> "ZoneIndex":
@@ -60,11 +80,16 @@ class ZoneIndex:
         return cls(coverage_spans(zones, grids), grids)
 
     def attach(self, cells: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that have ``grid_id``, ``cx`` and ``cy`` to their zones; ``how`` is the join type."""
+        """Join rows that have ``grid_id``, ``cx`` and ``cy`` to their zones, by an inner or a semi join.
+
+        The rows are first cropped to the box around the zones, with constants that reach the scan.
+        """
+        boxes = [(F.col("grid_id") == grid_id) & strips.has_cell() for grid_id, strips in self._strips.items()]
         listed = self._listed_spans().withColumnRenamed("strip", "span_strip").drop("grid_id", "cy")
         inside = F.expr("strip = span_strip AND cx >= cx_lo AND cx <= cx_hi")
         return (
-            cells.withColumn("strip", self._strip_of("cx"))
+            cells.where(reduce(or_, boxes, F.lit(False)))
+            .withColumn("strip", self._strip_of("cx"))
             .join(join_side(listed, self._size_in_bytes), inside, how)
             .drop("strip", "span_strip", "cx_lo", "cx_hi")
         )
@@ -88,26 +113,24 @@ class ZoneIndex:
             .agg(F.sum(span_length()).alias("shared_cells"))
         )
 
-    def _lay_out_strips(self, grids: dict[str, Grid]) -> None:
-        """Choose each grid's strip width from its spans, and bound the size of the listed spans."""
-        labels = [name for name, kind in self.spans.dtypes if kind == "string"]
-        sizes = self.spans.groupBy("grid_id").agg(
-            F.count("*"), F.sum(span_length()), F.max(F.octet_length(F.concat_ws("", *labels)))
-        )
-        first = 0
-        for grid_id, spans, cells, label_bytes in sorted(sizes.collect()):
-            shift = round(math.log2(min(2 * cells / spans, MAX_STRIP_WIDTH)))
-            strips = self._strips[grid_id] = _Strips(grids[grid_id], shift, first)
-            first += strips.per_row * strips.grid.ny
-            most_listings = min(cells, 2 * spans + (cells >> shift))
-            self._size_in_bytes += most_listings * (_SPAN_BYTES + label_bytes)
-
     def _strip_of(self, column: str) -> Column:
-        numbers = {grid_id: strips.number(column) for grid_id, strips in self._strips.items()}
-        return lookup(F.col("grid_id"), numbers) if numbers else F.col(column).cast("bigint")
+        """The strip of a column in the row ``cy``. It is never null, or joins would compute it twice to check."""
+        numbers = [F.when(F.col("grid_id") == grid_id, strips.number(column)) for grid_id, strips in self._strips.items()]
+        return F.coalesce(*numbers, F.lit(-1).cast("bigint"))
 
     def _listed_spans(self) -> DataFrame:
-        return self.spans.withColumn("strip", each_index(self._strip_of("cx_lo"), self._strip_of("cx_hi")))
+        return self.spans.withColumn("strip", F.explode(F.sequence(self._strip_of("cx_lo"), self._strip_of("cx_hi"))))
+
+
+def _measure_spans(grid: Grid) -> Column:
+    """Aggregates of a grid's spans: their number, cells, mean logarithmic length and bounding box."""
+
+    def own(value: Column) -> Column:
+        return F.when(F.col("grid_id") == grid.grid_id, value)
+
+    length, cy = own(span_length()), own(F.col("cy"))
+    box = F.min(own(F.col("cx_lo"))), F.max(own(F.col("cx_hi"))), F.min(cy), F.max(cy)
+    return F.struct(F.count(length), F.sum(length), F.avg(F.log2(length)), *box)
 
 
 def for_every_zone(stats: DataFrame, zones: DataFrame, layers: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -22,8 +22,7 @@ _PAIR_SLOPES = """
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series its mean, spread and range per calendar month over the normal period."""
     return (
-        _observed(spark, data_dir)
-        .where(_in_normal_period())
+        observed_months(read_table(spark, data_dir, "stored_historical").where(_in_normal_period()))
         .groupBy(*SERIES, F.month("date").alias("month"))
         .agg(
             F.count("*").alias("years"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridfold.functions.values import nan_to_null, none_null
 from gridfold.operators.observations import loadable_rows, monthly_series
 from gridfold.operators.screening import conform, screen_rows, screen_zone_types
+from gridfold.operators.weather import DailyWeather
 from gridfold.plans.projections import zonal_projections
 from gridfold.plans.weather import zonal_weather
 from gridfold.runtime import materialize, run_together, union_all
@@ -34,7 +35,7 @@ def database_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     future_loads = {"projection": lambda: zonal_projections(projections, files, grids, zones)}
     historical_loads = {
-        "weather": lambda: zonal_weather(weather, grids, zones),
+        "weather": lambda: zonal_weather(DailyWeather(weather), grids, zones),
         "satellite": lambda: monthly_series(loadable_rows(observations)),
     }
     outputs = Outputs(spark, out_dir)

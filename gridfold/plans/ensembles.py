@@ -80,7 +80,7 @@ def projection_bias_correction(spark: SparkSession, data_dir: str, out_dir: str
     fit = [*_ENSEMBLE, "model", "month"]
     corrections = (
         simulated.withColumn("date", month_start("date"))
-        .join(observed, [*SERIES, "date"])
+        .join(observed.hint("merge"), [*SERIES, "date"])
         .groupBy(*fit)
         .agg(
             F.count("*").alias("pairs"),
@@ -89,7 +89,7 @@ def projection_bias_correction(spark: SparkSession, data_dir: str, out_dir: str
         )
     )
     saved = Outputs(spark, out_dir).save("models/bias_corrections", corrections)
-    return simulated.join(saved, fit, "left").selectExpr(
+    return simulated.join(saved.hint("merge"), fit, "left").selectExpr(
         *(*ZONE, "model", "scenario", "variable", "date", "value"),
         "coalesce(pairs, 0) AS pairs",
         "value * factor + shift AS corrected",

@@ -99,7 +99,6 @@ def ndvi_from_weather(
     }
     examples = materialize(
         variables_side_by_side(stored, "ndvi", *WEATHER_ANOMALIES)
-        .repartition(*ZONE)
         .withColumns({"month": F.month("date"), "month_number": month_number("date")})
         .withColumns({**normals, "years": F.count(F.when(training, F.col("ndvi"))).over(same_month)})
         .withColumns({name: F.expr(anomaly) for name, anomaly in WEATHER_ANOMALIES.items()})
@@ -153,6 +152,7 @@ def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(varies("x"), F.regr_intercept("y", "x")).alias("intercept"),
     )
     # Residuals are summed in a second pass: from the moments alone, a close fit would cancel to noise.
+    # There are eight lines at most, one per zone type and index.
     return (
         pairs.join(F.broadcast(lines), group)
         .groupBy(*group)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gridfold.operators.grids import grids_named, grids_used_by
 from gridfold.operators.spans import centre_spans, span_cells, span_length
-from gridfold.operators.weather import weather_readings
+from gridfold.operators.weather import DailyWeather
 from gridfold.operators.zonal import ZoneIndex
+from gridfold.runtime import materialize, run_together
 from gridfold.schemas import CELL, ZONE
 from gridfold.sources.tables import read_tables
 
@@ -46,9 +47,15 @@ def zone_overlap(spark: SparkSession, data_dir: str, grid_id: str = "fine") -> D
 def county_tiling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the weather cells that lie in no county (``gap``) or in several (``overlap``)."""
     cells, grids, zones = read_tables(spark, data_dir, "weather_cells", "grids", "zones")
-    index = ZoneIndex.by_centre(zones.where("zone_type = 'county'"), grids_used_by(grids, cells))
+    weather = DailyWeather(cells)
+    seen, index = run_together(
+        spark,
+        lambda: materialize(weather.readings().select(*CELL).distinct()),
+        lambda: ZoneIndex.by_centre(zones.where("zone_type = 'county'"), grids_used_by(grids, weather.layers)),
+    )
     return (
-        index.attach(weather_readings(cells).select(*CELL).distinct(), "left")
+        index.attach(seen)
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(F.sort_array(F.collect_list("id")).alias("county_ids"))
         .where("size(county_ids) != 1")

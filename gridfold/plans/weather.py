@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridfold.functions.dates import month_label
 from gridfold.operators.grids import crop_cells, grids_named, grids_used_by, list_grids
 from gridfold.operators.screening import screen_labels
-from gridfold.operators.weather import cell_months, decoded_readings, historical_series, unread_layers, weather_readings
+from gridfold.operators.weather import DailyWeather, cell_months, decoded_readings, historical_series
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import materialize, measured, run_together
 from gridfold.schemas import HISTORICAL, ZONE
@@ -25,11 +25,11 @@ def historical_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns all rows, also those that the tables refuse.
     """
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
-    outputs = Outputs(spark, out_dir)
+    weather, outputs = DailyWeather(cells), Outputs(spark, out_dir)
     rows, _ = run_together(
         spark,
-        lambda: materialize(zonal_weather(cells, grids, zones)),
-        lambda: outputs.report("weather_unread_layers", unread_layers(cells)),
+        lambda: materialize(zonal_weather(weather, grids, zones)),
+        lambda: outputs.report("weather_unread_layers", weather.unread_layers()),
     )
     return _deliver(outputs, rows)
 
@@ -43,9 +43,10 @@ def historical_table_from_files(spark: SparkSession, data_dir: str, out_dir: str
     slabs, index = run_together(
         spark, lambda: materialize(decode_slabs(files)), lambda: ZoneIndex.by_centre(zones, grid)
     )
+    layers = decoded_readings(slabs.where("size(values) > 0"))
     rows, _ = run_together(
         spark,
-        lambda: materialize(historical_series(slab_cells(decoded_readings(slabs), grid), index, zones)),
+        lambda: materialize(historical_series(slab_cells(layers, grid), layers, index, zones)),
         lambda: outputs.report("weather_unreadable_files", unreadable_files(slabs)),
     )
     return _deliver(outputs, rows)
@@ -56,11 +57,11 @@ def historical_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns all rows of the tables, with their ``change``: updated, inserted or kept.
     """
-    *inputs, stored = read_tables(spark, data_dir, *WEATHER_INPUTS, "stored_historical")
+    cells, grids, zones, stored = read_tables(spark, data_dir, *WEATHER_INPUTS, "stored_historical")
     outputs = Outputs(spark, out_dir)
     rows, tables = run_together(
         spark,
-        lambda: materialize(zonal_weather(*inputs)),
+        lambda: materialize(zonal_weather(DailyWeather(cells), grids, zones)),
         lambda: outputs.series(HISTORICAL).adopt(stored),
     )
     fresh, refused = screen_labels(rows, HISTORICAL)
@@ -79,9 +80,12 @@ def new_zone_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compute, append and return the weather history of the zones that have no stored row yet."""
     cells, grids, zones, stored = read_tables(spark, data_dir, *WEATHER_INPUTS, "stored_historical")
     outputs = Outputs(spark, out_dir)
-    tables = outputs.series(HISTORICAL).adopt(stored)
+    weather, tables = run_together(spark, lambda: DailyWeather(cells), lambda: outputs.series(HISTORICAL).adopt(stored))
     new_zones = materialize(zones.join(tables.read().select(*ZONE).distinct(), list(ZONE), "left_anti"))
-    return outputs.load("backfill", tables, materialize(zonal_weather(cells, grids, new_zones)))
+    index = ZoneIndex.by_centre(new_zones, grids_used_by(grids, weather.layers))
+    # New zones are few, so dropping the readings of all other cells first spares most of the shuffle.
+    readings = index.attach(weather.readings(), "left_semi")
+    return outputs.load("backfill", tables, materialize(historical_series(readings, weather.layers, index, new_zones)))
 
 
 def monthly_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +93,7 @@ def monthly_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Layers on different grids can't be stacked; they stay apart and their variable is reported.
     """
-    months = cell_months(weather_readings(read_table(spark, data_dir, "weather_cells")))
+    months = cell_months(DailyWeather(read_table(spark, data_dir, "weather_cells")).readings())
     labelled = months.select(
         "grid_id", "variable", "date", month_label("date").alias("layer_label"), "cx", "cy", "readings", "value"
     )
@@ -106,14 +110,14 @@ def crop_to_zones(
     """Cut the daily rasters to the bounding box of one type of zones, date their layers and write them."""
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
     cropped = crop_cells(cells, list_grids(grids), zones.where(F.col("zone_type") == zone_type))
-    readings = weather_readings(cropped).select("path", "layer_name", "grid_id", "variable", "date", "cx", "cy", "value")
-    return Outputs(spark, out_dir).save("cropped_cells", readings)
+    columns = ("path", "layer_name", "grid_id", "variable", "date", "cx", "cy", "value")
+    return Outputs(spark, out_dir).save("cropped_cells", DailyWeather(cropped).readings().select(*columns))
 
 
-def zonal_weather(cells: DataFrame, grids: DataFrame, zones: DataFrame) -> DataFrame:
+def zonal_weather(weather: DailyWeather, grids: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows of ``historical_table``, without writing any."""
-    index = ZoneIndex.by_centre(zones, grids_used_by(grids, cells))
-    return historical_series(weather_readings(cells), index, zones)
+    index = ZoneIndex.by_centre(zones, grids_used_by(grids, weather.layers))
+    return historical_series(weather.readings(), weather.layers, index, zones)
 
 
 def _deliver(outputs: Outputs, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from gridfold.functions.values import lookup
 from gridfold.functions.variables import is_summed_weather
 from gridfold.operators.grids import grids_used_by
 from gridfold.operators.spans import centre_spans, pool_spans
-from gridfold.operators.weather import LAYER, cell_months, readings_of, weather_readings, zonal_months
+from gridfold.operators.weather import LAYER, DailyWeather, cell_months, zonal_months
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.plans.weather import WEATHER_INPUTS
 from gridfold.runtime import materialize
@@ -26,9 +26,9 @@ EXTREMES = {
 
 def zonal_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone a daily series: the number, mean and range of its cells' readings."""
-    cells, index = _cells_and_index(spark, data_dir)
+    weather, index = _weather_and_index(spark, data_dir)
     return (
-        index.attach(weather_readings(cells).where("value IS NOT NULL"))
+        index.attach(weather.readings().where("value IS NOT NULL"))
         .groupBy(*ZONE, *LAYER)
         .agg(
             F.count("*").alias("readings"),
@@ -42,23 +42,25 @@ def zonal_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather with cells weighted by their share in the zone, so that tiny zones get values too."""
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
-    index = ZoneIndex.by_coverage(zones, grids_used_by(grids, cells))
+    weather = DailyWeather(cells)
+    index = ZoneIndex.by_coverage(zones, grids_used_by(grids, weather.layers))
+    months = index.attach(cell_months(weather.readings()))
     weight = F.expr("sum(weight) FILTER (WHERE value IS NOT NULL)")
     measures = [F.try_divide(F.expr("sum(weight * value)"), weight).alias("value"), weight.alias("weight")]
-    series = zonal_months(cell_months(weather_readings(cells)), index, zones.select(*ZONE, "name"), measures)
+    series = zonal_months(months, weather.layers, zones.select(*ZONE, "name"), measures)
     return series.select(*HISTORICAL.columns, F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
 def historical_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather per zone name. Zones of one type that share a name are pooled, each cell counting once."""
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
-    pool = ("zone_type", "name")
-    named, used_grids = zones.where("name IS NOT NULL"), grids_used_by(grids, cells)
+    weather, pool = DailyWeather(cells), ("zone_type", "name")
+    named, used_grids = zones.where("name IS NOT NULL"), grids_used_by(grids, weather.layers)
     spans = centre_spans(named, used_grids, carry=["name"])
     index = ZoneIndex(pool_spans(spans, pool), used_grids)
     pools = named.groupBy(*pool).agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    months = cell_months(weather_readings(cells))
-    series = zonal_months(months, index, pools, [F.avg("value").alias("value")], region_key=pool)
+    months = index.attach(cell_months(weather.readings()))
+    series = zonal_months(months, weather.layers, pools, [F.avg("value").alias("value")], region_key=pool)
     return series.select(*pool, "ids", *LAYER, "value")
 
 
@@ -67,8 +69,8 @@ def reduce_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The two agree on complete data, so a gap between them shows how much missing cells matter.
     """
-    cells, index = _cells_and_index(spark, data_dir)
-    readings = weather_readings(cells)
+    weather, index = _weather_and_index(spark, data_dir)
+    readings = weather.readings()
     time_first = (
         index.attach(cell_months(readings))
         .groupBy(*ZONE, *LAYER)
@@ -91,12 +93,12 @@ def zonal_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A day fetched twice counts once, and a cell whose month has a missing reading is left out.
     """
-    cells, index = _cells_and_index(spark, data_dir)
+    weather, index = _weather_and_index(spark, data_dir)
     variable = F.col("variable")
     is_extreme = lookup(variable, {name: F.expr(test) for name, (_, test) in EXTREMES.items()})
     indicator = lookup(variable, {name: indicator for name, (indicator, _) in EXTREMES.items()})
     counts = (
-        readings_of(cells, *EXTREMES)
+        weather.readings(*EXTREMES)
         .groupBy(*CELL, "variable", month_start("date").alias("date"))
         .agg(
             F.bit_count(F.bit_or(F.when(is_extreme, day_bit("date")).otherwise(0))).alias("days"),
@@ -115,29 +117,42 @@ def weather_layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A variable is expected on every day of the whole period, in every cell in which it ever occurs.
     """
-    readings = weather_readings(read_table(spark, data_dir, "weather_cells"))
-    layers = materialize(
-        readings.groupBy(*LAYER).agg(F.count("*").alias("readings"), F.count_distinct(*CELL).alias("cells"))
+    weather = DailyWeather(read_table(spark, data_dir, "weather_cells"))
+    first, last = (F.lit(day).cast("date") for day in weather.layers.agg(F.min("date"), F.max("date")).first())
+    cells_by_days = materialize(
+        weather.readings()
+        .groupBy("variable", *CELL, month_start("date").alias("month"))
+        .agg(F.bit_or(day_bit("date")).alias("days"))
     )
-    first, last = (F.lit(day).cast("date") for day in layers.agg(F.min("date"), F.max("date")).first())
     expected = (
-        readings.groupBy("variable")
+        cells_by_days.groupBy("variable")
         .agg(F.count_distinct(*CELL).alias("expected_cells"))
         .withColumn("date", each_index(first, last))
     )
+    # Most cells have the same days, so they are counted per set of days before the sets are taken apart.
+    cells = (
+        cells_by_days.groupBy("variable", "month", "days")
+        .count()
+        .withColumn("date", F.explode(F.sequence("month", F.last_day("month"))))
+        .where(F.col("days").bitwiseAND(day_bit("date")) != 0)
+        .groupBy(*LAYER)
+        .agg(F.sum("count").alias("cells"))
+    )
+    readings = weather.layers.groupBy(*LAYER).agg(F.sum("cells").alias("readings"))
     problem = """
         CASE WHEN readings = 0 THEN 'absent'
              WHEN readings > cells THEN 'doubled'
              WHEN cells < expected_cells THEN 'incomplete' END AS problem
     """
     return (
-        expected.join(layers, list(LAYER), "left")
+        expected.join(cells.join(readings, list(LAYER)), list(LAYER), "left")
         .fillna(0, ["readings", "cells"])
         .selectExpr(*LAYER, problem, "readings", "cells", "expected_cells")
         .where("problem IS NOT NULL")
     )
 
 
-def _cells_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ZoneIndex]:
+def _weather_and_index(spark: SparkSession, data_dir: str) -> tuple[DailyWeather, ZoneIndex]:
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
-    return cells, ZoneIndex.by_centre(zones, grids_used_by(grids, cells))
+    weather = DailyWeather(cells)
+    return weather, ZoneIndex.by_centre(zones, grids_used_by(grids, weather.layers))

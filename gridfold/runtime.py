@@ -9,19 +9,30 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 
+# These only affect speed; the jobs give the same results in any session and never change its settings.
+SUGGESTED_SETTINGS = {
+    # Cell tables compress to a few bytes a row, so splits of the usual size would make very long tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. The jobs need no special settings, so any other session serves as well."""
-    builder = SparkSession.builder.appName("gridfold").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    """Start a session with ``SUGGESTED_SETTINGS``, except where ``settings`` or ``spark-submit`` say otherwise."""
+    submitted = SparkConf()
+    suggested = {name: value for name, value in SUGGESTED_SETTINGS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("gridfold").config(map=suggested | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,6 +64,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame and take aggregates of all its rows on the way, without a second pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def held(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. What a lost executor held is computed again."""
@@ -73,10 +91,14 @@ def join_side(frame: DataFrame, size_in_bytes: int) -> DataFrame:
 
 def measured(frame: DataFrame) -> DataFrame:
     """Materialize a frame of flat columns and prepare it for joins by its real size."""
-    frame = materialize(frame)
+    frame, found = materialize_observing(frame, size=F.sum(row_bytes(frame)))
+    return join_side(frame, found["size"]) if found["size"] else frame.limit(0)
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """An upper bound on the room that a row of flat columns takes in a broadcast."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(frame.columns)
-    return join_side(frame, frame.agg(F.sum(row_bytes)).first()[0] or 0)
+    return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(frame.columns) + 1)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

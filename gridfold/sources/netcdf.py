@@ -54,7 +54,7 @@ class Raster(NamedTuple):
 
 def open_raster(content: bytes) -> Raster:
     """Find a file's variable over (time, lat, lon) and its axes, or raise ``UnreadableRaster``."""
-    variables = _read_variables(content)
+    variables = {name: one for name, one in _read_variables(content).items() if one.stored.dtype.kind != "S"}
     try:
         data = next(variable for variable in variables.values() if len(variable.dimensions) == 3)
         axes = {name: variable for name, variable in variables.items() if variable.dimensions == (name,)}

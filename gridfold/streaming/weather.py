@@ -9,11 +9,10 @@ from pyspark.sql.types import StructType
 from gridfold.operators.grids import grids_named, list_grids
 from gridfold.operators.weather import (
     LAYER,
+    arriving_readings,
     decoded_readings,
     monthly_totals,
     monthly_values,
-    readings_of,
-    weather_readings,
 )
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import held, run_together
@@ -51,7 +50,7 @@ def stream_historical_table(spark: SparkSession, data_dir: str, out_dir: str | N
     outputs = Outputs(spark, out_dir)
     cells, index = _feed_and_index(outputs, data_dir, grids, zones)
     series = MonthlyWeather(outputs, index, zones)
-    drain(outputs, {"monthly_weather": (cells, lambda rows, step: series.add(weather_readings(rows), step))})
+    drain(outputs, {"monthly_weather": (cells, lambda rows, step: series.add(arriving_readings(rows), step))})
     return series.table.read()
 
 
@@ -94,7 +93,7 @@ def stream_daily_water_balance(spark: SparkSession, data_dir: str, out_dir: str
         if balances.has_done(step):
             return
         key = (*CELL, "date")
-        totals, months = _accumulate(cell_days, readings_of(rows, "pr", "etr").groupBy(*key).agg(*sums), key, step)
+        totals, months = _accumulate(cell_days, arriving_readings(rows, "pr", "etr").groupBy(*key).agg(*sums), key, step)
         revised = (
             index.attach(totals.where("pr_count > 0 AND etr_count > 0"))
             .groupBy(*ZONE, "date")
@@ -113,7 +112,7 @@ def stream_dry_spells(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     outputs = Outputs(spark, out_dir)
     spells = (
-        readings_of(table_stream(outputs, data_dir, "weather_cells"), "pr")
+        arriving_readings(table_stream(outputs, data_dir, "weather_cells"), "pr")
         .where("value IS NOT NULL")
         .groupBy(*CELL)
         .agg(
@@ -137,7 +136,7 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     outputs = Outputs(spark, out_dir)
     delay = F.datediff("received_at", "date")
     weeks = (
-        weather_readings(table_stream(outputs, data_dir, "weather_cells"))
+        arriving_readings(table_stream(outputs, data_dir, "weather_cells"))
         .groupBy("variable", F.trunc("received_at", "week").alias("week_start"))
         .agg(
             F.count("*").alias("readings"),

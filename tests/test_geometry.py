@@ -122,7 +122,7 @@ def test_spans_grow_with_the_outline_and_not_with_the_area(spark):
 def test_an_index_without_zones_or_grids_matches_nothing(spark):
     cells, zones = numbered_cells(spark), zone_frame(spark, {"all": [[box(0, 0, 4, 4)]]})
     assert ZoneIndex.by_centre(zones, []).attach(cells).isEmpty()
-    assert ZoneIndex.by_coverage(zones.limit(0), [GRID]).attach(cells, "left").where("id IS NULL").count() == 20
+    assert ZoneIndex.by_coverage(zones.limit(0), [GRID]).attach(cells).isEmpty()
 
 
 @pytest.mark.parametrize(
