@@ -12,7 +12,7 @@ from gridfold.operators.observations import STAGED_COLUMNS
 from gridfold.operators.zonal import ZoneIndex, for_every_zone
 from gridfold.schemas import ZONE
 
-_MAX_PUSHED_IDS = 10_000
+MAX_LISTED_SCENES = 10_000
 
 BandMeasures = Callable[[Column], Mapping[str, Column]]
 
@@ -38,8 +38,8 @@ class Collection:
             "scene_id", "product", "ts", "grid_id", F.array_position(names, F.col("product")).cast("int").alias("kind")
         ).withColumn("qa_mask", F.element_at(masks, F.col("kind")))
         pixels = self._all_pixels
-        listed = self.scenes.select("scene_id").take(_MAX_PUSHED_IDS + 1)
-        if len(listed) <= _MAX_PUSHED_IDS:
+        listed = self.scenes.select("scene_id").take(MAX_LISTED_SCENES + 1)
+        if len(listed) <= MAX_LISTED_SCENES:
             # Unlike the join, a list of constants lets the scan skip the row groups of other images.
             pixels = pixels.where(f"scene_id IN ({', '.join(f'{row.scene_id}L' for row in listed) or 'NULL'})")
             scenes = F.broadcast(scenes)
@@ -60,7 +60,7 @@ class Collection:
         )
 
     def slotted_pixels(self) -> DataFrame:
-        """The pixels with their usable values in slots, ready to be joined, filtered and ``reduce``d."""
+        """The clear pixels with their values in slots, ready to be joined, filtered and ``reduce``d."""
         slots = {}
         for n, slot in enumerate(self._slots):
             cases = " ".join(
@@ -68,8 +68,8 @@ class Collection:
                 for kind, product in enumerate(self.products, start=1)
                 if n < len(product.bands)
             )
-            slots[slot] = nan_to_null(F.expr(f"if(clear, CASE kind {cases} END, NULL)"))
-        return self.pixels().withColumns(slots).select("scene_id", "kind", "grid_id", "cx", "cy", *slots)
+            slots[slot] = nan_to_null(F.expr(f"CASE kind {cases} END"))
+        return self.pixels().where("clear").withColumns(slots).select("scene_id", "kind", "grid_id", "cx", "cy", *slots)
 
     def reduce(self, slotted: DataFrame, by: Sequence[str], measures: BandMeasures) -> DataFrame:
         """One row per image, group and band (``variable``), with the named aggregates of its usable values."""
@@ -79,7 +79,7 @@ class Collection:
         ]
         bands = F.lit([list(product.bands) for product in self.products])
         return (
-            slotted.groupBy("scene_id", "kind", *by)
+            slotted.groupBy(*by, "scene_id", "kind")
             .agg(F.array(*per_slot).alias("slots"))
             .select("*", F.posexplode(F.element_at(bands, F.col("kind"))).alias("slot", "variable"))
             .withColumn("measures", F.get("slots", "slot"))

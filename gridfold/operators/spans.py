@@ -16,7 +16,8 @@ from gridfold.schemas import ZONE
 # Shares of a cell this close to 0 or 1 are rounding noise.
 SHARE_TOLERANCE = 1e-9
 
-_ZONE_ROW = (*ZONE, "grid_id", "cy")
+# The row comes first because sorts compare their first column fastest.
+_ZONE_ROW = ("cy", "id", "zone_type", "grid_id")
 
 # A ring's edges. The last point is joined to the first, which closes a ring that was left open.
 _RING_EDGES = """

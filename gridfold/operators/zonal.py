@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from gridfold.functions.cells import Grid, each_index
 from gridfold.operators.spans import centre_spans, coverage_spans, span_length
-from gridfold.runtime import join_side, materialize_observing, row_bytes
+from gridfold.runtime import bucket_count, bucketed, fits_broadcast, join_side, materialize_observing, row_bytes
 from gridfold.schemas import ZONE
 
 MAX_STRIP_WIDTH = 256
 
-# Strips are widened once long spans would be listed more often than this, or than twice the spans' number.
+# Strips are widened once long spans would be listed more often than this, and than twice the spans' number.
 _SPARE_LISTINGS = 200_000
 
+# A shuffled join moves tiles of 2 ** _TILE_SHIFT cells a side, and gives a task about this much of the index.
+_TILE_SHIFT = 6
+_BUCKET_BYTES = 64 * 1024 * 1024
+
 
 class _Strips(NamedTuple):
     """The box around one grid's spans, cut into strips of ``2 ** shift`` cells that are numbered from ``first``."""
@@ -39,20 +43,30 @@ class _Strips(NamedTuple):
         return self.first + self.per_row * (self.max_cy - self.min_cy + 1)
 
     def has_cell(self) -> Column:
+        """True if ``cx`` and ``cy`` are in the box."""
         return F.expr(f"cx >= {self.min_cx} AND cx <= {self.max_cx} AND cy >= {self.min_cy} AND cy <= {self.max_cy}")
 
     def number(self, column: str) -> Column:
+        """The strip in which a column of the row ``cy`` lies."""
         row, strip = f"cy - {self.min_cy}", f"({column} - {self.min_cx}) >> {self.shift}"
         return F.expr(f"{self.first}L + ({row}) * {self.per_row}L + ({strip})")
 
+    def tile(self) -> Column:
+        """A hash of the tile in which ``strip`` lies."""
+        row = f"((strip - {self.first}L) div {self.per_row}) >> {_TILE_SHIFT}"
+        column = f"((strip - {self.first}L) % {self.per_row}) >> {max(_TILE_SHIFT - self.shift, 0)}"
+        return F.expr(f"hash({self.first}L, {row}, {column})")
+
 
 class ZoneIndex:
     """The spans of a set of zones, computed once and ready to be joined to any rows that name a cell.
 
     Grid rows are cut into numbered strips about twice as wide as a typical span. A cell meets only the
     spans of its own strip, and a long span is listed under each strip that it passes. The join key is a
-    place, never a zone or an image, so a huge zone or image makes no hot key. A small index is broadcast
-    and the cells aren't shuffled at all; a large one is joined by sort-merge.
+    place, never a zone or an image, so a huge zone or image makes no hot key.
+
+    A small index is broadcast, and the cells aren't shuffled at all. With a large one both sides are
+    shuffled by tile, which keeps neighbours together, so that most of a zone is summed up within one task.
     """
 
     def __init__(self, spans: DataFrame, grids: Sequence[Grid]):
@@ -65,8 +79,9 @@ class ZoneIndex:
             if count:
                 width = max(2 * 2**mean_log_length, cells / max(2 * count, _SPARE_LISTINGS))
                 shift = round(math.log2(min(width, MAX_STRIP_WIDTH)))
+                most_listings = min(cells, 2 * count + (cells >> shift))
+                self._size_in_bytes += most_listings * found["row_bytes"]
                 self._strips[grid.grid_id] = _Strips(*box, shift, first)
-                self._size_in_bytes += min(cells, 2 * count + (cells >> shift)) * found["row_bytes"]
                 first = self._strips[grid.grid_id].end
 
     @classmethod
@@ -79,20 +94,13 @@ class ZoneIndex:
         """Match a cell with every zone that overlaps it, adding its share in the zone as ``weight``."""
         return cls(coverage_spans(zones, grids), grids)
 
-    def attach(self, cells: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that have ``grid_id``, ``cx`` and ``cy`` to their zones, by an inner or a semi join.
+    def attach(self, cells: DataFrame) -> DataFrame:
+        """Repeat rows that have ``grid_id``, ``cx`` and ``cy`` for each of their zones, adding its columns."""
+        return self._join(cells, "inner")
 
-        The rows are first cropped to the box around the zones, with constants that reach the scan.
-        """
-        boxes = [(F.col("grid_id") == grid_id) & strips.has_cell() for grid_id, strips in self._strips.items()]
-        listed = self._listed_spans().withColumnRenamed("strip", "span_strip").drop("grid_id", "cy")
-        inside = F.expr("strip = span_strip AND cx >= cx_lo AND cx <= cx_hi")
-        return (
-            cells.where(reduce(or_, boxes, F.lit(False)))
-            .withColumn("strip", self._strip_of("cx"))
-            .join(join_side(listed, self._size_in_bytes), inside, how)
-            .drop("strip", "span_strip", "cx_lo", "cx_hi")
-        )
+    def within(self, cells: DataFrame) -> DataFrame:
+        """Keep the rows that are in any zone."""
+        return self._join(cells, "left_semi")
 
     def shared_cells(self, zone_type: str) -> DataFrame:
         """Count the cells that each zone of one type (``own_id``) shares with each zone of another type.
@@ -113,34 +121,51 @@ class ZoneIndex:
             .agg(F.sum(span_length()).alias("shared_cells"))
         )
 
+    def _join(self, cells: DataFrame, how: str) -> DataFrame:
+        # Cropping to the zones' box uses constants, so it reaches the scan even through an aggregation by cell.
+        boxes = [(F.col("grid_id") == grid_id) & strips.has_cell() for grid_id, strips in self._strips.items()]
+        cells = cells.where(reduce(or_, boxes, F.lit(False))).withColumn("strip", self._strip_of("cx"))
+        spans = self._listed_spans().drop("grid_id", "cy")
+        if fits_broadcast(self._size_in_bytes):
+            keys, spans = ["strip"], F.broadcast(spans)
+        else:
+            keys, spans, cells = ["strip", "bucket"], self._by_tile(spans).hint("merge"), self._by_tile(cells)
+        span_keys = {key: f"span_{key}" for key in keys}
+        inside = F.expr(" AND ".join([*map(" = ".join, span_keys.items()), "cx >= cx_lo", "cx <= cx_hi"]))
+        joined = cells.join(spans.withColumnsRenamed(span_keys), inside, how)
+        return joined.drop(*keys, *span_keys.values(), "cx_lo", "cx_hi")
+
+    def _by_tile(self, rows: DataFrame) -> DataFrame:
+        tile = F.coalesce(*(F.when(F.col("strip") < strips.end, strips.tile()) for strips in self._strips.values()))
+        return bucketed(rows, tile, max(bucket_count(self.spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES))
+
     def _strip_of(self, column: str) -> Column:
         """The strip of a column in the row ``cy``. It is never null, or joins would compute it twice to check."""
-        numbers = [F.when(F.col("grid_id") == grid_id, strips.number(column)) for grid_id, strips in self._strips.items()]
+        grid_id = F.col("grid_id")
+        numbers = [F.when(grid_id == name, strips.number(column)) for name, strips in self._strips.items()]
         return F.coalesce(*numbers, F.lit(-1).cast("bigint"))
 
     def _listed_spans(self) -> DataFrame:
         return self.spans.withColumn("strip", F.explode(F.sequence(self._strip_of("cx_lo"), self._strip_of("cx_hi"))))
 
 
-def _measure_spans(grid: Grid) -> Column:
-    """Aggregates of a grid's spans: their number, cells, mean logarithmic length and bounding box."""
-
-    def own(value: Column) -> Column:
-        return F.when(F.col("grid_id") == grid.grid_id, value)
-
-    length, cy = own(span_length()), own(F.col("cy"))
-    box = F.min(own(F.col("cx_lo"))), F.max(own(F.col("cx_hi"))), F.min(cy), F.max(cy)
-    return F.struct(F.count(length), F.sum(length), F.avg(F.log2(length)), *box)
-
-
 def for_every_zone(stats: DataFrame, zones: DataFrame, layers: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give every zone a row for every layer, with null statistics where it had no cell to summarise.
 
-    Zones are hashed into buckets and the list of layers, which follows the calendar and not the land, is
-    repeated per bucket. The rows are thus made on all executors, and nothing has to fit in memory.
+    Zones and their statistics are hashed into the same buckets, and the list of layers, which follows the
+    calendar and not the land, is repeated per bucket. The rows are thus made where they stay, on all executors.
     """
-    buckets = zones.sparkSession.sparkContext.defaultParallelism * 4
-    zone_bucket = F.pmod(F.hash(*(name for name in on if name in zones.columns)), F.lit(buckets))
+    buckets = bucket_count(zones.sparkSession)
+    zone_hash = F.hash(*(name for name in on if name in zones.columns))
+    zones, stats = (bucketed(rows.withColumn("hash", zone_hash), F.col("hash"), buckets) for rows in (zones, stats))
     repeated_layers = layers.withColumn("bucket", each_index(F.lit(0), F.lit(buckets - 1)))
-    wanted = zones.withColumn("bucket", zone_bucket).join(repeated_layers.hint("merge"), "bucket")
-    return wanted.drop("bucket").join(stats.hint("merge"), list(on), "left")
+    wanted = zones.join(bucketed(repeated_layers, F.col("bucket"), buckets).hint("merge"), "bucket")
+    return wanted.join(stats.hint("merge"), ["hash", "bucket", *on], "left").drop("hash", "bucket")
+
+
+def _measure_spans(grid: Grid) -> Column:
+    """Aggregates of a grid's spans: their number, cells, mean logarithmic length and bounding box."""
+    on_grid = F.col("grid_id") == grid.grid_id
+    length, west, east, row = (F.when(on_grid, value) for value in (span_length(), *map(F.col, ("cx_lo", "cx_hi", "cy"))))
+    box = F.min(west), F.max(east), F.min(row), F.max(row)
+    return F.struct(F.count(length), F.sum(length), F.avg(F.log2(length)), *box)

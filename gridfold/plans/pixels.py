@@ -68,7 +68,7 @@ def greenest_pixel_composite(spark: SparkSession, data_dir: str) -> DataFrame:
         _collection(spark, data_dir, *catalog.VEGETATION_SENSORS)
         .masked_pixels()
         .where("ndvi IS NOT NULL")
-        .groupBy("grid_id", month_start("ts").alias("date"), "cx", "cy")
+        .groupBy("cy", "cx", "grid_id", month_start("ts").alias("date"))
         .agg(F.count("*").alias("looks"), F.min(greenest_first).alias("best"))
         .select("grid_id", "date", "cx", "cy", "looks", "best.scene_id", *scaled)
     )

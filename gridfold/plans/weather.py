@@ -84,7 +84,7 @@ def new_zone_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     new_zones = materialize(zones.join(tables.read().select(*ZONE).distinct(), list(ZONE), "left_anti"))
     index = ZoneIndex.by_centre(new_zones, grids_used_by(grids, weather.layers))
     # New zones are few, so dropping the readings of all other cells first spares most of the shuffle.
-    readings = index.attach(weather.readings(), "left_semi")
+    readings = index.within(weather.readings())
     return outputs.load("backfill", tables, materialize(historical_series(readings, weather.layers, index, new_zones)))
 
 

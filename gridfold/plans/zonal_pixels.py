@@ -17,9 +17,6 @@ from gridfold.sources.tables import read_tables
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 400
 
-# A sketch of 2 ** SKETCH_BITS buckets counts distinct cells with a standard error of about 1 percent.
-SKETCH_BITS = 13
-
 
 def zone_clear_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each zone an image saw, and saw clearly, in cells; this is how far its mean holds."""
@@ -77,24 +74,26 @@ def zonal_pixel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def measures(band: Column) -> dict[str, Column]:
         return {"pixels": F.count(band), "q": F.percentile_approx(band, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)}
 
+    # Sketches are built group by group after a sort, which is much faster if its first key tells groups apart.
+    held = index.attach(collection.slotted_pixels()).withColumn("sort_key", F.xxhash64("scene_id", *ZONE))
     return (
-        collection.reduce(index.attach(collection.slotted_pixels()), ZONE, measures)
+        collection.reduce(held, ("sort_key", *ZONE), measures)
         .where("pixels > 0")
         .selectExpr(*ZONE, "scene_id", "variable", "pixels", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
     )
 
 
 def clear_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different cells of each zone a product saw clearly at least once in a month.
+    """Count how many different cells of each zone a product saw clearly at least once in a month.
 
-    Only sketches are shuffled, not the cells.
+    The count is exact. Folding a cell's looks into one row first shrinks the join, and beats a sketch for speed.
     """
     collection, index, _ = _open(spark, data_dir, catalog.MASKED_PRODUCTS, ZoneIndex.by_centre)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*CELL), SKETCH_BITS))
+    looks = collection.pixels().where("clear").groupBy(*CELL, "product", month_start("ts").alias("date")).count()
     return (
-        index.attach(collection.pixels().where("clear"))
-        .groupBy(*ZONE, "product", month_start("ts").alias("date"))
-        .agg(F.count("*").alias("clear_pixels"), F.least(estimate, F.count("*")).alias("clear_cells"))
+        index.attach(looks)
+        .groupBy(*ZONE, "product", "date")
+        .agg(F.sum("count").alias("clear_pixels"), F.count("*").alias("clear_cells"))
     )
 
 

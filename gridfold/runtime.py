@@ -20,6 +20,7 @@ SUGGESTED_SETTINGS = {
     # Cell tables compress to a few bytes a row, so splits of the usual size would make very long tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -81,12 +82,17 @@ def held(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Tell whether a frame of this measured size may be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 def join_side(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     """Broadcast a frame if its measured size allows, and have it sort-merge joined otherwise.
 
     Spark estimates an exploded frame at the size of its input, so it can't be left to choose.
     """
-    return F.broadcast(frame) if size_in_bytes <= BROADCAST_BYTES else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(size_in_bytes) else frame.hint("merge")
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -101,6 +107,21 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(frame.columns) + 1)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucketed(frame: DataFrame, number: Column, buckets: int) -> DataFrame:
+    """Shuffle rows into the partition that ``number`` picks, and name it in the column ``bucket``.
+
+    Two such frames join without another shuffle on ``bucket`` and any further keys, so rows can be kept
+    together by something coarser than the join key.
+    """
+    return frame.withColumn("bucket", F.pmod(number, F.lit(buckets))).repartitionById(buckets, "bucket")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames that have the same columns in any order."""
     return reduce(DataFrame.unionByName, frames)

@@ -19,7 +19,7 @@ class SeriesTables:
     """The tables of one family. They share their versions, so a change to several is one commit.
 
     Each table is cut into shards by decade and into satellite and climate variables, so that a purge or a
-    merge of recent months leaves most of it unread. Files are sorted by variable, id and newest date.
+    merge of recent months leaves most of it unread.
     """
 
     def __init__(self, spark: SparkSession, root: str, family: Family):
@@ -30,7 +30,7 @@ class SeriesTables:
             "table": F.when(zone_type.isin(*ZONE_TYPES), zone_type).otherwise(_OTHER_ZONE_TYPES),
             "shard": F.concat_ws("-", source, F.expr("year(date) div 10 * 10")),
         }
-        self._table = Table(spark, f"{root}/{family.name}", partitioning, ("variable", "id", F.desc("date")))
+        self._table = Table(spark, f"{root}/{family.name}", partitioning)
         self._table.create(StructType.fromDDL(family.schema))
 
     def read(self, *zone_types: str) -> DataFrame:
@@ -77,9 +77,9 @@ class SeriesTables:
         self._rewrite(F.col("variable").isin(*variables), self._within_limits(rows))
 
     def cluster(self, stored: DataFrame) -> None:
-        """Rewrite all rows so that each file covers its own range of series, adopting ``stored`` on the way."""
+        """Rewrite all rows in the order of variable, id and newest date, adopting ``stored`` on the way."""
         rows = self.read() if self.has_done(_ADOPTION) else self.read().union(conform(stored, self.family))
-        self._table.replace(rows, step=_ADOPTION, by_range=True)
+        self._table.replace(rows, step=_ADOPTION, order=("variable", "id", F.desc("date")))
 
     def _rewrite(self, doomed: Column, added: DataFrame | None) -> None:
         touched = self._table.partitions_of(self.read().where(doomed))

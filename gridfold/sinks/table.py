@@ -38,8 +38,7 @@ class Table:
     """A table at ``path``, as of its newest version. Of two concurrent writers, the later one fails.
 
     ``partitioning`` names folder levels and derives them from a row. Their values must be letters, digits,
-    hyphens and underscores. ``order`` sorts the rows within files, and ``options`` go to Spark's reader and
-    writer. Reading needs none of the three for Parquet.
+    hyphens and underscores. ``options`` go to Spark's reader and writer. Reading Parquet needs neither.
     """
 
     def __init__(
@@ -47,11 +46,10 @@ class Table:
         spark: SparkSession,
         path: str,
         partitioning: Mapping[str, Column] | None = None,
-        order: Sequence[Column | str] = (),
         options: Mapping[str, str] = PARQUET,
     ):
         self.spark, self.path = spark, path
-        self._partitioning, self._order, self._options = dict(partitioning or {}), order, options
+        self._partitioning, self._options = dict(partitioning or {}), options
         self._versions = Folder(spark, f"{path}/_versions")
         self._state = {"version": 0, "schema": None, "parts": [], "steps": {}}
         if versions := self._versions.names():
@@ -100,14 +98,14 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         step: Step | None = None,
-        by_range: bool = False,
+        order: Sequence[Column | str] = (),
     ) -> None:
         """Put rows in the place of some or all partitions.
 
-        With ``by_range`` each file holds its own range of the table's order, at the price of a sampling pass.
+        With an ``order``, each file is sorted by it and holds its own range of it.
         """
         dropped = self.partitions() if partitions is None else partitions
-        self._commit(rows.schema, self._write(rows, by_range), dropped, step)
+        self._commit(rows.schema, self._write(rows, order), dropped, step)
 
     def merge(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
         """Let each row replace the stored rows with its key, nulls matching, or add it if there are none.
@@ -133,14 +131,14 @@ class Table:
         schema = StructType.fromJson(self._state["schema"])
         return self.spark.read.load(self._paths(parts), schema=schema, **self._options)
 
-    def _write(self, rows: DataFrame, by_range: bool = False) -> list[_Part]:
+    def _write(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list[_Part]:
         """Write to a new subfolder. Partitions are gathered into files of even size, large ones into many."""
         levels = list(self._partitioning)
-        if levels:
-            rows = rows.withColumns(self._partitioning)
-            rows = rows.repartitionByRange(*levels, *self._order) if by_range else rows.hint("rebalance", *levels)
-        if self._order:
-            rows = rows.sortWithinPartitions(*levels, *self._order)
+        rows = rows.withColumns(self._partitioning)
+        if order:
+            rows = rows.repartitionByRange(*levels, *order).sortWithinPartitions(*levels, *order)
+        elif levels:
+            rows = rows.hint("rebalance", *levels)
         write = f"write-{uuid.uuid4().hex}"
         rows.write.save(f"{self.path}/{write}", partitionBy=levels, **self._options)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from gridfold.operators.grids import grids_named, list_grids
 from gridfold.operators.weather import (
     LAYER,
+    DailyWeather,
     arriving_readings,
     decoded_readings,
     monthly_totals,
@@ -50,7 +51,7 @@ def stream_historical_table(spark: SparkSession, data_dir: str, out_dir: str | N
     outputs = Outputs(spark, out_dir)
     cells, index = _feed_and_index(outputs, data_dir, grids, zones)
     series = MonthlyWeather(outputs, index, zones)
-    drain(outputs, {"monthly_weather": (cells, lambda rows, step: series.add(arriving_readings(rows), step))})
+    drain(outputs, {"monthly_weather": (cells, lambda rows, step: series.add(DailyWeather(rows).readings(), step))})
     return series.table.read()
 
 
@@ -93,7 +94,8 @@ def stream_daily_water_balance(spark: SparkSession, data_dir: str, out_dir: str
         if balances.has_done(step):
             return
         key = (*CELL, "date")
-        totals, months = _accumulate(cell_days, arriving_readings(rows, "pr", "etr").groupBy(*key).agg(*sums), key, step)
+        readings = DailyWeather(rows).readings("pr", "etr")
+        totals, months = _accumulate(cell_days, readings.groupBy(*key).agg(*sums), key, step)
         revised = (
             index.attach(totals.where("pr_count > 0 AND etr_count > 0"))
             .groupBy(*ZONE, "date")
