@@ -53,6 +53,7 @@ COVER = Product("cover", 30, ("AFG", "BGR", "LTR", "PFG", "SHR", "TRE"))
 NPP = Product("npp", 30, ("afgNPP", "pfgNPP", "shrNPP", "treNPP"))
 
 PRODUCTS = (MOD16, MOD17, MOD13, MYD13, COVER, NPP)
+PRODUCT_BY_NAME = {product.name: product for product in PRODUCTS}
 MASKED_PRODUCTS = tuple(product for product in PRODUCTS if product.qa_fields)
 YEARLY_PRODUCTS = (COVER, NPP)
 VEGETATION_SENSORS = (MOD13, MYD13)

@@ -44,6 +44,11 @@ def lookup(key: Column, rules: Mapping, default: object = None) -> Column:
     return cases.otherwise(default)
 
 
+def computed_once(costly: Column) -> Column:
+    """Put a column behind a generator, or Spark would copy its expression into every filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def bit_range(word: Column | str, low: int, high: int) -> Column:
     """Read bits ``low`` to ``high`` of an integer as an unsigned number; bit 0 is the lowest."""
     return F.pmod(F.shiftright(word, low), F.lit(2 ** (high - low + 1)))

@@ -10,7 +10,7 @@ from gridfold.functions.dates import timestamp_text
 from gridfold.functions.values import lookup, nan_to_null
 from gridfold.operators.observations import STAGED_COLUMNS
 from gridfold.operators.zonal import ZoneIndex, for_every_zone
-from gridfold.schemas import ZONE
+from gridfold.schemas import CELL, ZONE
 
 MAX_LISTED_SCENES = 10_000
 
@@ -59,6 +59,15 @@ class Collection:
             }
         )
 
+    def unpivoted_pixels(self) -> DataFrame:
+        """One row per pixel and band (``variable``) of its product. A masked ``value`` is null and stays."""
+
+        def named(band: str) -> Column:
+            return F.struct(F.lit(band).alias("variable"), F.col(band.lower()).alias("value"))
+
+        bands = lookup(F.col("product"), {known.name: F.array(*map(named, known.bands)) for known in self.products})
+        return self.masked_pixels().select("scene_id", "product", "ts", *CELL, F.inline(bands))
+
     def slotted_pixels(self) -> DataFrame:
         """The clear pixels with their values in slots, ready to be joined, filtered and ``reduce``d."""
         slots = {}
@@ -69,7 +78,7 @@ class Collection:
                 if n < len(product.bands)
             )
             slots[slot] = nan_to_null(F.expr(f"CASE kind {cases} END"))
-        return self.pixels().where("clear").withColumns(slots).select("scene_id", "kind", "grid_id", "cx", "cy", *slots)
+        return self.pixels().where("clear").withColumns(slots).select("scene_id", "kind", *CELL, *slots)
 
     def reduce(self, slotted: DataFrame, by: Sequence[str], measures: BandMeasures) -> DataFrame:
         """One row per image, group and band (``variable``), with the named aggregates of its usable values."""

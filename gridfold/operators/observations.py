@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridfold import catalog
 from gridfold.functions.dates import leading_date, month_start
 from gridfold.functions.names import prefix_zone_type
-from gridfold.functions.values import nan_to_null
+from gridfold.functions.values import computed_once, nan_to_null
 from gridfold.functions.variables import stored_name, unit_scale
 
 # The columns of a staged file, which is named <prefix>_<product>.csv.
@@ -24,7 +24,8 @@ def route(rows: DataFrame) -> DataFrame:
     """Add the ``zone_type`` and ``product`` of ``file_name``; the former is null if the file isn't loadable."""
     name = F.col("file_name")
     loadable = name.rlike(_STAGED_NAME) & ~is_work_file()
-    return rows.withColumns({"zone_type": F.when(loadable, prefix_zone_type(_prefix())), "product": _product()})
+    prefixed = rows.withColumn("zone_type", computed_once(F.when(loadable, _prefix())))
+    return prefixed.withColumns({"zone_type": prefix_zone_type(F.col("zone_type")), "product": _product()})
 
 
 def loadable_rows(rows: DataFrame) -> DataFrame:
@@ -58,25 +59,32 @@ def merge_sensor_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def in_stored_terms(observations: DataFrame, before: date = catalog.SATELLITE_CUTOFF) -> DataFrame:
+    """Keep the observations that are loaded, under their stored names and units and with ``date`` as a day."""
+    variable = F.col("variable")
+    return (
+        observations.withColumn("variable", computed_once(stored_name(variable)))
+        .withColumn("date", computed_once(leading_date("date")))
+        .where(~variable.isin(*catalog.UNLOADED_VARIABLES) & (F.col("date") < before))
+        .withColumn("value", nan_to_null("value") * unit_scale(variable))
+    )
+
+
 def monthly_series(
     observations: DataFrame, before: date = catalog.SATELLITE_CUTOFF, apart: Sequence[str] = ()
 ) -> DataFrame:
-    """Roll observations up to rows for the historical tables, under their stored names and units.
+    """Roll observations up to rows for the historical tables.
 
     An image counts wholly in the month in which it starts. Missing values are skipped; a month with no
     other has a null mean but a sum of 0. Products are pooled unless ``apart`` names such further columns.
     The aggregation also works on a stream.
     """
-    variable = F.col("variable")
-    averaged = variable.isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
+    averaged = F.col("variable").isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
     reduced = F.when(averaged, F.avg("value")).otherwise(F.coalesce(F.sum("value"), F.lit(0.0)))
     return (
-        observations.withColumns(
-            {"variable": stored_name(variable), "date": leading_date("date"), "value": nan_to_null("value")}
-        )
-        .where(~variable.isin(*catalog.UNLOADED_VARIABLES) & (F.col("date") < before))
+        in_stored_terms(observations, before)
         .groupBy(*apart, "zone_type", "name", "id", "variable", month_start("date").alias("date"))
-        .agg((reduced * unit_scale(variable)).alias("value"))
+        .agg(reduced.alias("value"))
     )
 
 

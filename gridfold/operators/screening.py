@@ -60,7 +60,7 @@ def key_clashes(rows: DataFrame, family: Family, stored: DataFrame) -> DataFrame
 
 
 def screen_rows(rows: DataFrame, family: Family, stored: DataFrame | None = None) -> Verdicts:
-    """Judge rows one by one: refuse a ``long_label``, and of the rest a ``repeated_key`` or ``stored_key``.
+    """Screen rows one by one: refuse a ``long_label``, and of the rest a ``repeated_key`` or ``stored_key``.
 
     A row with an incomplete key is refused only if a stored row has all the same labels and date, so that
     a load that is run again doesn't double it.
@@ -78,7 +78,7 @@ def screen_rows(rows: DataFrame, family: Family, stored: DataFrame | None = None
 
 
 def batch_clashes(rows: DataFrame, batch: Sequence[str], family: Family, stored: DataFrame) -> DataFrame:
-    """Judge rows by batch: count its ``offered_rows`` and give the ``reason`` to refuse it whole, or null.
+    """Screen rows by batch: count its ``offered_rows`` and give the ``reason`` to refuse it whole, or null.
 
     The reason is the first that applies to any of its rows: ``long_label``, ``repeated_key`` among all the
     rows, or ``stored_key``. No verdict depends on another, so the order of batches doesn't matter.

@@ -166,6 +166,7 @@ def for_every_zone(stats: DataFrame, zones: DataFrame, layers: DataFrame, on: Se
 def _measure_spans(grid: Grid) -> Column:
     """Aggregates of a grid's spans: their number, cells, mean logarithmic length and bounding box."""
     on_grid = F.col("grid_id") == grid.grid_id
-    length, west, east, row = (F.when(on_grid, value) for value in (span_length(), *map(F.col, ("cx_lo", "cx_hi", "cy"))))
+    length = F.when(on_grid, span_length())
+    west, east, row = (F.when(on_grid, F.col(name)) for name in ("cx_lo", "cx_hi", "cy"))
     box = F.min(west), F.max(east), F.min(row), F.max(row)
     return F.struct(F.count(length), F.sum(length), F.avg(F.log2(length)), *box)

@@ -27,7 +27,7 @@ _REBUILD = Step("rebuild")
 def database_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all eight tables from the rasters and staged observations, and summarise what they hold.
 
-    The rows of the three loads are saved before any is judged, since a key may clash across loads and their
+    The rows of the three loads are saved before any is screened, since a key may clash across loads and their
     order must not matter. A restart with the same ``out_dir`` skips each load and family that is finished.
     """
     projections, files, weather, observations, grids, zones = read_tables(

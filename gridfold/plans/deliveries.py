@@ -11,7 +11,14 @@ from gridfold.sinks.outputs import Outputs
 from gridfold.sources.csv_files import scan_staged_files
 from gridfold.sources.geojson import scan_export_files
 from gridfold.sources.inbox import manifest, read_inbox
-from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
+from gridfold.sources.rasters import (
+    FOLDER_GRIDS,
+    decode_slabs,
+    raster_files,
+    slab_cells,
+    summarise_files,
+    unreadable_files,
+)
 from gridfold.sources.tables import read_table
 
 
@@ -38,18 +45,7 @@ def group_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raster_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raster files before ingest: tell why one is unreadable, or else what it covers."""
-    slabs = decode_slabs(raster_files(read_inbox(spark, data_dir), *FOLDER_GRIDS))
-    if_readable = F.expr("if(max(status) = 'ok', 0, NULL)")
-    return slabs.groupBy("path").agg(
-        F.max("status").alias("status"),
-        F.coalesce(F.max("layer"), if_readable).alias("layers"),
-        F.max("cells").alias("cells"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.coalesce(F.expr("sum(array_size(values) - array_size(array_remove(values, double('NaN'))))"), if_readable).alias(
-            "missing_values"
-        ),
-    )
+    return summarise_files(raster_files(read_inbox(spark, data_dir), *FOLDER_GRIDS))
 
 
 def raster_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.operators.grids import grids_named, grids_used_by
-from gridfold.operators.spans import centre_spans, span_cells, span_length
+from gridfold.operators.grids import grids_named, grids_used_by, list_grids
+from gridfold.operators.spans import centre_spans, coverage_spans, span_cells, span_length
 from gridfold.operators.weather import DailyWeather
-from gridfold.operators.zonal import ZoneIndex
+from gridfold.operators.zonal import ZoneIndex, for_every_zone
 from gridfold.runtime import materialize, run_together
 from gridfold.schemas import CELL, ZONE
 from gridfold.sources.tables import read_tables
@@ -28,6 +28,23 @@ def cell_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.attach(cells).select("grid_id", *ZONE, "cx", "cy", "weight")
 
 
+def zone_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cells that each zone holds and covers on every grid, to tell which zones a grid can't resolve.
+
+    A zone that holds no centre gets null weather by the plain method, and needs the area-weighted one.
+    """
+    grids, zones = read_tables(spark, data_dir, "grids", "zones")
+    listed = list_grids(grids)
+    held = centre_spans(zones, listed).withColumn("held_cells", span_length())
+    covered = coverage_spans(zones, listed).withColumn("covered_cells", span_length() * F.col("weight"))
+    counts = (
+        held.unionByName(covered, allowMissingColumns=True)
+        .groupBy(*ZONE, "grid_id")
+        .agg(F.sum("held_cells").alias("held_cells"), F.sum("covered_cells").alias("covered_cells"))
+    )
+    return for_every_zone(counts, zones.select(*ZONE), grids.select("grid_id"), (*ZONE, "grid_id")).fillna(0)
+
+
 def zone_overlap(spark: SparkSession, data_dir: str, grid_id: str = "fine") -> DataFrame:
     """Build a crosswalk from counties to the other zones that overlap them, measuring land in grid cells."""
     grids, zones = read_tables(spark, data_dir, "grids", "zones")

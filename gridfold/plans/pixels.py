@@ -1,6 +1,6 @@
 """Jobs from images to images: masking, resampling, compositing, gap filling and patch finding."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfold import catalog
@@ -16,16 +16,24 @@ from gridfold.sources.tables import read_tables
 NULL_QA_CODE = -1
 
 
+def collection_scan(
+    spark: SparkSession, data_dir: str, products: tuple[str, ...] = tuple(catalog.PRODUCT_BY_NAME)
+) -> DataFrame:
+    """Read the images of some products with their quality masks applied, as one row per pixel and band."""
+    return _collection(spark, data_dir, *(catalog.PRODUCT_BY_NAME[name] for name in products)).unpivoted_pixels()
+
+
 def quality_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the poor and cloudy pixels of the products that have a quality word. Masked pixels stay as rows."""
     pixels = _collection(spark, data_dir, *catalog.MASKED_PRODUCTS).masked_pixels()
-    return pixels.selectExpr("scene_id", "product", "ts", "cx", "cy", "clear AS kept", "et", "pet", "gpp", "ndvi", "evi")
+    bands = ("et", "pet", "gpp", "ndvi", "evi")
+    return pixels.selectExpr("scene_id", "product", "ts", "cx", "cy", "clear AS kept", *bands)
 
 
 def qa_bit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each image's pixels per quality field and code, to show why pixels are masked."""
 
-    def decoded(field: catalog.BitField):
+    def decoded(field: catalog.BitField) -> Column:
         code = F.coalesce(bit_range("qa", field.low, field.high), F.lit(NULL_QA_CODE))
         return F.struct(F.lit(field.name).alias("field"), code.alias("code"))
 

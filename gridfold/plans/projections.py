@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfold.functions.names import RUN_FIELDS
+from gridfold.functions.values import nan_to_null
 from gridfold.operators.grids import grids_named, grids_used_by
 from gridfold.operators.model_runs import dated_cells, misnamed_files, name_runs, projection_series
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import materialize, run_together
-from gridfold.schemas import FUTURE
+from gridfold.schemas import CELL, FUTURE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.inbox import read_inbox
 from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
@@ -82,6 +84,12 @@ def projection_member_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every cell of the model rasters with its run and its layer's date, for work that needs no zones."""
+    cells = dated_cells(*read_tables(spark, data_dir, "projection_cells", "projection_files"))
+    return cells.withColumn("value", nan_to_null("value")).select(*RUN_FIELDS, "date", *CELL, "value")
+
+
 def zonal_projections(cells: DataFrame, files: DataFrame, grids: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows of ``projection_table``, without writing any."""
     index = ZoneIndex.by_centre(zones, grids_used_by(grids, files))

@@ -9,6 +9,7 @@ from gridfold.catalog import SATELLITE_CUTOFF, SATELLITE_VARIABLES
 from gridfold.functions.names import file_stem
 from gridfold.operators.observations import (
     STAGED_COLUMNS,
+    in_stored_terms,
     loadable_rows,
     merge_sensor_rows,
     merged_product,
@@ -56,6 +57,12 @@ def satellite_monthly_from_files(
     return rows
 
 
+def clean_observations(spark: SparkSession, data_dir: str, before: date = SATELLITE_CUTOFF) -> DataFrame:
+    """Give the staged observations their stored names and units image by image, to trace a monthly value back."""
+    cleaned = in_stored_terms(loadable_rows(read_table(spark, data_dir, "observations")), before)
+    return cleaned.select("zone_type", "product", "name", "id", "variable", "date", "value")
+
+
 def merge_sensors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Concatenate the staged rows of the two vegetation sensors into one CSV dataset per file prefix."""
     merged = merge_sensor_rows(read_table(spark, data_dir, "observations"))
@@ -72,7 +79,7 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each product's monthly rows to the table that its file name points to, wholly or not at all.
 
-    All batches are judged before any is written. Returns each batch's ``status`` and row counts.
+    All batches are screened before any is written. Returns each batch's ``status`` and row counts.
     """
     observations, stored = read_tables(spark, data_dir, "observations", "stored_historical")
     outputs = Outputs(spark, out_dir)
@@ -112,7 +119,7 @@ def purge_satellite_variables(
 def satellite_purge_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the satellite series of all historical tables with the staged ones, leaving weather alone.
 
-    The new rows are judged first, and the purge and the load are one commit. Returns what the tables hold.
+    The new rows are screened first, and the purge and the load are one commit. Returns what the tables hold.
     """
     observations, stored = read_tables(spark, data_dir, "observations", "stored_historical")
     outputs = Outputs(spark, out_dir)

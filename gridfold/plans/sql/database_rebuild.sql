@@ -6,7 +6,7 @@ WITH offered AS (
     SELECT *, zone_type IN ('county', 'huc', 'tribes', 'blm')
               AND greatest(length(name), length(id), length(model), length(scenario), length(variable)) <= 64 AS fits
     FROM offered
-), judged AS (
+), screened AS (
     SELECT *, fits AND (id IS NULL OR count(*) OVER same_key = 1) AS stored
     FROM labelled
     WINDOW same_key AS (PARTITION BY fits, family, zone_type, id, variable, date, scenario, model)
@@ -16,5 +16,5 @@ SELECT family, zone_type, variable,
        count(*) FILTER (stored AND value IS NULL) AS missing_values,
        min(date) FILTER (stored) AS first_date, max(date) FILTER (stored) AS last_date,
        sum(value) FILTER (stored) AS value_sum
-FROM judged
+FROM screened
 GROUP BY ALL

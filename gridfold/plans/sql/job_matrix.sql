@@ -6,7 +6,7 @@ SELECT product, zone_type,
 FROM (
     SELECT product, count(*) AS bands,
            (SELECT count(*) FROM scenes WHERE scenes.product = b.product) AS image_count,
-           (SELECT count(*) FROM judged_pixels WHERE judged_pixels.product = b.product) AS pixel_count
+           (SELECT count(*) FROM rated_pixels WHERE rated_pixels.product = b.product) AS pixel_count
     FROM product_bands AS b
     GROUP BY product
 ), (

@@ -2,7 +2,7 @@ WITH offered AS (
     SELECT DISTINCT zone_type, if(product IN ('mod13', 'myd13'), 'mcd13', product) AS product,
            name, id, variable, date
     FROM scaled_rows
-), judged AS (
+), screened AS (
     SELECT zone_type, product, stored,
            greatest(length(name), length(id), length(variable)) > 64 AS too_long,
            id IS NOT NULL AND count(*) OVER (PARTITION BY zone_type, id, variable, date) > 1 AS repeated
@@ -14,7 +14,7 @@ WITH offered AS (
            CASE WHEN bool_or(too_long) THEN 'long_label' WHEN bool_or(repeated) THEN 'repeated_key'
                 WHEN bool_or(stored) THEN 'stored_key' ELSE 'loaded' END AS status,
            count(*) AS offered_rows, if(status = 'loaded', offered_rows, 0) AS added_rows
-    FROM judged
+    FROM screened
     GROUP BY zone_type, product
 )
 SELECT *, (sum(added_rows) OVER (PARTITION BY zone_type)

@@ -1,15 +1,5 @@
 -- The rounded zonal means of the climate model runs.
-WITH runs AS (
-    SELECT *, string_split(regexp_replace(string_split(path, '/')[-1], '\.[^.]*$', ''), '_') AS fields
-    FROM projection_files
-    WHERE NOT contains(path, '/derived') AND NOT ends_with(path, '.json')
-)
-SELECT zone_type, fields[1] AS model, fields[2] AS scenario, fields[3] AS member, fields[4] AS variable,
-       name, time_axis[layer] AS date, round_even(avg(value) * 1000, 0) / 1000 AS value, id
-FROM projection_cells
-JOIN runs USING (file_id)
-JOIN held_cells USING (grid_id, cx, cy)
-JOIN zones USING (zone_type, id)
-WHERE len(fields) = 4 AND NOT list_contains(fields, '')
-  AND layer >= 1 AND time_axis[layer] IS NOT NULL AND NOT isnan(value)
+SELECT zone_type, model, scenario, member, variable, name, date, round_even(avg(value) * 1000, 0) / 1000 AS value, id
+FROM run_cells JOIN held_cells USING (grid_id, cx, cy) JOIN zones USING (zone_type, id)
+WHERE value IS NOT NULL
 GROUP BY ALL

@@ -1,6 +1,6 @@
 -- One row per pixel and band of its product whose value is usable.
 SELECT scene_id, product, ts, grid_id, cx, cy, variable, value
-FROM (SELECT * FROM judged_pixels WHERE passes)
+FROM (SELECT * FROM rated_pixels WHERE passes)
 UNPIVOT (value FOR band IN (et, pet, gpp, ndvi, evi, afg, bgr, ltr, pfg, shr, tre, afgnpp, pfgnpp, shrnpp, trenpp))
 JOIN product_bands USING (product)
 WHERE band = lower(variable) AND NOT isnan(value)

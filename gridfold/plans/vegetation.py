@@ -1,11 +1,10 @@
-"""Models fitted on the series and on the pixels."""
+"""Models of greenness and plant productivity."""
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfold import catalog
@@ -16,13 +15,12 @@ from gridfold.functions.variables import unit_scale
 from gridfold.operators.imagery import Collection
 from gridfold.operators.observations import SENSOR_NAMES, loadable_rows
 from gridfold.operators.regression import least_squares, varies
-from gridfold.operators.series import observed_months, variables_side_by_side
-from gridfold.runtime import materialize, run_together
+from gridfold.operators.series import variables_side_by_side
+from gridfold.runtime import materialize_observing, run_together
 from gridfold.schemas import SERIES, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.tables import read_table, read_tables
 
-CLIMATE_VARIABLES = ("pr", "tmmx")
 COVER_FEATURES = ("afg", "pfg", "shr", "tre")
 
 # How greenness responds to weather: to amounts in proportion to their normal, to temperature in kelvin.
@@ -34,47 +32,8 @@ WEATHER_ANOMALIES = {
 WEATHER_LAGS = (0, 1, 2, 3)
 LEAST_TRAINING_YEARS = 3
 
-_CLUSTERING_SEEDS = (1, 2, 3)
-_ZONES_PER_PARTITION = 20_000
-
-
-def climate_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None, regions: int = 5) -> DataFrame:
-    """Cluster the zones by their standardised monthly means of precipitation and temperature.
-
-    Returns each zone's ``region`` and its ``distance`` from the region's mean; saves scaling and means.
-    """
-    months = observed_months(read_table(spark, data_dir, "stored_historical"))
-    names = [f"{variable}_{month:02d}" for variable in sorted(CLIMATE_VARIABLES) for month in range(1, 13)]
-    profiles = materialize(
-        months.where(F.col("variable").isin(*CLIMATE_VARIABLES))
-        .groupBy(*SERIES, F.month("date").alias("month"))
-        .agg(F.avg("value").alias("mean"))
-        .groupBy(*ZONE)
-        .agg(F.expr("sort_array(collect_list(struct(variable, month, mean))).mean").alias("profile"))
-        .where(F.size("profile") == len(names))
-    )
-    outputs = Outputs(spark, out_dir)
-    scaling = outputs.save(
-        "models/region_scaling",
-        profiles.select(F.posexplode("profile").alias("position", "value"))
-        .groupBy(F.get(F.lit(names), "position").alias("feature"))
-        .agg(
-            F.count("*").alias("zones"),
-            F.avg("value").alias("mean"),
-            F.when(varies("value"), 1 / F.stddev_pop("value")).otherwise(0.0).alias("factor"),
-        ),
-    )
-    scales = sorted(scaling.collect())
-    means, factors = (F.lit([scale[name] for scale in scales]) for name in ("mean", "factor"))
-    profiles = profiles.withColumn("profile", F.transform("profile", lambda value, n: (value - means[n]) * factors[n]))
-    if any(scale.factor for scale in scales):
-        members = _cluster(profiles, scales[0].zones, regions)
-    else:
-        members = profiles.withColumn("region", F.lit(0))
-    centre = F.expr(f"array({', '.join(f'avg(profile[{n}])' for n in range(len(names)))})")
-    centres = outputs.save("models/region_means", members.groupBy("region").agg(centre.alias("centre")))
-    distance = "sqrt(aggregate(zip_with(profile, centre, (p, c) -> p - c), 0D, (sum, d) -> sum + d * d))"
-    return members.join(centres, "region").selectExpr(*ZONE, "region", f"{distance} AS distance")
+_LAGGED_ANOMALIES = {f"{name}_lag_{lag}": (name, lag) for name in WEATHER_ANOMALIES for lag in WEATHER_LAGS}
+_NORMALS = {f"{name}_normal": name for name in ("ndvi", *WEATHER_ANOMALIES)}
 
 
 def ndvi_from_weather(
@@ -86,41 +45,26 @@ def ndvi_from_weather(
     departure from it, from the weather anomalies of this and the last months; absent weather counts as
     normal. The normals and the coefficients are saved.
     """
-    stored = read_table(spark, data_dir, "stored_historical")
-    training = F.col("date") < test_from
-    normal_columns = [f"{name}_normal" for name in ("ndvi", *WEATHER_ANOMALIES)]
-    same_month = Window.partitionBy(*ZONE, "month")
-    in_time = Window.partitionBy(*ZONE).orderBy("month_number")
-    normals = {f"{name}_normal": F.avg(F.when(training, F.col(name))).over(same_month) for name in ("ndvi", *WEATHER_ANOMALIES)}
-    features = {
-        f"{name}_lag_{lag}": F.coalesce(F.max(name).over(in_time.rangeBetween(-lag, -lag)), F.lit(0.0))
-        for name in WEATHER_ANOMALIES
-        for lag in WEATHER_LAGS
-    }
-    examples = materialize(
-        variables_side_by_side(stored, "ndvi", *WEATHER_ANOMALIES)
-        .withColumns({"month": F.month("date"), "month_number": month_number("date")})
-        .withColumns({**normals, "years": F.count(F.when(training, F.col("ndvi"))).over(same_month)})
-        .withColumns({name: F.expr(anomaly) for name, anomaly in WEATHER_ANOMALIES.items()})
-        .withColumns(features)
-        .where(f"ndvi IS NOT NULL AND years >= {LEAST_TRAINING_YEARS}")
+    training, departure = F.col("date") < test_from, F.expr("ndvi - ndvi_normal")
+    examples, found = materialize_observing(
+        _greenness_examples(read_table(spark, data_dir, "stored_historical"), training),
+        learnable=varies(F.when(training, departure)),
     )
-    coefficients = dict.fromkeys(features, 0.0)
-    if not examples.isEmpty():
-        labelled = examples.where(training).select(
-            array_to_vector(F.array(*features)).alias("features"), F.expr("ndvi - ndvi_normal").alias("label")
-        )
-        model = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False).fit(labelled)
-        coefficients = dict(zip(features, map(float, model.coefficients)))
+    features = list(_LAGGED_ANOMALIES)
+    slopes = [0.0] * len(features)
+    if found["learnable"]:
+        labelled = examples.where(training).select(array_to_vector(F.array(*features)), departure)
+        regression = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False)
+        slopes = regression.fit(labelled.toDF("features", "label")).coefficients.tolist()
 
     outputs = Outputs(spark, out_dir)
-    terms = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values())))
+    terms = spark.tvf.explode(F.map_from_arrays(F.lit(features), F.lit(slopes))).toDF("feature", "coefficient")
     run_together(
         spark,
-        lambda: outputs.save("models/ndvi_coefficients", spark.tvf.explode(terms).toDF("feature", "coefficient")),
-        lambda: outputs.save("models/ndvi_normals", examples.select(*ZONE, "month", *normal_columns).distinct()),
+        lambda: outputs.save("models/ndvi_coefficients", terms),
+        lambda: outputs.save("models/ndvi_normals", examples.select(*ZONE, "month", *_NORMALS).distinct()),
     )
-    predicted = F.expr(" + ".join(["ndvi_normal", *(f"{name} * {value!r}D" for name, value in coefficients.items())]))
+    predicted = F.col("ndvi_normal") + sum(F.col(name) * slope for name, slope in zip(features, slopes))
     return (
         examples.where(~training)
         .withColumn("predicted", clamp(predicted, -1.0, 1.0))
@@ -179,16 +123,20 @@ def npp_from_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.selectExpr("ts", "rows AS pixels", "intercept", *slopes, "rmse")
 
 
-def _cluster(profiles: DataFrame, zones: int, regions: int) -> DataFrame:
-    """Add ``region``, from the best of a few k-means runs.
-
-    Their starts are drawn per partition, so the rows are first laid out in a way that only they decide.
-    """
-    points = materialize(
-        profiles.repartition(zones // _ZONES_PER_PARTITION + 1, *ZONE)
-        .sortWithinPartitions(*ZONE)
-        .withColumn("features", array_to_vector(F.col("profile")))
+def _greenness_examples(stored: DataFrame, training: Column) -> DataFrame:
+    """The months that have greenness and a baseline, with lagged anomalies. Normals use only training months."""
+    same_month = Window.partitionBy(*ZONE, "month")
+    in_time = Window.partitionBy(*ZONE).orderBy("month_number")
+    normals = {normal: F.avg(F.when(training, F.col(name))).over(same_month) for normal, name in _NORMALS.items()}
+    lagged = {
+        feature: F.coalesce(F.max(name).over(in_time.rangeBetween(-lag, -lag)), F.lit(0.0))
+        for feature, (name, lag) in _LAGGED_ANOMALIES.items()
+    }
+    return (
+        variables_side_by_side(stored, *_NORMALS.values())
+        .withColumns({"month": F.month("date"), "month_number": month_number("date")})
+        .withColumns({**normals, "years": F.count(F.when(training, F.col("ndvi"))).over(same_month)})
+        .withColumns({name: F.expr(anomaly) for name, anomaly in WEATHER_ANOMALIES.items()})
+        .withColumns(lagged)
+        .where(f"ndvi IS NOT NULL AND years >= {LEAST_TRAINING_YEARS}")
     )
-    trials = [KMeans(k=regions, seed=seed, maxIter=100, predictionCol="region") for seed in _CLUSTERING_SEEDS]
-    models = run_together(points.sparkSession, *(lambda trial=trial: trial.fit(points) for trial in trials))
-    return min(models, key=lambda model: round(model.summary.trainingCost / zones, 6)).transform(points)

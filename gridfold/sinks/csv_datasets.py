@@ -40,8 +40,8 @@ class CsvDatasets:
 
     def read(self) -> DataFrame:
         """Read all datasets back with the types they were written with, behind a ``dataset`` column."""
-        names = sorted(self._table.partitions()) or [""]
-        return union_all([self._table.read([name]).select(F.lit(_dataset(name)).alias("dataset"), "*") for name in names])
+        datasets = {_dataset(name): self._table.read([name]) for name in sorted(self._table.partitions()) or [""]}
+        return union_all([rows.select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items()])
 
 
 def _dataset(partition: str) -> str:

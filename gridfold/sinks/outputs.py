@@ -46,7 +46,8 @@ class Outputs:
     def export(self, family: Family, rows: DataFrame) -> CsvDatasets:
         """Write series rows as one CSV dataset per zone type, in the column order of the bulk load."""
         dataset = F.concat("zone_type", F.lit(family.csv_suffix))
-        return self.csv(family.name).replace(rows.withColumn("value", nan_to_null("value")), dataset, family.csv_columns)
+        rows = rows.withColumn("value", nan_to_null("value"))
+        return self.csv(family.name).replace(rows, dataset, family.csv_columns)
 
     def load(self, job: str, tables: SeriesTables, rows: DataFrame) -> DataFrame:
         """Append the materialized rows that the tables accept, report the others, and return the former.
@@ -67,7 +68,7 @@ class Outputs:
         """Append the batches of materialized rows that the tables accept whole.
 
         Returns the verdict on each batch and the rows added. The verdicts are recorded before the append,
-        under a fingerprint of the rows, so a rerun neither judges a batch against itself nor adds it again.
+        under a fingerprint of the rows, so a rerun neither tests a batch against itself nor adds it again.
         """
         step = Step(f"{job}-{fingerprint(rows.drop('value'))}")
         verdicts = self.table(f"loads/{step.name}")

@@ -50,6 +50,11 @@ class SeriesTables:
         wanted = (F.col("variable") == variable) & (F.col("id") == zone_id)
         return self.read(zone_type).where(wanted).orderBy(F.desc("date"))
 
+    def create_views(self) -> None:
+        """Let SQL in this session read the current tables, under names like ``historical_county``."""
+        for zone_type in ZONE_TYPES:
+            self.read(zone_type).drop("zone_type").createOrReplaceTempView(f"{self.family.name}_{zone_type}")
+
     def has_done(self, step: Step) -> bool:
         """Tell whether rows were appended under this step."""
         return self._table.has_done(step)

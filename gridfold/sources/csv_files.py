@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridfold.catalog import ZONE_TYPES
 from gridfold.functions.dates import parse_iso_date
 from gridfold.functions.names import file_name
-from gridfold.functions.values import parse_decimal
+from gridfold.functions.values import computed_once, parse_decimal
 from gridfold.operators.observations import STAGED_COLUMNS, loadable_rows
 from gridfold.operators.screening import has_long_label
 from gridfold.schemas import HISTORICAL, Family
@@ -22,6 +22,8 @@ from gridfold.sources.inbox import batch_files, content_text
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _MISSING = "NA"
 
+BLOCK_LINES = 5000
+
 
 class StagedScan(NamedTuple):
     """The typed rows of staged observation files, and what was wrong with them."""
@@ -43,12 +45,21 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """One row per non-empty ``line`` after a file's header, with its ``line_number`` and ``fields``."""
+    """One row per non-empty ``line`` after a file's header, with its ``line_number`` and ``fields``.
+
+    Lines are spread over the cluster in blocks before they are parsed, so a huge file doesn't fall to one task.
+    """
     return (
-        files.select("*", F.posexplode(F.split(content_text(), r"\r?\n")).alias("line_number", "line"))
+        files.withColumn("lines", F.split(content_text(), r"\r?\n"))
+        .withColumn("first_line", F.explode(F.expr(f"sequence(1, size(lines), {BLOCK_LINES})")))
+        .withColumn("lines", F.slice("lines", F.col("first_line"), BLOCK_LINES))
         .drop("content")
-        .where("line_number > 0 AND line != ''")
-        .withColumns({"line_number": F.expr("line_number + 1L"), "fields": csv_fields(F.col("line"))})
+        .repartition("path", "first_line")
+        .select("*", F.posexplode("lines").alias("offset", "line"))
+        .withColumn("line_number", F.expr("bigint(first_line + offset)"))
+        .where("line_number > 1 AND line != ''")
+        .withColumn("fields", computed_once(csv_fields(F.col("line"))))
+        .drop("lines", "first_line", "offset")
     )
 
 

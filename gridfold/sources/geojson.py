@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from gridfold.catalog import PRODUCTS, ZONE_TYPES
 from gridfold.functions.names import prefix_zone_type, zone_slug
-from gridfold.functions.values import lookup
+from gridfold.functions.values import computed_once, lookup
 from gridfold.schemas import GEOMETRY
 from gridfold.sources.inbox import batch_files, content_text
 
+BLOCK_FEATURES = 100
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's parser stops after the first JSON value and keeps what it could read of a broken one. Only a whole
@@ -30,17 +32,20 @@ class FeatureScan(NamedTuple):
 
 
 def scan_features(files: DataFrame) -> FeatureScan:
-    """One row per ``feature``, still as JSON text, with its ``position`` from 1 and its file's columns."""
+    """One row per ``feature``, still as JSON text, with its ``position`` from 1 and its file's columns.
+
+    Features are spread over the cluster in blocks, so the rest of a huge file's work doesn't fall to one task.
+    """
     enveloped = F.concat(F.lit('{"document": '), content_text(), F.lit(', "end_mark": true}'))
     parsed = F.from_json(enveloped, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"})
-    # Behind a generator, the file is parsed once and whole, not once per field that is asked for.
-    files = files.select("*", F.inline(F.array(parsed)))
-    readable = F.expr("end_mark IS TRUE AND error IS NULL")
+    files = files.withColumn("parsed", computed_once(parsed))
+    readable = F.expr("parsed.end_mark IS TRUE AND parsed.error IS NULL")
     features = (
         files.where(readable)
-        .select("*", F.posexplode("document.features").alias("position", "feature"))
+        .select("*", F.posexplode("parsed.document.features").alias("position", "feature"))
         .withColumn("position", F.expr("position + 1"))
-        .drop("content", "document", "end_mark", "error")
+        .drop("content", "parsed")
+        .repartition("path", F.expr(f"position div {BLOCK_FEATURES}"))
     )
     return FeatureScan(features, files.where(~readable).select("path"))
 

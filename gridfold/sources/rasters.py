@@ -4,17 +4,23 @@ Python only cuts each file into slabs: a few rows of one layer, as arrays. Slabs
 and to spread over the cluster, and Spark itself expands them into cells and places those on their grid.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import islice
+from operator import or_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridfold.functions.cells import Grid
+from gridfold.functions.dates import month_start
 from gridfold.functions.values import lookup, nan_to_null
 from gridfold.runtime import ship_with_tasks
-from gridfold.sources.netcdf import UnreadableRaster, open_raster
+from gridfold.sources.netcdf import Raster, UnreadableRaster, open_raster
 
 ship_with_tasks(__name__)
 
@@ -22,49 +28,35 @@ ship_with_tasks(__name__)
 FOLDER_GRIDS = {"weather": "weather", "projections": "projection"}
 
 SLAB_CELLS = 65_536
-_BATCH_SLABS = 128
-
-_SLABS = pa.schema(
-    {
-        "path": pa.string(),
-        "status": pa.string(),
-        "cells": pa.int64(),
-        "layer": pa.int32(),
-        "date": pa.date32(),
-        "latitudes": pa.list_(pa.float64()),
-        "longitudes": pa.list_(pa.float64()),
-        "values": pa.list_(pa.float64()),
-    }
-)
+_BATCH_ROWS = 128
+
+_SLAB = "layer int, date date, latitudes array<double>, longitudes array<double>, values array<double>"
+_SUMMARY = "layers int, cells bigint, first_date date, last_date date, missing_values bigint"
 
 
 def raster_files(inbox: DataFrame, *folders: str) -> DataFrame:
     """The NetCDF files at any depth of these delivery folders, without sidecars and derived rasters."""
-    path, in_folder = F.col("path"), F.lit(False)
-    for folder in folders:
-        in_folder |= path.startswith(f"{folder}/")
+    path = F.col("path")
+    in_folder = reduce(or_, (path.startswith(f"{folder}/") for folder in folders))
     return inbox.where(in_folder & path.endswith(".nc") & ~path.contains("/derived")).select("path", "content")
 
 
-def decode_slabs(files: DataFrame, most_cells: int = SLAB_CELLS) -> DataFrame:
-    """Give each file one row with its ``status`` and ``cells`` per layer, and a sound one also its slabs."""
+def summarise_files(files: DataFrame) -> DataFrame:
+    """One row per file, with its ``status`` and, if that is ``ok``, its size, period and missing values."""
+    return _read_rasters(files, _summary, _SUMMARY)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for row in _file_rows(content.as_py(), most_cells):
-                    rows.append({"path": path, **row})
-                    if len(rows) == _BATCH_SLABS:
-                        yield pa.RecordBatch.from_pylist(rows, _SLABS)
-                        rows = []
-        yield pa.RecordBatch.from_pylist(rows, _SLABS)
 
-    return files.mapInArrow(decode, from_arrow_schema(_SLABS))
+def decode_slabs(files: DataFrame, most_cells: int = SLAB_CELLS) -> DataFrame:
+    """The slabs of the sound files, and one bare row with its ``status`` for each other file.
+
+    A large file's slabs are spread over many tasks, but the days of a cell's month stay together.
+    """
+    slabs = _read_rasters(files, partial(_slabs, most_cells=most_cells), _SLAB)
+    return slabs.repartition("path", month_start("date"), F.get("latitudes", 0))
 
 
 def unreadable_files(slabs: DataFrame) -> DataFrame:
-    """The ``path`` of each file that gave no slabs, with the ``reason``."""
+    """The ``path`` of each file that couldn't be decoded, with the ``reason``."""
     return slabs.where("status != 'ok'").selectExpr("path", "status AS reason")
 
 
@@ -73,12 +65,12 @@ def slab_cells(slabs: DataFrame, grids: Sequence[Grid]) -> DataFrame:
 
     Coordinates become indices once per axis, not per cell. They are null if the folder's grid is undefined.
     """
-    grid_id = F.col("grid_id")
     columns = rows = F.lit(None).cast("array<int>")
     longitudes = F.expr("transform(longitudes, x -> if(x > 180, x - 360, x))")
     for grid in grids:
-        columns = F.when(grid_id == grid.grid_id, F.transform(longitudes, grid.column_containing)).otherwise(columns)
-        rows = F.when(grid_id == grid.grid_id, F.transform("latitudes", grid.row_containing)).otherwise(rows)
+        on_grid = F.col("grid_id") == grid.grid_id
+        columns = F.when(on_grid, F.transform(longitudes, grid.column_containing)).otherwise(columns)
+        rows = F.when(on_grid, F.transform("latitudes", grid.row_containing)).otherwise(rows)
     return (
         slabs.withColumn("grid_id", lookup(F.substring_index("path", "/", 1), FOLDER_GRIDS))
         .withColumns({"columns": columns, "rows": rows, "width": F.size("longitudes")})
@@ -90,25 +82,47 @@ def slab_cells(slabs: DataFrame, grids: Sequence[Grid]) -> DataFrame:
                 "value": nan_to_null("value"),
             }
         )
-        .drop("status", "cells", "latitudes", "longitudes", "values", "columns", "rows", "width", "place")
+        .drop("status", "latitudes", "longitudes", "values", "columns", "rows", "width", "place")
     )
 
 
-def _file_rows(content: bytes, most_cells: int) -> Iterator[dict]:
-    try:
-        dates, latitudes, longitudes, data = open_raster(content)
-    except UnreadableRaster as reason:
-        yield {"status": str(reason)}
-        return
-    yield {"status": "ok", "cells": len(latitudes) * len(longitudes)}
-    height = max(most_cells // max(len(longitudes), 1), 1)
-    for layer, day in enumerate(dates):
-        for top in range(0, len(latitudes), height):
+def _read_rasters(files: DataFrame, rows_of: Callable[[Raster], Iterator[dict]], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(f"path string, status string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def file_rows(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            yield from ({"path": path, "status": "ok", **row} for row in rows_of(open_raster(content)))
+        except UnreadableRaster as reason:
+            yield {"path": path, "status": str(reason)}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in file_rows(**file))
+        while some := list(islice(rows, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return files.mapInArrow(read, schema)
+
+
+def _slabs(raster: Raster, most_cells: int) -> Iterator[dict]:
+    height = max(most_cells // max(len(raster.longitudes), 1), 1)
+    for layer, day in enumerate(raster.dates):
+        for top in range(0, len(raster.latitudes), height):
             rows = slice(top, top + height)
             yield {
                 "layer": layer + 1,
                 "date": day,
-                "latitudes": latitudes[rows],
-                "longitudes": longitudes,
-                "values": data.unpack(layer, rows).ravel(),
+                "latitudes": raster.latitudes[rows],
+                "longitudes": raster.longitudes,
+                "values": raster.data.unpack(layer, rows).ravel(),
             }
+
+
+def _summary(raster: Raster) -> Iterator[dict]:
+    yield {
+        "layers": len(raster.dates),
+        "cells": len(raster.latitudes) * len(raster.longitudes),
+        "first_date": min(raster.dates, default=None),
+        "last_date": max(raster.dates, default=None),
+        "missing_values": sum(np.isnan(raster.data.unpack(layer)).sum() for layer in range(len(raster.dates))),
+    }

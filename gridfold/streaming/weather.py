@@ -60,7 +60,9 @@ def stream_raster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     grids, zones = read_tables(spark, data_dir, "grids", "zones")
     grid = grids_named(grids, FOLDER_GRIDS["weather"])
     outputs = Outputs(spark, out_dir)
-    inbox, index = run_together(spark, lambda: inbox_stream(outputs, data_dir), lambda: ZoneIndex.by_centre(zones, grid))
+    inbox, index = run_together(
+        spark, lambda: inbox_stream(outputs, data_dir), lambda: ZoneIndex.by_centre(zones, grid)
+    )
     series = MonthlyWeather(outputs, index, zones)
     store_cells = appending_to(outputs.table("ingested_cells"))
     set_aside = appending_to(outputs.table("reports/unreadable_deliveries"))

@@ -38,5 +38,5 @@ def out_dir(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_odd_world(tmp_path_factory.mktemp("odd"))

@@ -156,8 +156,9 @@ def _observations(dice: random.Random) -> list[tuple]:
         + (_value(dice, 0, 9000), datetime(2021, 2, dice.randint(1, 3)))
         for _ in range(1500)
     ]
-    sound_batch = [("blm_cover.csv", "2020-01-01", zone, "Tiny", "TRE", 5.0, datetime(2021, 1, 1)) for zone in ("tiny", None)]
-    stored_batch = [("blm_mod13.csv", "2018-01-09", "tiny", "Tiny", "NDVI", 5.0, datetime(2021, 1, 1))]
+    arrival = datetime(2021, 1, 1)
+    sound_batch = [("blm_cover.csv", "2020-01-01", zone, "Tiny", "TRE", 5.0, arrival) for zone in ("tiny", None)]
+    stored_batch = [("blm_mod13.csv", "2018-01-09", "tiny", "Tiny", "NDVI", 5.0, arrival)]
     return rows + rows[:100] + sound_batch + stored_batch
 
 
@@ -174,8 +175,12 @@ def _stored_historical(dice: random.Random) -> list[tuple]:
         for variable, month in product(["NDVI", " ndvi", "", "xnpp", "tre", None], [1, 6])
     ]
     odd += [("county", "Twin", "001", "pr", day, 2.0) for day in (date(2010, 5, 17), None)]
-    odd += [("blm", "Tiny", None, "tre", date(2020, 1, 1), 5.0), ("blm", "Tiny", "tiny", "ndvi", date(2018, 1, 1), None)]
-    odd += [("par/cel", "a\r\nb", "p2", "ndvi", date(2018, 1, 1), 0.5), ("county", "a\r\nb", "004", "pr", None, 0.1 + 0.2)]
+    odd += [
+        ("blm", "Tiny", None, "tre", date(2020, 1, 1), 5.0),
+        ("blm", "Tiny", "tiny", "ndvi", date(2018, 1, 1), None),
+        ("par/cel", "a\r\nb", "p2", "ndvi", date(2018, 1, 1), 0.5),
+        ("county", "a\r\nb", "004", "pr", None, 0.1 + 0.2),
+    ]
     return rows + odd + odd + rows[:300]
 
 

@@ -11,7 +11,7 @@ from tests.support import assert_rows, duckdb_over
 
 
 @pytest.fixture(scope="module")
-def wide_dir(tmp_path_factory):
+def wide_dir(spark, tmp_path_factory):
     return write_wide_image(tmp_path_factory.mktemp("wide"))
 
 
@@ -49,7 +49,7 @@ def test_clear_cells_are_counted_closely(spark, data_dir):
     truth = exact(
         data_dir,
         """SELECT zone_type, id, product, date_trunc('month', ts)::DATE, count(*), count(DISTINCT (grid_id, cx, cy))
-           FROM judged_pixels JOIN held_cells USING (grid_id, cx, cy)
+           FROM rated_pixels JOIN held_cells USING (grid_id, cx, cy)
            WHERE passes AND product IN ('mod16', 'mod17', 'mod13', 'myd13') GROUP BY ALL""",
     )
     estimates = by_key(clear_cell_counts(spark, data_dir).collect())

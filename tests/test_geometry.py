@@ -43,7 +43,8 @@ triangles = st.lists(st.tuples(coordinates, coordinates), min_size=3, max_size=3
 
 
 def zone_frame(spark, outlines: dict):
-    return spark.createDataFrame([("t", str(key), None, shape) for key, shape in outlines.items()], INPUT_TABLES["zones"])
+    rows = [("t", str(key), None, shape) for key, shape in outlines.items()]
+    return spark.createDataFrame(rows, INPUT_TABLES["zones"])
 
 
 def numbered_cells(spark):
@@ -127,7 +128,12 @@ def test_an_index_without_zones_or_grids_matches_nothing(spark):
 
 @pytest.mark.parametrize(
     ("outline", "kept"),
-    [([[box(1, 1.9, 2.1, 3)]], [6, 7, 10, 11]), ([[box(3.5, 3, 9, 9)]], [4]), ([[box(1.5, 0, 1.5, 4)]], []), (None, [])],
+    [
+        ([[box(1, 1.9, 2.1, 3)]], [6, 7, 10, 11]),
+        ([[box(3.5, 3, 9, 9)]], [4]),
+        ([[box(1.5, 0, 1.5, 4)]], []),
+        (None, []),
+    ],
 )
 def test_cropping_keeps_the_cells_that_overlap_the_box(spark, outline, kept):
     cropped = crop_cells(numbered_cells(spark), [GRID], zone_frame(spark, {"z": outline}))

@@ -5,8 +5,9 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from gridfold.plans.models import climate_regions, ndvi_from_weather, npp_from_cover, sensor_calibration
+from gridfold.plans.regions import climate_regions
 from gridfold.plans.sql import with_views
+from gridfold.plans.vegetation import ndvi_from_weather, npp_from_cover, sensor_calibration
 from gridfold.sinks.outputs import Outputs
 from tests.support import assert_rows, duckdb_over, read_rows, write_tables
 
@@ -64,6 +65,18 @@ def test_few_zones_of_one_climate_lie_at_their_regions_mean(spark, tmp_path, zon
     assert_rows(regions, [("huc", str(zone), 0, 0.0) for zone in range(zones)])
 
 
+def test_fewer_climates_than_regions_each_get_their_own(spark, tmp_path):
+    stored = [
+        ("huc", None, zone, variable, date(2000, month, 1), value)
+        for zone, value in {"a": 1.0, "b": 2.0, "c": 1.0}.items()
+        for variable in ("pr", "tmmx")
+        for month in range(1, 13)
+    ]
+    a, b, c = sorted(climate_regions(spark, write_tables(tmp_path, stored_historical=stored)).collect())
+    assert a.region == c.region != b.region
+    assert a.distance == b.distance == c.distance == 0
+
+
 def test_weather_predicts_greenness_without_seeing_the_test_years(spark, sample_dir, tmp_path, out_dir):
     expected = query(
         sample_dir,
@@ -85,10 +98,13 @@ def test_weather_predicts_greenness_without_seeing_the_test_years(spark, sample_
     assert_rows(*(frame.where("year(date) < 2018").drop("actual") for frame in (blind, result)))
 
 
-@pytest.mark.parametrize(("first_year", "expected"), [(2013, [(0.9, 0.3, 0.3)]), (2014, [])])
-def test_without_weather_greenness_is_predicted_as_normal(spark, tmp_path, first_year, expected):
-    greenness = {2013: 0.2, 2014: 0.3, 2015: 0.4, 2016: 0.9}
-    stored = [("huc", None, "1", "ndvi", date(year, 5, 1), greenness[year]) for year in range(first_year, 2017)]
+@pytest.mark.parametrize(
+    ("greenness", "expected"),
+    [([0.2, 0.3, 0.4, 0.9], [(0.9, 0.3, 0.3)]), ([0.1, 0.1, 0.1, 0.9], [(0.9, 0.1, 0.1)]), ([0.3, 0.4, 0.9], [])],
+)
+def test_without_weather_greenness_is_predicted_as_normal(spark, tmp_path, greenness, expected):
+    years = enumerate(greenness, start=2017 - len(greenness))
+    stored = [("huc", None, "1", "ndvi", date(year, 5, 1), value) for year, value in years]
     result = ndvi_from_weather(spark, write_tables(tmp_path, stored_historical=stored))
     assert_rows(result.select("actual", "baseline", "predicted"), expected)
 
@@ -99,7 +115,7 @@ def test_productivity_fit_is_ordinary_least_squares(request, spark, tables):
     years = query(
         data_dir,
         """SELECT ts, list([1, c.afg, c.pfg, c.shr, c.tre, (n.afgnpp + n.pfgnpp + n.shrnpp + n.trenpp) * 0.0001])
-           FROM judged_pixels AS c JOIN judged_pixels AS n USING (ts, grid_id, cx, cy)
+           FROM rated_pixels AS c JOIN rated_pixels AS n USING (ts, grid_id, cx, cy)
            WHERE c.product = 'cover' AND n.product = 'npp' GROUP BY ts""",
     )
     expected = []

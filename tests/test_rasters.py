@@ -26,13 +26,12 @@ GRIDS = [
 ZONES = [("county", "01", "North", [[box(-4, 2, 0, 4)]]), ("blm", "02", "Nowhere", None)]
 JANUARY = date(1979, 1, 1)
 
+PACKING = {"scale_factor": 0.5, "add_offset": 270.0, "_FillValue": np.int16(-9)}
 RAIN = netcdf([1, 10, 3, 20], [28854, 28855.5], [3.5], [-3.5, -2.5])
 FILES = {
     "weather/a/pr_1979.nc": RAIN,
     "weather/b/deep/pr-1979.nc": netcdf([7, NAN], [28854, 28855], [2.5], [359.5], "f4", version=2, as_records=True),
-    "weather/a/tmmx_1979.nc": netcdf(
-        [2, 4, 6, -9], [28854, 28855], [2.5, 3.5], [-3.5], "i2", scale_factor=0.5, add_offset=270.0, _FillValue=np.int16(-9)
-    ),
+    "weather/a/tmmx_1979.nc": netcdf([2, 4, 6, -9], [28854, 28855], [2.5, 3.5], [-3.5], "i2", **PACKING),
     "weather/a/pet_1979.nc": netcdf([], [], [3.5], [-3.5], as_records=True),
     "weather/c/pr_1979.nc": RAIN[:-1],
     "weather/d/pr_1979.nc": b"",
@@ -81,6 +80,7 @@ def test_a_file_cut_anywhere_is_cut_short(as_records):
             open_raster(content[:length])
 
 
+@pytest.mark.filterwarnings("ignore:overflow")
 def test_no_damaged_byte_raises_anything_but_unreadable():
     content = FILES["weather/a/tmmx_1979.nc"]
     for position in range(len(content)):

@@ -74,7 +74,8 @@ def test_the_zones_box_reaches_the_scan_and_all_joins_have_keys(session, sample_
 
 
 @pytest.mark.parametrize(
-    "job", ["climate_normals", "monthly_anomalies", "series_trends", "drought_spells", "water_balance", "ensemble_summary"]
+    "job",
+    ["climate_normals", "monthly_anomalies", "series_trends", "drought_spells", "water_balance", "ensemble_summary"],
 )
 def test_series_statistics_shuffle_once(session, sample_dir, plan_of, job):
     assert plan_of(JOBS[job](session, sample_dir)).count("Exchange") == 1

@@ -74,7 +74,9 @@ def test_series_tables_match_columns_by_name_and_enforce_the_label_limit(spark,
     with pytest.raises(Exception, match="no label over 64"):
         tables.append(history(("blm", "a", "1", "pr", DAY, 1.0), ("blm", "a", "2", "p" * 65, DAY, 1.0)))
     assert_rows(tables.read(), [fitting])
-    assert tables.read("blm").isEmpty()
+    tables.create_views()
+    assert_rows(spark.sql("SELECT * FROM historical_huc"), [fitting[1:]])
+    assert spark.table("historical_blm").isEmpty()
 
 
 def test_deleting_variables_is_exact_and_repeatable(spark, out_dir, history):
@@ -131,7 +133,8 @@ def test_rows_are_refused_for_the_first_reason_that_applies(history):
 
 def test_future_rows_that_differ_only_in_model_do_not_clash(spark):
     rows = spark.createDataFrame([("huc", "n", "1", model, "s", "pr", DAY, 1.0) for model in "AB"], FUTURE.schema)
-    assert_rows(batch_clashes(rows, ["model"], FUTURE, rows.where("model = 'B'")), [("A", 1, None), ("B", 1, "stored_key")])
+    verdicts = batch_clashes(rows, ["model"], FUTURE, rows.where("model = 'B'"))
+    assert_rows(verdicts, [("A", 1, None), ("B", 1, "stored_key")])
 
 
 def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
@@ -142,11 +145,13 @@ def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
 
 
 labels = st.none() | st.text(' \t\r\n,"\\#\'NA0é’😀', max_size=6)
+series_rows = st.tuples(labels, labels, labels, st.none() | st.dates(), st.none() | st.floats())
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(labels, labels, labels, st.none() | st.dates(), st.none() | st.floats()), min_size=40, max_size=40))
-@example([(None,) * 5, ("a\r\nb", "09040001", "\r", DAY, 0.1 + 0.2), ("#", '""', "NA", None, 5e-324), ("\\", " ", "\n", DAY, 1e22)])
+@given(st.lists(series_rows, min_size=40, max_size=40))
+@example([(None,) * 5, ("a\r\nb", "09040001", "\r", DAY, 0.1 + 0.2)])
+@example([("#", '""', "NA", None, 5e-324), ("\\", " ", "\n", DAY, 1e22), ("\0", "a\0b", "\ufeff", DAY, -0.0)])
 def test_csv_reads_back_unchanged_here_and_elsewhere(spark, rows):
     frame = spark.createDataFrame([("huc", *row) for row in rows], HISTORICAL.schema)
     exported = Outputs(spark).export(HISTORICAL, frame)

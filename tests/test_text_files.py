@@ -16,6 +16,7 @@ from gridfold.plans.sql import statements
 from gridfold.plans.zones import tribal_id_crosswalk, zone_scan
 from gridfold.schemas import FUTURE, HISTORICAL
 from gridfold.sinks.outputs import Outputs
+from gridfold.sources.csv_files import BLOCK_LINES
 from tests.support import assert_rows, box, duckdb_over, read_rows, write_tables
 
 STAGED = ["date", "id", "name", "variable", "value"]
@@ -68,13 +69,16 @@ ODD_FILES = {
     "staged/a/huc_mod16.csv": "date,ID,name,variable,value\n2020-06-01,1,n,ET,1\n",
     "staged/b/huc_mod16.csv": "",
     "staged/a/huc_preprocess.csv": "date,id,name,variable,value\n2020-06-01,1,n,ET,1\n",
-    "load/sound/huc_historical.csv": f'any\r\n"{"é" * 63}""",01,pr,1979-01-01,NA\r\n\r\nNA,"",pr,,-1e-3\r\nNA,,pr,,\r\n',
+    "load/sound/huc_historical.csv": (
+        f'any header\r\n"{"é" * 63}""",01,pr,1979-01-01,NA\r\n\r\nNA,"",pr,,-1e-3\r\nNA,,pr,,\r\n'
+    ),
     "load/stored/huc_historical.csv": "h\nn,02,pr,1979-01-01,1\nother,old,pr,1979-01-01,1\n",
     "load/stored/blm_historical.csv": "h\nn,old,pr,1979-01-01,1\n",
     "load/one/county_historical.csv": "h\nn,03,pr,1979-01-01,1\n",
     "load/other/county_historical.csv": "h\nm,03,pr,1979-01-01,2\nm,04,pr,1979-01-01,2",
     "load/faulty/huc_historical.csv": (
-        f"\nn,01,pr,1979-01-01,1\n \nn,05,pr,1979-01-01,1,\n{'n' * 65},05,pr,bad,1\nn,05,pr,NA,x\nn,05,pr,1979-01-01, 1\n"
+        "\nn,01,pr,1979-01-01,1\n \nn,05,pr,1979-01-01,1,\n"
+        f"{'n' * 65},05,pr,bad,1\nn,05,pr,NA,x\nn,05,pr,1979-01-01, 1\n"
     ),
     "load/a/tribe_historical.csv": "h\nn,06,pr,1979-01-01,1\n",
     "load/a/tribes.csv": "h\nM,s,pr,n,2070-01-15,1.5,01\nM2,s,pr,n,2070-01-15,1.5,01\n",
@@ -127,6 +131,13 @@ def as_number(text):
         return None
 
 
+def outline(shape):
+    if shape.get("type") not in ("Polygon", "MultiPolygon"):
+        return None
+    polygons = [shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"]
+    return [[[[float(x), float(y)] for x, y, *_ in ring] for ring in rings] for rings in polygons]
+
+
 def slug(name, apostrophes):
     return name and name.lower().replace(" ", "-").replace("'", "", apostrophes)
 
@@ -171,11 +182,9 @@ def test_zone_scan(spark, data_dir, out_dir):
         if not features(text) and text != collection():
             unreadable.append((path,))
         for position, properties, shape in features(text):
-            polygons = {"Polygon": [shape.get("coordinates")], "MultiPolygon": shape.get("coordinates")}.get(shape.get("type"))
-            outline = polygons and [[[[float(x), float(y)] for x, y, *_ in ring] for ring in rings] for rings in polygons]
             name = properties.get("name")
             zone_id = slug(name, 1) if zone_type == "tribes" else as_text(properties.get("id"))
-            expected.append((path, position, zone_type, zone_id, name, outline))
+            expected.append((path, position, zone_type, zone_id, name, outline(shape)))
 
     assert_rows(zone_scan(spark, data_dir, out_dir), expected, tolerance=0)
     outputs = Outputs(spark, out_dir)
@@ -257,6 +266,14 @@ def test_bulk_loads_take_whole_files_once(spark, data_dir, out_dir, job, family)
         assert {row.path for row in outputs.table(f"reports/{family.name}_refused_files").read().collect()} == refused
 
 
+def test_lines_keep_their_numbers_across_blocks(spark, tmp_path):
+    faulty = [2, BLOCK_LINES, BLOCK_LINES + 1, 2 * BLOCK_LINES + 1]
+    lines = ["bad" if number in faulty else "n,1,pr,,1" for number in range(1, faulty[-1] + 1)]
+    inbox = [("load/a/huc_historical.csv", datetime(2021, 1, 1), "\n".join(lines).encode())]
+    quarantined = load_file_quarantine(spark, write_tables(tmp_path, inbox_files=inbox))
+    assert_rows(quarantined.select("line_number", "line"), [(number, "bad") for number in faulty])
+
+
 def test_loose_files_are_listed_like_packed_ones(spark, tmp_path):
     path = tmp_path / "inbox" / "staged" / "a 100%" / "huc_mod13.csv"
     path.parent.mkdir(parents=True)
