@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.runtime import materialize, ship_with_tasks, union_all
+from gridfold.runtime import materialize, measured, ship_with_tasks, union_all
 
 ship_with_tasks(__name__)
 
@@ -32,7 +32,7 @@ def fill_gaps(pixels: DataFrame, tile: int = 512, steps: int = 48) -> DataFrame:
         filled_last = gaps.where(F.col("step") == taken)
         if filled_last.isEmpty():
             return union_all([*finished, gaps])
-        unknown, busy_scenes = gaps.where("step IS NULL"), filled_last.select("scene_id").distinct()
+        unknown, busy_scenes = gaps.where("step IS NULL"), measured(filled_last.select("scene_id").distinct())
         finished += [gaps.where("step IS NOT NULL"), unknown.join(busy_scenes, "scene_id", "left_anti")]
         pixels = filled_last.unionByName(unknown.join(busy_scenes, "scene_id", "left_semi"))
 

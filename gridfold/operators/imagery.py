@@ -1,6 +1,7 @@
 """Satellite images: choosing products, masking poor pixels and reducing bands."""
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,33 +32,30 @@ class Collection:
         self._slots = [f"slot_{n}" for n in range(max(len(product.bands) for product in products))]
 
     def pixels(self) -> DataFrame:
-        """The pixels with their image's ``product``, ``ts`` and ``grid_id``, and whether they are ``clear``."""
-        names = F.lit([product.name for product in self.products])
-        masks = F.lit([product.qa_mask for product in self.products])
-        scenes = self.scenes.select(
-            "scene_id", "product", "ts", "grid_id", F.array_position(names, F.col("product")).cast("int").alias("kind")
-        ).withColumn("qa_mask", F.element_at(masks, F.col("kind")))
+        """The pixels with their image's ``product``, ``ts`` and ``grid_id``, and whether they are ``clear``.
+
+        ``kind`` is the product's position in the collection, which is cheaper to test per pixel than its name.
+        """
+        scenes = self.scenes.select("scene_id", "product", "ts", "grid_id").withColumns(
+            {"kind": self._by_product(self.products.index), "qa_mask": self._by_product(attrgetter("qa_mask"))}
+        )
         pixels = self._all_pixels
-        listed = self.scenes.select("scene_id").take(MAX_LISTED_SCENES + 1)
-        if len(listed) <= MAX_LISTED_SCENES:
+        ids = [row.scene_id for row in scenes.select("scene_id").take(MAX_LISTED_SCENES + 1)]
+        if len(ids) <= MAX_LISTED_SCENES:
             # Unlike the join, a list of constants lets the scan skip the row groups of other images.
-            pixels = pixels.where(f"scene_id IN ({', '.join(f'{row.scene_id}L' for row in listed) or 'NULL'})")
-            scenes = F.broadcast(scenes)
+            pixels, scenes = pixels.where(F.col("scene_id").isin(ids)), F.broadcast(scenes)
         clear = F.expr("qa_mask = 0 OR (qa & qa_mask) <=> 0")
         return pixels.join(scenes, "scene_id").withColumn("clear", clear).drop("qa_mask")
 
     def masked_pixels(self) -> DataFrame:
         """The pixels, with a band null unless it is the product's, the pixel is clear and it isn't NaN."""
-        kinds: dict[str, list[int]] = {}
-        for kind, product in enumerate(self.products, start=1):
-            for band in product.bands:
-                kinds.setdefault(band.lower(), []).append(kind)
-        return self.pixels().withColumns(
-            {
-                band: F.when(F.expr(f"clear AND kind IN ({', '.join(map(str, owners))})"), nan_to_null(band))
-                for band, owners in kinds.items()
-            }
-        )
+
+        def masked(band: str) -> Column:
+            owners = [kind for kind, product in enumerate(self.products) if band in product.bands]
+            return F.when(F.col("clear") & F.col("kind").isin(owners), nan_to_null(band.lower()))
+
+        bands = dict.fromkeys(band for product in self.products for band in product.bands)
+        return self.pixels().withColumns({band.lower(): masked(band) for band in bands})
 
     def unpivoted_pixels(self) -> DataFrame:
         """One row per pixel and band (``variable``) of its product. A masked ``value`` is null and stays."""
@@ -65,19 +63,17 @@ class Collection:
         def named(band: str) -> Column:
             return F.struct(F.lit(band).alias("variable"), F.col(band.lower()).alias("value"))
 
-        bands = lookup(F.col("product"), {known.name: F.array(*map(named, known.bands)) for known in self.products})
+        bands = self._by_product(lambda product: F.array(*map(named, product.bands)))
         return self.masked_pixels().select("scene_id", "product", "ts", *CELL, F.inline(bands))
 
     def slotted_pixels(self) -> DataFrame:
         """The clear pixels with their values in slots, ready to be joined, filtered and ``reduce``d."""
-        slots = {}
-        for n, slot in enumerate(self._slots):
-            cases = " ".join(
-                f"WHEN {kind} THEN {product.bands[n].lower()}"
-                for kind, product in enumerate(self.products, start=1)
-                if n < len(product.bands)
-            )
-            slots[slot] = nan_to_null(F.expr(f"CASE kind {cases} END"))
+
+        def nth_band(n: int) -> Column:
+            owners = [(kind, product) for kind, product in enumerate(self.products) if n < len(product.bands)]
+            return lookup(F.col("kind"), {kind: F.col(product.bands[n].lower()) for kind, product in owners})
+
+        slots = {slot: nan_to_null(nth_band(n)) for n, slot in enumerate(self._slots)}
         return self.pixels().where("clear").withColumns(slots).select("scene_id", "kind", *CELL, *slots)
 
     def reduce(self, slotted: DataFrame, by: Sequence[str], measures: BandMeasures) -> DataFrame:
@@ -90,16 +86,19 @@ class Collection:
         return (
             slotted.groupBy(*by, "scene_id", "kind")
             .agg(F.array(*per_slot).alias("slots"))
-            .select("*", F.posexplode(F.element_at(bands, F.col("kind"))).alias("slot", "variable"))
+            .select("*", F.posexplode(F.get(bands, "kind")).alias("slot", "variable"))
             .withColumn("measures", F.get("slots", "slot"))
             .select("scene_id", *by, "variable", "measures.*")
         )
 
     def scene_bands(self) -> DataFrame:
         """One row per image and band (``variable``) of its product, whether or not the image has pixels."""
-        bands = lookup(F.col("product"), {product.name: F.lit(list(product.bands)) for product in self.products})
+        bands = self._by_product(lambda product: F.lit(list(product.bands)))
         return self.scenes.select("scene_id", "product", "ts", F.explode(bands).alias("variable"))
 
+    def _by_product(self, outcome: Callable[[Product], object]) -> Column:
+        return lookup(F.col("product"), {product.name: outcome(product) for product in self.products})
+
 
 def weighted_band_means(collection: Collection, index: ZoneIndex) -> DataFrame:
     """Per zone, image and band with a usable pixel: their summed shares (``weight``) and mean ``value``.

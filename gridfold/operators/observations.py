@@ -71,16 +71,19 @@ def in_stored_terms(observations: DataFrame, before: date = catalog.SATELLITE_CU
 
 
 def monthly_series(
-    observations: DataFrame, before: date = catalog.SATELLITE_CUTOFF, apart: Sequence[str] = ()
+    observations: DataFrame,
+    before: date = catalog.SATELLITE_CUTOFF,
+    apart: Sequence[str] = (),
+    empty_sum: float | None = 0.0,
 ) -> DataFrame:
     """Roll observations up to rows for the historical tables.
 
     An image counts wholly in the month in which it starts. Missing values are skipped; a month with no
-    other has a null mean but a sum of 0. Products are pooled unless ``apart`` names such further columns.
-    The aggregation also works on a stream.
+    other has a null mean and the sum ``empty_sum``. Products are pooled unless ``apart`` names such further
+    columns. The aggregation also works on a stream.
     """
     averaged = F.col("variable").isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
-    reduced = F.when(averaged, F.avg("value")).otherwise(F.coalesce(F.sum("value"), F.lit(0.0)))
+    reduced = F.when(averaged, F.avg("value")).otherwise(F.coalesce(F.sum("value"), F.lit(empty_sum)))
     return (
         in_stored_terms(observations, before)
         .groupBy(*apart, "zone_type", "name", "id", "variable", month_start("date").alias("date"))

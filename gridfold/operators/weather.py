@@ -80,15 +80,19 @@ def monthly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_values(totals: DataFrame) -> DataFrame:
-    """Finish monthly totals into a ``value``. One missing reading voids the month; an absent day does not."""
-    reduced = F.when(is_summed_weather(F.col("variable")), F.col("total")).otherwise(F.expr("total / readings"))
-    return totals.withColumn("value", F.when(F.expr("missing = 0"), reduced)).drop("total")
+def monthly_values(totals: DataFrame, skip_missing: bool = False) -> DataFrame:
+    """Finish monthly totals into a ``value``: their sum for amounts, and otherwise their mean.
+
+    One missing reading voids the month, unless ``skip_missing`` has it count like an absent day, which doesn't.
+    """
+    mean = F.expr("try_divide(total, readings - missing)")
+    reduced = F.when(is_summed_weather(F.col("variable")), F.col("total")).otherwise(mean)
+    return totals.withColumn("value", reduced if skip_missing else F.when(F.expr("missing = 0"), reduced)).drop("total")
 
 
-def cell_months(readings: DataFrame) -> DataFrame:
+def cell_months(readings: DataFrame, skip_missing: bool = False) -> DataFrame:
     """Reduce each cell's readings to one ``value`` per variable and month."""
-    return monthly_values(monthly_totals(readings))
+    return monthly_values(monthly_totals(readings), skip_missing)
 
 
 def zonal_months(

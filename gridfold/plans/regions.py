@@ -32,10 +32,7 @@ def climate_regions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     scales = sorted(outputs.save("models/region_scaling", _scaling(profiles)).collect())
     means, factors = (F.lit([scale[name] for scale in scales]) for name in ("mean", "factor"))
     profiles = profiles.withColumn("profile", F.transform("profile", lambda value, n: (value - means[n]) * factors[n]))
-    if any(scale.factor for scale in scales):
-        members = _cluster(profiles, scales[0].zones, regions)
-    else:
-        members = profiles.withColumn("region", F.lit(0))
+    members = _cluster(profiles, regions)
 
     centre = F.array(*(F.avg(F.get("profile", n)) for n in range(len(FEATURES))))
     centres = outputs.save("models/region_means", members.groupBy("region").agg(centre.alias("centre")))
@@ -60,23 +57,26 @@ def _scaling(profiles: DataFrame) -> DataFrame:
         profiles.select(F.posexplode("profile").alias("position", "value"))
         .groupBy(F.get(F.lit(FEATURES), "position").alias("feature"))
         .agg(
-            F.count("*").alias("zones"),
             F.avg("value").alias("mean"),
             F.when(varies("value"), 1 / F.stddev_pop("value")).otherwise(0.0).alias("factor"),
         )
     )
 
 
-def _cluster(profiles: DataFrame, zones: int, regions: int) -> DataFrame:
-    """Add ``region``, from the best of a few k-means runs.
+def _cluster(profiles: DataFrame, regions: int) -> DataFrame:
+    """Add ``region``, from the best of a few k-means runs. There are no more regions than different profiles.
 
-    Their starts are drawn per partition, so the rows are first laid out in a way that only they decide.
+    The runs draw their starts per partition, so the rows are first laid out in a way that only they decide.
     """
+    zones, different = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    k = min(regions, different)
+    if k < 2:
+        return profiles.withColumn("region", F.lit(0))
     points = materialize(
         profiles.repartition(zones // _ZONES_PER_PARTITION + 1, *ZONE)
         .sortWithinPartitions(*ZONE)
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    trials = [KMeans(k=regions, seed=seed, maxIter=100, predictionCol="region") for seed in _SEEDS]
+    trials = [KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="region") for seed in _SEEDS]
     models = run_together(points.sparkSession, *(partial(trial.fit, points) for trial in trials))
     return min(models, key=lambda model: round(model.summary.trainingCost / zones, 6)).transform(points)

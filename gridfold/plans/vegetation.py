@@ -55,7 +55,7 @@ def ndvi_from_weather(
     if found["learnable"]:
         labelled = examples.where(training).select(array_to_vector(F.array(*features)), departure)
         regression = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False)
-        slopes = regression.fit(labelled.toDF("features", "label")).coefficients.tolist()
+        slopes = regression.fit(labelled.toDF("features", "label")).coefficients.toArray().tolist()
 
     outputs = Outputs(spark, out_dir)
     terms = spark.tvf.explode(F.map_from_arrays(F.lit(features), F.lit(slopes))).toDF("feature", "coefficient")

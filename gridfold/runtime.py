@@ -9,19 +9,20 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 
-# These only affect speed; the jobs give the same results in any session and never change its settings.
+# Cell tables compress to a few bytes a row, so partitions of the usual size would make very long tasks.
 SUGGESTED_SETTINGS = {
-    # Cell tables compress to a few bytes a row, so splits of the usual size would make very long tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+_START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,11 +30,16 @@ SUGGESTED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SUGGESTED_SETTINGS``, except where ``settings`` or ``spark-submit`` say otherwise."""
-    submitted = SparkConf()
-    suggested = {name: value for name, value in SUGGESTED_SETTINGS.items() if not submitted.contains(name)}
-    builder = SparkSession.builder.appName("gridfold").config(map=suggested | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with ``SUGGESTED_SETTINGS``, except where ``settings`` or the cluster say otherwise.
+
+    They only affect speed: the jobs give the same results in any session, and never change its settings.
+    """
+    builder = SparkSession.builder.appName("gridfold").config(map=_START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SUGGESTED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

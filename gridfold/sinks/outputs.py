@@ -25,9 +25,9 @@ class Outputs:
         """A Parquet table, such as ``cells`` or ``reports/refused_rows``."""
         return Table(self.spark, f"{self.root}/{name}", partitioning)
 
-    def save(self, name: str, rows: DataFrame, partitioning: Mapping[str, Column] | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of a table, and return them as read from there."""
-        table = self.table(name, partitioning)
+        table = self.table(name)
         table.replace(rows)
         return table.read()
 

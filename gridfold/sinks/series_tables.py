@@ -43,7 +43,7 @@ class SeriesTables:
 
     def rivals_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with these rows: those of the shards they belong in."""
-        return self._table.read(self._table.partitions_of(rows) if self._table.partitions() else ())
+        return self._table.read(self._table.partitions_of(rows))
 
     def fetch_series(self, zone_type: str, zone_id: str, variable: str) -> DataFrame:
         """One zone's series, newest first. After ``cluster`` this reads one row group of a shard at most."""

@@ -68,9 +68,11 @@ class Table:
         return {part.partition for part in self._parts()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows would be stored."""
+        """Those of the table's partitions in which some of these rows would be stored."""
+        if not self.partitions():
+            return set()
         levels = rows.select(*self._partitioning.values()).distinct().collect()
-        return {"/".join(map("{}={}".format, self._partitioning, values)) for values in levels}
+        return self.partitions() & {"/".join(map("{}={}".format, self._partitioning, values)) for values in levels}
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -111,14 +113,14 @@ class Table:
         """Let each row replace the stored rows with its key, nulls matching, or add it if there are none.
 
         The key must decide a row's partition; only the partitions that receive a row are rewritten.
+        ``rows`` is read several times, so it should be materialized.
         """
-        added = self._write(rows)
-        touched = {part.partition for part in added} & self.partitions()
+        touched = self.partitions_of(rows)
         if touched:
             same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
-            stored, fresh = self.read(touched).alias("stored"), self._read(added).alias("fresh")
-            added += self._write(stored.join(fresh, same_key, "left_anti"))
-        self._commit(rows.schema, added, touched, step)
+            survivors = self.read(touched).alias("stored").join(rows.alias("fresh").hint("merge"), same_key, "anti")
+            rows = survivors.unionByName(rows)
+        self.replace(rows, touched, step)
 
     def _parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
         parts = map(_Part._make, self._state["parts"])
@@ -136,7 +138,9 @@ class Table:
         levels = list(self._partitioning)
         rows = rows.withColumns(self._partitioning)
         if order:
-            rows = rows.repartitionByRange(*levels, *order).sortWithinPartitions(*levels, *order)
+            # Breaking ties by origin lets a great number of equal rows span several ranges.
+            ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*levels, *order, "origin")
+            rows = ranges.drop("origin").sortWithinPartitions(*levels, *order)
         elif levels:
             rows = rows.hint("rebalance", *levels)
         write = f"write-{uuid.uuid4().hex}"

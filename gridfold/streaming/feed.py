@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from gridfold.storage import Folder
 # A backlog is worked off in about this many batches, so that a stop loses only a part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_SMALL_FILE_ROWS = 50_000
 
 BatchWriter = Callable[[DataFrame, Step], None]
 
@@ -30,10 +32,7 @@ def table_stream(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
     spark = outputs.spark
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if not Folder(spark, folder).exists():
-        piece_rows = rows.count() // (BACKLOG_BATCHES * spark.sparkContext.defaultParallelism) + 1
-        pieces = Table(spark, f"{outputs.root}/feeds/{name}", options={**PARQUET, "maxRecordsPerFile": str(piece_rows)})
-        if not pieces.exists():
-            pieces.replace(rows)
+        pieces = _cut_into_pieces(rows, f"{outputs.root}/feeds/{name}")
         rows, folder = pieces.read(), pieces.folders()[0]
     return spark.readStream.load(folder, "parquet", INPUT_TABLES[name], maxFilesPerTrigger=_batch_files(rows))
 
@@ -65,20 +64,7 @@ def drain(outputs: Outputs, streams: Mapping[str, tuple[DataFrame, BatchWriter]]
         )
         query.awaitTermination()
 
-    run_together(outputs.spark, *(lambda name=name: run(name, *streams[name]) for name in streams))
-
-
-def merging_into(table: Table, key: Sequence[str]) -> BatchWriter:
-    """A writer that keeps a table current by key."""
-
-    def write(rows: DataFrame, step: Step) -> None:
-        if table.has_done(step):
-            # Spark saves an aggregate's state only as its rows are computed.
-            rows.count()
-        else:
-            table.merge(rows, key, step)
-
-    return write
+    run_together(outputs.spark, *(partial(run, name, *streams[name]) for name in streams))
 
 
 def appending_to(table: Table) -> BatchWriter:
@@ -105,7 +91,14 @@ def keep_current(
     """
     table = outputs.table(name, partitioning)
     table.create(aggregate.schema)
-    streams = {name: (aggregate, merging_into(table, key))}
+
+    def merge(changed_rows: DataFrame, step: Step) -> None:
+        # Even a batch that was merged before is computed, since only that saves the aggregate's state.
+        changes = outputs.save(f"changes/{name}", changed_rows)
+        if not table.has_done(step):
+            table.merge(changes, key, step)
+
+    streams = {name: (aggregate, merge)}
     if set_aside is not None:
         streams[f"{name}_set_aside"] = (set_aside, appending_to(outputs.table(f"reports/{name}_set_aside")))
     drain(outputs, streams)
@@ -122,5 +115,16 @@ def by_quarter(day: str = "date") -> dict[str, Column]:
     return {"quarter": F.concat_ws("-", F.year(day), F.quarter(day))}
 
 
+def _cut_into_pieces(rows: DataFrame, path: str) -> Table:
+    """Write rows, once, as enough files to give every core one per batch, unless they would be tiny."""
+    spark = rows.sparkSession
+    batch_rows = rows.count() // BACKLOG_BATCHES + 1
+    batch_files = min(spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _SMALL_FILE_ROWS))
+    pieces = Table(spark, path, options={**PARQUET, "maxRecordsPerFile": str(math.ceil(batch_rows / batch_files))})
+    if not pieces.exists():
+        pieces.replace(rows)
+    return pieces
+
+
 def _batch_files(backlog: DataFrame) -> int:
     return min(max(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
