@@ -36,7 +36,8 @@ def crop_cells(cells: DataFrame, grids: Sequence[Grid], zones: DataFrame) -> Dat
     """
     points = zones.select(F.explode(F.flatten(F.flatten("geometry"))).alias("point"))
     x, y = F.get("point", 0), F.get("point", 1)
-    west, east, south, north = points.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    finite = points.where(F.abs(x) + F.abs(y) < math.inf)
+    west, east, south, north = finite.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
     in_box = F.lit(False)
     if west == east or south == north:
         return cells.where(in_box)

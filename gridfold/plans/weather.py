@@ -66,7 +66,7 @@ def historical_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     fresh, refused = screen_labels(rows, HISTORICAL)
     key = list(HISTORICAL.key)
-    old_keys = tables.rivals_of(fresh).selectExpr(*key, "'updated' AS change").distinct()
+    old_keys = tables.rivals_of(fresh).selectExpr(*key, "'updated' AS change").distinct().hint("merge")
     changes, *_ = run_together(
         spark,
         lambda: measured(fresh.select(key).join(old_keys, key, "left").fillna({"change": "inserted"})),

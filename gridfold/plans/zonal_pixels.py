@@ -11,6 +11,7 @@ from gridfold.operators.grids import grids_used_by
 from gridfold.operators.imagery import Collection
 from gridfold.operators.zonal import ZoneIndex, for_every_zone
 from gridfold.plans.extraction import IMAGE_INPUTS
+from gridfold.runtime import measured
 from gridfold.schemas import CELL, ZONE
 from gridfold.sources.tables import read_tables
 
@@ -35,15 +36,10 @@ def cover_change(spark: SparkSession, data_dir: str, least_change: float = 10.0)
     Cells count as lost or gained if their cover moved by ``least_change`` percentage points or more.
     """
     collection, index, _ = _open(spark, data_dir, [catalog.COVER], ZoneIndex.by_centre)
-    last_of_moment = collection.scenes.groupBy("grid_id", "ts").agg(F.max("scene_id").alias("last"))
-    previous = F.lag("last").over(Window.partitionBy("grid_id").orderBy("ts"))
-    pairs = collection.scenes.join(last_of_moment.withColumn("earlier_scene_id", previous), ["grid_id", "ts"])
-
     bands = catalog.COVER.bands
     pixels = collection.masked_pixels().select("scene_id", *CELL, *(band.lower() for band in bands))
-    earlier = pixels.toDF("earlier_scene_id", *CELL, *(f"{band.lower()}_before" for band in bands)).join(
-        pairs.select("scene_id", "earlier_scene_id"), "earlier_scene_id"
-    )
+    earlier = pixels.toDF("earlier_scene_id", *CELL, *(f"{band.lower()}_before" for band in bands))
+    earlier = earlier.join(measured(_successive_scenes(collection.scenes)), "earlier_scene_id")
 
     def compared(band: str) -> Column:
         after, before = band.lower(), f"{band.lower()}_before"
@@ -114,6 +110,14 @@ def sampled_zonal_mean(spark: SparkSession, data_dir: str, fraction: float = 0.1
     return for_every_zone(stats, zones.select(*ZONE), layers, (*ZONE, *layers.columns)).fillna(0, ["sampled"])
 
 
+def _successive_scenes(scenes: DataFrame) -> DataFrame:
+    """Each image with the latest one before it on its grid; of several that start together, the last listed."""
+    moments = scenes.groupBy("grid_id", "ts").agg(F.max("scene_id").alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("grid_id").orderBy("ts"))
+    pairs = scenes.join(moments.withColumn("earlier_scene_id", previous), ["grid_id", "ts"])
+    return pairs.select("scene_id", "earlier_scene_id")
+
+
 def _open(
     spark: SparkSession, data_dir: str, products: Sequence[catalog.Product], build_index: Callable[..., ZoneIndex]
 ) -> tuple[Collection, ZoneIndex, DataFrame]:

@@ -36,7 +36,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """
     builder = SparkSession.builder.appName("gridfold").config(map=_START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SUGGESTED_SETTINGS.items():
+    one_task_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (SUGGESTED_SETTINGS | (one_task_per_core if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -1,37 +1,23 @@
 """Keeping zonal weather current while daily layers arrive, late and out of order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridfold.operators.grids import grids_named, list_grids
-from gridfold.operators.weather import (
-    LAYER,
-    DailyWeather,
-    arriving_readings,
-    decoded_readings,
-    monthly_totals,
-    monthly_values,
-)
+from gridfold.operators.weather import DailyWeather, arriving_readings, decoded_readings
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import held, run_together
-from gridfold.schemas import CELL, HISTORICAL, ZONE
+from gridfold.schemas import CELL
 from gridfold.sinks.outputs import Outputs
-from gridfold.sinks.table import Step, Table
+from gridfold.sinks.table import Step
 from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
 from gridfold.sources.tables import read_tables
-from gridfold.streaming.feed import appending_to, by_month, drain, inbox_stream, keep_current, table_stream
+from gridfold.streaming.feed import appending_to, drain, inbox_stream, keep_current, table_stream
+from gridfold.streaming.revision import DailyWaterBalance, MonthlyWeather
 
 DRY_BELOW_MM = 1.0
 LATE_AFTER_DAYS = 7
 
-# A month's sums from separate batches are added up and rewritten once there are more than this many.
-MAX_PARTIAL_SUMS = 4
-
-_BALANCES = "zone_type string, id string, date date, cells bigint, pr double, etr double, balance double"
-
 # Walks a cell's dry days in order, carrying the run that ends on the latest one and the longest so far.
 _DRY_RUNS = """
     aggregate(
@@ -84,29 +70,9 @@ def stream_daily_water_balance(spark: SparkSession, data_dir: str, out_dir: str
     """
     outputs = Outputs(spark, out_dir)
     cells, index = _feed_and_index(outputs, data_dir, *read_tables(spark, data_dir, "grids", "zones"))
-    cell_days, balances = outputs.table("cell_days", by_month()), outputs.table("water_balance", by_month())
-    balances.create(StructType.fromDDL(_BALANCES))
-    sums = [
-        F.expr(f"{aggregate}(value) FILTER (WHERE variable = '{variable}') AS {variable}_{aggregate}")
-        for variable in ("pr", "etr")
-        for aggregate in ("sum", "count")
-    ]
-
-    def add(rows: DataFrame, step: Step) -> None:
-        if balances.has_done(step):
-            return
-        key = (*CELL, "date")
-        readings = DailyWeather(rows).readings("pr", "etr")
-        totals, months = _accumulate(cell_days, readings.groupBy(*key).agg(*sums), key, step)
-        revised = (
-            index.attach(totals.where("pr_count > 0 AND etr_count > 0"))
-            .groupBy(*ZONE, "date")
-            .agg(*map(F.expr, ("count(*) AS cells", "avg(pr_sum / pr_count) AS pr", "avg(etr_sum / etr_count) AS etr")))
-        )
-        balances.replace(revised.withColumn("balance", F.expr("pr - etr")), months, step)
-
-    drain(outputs, {"water_balance": (cells, add)})
-    return balances.read()
+    balance = DailyWaterBalance(outputs, index)
+    drain(outputs, {"water_balance": (cells, lambda rows, step: balance.add(DailyWeather(rows), step))})
+    return balance.table.read()
 
 
 def stream_dry_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,41 +119,6 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     return keep_current(outputs, "arrivals", weeks, ("variable", "week_start"), {"year": F.year("week_start")})
 
 
-class MonthlyWeather:
-    """A table of monthly zonal weather that takes in readings batch by batch.
-
-    One late missing reading voids a cell's month, so zonal means can't simply be added to. The totals of
-    each cell and month are kept instead, and the months that a batch touches are reduced from them anew.
-    """
-
-    def __init__(self, outputs: Outputs, index: ZoneIndex, zones: DataFrame):
-        self._index, self._names = index, zones.select(*ZONE, "name")
-        self._totals = outputs.table("cell_months", by_month())
-        self.table = outputs.table("monthly_weather", by_month())
-        self.table.create(StructType.fromDDL(HISTORICAL.schema))
-
-    def add(self, readings: DataFrame, step: Step) -> None:
-        """Take in a batch of readings, unless this step is done."""
-        if self.table.has_done(step):
-            return
-        totals, months = _accumulate(self._totals, monthly_totals(readings), (*CELL, *LAYER), step)
-        means = self._index.attach(monthly_values(totals)).groupBy(*ZONE, *LAYER).agg(F.avg("value").alias("value"))
-        self.table.replace(means.join(self._names, list(ZONE)).select(*HISTORICAL.columns), months, step)
-
-
-def _accumulate(table: Table, sums: DataFrame, key: Sequence[str], step: Step) -> tuple[DataFrame, set[str]]:
-    """Store a batch's sums, once; return the totals so far of the partitions that it touches, and their names."""
-
-    def totals(partitions: set[str]) -> DataFrame:
-        added = (F.sum(name).alias(name) for name in sums.columns if name not in key)
-        return table.read(partitions).groupBy(*key).agg(*added)
-
-    touched = table.partitions_of(sums) if table.has_done(step) else table.append(sums, step)
-    if scattered := {partition for partition in touched if len(table.folders([partition])) > MAX_PARTIAL_SUMS}:
-        table.replace(totals(scattered), scattered)
-    return totals(touched), touched
-
-
 def _feed_and_index(outputs: Outputs, data_dir: str, grids: DataFrame, zones: DataFrame) -> list:
     """The stream of cells, and the zones on all grids, since any of them may turn up later."""
     return run_together(

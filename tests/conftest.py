@@ -6,7 +6,7 @@ from gridfold.runtime import build_session
 from tests.odd_world import write_odd_world
 
 # The tests run many tiny jobs, for which the optimising compiler never pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g -XX:+UseParallelGC"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -45,7 +46,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         if Path(f"{data_dir}/{name}.parquet").exists():
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
@@ -73,28 +74,34 @@ def box(west: float, south: float, east: float, north: float) -> list[list[float
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """Assert that two collections hold the same rows as often, in any order, floats within a tolerance."""
-    actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
-        for rows in (actual, expected)
-    )
-    differing = [pair for pair in zip(actual, expected) if not _alike(*pair, tolerance)]
-    assert not differing, f"{len(differing)} of {len(actual)} and {len(expected)} rows differ: {differing[:3]}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    actual, expected = _counted(actual), _counted(expected)
+    assert actual.total() == expected.total(), f"{actual.total()} rows instead of {expected.total()}"
+    inexact = (sorted(rest.elements(), key=_order) for rest in (actual - expected, expected - actual))
+    differing = [pair for pair in zip(*inexact) if not _alike(*pair, tolerance)]
+    assert not differing, f"{len(differing)} rows differ, such as {differing[:3]}"
+
+
+def _counted(rows: DataFrame | Iterable) -> Counter:
+    return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def _hashable(values: Iterable) -> tuple:
+    return tuple([_hashable(value) if type(value) is list else value for value in values])
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
-    return exact, [_rounded(value) for value in row if isinstance(value, float | list)]
+    exact = [repr(value) for value in row if not isinstance(value, float | tuple)]
+    return exact, [_rounded(value) for value in row if isinstance(value, float | tuple)]
 
 
 def _rounded(value) -> str:
-    if isinstance(value, list):
+    if isinstance(value, tuple):
         return " ".join(map(_rounded, value))
     return f"{value:.6f}" if isinstance(value, float) else repr(value)
 
 
 def _alike(left, right, tolerance: float) -> bool:
-    if isinstance(left, list | tuple) and isinstance(right, list | tuple):
+    if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(_alike(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float | int):
         both_nan = math.isnan(left) and math.isnan(right)

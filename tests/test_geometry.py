@@ -15,7 +15,7 @@ from gridfold.operators.grids import crop_cells
 from gridfold.operators.spans import centre_spans, coverage_spans, span_cells
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.schemas import INPUT_TABLES
-from tests.support import assert_rows, box, ring
+from tests.support import NAN, assert_rows, box, ring
 
 GRID = Grid("g", 0.0, 4.0, 1.0, 1.0, 4, 4)
 CELLS = list(product(range(4), range(4)))
@@ -120,6 +120,15 @@ def test_spans_grow_with_the_outline_and_not_with_the_area(spark):
     assert_rows(spans.selectExpr("count(*)", "sum((cx_hi - cx_lo + 1) * weight)"), [(3000, 9e9)])
 
 
+def test_a_broken_outline_does_not_disturb_the_others(spark):
+    bad_points = (None, [], [NAN, 1.0], [1.0, math.inf])
+    broken = {str(point): [[[[0.0, 0.0], point, [0.0, 1.0], [0.0, 0.0]]]] for point in bad_points}
+    zones, cells = zone_frame(spark, broken | {"sound": [[box(0, 0, 1, 1)]]}), numbered_cells(spark)
+    for index in (ZoneIndex.by_centre(zones, [GRID]), ZoneIndex.by_coverage(zones, [GRID])):
+        assert_rows(index.attach(cells).where("id = 'sound'").select("value"), [(13.0,)])
+    assert_rows(crop_cells(cells, [GRID], zones).select("value"), [(13.0,)])
+
+
 def test_an_index_without_zones_or_grids_matches_nothing(spark):
     cells, zones = numbered_cells(spark), zone_frame(spark, {"all": [[box(0, 0, 4, 4)]]})
     assert ZoneIndex.by_centre(zones, []).attach(cells).isEmpty()
