@@ -19,6 +19,7 @@ class BitField:
 
     @property
     def mask(self) -> int:
+        """A word with exactly the field's bits set."""
         return sum(1 << bit for bit in range(self.low, self.high + 1))
 
 
@@ -33,6 +34,7 @@ class Product:
 
     @property
     def qa_mask(self) -> int:
+        """The bits that must be zero in a clear pixel's quality word."""
         return sum(field.mask for field in self.qa_fields)
 
     @property

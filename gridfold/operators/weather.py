@@ -53,7 +53,7 @@ class DailyWeather:
 
 
 def arriving_readings(cells: DataFrame, *variables: str) -> DataFrame:
-    """``DailyWeather.readings`` for a stream, whose layers can't be listed beforehand.
+    """``DailyWeather.readings`` for a streaming aggregate, whose layers can't be listed beforehand.
 
     Exploding a list of no or one match filters and extracts with a single run of each pattern.
     """

@@ -28,7 +28,7 @@ def stored_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored tables with the zones: unknown ids, zones never loaded and outdated names."""
-    zones, *tables = read_tables(spark, data_dir, "zones", *(f"stored_{family.name}" for family in FAMILIES))
+    zones, *tables = read_tables(spark, data_dir, "zones", *(family.input_table for family in FAMILIES))
     listed = zones.selectExpr(*ZONE, "name AS zone_name", "true AS listed")
     status = """
         CASE WHEN listed IS NULL THEN 'unknown_zone'

@@ -55,7 +55,7 @@ def table_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _bulk_load(spark: SparkSession, data_dir: str, outputs: Outputs, family: Family) -> DataFrame:
-    inbox, stored = read_inbox(spark, data_dir), read_table(spark, data_dir, f"stored_{family.name}")
+    inbox, stored = read_inbox(spark, data_dir), read_table(spark, data_dir, family.input_table)
 
     def parse() -> tuple[DataFrame, DataFrame]:
         lines = materialize(scan_load_files(inbox, family).drop("line"))

@@ -55,7 +55,7 @@ def database_publish(
     ``url`` defaults to the setting ``spark.gridfold.jdbc.url``. Without either, a local session makes a trial
     run against an embedded database in the output folder. Rows that are already published are left out.
     """
-    stored = read_tables(spark, data_dir, *(f"stored_{family.name}" for family in FAMILIES))
+    stored = read_tables(spark, data_dir, *(family.input_table for family in FAMILIES))
     outputs = Outputs(spark, out_dir)
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     database = Database(spark, url) if url else Database.embedded(spark, f"{outputs.root}/trial_database")

@@ -22,12 +22,19 @@ class Family:
     csv_columns: tuple[str, ...]
     csv_suffix: str
 
+    @property
+    def input_table(self) -> str:
+        """The input that holds what earlier loads left in these tables."""
+        return f"stored_{self.name}"
+
     @property
     def columns(self) -> tuple[str, ...]:
+        """The stored columns, behind the zone type that picks the table."""
         return ("zone_type", *self.labels, "date", "value")
 
     @property
     def schema(self) -> str:
+        """The columns with their types."""
         labels = ", ".join(f"{label} string" for label in self.labels)
         return f"zone_type string, {labels}, date date, value double"
 

@@ -61,7 +61,7 @@ class SeriesTables:
 
     def adopt(self, stored: DataFrame) -> "SeriesTables":
         """Take over the rows of earlier loads just as they are. Only the first call does anything."""
-        if not self.has_done(_ADOPTION):
+        if self._lacks(stored):
             self._table.append(conform(stored, self.family), _ADOPTION)
         return self
 
@@ -83,9 +83,13 @@ class SeriesTables:
 
     def cluster(self, stored: DataFrame) -> None:
         """Rewrite all rows in the order of variable, id and newest date, adopting ``stored`` on the way."""
-        rows = self.read() if self.has_done(_ADOPTION) else self.read().union(conform(stored, self.family))
+        rows = self.read().union(conform(stored, self.family)) if self._lacks(stored) else self.read()
         self._table.replace(rows, step=_ADOPTION, order=("variable", "id", F.desc("date")))
 
+    def _lacks(self, stored: DataFrame) -> bool:
+        """Tell whether stored rows were neither adopted before nor read from these very tables."""
+        return not self.has_done(_ADOPTION) and set(stored.inputFiles()).isdisjoint(self.read().inputFiles())
+
     def _rewrite(self, doomed: Column, added: DataFrame | None) -> None:
         touched = self._table.partitions_of(self.read().where(doomed))
         survivors = self._table.read(touched).where(~doomed | F.isnull("variable") | F.isnull("zone_type"))

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridfold.runtime import run_together
-from gridfold.schemas import INPUT_TABLES
+from gridfold.schemas import FAMILIES, INPUT_TABLES
+from gridfold.sinks.table import Table
+from gridfold.storage import Folder
+
+_STORED_FAMILIES = {family.input_table: family.name for family in FAMILIES}
 
 
 class SchemaMismatch(ValueError):
@@ -19,7 +23,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open an input table after checking it against its declared schema. Extra columns are dropped."""
+    """Open an input table after checking it against its declared schema. Extra columns are dropped.
+
+    Where a stored table is absent, the series tables that an earlier job wrote to the folder stand in for it.
+    """
+    folder, family = Folder(spark, data_dir), _STORED_FAMILIES.get(name)
+    if family and folder.holds(family) and not folder.holds(f"{name}.parquet"):
+        return Table(spark, f"{data_dir}/{family}").read()
     frame = spark.read.parquet(table_path(data_dir, name))
     found = dict(frame.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(INPUT_TABLES[name])}

@@ -21,6 +21,10 @@ class Folder:
         """Tell whether there is a folder, and not a plain file, at the path."""
         return self._files.isDirectory(self._below("."))
 
+    def holds(self, name: str) -> bool:
+        """Tell whether the folder has a file or subfolder of this name."""
+        return self._files.exists(self._below(name))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """List a subfolder, less hidden entries such as ``_SUCCESS``; empty if it doesn't exist."""
         folder = self._below(subfolder)

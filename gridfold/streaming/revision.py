@@ -24,22 +24,22 @@ _BALANCED = ("pr", "etr")
 
 
 class MonthlyWeather:
-    """The monthly weather of the zones that have readings."""
+    """The monthly weather of the zones that have readings, in the named table."""
 
-    def __init__(self, outputs: Outputs, index: ZoneIndex, zones: DataFrame):
-        self._index, self._names = index, zones.select(*ZONE, "name")
-        self._sums = outputs.table("cell_months", by_month())
-        self.table = outputs.table("monthly_weather", by_month())
+    def __init__(self, outputs: Outputs, zones: DataFrame, name: str):
+        self._names = zones.select(*ZONE, "name")
+        self._sums = outputs.table(f"{name}_sums", by_month())
+        self.table = outputs.table(name, by_month())
         self.table.create(StructType.fromDDL(HISTORICAL.schema))
 
-    def add(self, readings: DataFrame, step: Step) -> None:
+    def add(self, readings: DataFrame, index: ZoneIndex, step: Step) -> None:
         """Take in a batch of readings and revise their months, unless this step is done."""
         if self.table.has_done(step):
             return
         months = _append_once(self._sums, monthly_totals(readings), step)
         if scattered := {month for month in months if len(self._sums.folders([month])) > MAX_PARTIAL_SUMS}:
             self._sums.replace(self._totals(scattered), scattered)
-        held = self._index.attach(monthly_values(self._totals(months)))
+        held = index.attach(monthly_values(self._totals(months)))
         means = held.groupBy(*ZONE, *LAYER).agg(F.avg("value").alias("value"))
         self.table.replace(means.join(self._names, list(ZONE)).select(*HISTORICAL.columns), months, step)
 
@@ -51,13 +51,12 @@ class MonthlyWeather:
 class DailyWaterBalance:
     """Each zone's daily precipitation minus evaporative demand, over the cells that have both."""
 
-    def __init__(self, outputs: Outputs, index: ZoneIndex):
-        self._index = index
+    def __init__(self, outputs: Outputs):
         self._readings = outputs.table("balance_readings", by_month())
         self.table = outputs.table("water_balance", by_month())
         self.table.create(StructType.fromDDL(_BALANCES))
 
-    def add(self, weather: DailyWeather, step: Step) -> None:
+    def add(self, weather: DailyWeather, index: ZoneIndex, step: Step) -> None:
         """Take in a batch of layers and revise their days, unless this step is done."""
         if self.table.has_done(step):
             return
@@ -73,7 +72,7 @@ class DailyWaterBalance:
             .dropna()
         )
         revised = (
-            self._index.attach(paired)
+            index.attach(paired)
             .groupBy(*ZONE, "date")
             .agg(F.count("*").alias("cells"), *(F.avg(name).alias(name) for name in _BALANCED))
             .withColumn("balance", F.expr("pr - etr"))

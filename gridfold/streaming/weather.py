@@ -1,9 +1,12 @@
 """Keeping zonal weather current while daily layers arrive, late and out of order."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.operators.grids import grids_named, list_grids
+from gridfold.operators.grids import grids_named, grids_used_by
 from gridfold.operators.weather import DailyWeather, arriving_readings, decoded_readings
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import held, run_together
@@ -18,6 +21,9 @@ from gridfold.streaming.revision import DailyWaterBalance, MonthlyWeather
 DRY_BELOW_MM = 1.0
 LATE_AFTER_DAYS = 7
 
+# The table of dry spells is cut into belts of so many grid rows, so that a regional delivery rewrites little of it.
+BELT_ROWS = 1024
+
 # Walks a cell's dry days in order, carrying the run that ends on the latest one and the longest so far.
 _DRY_RUNS = """
     aggregate(
@@ -35,9 +41,13 @@ def stream_historical_table(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep the monthly weather of the zones that have readings current, revising months as late layers come."""
     grids, zones = read_tables(spark, data_dir, "grids", "zones")
     outputs = Outputs(spark, out_dir)
-    cells, index = _feed_and_index(outputs, data_dir, grids, zones)
-    series = MonthlyWeather(outputs, index, zones)
-    drain(outputs, {"monthly_weather": (cells, lambda rows, step: series.add(DailyWeather(rows).readings(), step))})
+    series, index_for = MonthlyWeather(outputs, zones, "monthly_weather"), _index_cache(grids, zones)
+
+    def add(cells: DataFrame, step: Step) -> None:
+        weather = DailyWeather(cells)
+        series.add(weather.readings(), index_for(weather), step)
+
+    drain(outputs, {"monthly_weather": (table_stream(outputs, data_dir, "weather_cells"), add)})
     return series.table.read()
 
 
@@ -49,7 +59,7 @@ def stream_raster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     inbox, index = run_together(
         spark, lambda: inbox_stream(outputs, data_dir), lambda: ZoneIndex.by_centre(zones, grid)
     )
-    series = MonthlyWeather(outputs, index, zones)
+    series = MonthlyWeather(outputs, zones, "ingested_weather")
     store_cells = appending_to(outputs.table("ingested_cells"))
     set_aside = appending_to(outputs.table("reports/unreadable_deliveries"))
 
@@ -57,7 +67,7 @@ def stream_raster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
         cells = slab_cells(decoded_readings(slabs), grid)
         with held(slabs):
             set_aside(unreadable_files(slabs), step)
-            run_together(spark, lambda: series.add(cells, step), lambda: store_cells(cells, step))
+            run_together(spark, lambda: series.add(cells, index, step), lambda: store_cells(cells, step))
 
     drain(outputs, {"raster_ingest": (decode_slabs(raster_files(inbox, "weather")), ingest)})
     return series.table.read()
@@ -68,10 +78,15 @@ def stream_daily_water_balance(spark: SparkSession, data_dir: str, out_dir: str
 
     The two layers of a day may arrive any time apart. Repeated readings of a cell count as their mean.
     """
+    index_for = _index_cache(*read_tables(spark, data_dir, "grids", "zones"))
     outputs = Outputs(spark, out_dir)
-    cells, index = _feed_and_index(outputs, data_dir, *read_tables(spark, data_dir, "grids", "zones"))
-    balance = DailyWaterBalance(outputs, index)
-    drain(outputs, {"water_balance": (cells, lambda rows, step: balance.add(DailyWeather(rows), step))})
+    balance = DailyWaterBalance(outputs)
+
+    def add(cells: DataFrame, step: Step) -> None:
+        weather = DailyWeather(cells)
+        balance.add(weather, index_for(weather), step)
+
+    drain(outputs, {"water_balance": (table_stream(outputs, data_dir, "weather_cells"), add)})
     return balance.table.read()
 
 
@@ -98,7 +113,7 @@ def stream_dry_spells(spark: SparkSession, data_dir: str, out_dir: str | None =
             "run.start AS longest_start",
         )
     )
-    return keep_current(outputs, "dry_spells", spells, CELL, {"belt": F.shiftright("cy", 10)})
+    return keep_current(outputs, "dry_spells", spells, CELL, {"belt": F.expr(f"cy div {BELT_ROWS}")})
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,10 +134,7 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     return keep_current(outputs, "arrivals", weeks, ("variable", "week_start"), {"year": F.year("week_start")})
 
 
-def _feed_and_index(outputs: Outputs, data_dir: str, grids: DataFrame, zones: DataFrame) -> list:
-    """The stream of cells, and the zones on all grids, since any of them may turn up later."""
-    return run_together(
-        outputs.spark,
-        lambda: table_stream(outputs, data_dir, "weather_cells"),
-        lambda: ZoneIndex.by_centre(zones, list_grids(grids)),
-    )
+def _index_cache(grids: DataFrame, zones: DataFrame) -> Callable[[DailyWeather], ZoneIndex]:
+    """Gives the zones on a batch's grids, indexing them only when those grids first turn up."""
+    index_on = cache(partial(ZoneIndex.by_centre, zones))
+    return lambda weather: index_on(tuple(grids_used_by(grids, weather.layers)))
