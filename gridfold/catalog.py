@@ -61,6 +61,9 @@ YEARLY_PRODUCTS = (COVER, NPP)
 VEGETATION_SENSORS = (MOD13, MYD13)
 MERGED_SENSOR = "mcd13"
 
+# The grid that stands for each extraction resolution.
+RESOLUTION_GRIDS = {500: "coarse", 30: "fine"}
+
 # Stored satellite variables.
 COVER_VARIABLES = ("afg", "bgr", "ltr", "pfg", "shr", "tre")
 NPP_VARIABLES = ("afgnpp", "pfgnpp", "shrnpp", "trenpp")

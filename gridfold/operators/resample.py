@@ -5,7 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridfold.catalog import RESOLUTION_GRIDS
 from gridfold.functions.cells import Grid, each_index, grid_array
+from gridfold.functions.values import lookup
+from gridfold.operators.imagery import Collection
+from gridfold.runtime import union_all
+
+
+def at_extraction_resolution(collection: Collection, grids: Sequence[Grid]) -> Collection:
+    """Mask the images and bring each onto the grid of its product's resolution.
+
+    An image from a finer grid is averaged, and any other is sampled at the new cells' centres.
+    """
+    targets = {product.name: RESOLUTION_GRIDS[product.metres] for product in collection.products}
+    target_id = lookup(F.col("product"), targets)
+    pixel, masked = ("scene_id", "cx", "cy"), collection.masked_pixels()
+    bands = sorted({band.lower() for product in collection.products for band in product.bands})
+    parts = []
+    for name in sorted(set(targets.values())):
+        own = masked.where(target_id == name)
+        is_finer = F.col("grid_id").isin([grid.grid_id for grid in grids if grid.dx < _target(grids, name).dx])
+        gathered = to_containing_cells(own.where(is_finer), grids, name)
+        parts.append(gathered.groupBy(*pixel).agg(*(F.avg(band).alias(band) for band in bands)))
+        parts.append(to_contained_cells(own.where(~is_finer), grids, name).select(*pixel, *bands))
+    all_clear = union_all(parts).withColumn("qa", F.lit(0))
+    return Collection(all_clear, collection.scenes.withColumn("grid_id", target_id), collection.products)
 
 
 def to_containing_cells(cells: DataFrame, grids: Sequence[Grid], target_id: str) -> DataFrame:

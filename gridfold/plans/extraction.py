@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridfold.catalog import PRODUCTS, SATELLITE_CUTOFF, ZONE_TYPES
 from gridfold.functions.names import staged_file_name
 from gridfold.functions.values import lookup
-from gridfold.operators.grids import grids_used_by
+from gridfold.operators.grids import grids_used_by, list_grids
 from gridfold.operators.imagery import Collection, zonal_observations
 from gridfold.operators.observations import STAGED_COLUMNS, monthly_series
+from gridfold.operators.resample import at_extraction_resolution
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import materialize
 from gridfold.schemas import HISTORICAL
@@ -20,12 +21,19 @@ from gridfold.sources.tables import read_tables
 IMAGE_INPUTS = ("scene_pixels", "scenes", "grids", "zones")
 
 
-def satellite_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def satellite_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resample: bool = False
+) -> DataFrame:
     """Mask poor pixels, reduce every image to area-weighted band means per zone, and stage them as CSV.
 
-    One pass over the pixels serves all products and zone types. Values stay in the bands' raw units.
+    One pass over the pixels serves all products and zone types. Values stay in the bands' raw units. Images
+    are reduced on their own grid, unless ``resample`` first brings them to their product's resolution.
     """
-    rows = materialize(_extract(*read_tables(spark, data_dir, *IMAGE_INPUTS)))
+    pixels, scenes, grids, zones = read_tables(spark, data_dir, *IMAGE_INPUTS)
+    collection = Collection(pixels, scenes)
+    if resample:
+        collection = at_extraction_resolution(collection, list_grids(grids))
+    rows = materialize(_extract(collection, grids, zones))
     dataset = F.concat_ws("_", "zone_type", "product")
     Outputs(spark, out_dir).csv("extracted").replace(rows, dataset, STAGED_COLUMNS)
     return rows
@@ -37,7 +45,7 @@ def scenes_to_monthly(
     """Go from pixels to monthly rows in the historical tables without staging files; return all the rows."""
     pixels, scenes, grids, zones = read_tables(spark, data_dir, *IMAGE_INPUTS)
     early_scenes = scenes.where(F.col("ts").cast("date") < before)
-    rows = materialize(monthly_series(_extract(pixels, early_scenes, grids, zones), before))
+    rows = materialize(monthly_series(_extract(Collection(pixels, early_scenes), grids, zones), before))
     outputs = Outputs(spark, out_dir)
     outputs.load("satellite", outputs.series(HISTORICAL), rows)
     return rows
@@ -74,7 +82,6 @@ def job_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _extract(pixels: DataFrame, scenes: DataFrame, grids: DataFrame, zones: DataFrame) -> DataFrame:
-    collection = Collection(pixels, scenes)
+def _extract(collection: Collection, grids: DataFrame, zones: DataFrame) -> DataFrame:
     index = ZoneIndex.by_coverage(zones, grids_used_by(grids, collection.scenes))
     return zonal_observations(collection, index, zones)

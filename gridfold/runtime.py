@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -129,6 +129,12 @@ def bucketed(frame: DataFrame, number: Column, buckets: int) -> DataFrame:
     return frame.withColumn("bucket", F.pmod(number, F.lit(buckets))).repartitionById(buckets, "bucket")
 
 
+def filter_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which a null matches a null."""
+    same = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in columns))
+    return rows.alias("own").join(others.alias("other"), same, how)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames that have the same columns in any order."""
     return reduce(DataFrame.unionByName, frames)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gridfold.catalog import SATELLITE_VARIABLES, ZONE_TYPES
 from gridfold.operators.screening import conform, has_long_label
+from gridfold.runtime import filter_by_match, measured
 from gridfold.schemas import LABEL_LIMIT, Family
 from gridfold.sinks.table import Step, Table
 
@@ -42,8 +43,15 @@ class SeriesTables:
         return self._table.read(partitions).where(F.col("zone_type").isin(*zone_types))
 
     def rivals_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with these rows: those of the shards they belong in."""
-        return self._table.read(self._table.partitions_of(rows))
+        """The stored rows that could share a key with these rows: those of the same tables, variables and dates.
+
+        Only these are shuffled to check a load's keys, however many other months the tables hold.
+        """
+        if not self._table.partitions():
+            return self.read()
+        layer = ("zone_type", "variable", "date")
+        offered = measured(rows.select(*layer).distinct())
+        return filter_by_match(self._table.read(self._table.partitions_of(offered)), offered, layer, "left_semi")
 
     def fetch_series(self, zone_type: str, zone_id: str, variable: str) -> DataFrame:
         """One zone's series, newest first. After ``cluster`` this reads one row group of a shard at most."""

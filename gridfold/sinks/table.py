@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridfold.runtime import filter_by_match
 from gridfold.storage import Folder
 
 PARQUET = {"format": "parquet"}
@@ -117,9 +118,7 @@ class Table:
         """
         touched = self.partitions_of(rows)
         if touched:
-            same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
-            survivors = self.read(touched).alias("stored").join(rows.alias("fresh").hint("merge"), same_key, "anti")
-            rows = survivors.unionByName(rows)
+            rows = filter_by_match(self.read(touched), rows.hint("merge"), key, "left_anti").unionByName(rows)
         self.replace(rows, touched, step)
 
     def _parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
