@@ -43,6 +43,12 @@ def has_long_label(family: Family) -> Column:
     return F.expr(f"greatest(0, {lengths}) > {LABEL_LIMIT}")
 
 
+def conform_strictly(rows: DataFrame, family: Family) -> DataFrame:
+    """``conform`` rows that should have been screened: a long label fails whatever job computes them."""
+    refusal = F.raise_error(f"The {family.name} tables take no label over {LABEL_LIMIT} characters")
+    return conform(rows, family).withColumn("name", F.when(has_long_label(family), refusal).otherwise(F.col("name")))
+
+
 def screen_labels(rows: DataFrame, family: Family) -> Verdicts:
     """Refuse rows with a ``long_label``."""
     return Verdicts.by(rows, F.when(has_long_label(family), "long_label"))

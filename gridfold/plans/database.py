@@ -19,7 +19,7 @@ from gridfold.sinks.outputs import Outputs
 from gridfold.sinks.table import Step
 from gridfold.sources.tables import read_table, read_tables
 
-JDBC_URL_SETTING = "spark.gridfold.jdbc.url"
+JDBC_SETTINGS = "spark.gridfold.jdbc"
 
 _REBUILD = Step("rebuild")
 
@@ -52,13 +52,13 @@ def database_publish(
 ) -> DataFrame:
     """Append the stored tables to the serving database, and count what each of its tables then holds.
 
-    ``url`` defaults to the setting ``spark.gridfold.jdbc.url``. Without either, a local session makes a trial
-    run against an embedded database in the output folder. Rows that are already published are left out.
+    The settings ``spark.gridfold.jdbc.url``, ``.user`` and ``.password`` name the database; ``url`` overrides the
+    first. Without a URL, a local session makes a trial run against an embedded database in the output folder.
+    Rows that are already published are left out.
     """
     stored = read_tables(spark, data_dir, *(family.input_table for family in FAMILIES))
     outputs = Outputs(spark, out_dir)
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark, f"{outputs.root}/trial_database")
+    database = _serving_database(outputs, url)
     for family in FAMILIES:
         database.create_tables(family)
     publications = (partial(_publish_family, outputs, database, *pair) for pair in zip(FAMILIES, stored))
@@ -110,6 +110,15 @@ def _rebuild_family(outputs: Outputs, family: Family, loads: dict[str, Callable[
     )
 
 
+def _serving_database(outputs: Outputs, url: str | None) -> Database:
+    spark = outputs.spark
+    url = url or spark.conf.get(f"{JDBC_SETTINGS}.url", None)
+    if url is None:
+        return Database.embedded(spark, f"{outputs.root}/trial_database")
+    login = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in ("user", "password")}
+    return Database(spark, url, {name: value for name, value in login.items() if value})
+
+
 def _publish_family(outputs: Outputs, database: Database, family: Family, stored: DataFrame) -> DataFrame:
     complete = none_null(family.key)
     rows = stored.withColumn("value", nan_to_null("value"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfold.catalog import SATELLITE_VARIABLES, ZONE_TYPES
-from gridfold.operators.screening import conform, has_long_label
+from gridfold.operators.screening import conform, conform_strictly
 from gridfold.runtime import filter_by_match, measured
-from gridfold.schemas import LABEL_LIMIT, Family
+from gridfold.schemas import Family
 from gridfold.sinks.table import Step, Table
 
 _OTHER_ZONE_TYPES = "other"
@@ -20,7 +20,8 @@ class SeriesTables:
     """The tables of one family. They share their versions, so a change to several is one commit.
 
     Each table is cut into shards by decade and into satellite and climate variables, so that a purge or a
-    merge of recent months leaves most of it unread.
+    merge of recent months leaves most of it unread. Rows of unknown zone types, if a job lets any through,
+    share one further table.
     """
 
     def __init__(self, spark: SparkSession, root: str, family: Family):
@@ -54,7 +55,7 @@ class SeriesTables:
         return filter_by_match(self._table.read(self._table.partitions_of(offered)), offered, layer, "left_semi")
 
     def fetch_series(self, zone_type: str, zone_id: str, variable: str) -> DataFrame:
-        """One zone's series, newest first. After ``cluster`` this reads one row group of a shard at most."""
+        """One zone's series, newest first. After ``cluster`` this reads only the row groups that hold it."""
         wanted = (F.col("variable") == variable) & (F.col("id") == zone_id)
         return self.read(zone_type).where(wanted).orderBy(F.desc("date"))
 
@@ -75,11 +76,11 @@ class SeriesTables:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows to the tables of their zone types, by column name. One long label fails the whole call."""
-        self._table.append(self._within_limits(rows), step)
+        self._table.append(conform_strictly(rows, self.family), step)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in rows with complete, distinct keys: each replaces whatever is stored under its key."""
-        self._table.merge(self._within_limits(rows), self.family.key)
+        self._table.merge(conform_strictly(rows, self.family), self.family.key)
 
     def delete_variables(self, variables: Collection[str], zone_types: Collection[str]) -> None:
         """Delete all rows of these variables from the tables of these zone types."""
@@ -87,7 +88,7 @@ class SeriesTables:
 
     def replace_variables(self, variables: Collection[str], rows: DataFrame) -> None:
         """Delete these variables from all tables and add new rows in the same commit."""
-        self._rewrite(F.col("variable").isin(*variables), self._within_limits(rows))
+        self._rewrite(F.col("variable").isin(*variables), conform_strictly(rows, self.family))
 
     def cluster(self, stored: DataFrame) -> None:
         """Rewrite all rows in the order of variable, id and newest date, adopting ``stored`` on the way."""
@@ -102,8 +103,3 @@ class SeriesTables:
         touched = self._table.partitions_of(self.read().where(doomed))
         survivors = self._table.read(touched).where(~doomed | F.isnull("variable") | F.isnull("zone_type"))
         self._table.replace(survivors if added is None else survivors.unionByName(added), touched)
-
-    def _within_limits(self, rows: DataFrame) -> DataFrame:
-        refusal = F.raise_error(f"The {self.family.name} tables take no label over {LABEL_LIMIT} characters")
-        checked_name = F.when(has_long_label(self.family), refusal).otherwise(F.col("name"))
-        return conform(rows, self.family).withColumn("name", checked_name)

@@ -36,7 +36,7 @@ class _Part(NamedTuple):
 
 
 class Table:
-    """A table at ``path``, as of its newest version. Of two concurrent writers, the later one fails.
+    """A table at ``path``, as of its newest version. A change fails if another writer has since made one.
 
     ``partitioning`` names folder levels and derives them from a row. Their values must be letters, digits,
     hyphens and underscores. ``options`` go to Spark's reader and writer. Reading Parquet needs neither.
