@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridfold.functions.names import RUN_FIELDS, is_model_output, model_run
 from gridfold.functions.values import is_present, round_half_even
 from gridfold.operators.zonal import ZoneIndex
+from gridfold.runtime import measured
 from gridfold.schemas import ZONE
 
 DECIMALS = 3
@@ -30,7 +31,7 @@ def dated_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
         .where("date IS NOT NULL")
         .withColumn("layer", F.expr("position + 1"))
     )
-    return cells.join(layers, ["file_id", "layer"]).drop("position")
+    return cells.join(measured(layers.drop("position")), ["file_id", "layer"])
 
 
 def projection_series(cells: DataFrame, index: ZoneIndex, zones: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the stored climate model runs say together, and how they compare with observed weather."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +46,12 @@ def ensemble_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the change from the baseline to mid-century per zone and season, and how many models see a rise."""
-    baseline, later = (
-        F.avg(F.when(F.year("date").between(*period), F.col("value"))) for period in (BASELINE_PERIOD, MID_CENTURY)
+    in_baseline, in_mid_century = (
+        F.col("date").between(date(first, 1, 1), date(last, 12, 31)) for first, last in (BASELINE_PERIOD, MID_CENTURY)
     )
+    baseline, later = (F.avg(F.when(period, F.col("value"))) for period in (in_baseline, in_mid_century))
     return (
-        projected_values(read_table(spark, data_dir, "stored_future"))
+        projected_values(read_table(spark, data_dir, "stored_future").where(in_baseline | in_mid_century))
         .groupBy(*_ENSEMBLE, season("date").alias("season"), "model")
         .agg(baseline.alias("baseline"), (later - baseline).alias("change"))
         .where("change IS NOT NULL")
