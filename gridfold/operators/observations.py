@@ -11,6 +11,8 @@ from gridfold.functions.dates import leading_date, month_start
 from gridfold.functions.names import prefix_zone_type
 from gridfold.functions.values import computed_once, nan_to_null
 from gridfold.functions.variables import stored_name, unit_scale
+from gridfold.identity import content_digest
+from gridfold.schemas import HISTORICAL
 
 # The columns of a staged file, which is named <prefix>_<product>.csv.
 STAGED_COLUMNS = ("date", "id", "name", "variable", "value")
@@ -75,22 +77,36 @@ def monthly_series(
     before: date = catalog.SATELLITE_CUTOFF,
     apart: Sequence[str] = (),
     empty_sum: float | None = 0.0,
+    with_origin: bool = False,
 ) -> DataFrame:
     """Roll observations up to rows for the historical tables.
 
     An image counts wholly in the month in which it starts. Missing values are skipped; a month with no
     other has a null mean and the sum ``empty_sum``. Products are pooled unless ``apart`` names such further
-    columns. The aggregation also works on a stream.
+    columns. ``with_origin`` adds a digest of each row's observations, which unlike their sum has no rounding noise.
     """
-    averaged = F.col("variable").isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
-    reduced = F.when(averaged, F.avg("value")).otherwise(F.coalesce(F.sum("value"), F.lit(empty_sum)))
+    origin = [content_digest(*HISTORICAL.columns).alias("origin")] if with_origin else []
+    return finish_months(observation_totals(observations, before, apart, *origin), empty_sum)
+
+
+def observation_totals(
+    observations: DataFrame, before: date = catalog.SATELLITE_CUTOFF, apart: Sequence[str] = (), *measures: Column
+) -> DataFrame:
+    """The ``total`` and the number of ``values`` behind each monthly row. Those of separate deliveries add up."""
     return (
         in_stored_terms(observations, before)
         .groupBy(*apart, "zone_type", "name", "id", "variable", month_start("date").alias("date"))
-        .agg(reduced.alias("value"))
+        .agg(F.sum("value").alias("total"), F.count("value").alias("values"), *measures)
     )
 
 
+def finish_months(totals: DataFrame, empty_sum: float | None = 0.0) -> DataFrame:
+    """Turn monthly totals into a ``value``: the mean for cover and vegetation indices, and otherwise the sum."""
+    averaged = F.col("variable").isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
+    reduced = F.when(averaged, F.try_divide("total", "values")).otherwise(F.coalesce("total", F.lit(empty_sum)))
+    return totals.withColumn("value", reduced).drop("total", "values")
+
+
 def _prefix() -> Column:
     return F.substring_index("file_name", "_", 1)
 

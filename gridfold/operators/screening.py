@@ -60,27 +60,33 @@ def screen_zone_types(rows: DataFrame) -> Verdicts:
 
 
 def key_clashes(rows: DataFrame, family: Family, stored: DataFrame) -> DataFrame:
-    """The complete keys that the rows hold more than once (``batch_rows``) or that are ``already_stored``."""
-    complete = none_null(family.key)
-    return _clashes(rows.where(complete), stored.where(complete), family.key)
+    """The complete keys that the rows hold more than once (``batch_rows``) or that are ``already_stored``.
+
+    It is one aggregation over both sides, so copies of a key collapse before the shuffle, however many there are.
+    """
+    sightings = rows.selectExpr(*family.key, "false AS stored").union(stored.selectExpr(*family.key, "true"))
+    return (
+        sightings.where(none_null(family.key))
+        .groupBy(*family.key)
+        .agg(F.expr("count_if(NOT stored) AS batch_rows"), F.expr("bool_or(stored) AS already_stored"))
+        .where("batch_rows > 1 OR (batch_rows = 1 AND already_stored)")
+    )
 
 
-def screen_rows(rows: DataFrame, family: Family, stored: DataFrame | None = None) -> Verdicts:
+def screen_rows(
+    rows: DataFrame, family: Family, stored: DataFrame | None = None, doubtful: DataFrame | None = None
+) -> Verdicts:
     """Screen rows one by one: refuse a ``long_label``, and of the rest a ``repeated_key`` or ``stored_key``.
 
-    A row with an incomplete key is refused only if a stored row has all the same labels and date, so that
-    a load that is run again doesn't double it.
+    ``doubtful`` are those of the rows that may share a key with each other. If the caller knows them, and nothing is
+    stored, no other key is shuffled.
     """
     labels = screen_labels(rows, family)
-    complete = none_null(family.key)
-    identity = {"identity": F.struct(*family.key, F.when(~complete, F.col("name")).alias("name"))}
-    offered = labels.accepted.withColumns(identity)
-    stored = offered.limit(0) if stored is None else stored.withColumns(identity)
-    clashes = _clashes(offered.select("identity.*"), stored.select("identity.*"), (*family.key, "name"))
-    clashes = measured(clashes).select(F.struct(*family.key, "name").alias("identity"), "batch_rows", "already_stored")
-    reason = F.when(complete & F.expr("batch_rows > 1"), "repeated_key").when(F.col("already_stored"), "stored_key")
-    keys = Verdicts.by(offered.join(clashes, "identity", "left"), reason)
-    return labels.then(Verdicts(*(part.drop(*clashes.columns) for part in keys)))
+    checked = screen_labels(rows if doubtful is None or stored is not None else doubtful, family).accepted
+    clashes = measured(key_clashes(checked, family, rows.limit(0) if stored is None else stored))
+    reason = F.when(F.expr("batch_rows > 1"), "repeated_key").when(F.col("already_stored"), "stored_key")
+    accepted, refused = Verdicts.by(labels.accepted.join(clashes, list(family.key), "left"), reason)
+    return labels.then(Verdicts(accepted.select(*rows.columns), refused.select(*rows.columns, "reason")))
 
 
 def batch_clashes(rows: DataFrame, batch: Sequence[str], family: Family, stored: DataFrame) -> DataFrame:
@@ -99,20 +105,3 @@ def batch_clashes(rows: DataFrame, batch: Sequence[str], family: Family, stored:
         .groupBy(*batch)
         .agg(F.count("*").alias("offered_rows"), reason.alias("reason"))
     )
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A name for a set of rows that doesn't depend on their order or partitioning."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
-    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{count}-{int(total or 0) % 2**64:016x}"
-
-
-def _clashes(offered: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One aggregation over both sides: copies of a key collapse before the shuffle, however many there are."""
-    sightings = offered.selectExpr(*columns, "false AS stored").union(stored.selectExpr(*columns, "true"))
-    return (
-        sightings.groupBy(*columns)
-        .agg(F.expr("count_if(NOT stored) AS batch_rows"), F.expr("bool_or(stored) AS already_stored"))
-        .where("batch_rows > 1 OR (batch_rows = 1 AND already_stored)")
-    )

@@ -64,7 +64,7 @@ def _bulk_load(spark: SparkSession, data_dir: str, outputs: Outputs, family: Fam
         return lines.join(malformed, "path", "left_anti").select("path", *family.columns), malformed
 
     (rows, malformed_files), tables = run_together(spark, parse, lambda: outputs.series(family).adopt(stored))
-    verdicts, added = outputs.load_batches(f"{family.name}_files", tables, rows, ["path"])
+    verdicts, added = outputs.load_batches(tables, rows, ["path"])
     clashing_files = verdicts.where("reason IS NOT NULL").select("path", "reason")
     outputs.report(f"{family.name}_refused_files", malformed_files.unionByName(clashing_files))
     return added.select(*family.columns)

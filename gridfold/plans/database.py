@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions.values import nan_to_null, none_null
+from gridfold.identity import files_fingerprint
 from gridfold.operators.observations import loadable_rows, monthly_series
 from gridfold.operators.screening import conform, screen_rows, screen_zone_types
 from gridfold.operators.weather import DailyWeather
@@ -28,9 +29,10 @@ def database_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Build all eight tables from the rasters and staged observations, and summarise what they hold.
 
     The rows of the three loads are saved before any is screened, since a key may clash across loads and their
-    order must not matter. A restart with the same ``out_dir`` skips each load and family that is finished.
+    order must not matter. A restart with the same ``out_dir`` skips each load and family that is finished, and
+    raises ``InputChanged`` if any input file is no longer as it was.
     """
-    projections, files, weather, observations, grids, zones = read_tables(
+    inputs = projections, files, weather, observations, grids, zones = read_tables(
         spark, data_dir, "projection_cells", "projection_files", "weather_cells", "observations", "grids", "zones"
     )
     future_loads = {"projection": lambda: zonal_projections(projections, files, grids, zones)}
@@ -39,6 +41,10 @@ def database_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "satellite": lambda: monthly_series(loadable_rows(observations)),
     }
     outputs = Outputs(spark, out_dir)
+    beginning = outputs.table("loads/beginning")
+    step = beginning.step_for_input("rebuild", files_fingerprint(*inputs))
+    if not beginning.has_done(step):
+        beginning.replace(spark.sql("SELECT current_timestamp() AS begun_at"), step=step)
     summaries = run_together(
         spark,
         lambda: _rebuild_family(outputs, FUTURE, future_loads),
@@ -122,8 +128,11 @@ def _serving_database(outputs: Outputs, url: str | None) -> Database:
 def _publish_family(outputs: Outputs, database: Database, family: Family, stored: DataFrame) -> DataFrame:
     complete = none_null(family.key)
     rows = stored.withColumn("value", nan_to_null("value"))
-    routed = screen_zone_types(materialize(rows.where(complete).distinct().union(rows.where(~complete))))
-    verdicts = routed.then(screen_rows(routed.accepted, family, database.read(family)))
+    published = database.read(family)
+    # A key with a null clashes with nothing, so such rows are matched whole, and copy for copy.
+    keyless = rows.where(~complete).exceptAll(published.where(~complete))
+    routed = screen_zone_types(materialize(rows.where(complete).distinct().union(keyless)))
+    verdicts = routed.then(screen_rows(routed.accepted, family, published))
     outputs.report(f"{family.name}_unpublished_rows", verdicts.refused)
     database.append(family, verdicts.accepted)
     return (

@@ -8,7 +8,7 @@ from gridfold.functions.values import nan_to_null
 from gridfold.operators.grids import grids_named, grids_used_by
 from gridfold.operators.model_runs import dated_cells, misnamed_files, name_runs, projection_series
 from gridfold.operators.zonal import ZoneIndex
-from gridfold.runtime import materialize, run_together
+from gridfold.runtime import materialize, measured, run_together
 from gridfold.schemas import CELL, FUTURE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.inbox import read_inbox
@@ -33,7 +33,7 @@ def projection_table(
         lambda: materialize(zonal_projections(cells, files, grids, zones)),
         lambda: outputs.report("projection_misnamed_files", misnamed_files(files)),
     )
-    return _deliver(outputs, rows, write_csv)
+    return _deliver(outputs, rows, files, write_csv)
 
 
 def projection_table_from_files(
@@ -55,7 +55,7 @@ def projection_table_from_files(
         lambda: materialize(projection_series(slab_cells(name_runs(slabs), grid), index, zones)),
         lambda: outputs.report("projection_unreadable_files", unreadable_files(slabs)),
     )
-    return _deliver(outputs, rows, write_csv)
+    return _deliver(outputs, rows, files, write_csv)
 
 
 def projection_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,8 +96,12 @@ def zonal_projections(cells: DataFrame, files: DataFrame, grids: DataFrame, zone
     return projection_series(dated_cells(cells, files), index, zones)
 
 
-def _deliver(outputs: Outputs, rows: DataFrame, write_csv: bool) -> DataFrame:
+def _deliver(outputs: Outputs, rows: DataFrame, files: DataFrame, write_csv: bool) -> DataFrame:
     if write_csv:
         outputs.export(FUTURE, rows)
-    outputs.load("projection", outputs.series(FUTURE), rows)
+    # Only the members of one run can share a key, and the file names tell which runs have several.
+    run = [field for field in RUN_FIELDS if field != "member"]
+    ensembles = name_runs(files.select("path")).groupBy(*run).agg(F.count_distinct("member").alias("members"))
+    doubtful = rows.join(measured(ensembles.where("members > 1")), run, "left_semi")
+    outputs.load("projection", outputs.series(FUTURE), rows, doubtful)
     return rows

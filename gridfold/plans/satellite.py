@@ -86,12 +86,12 @@ def routed_append(spark: SparkSession, data_dir: str, out_dir: str | None = None
     by_product = loadable_rows(observations).withColumn("product", merged_product(F.col("product")))
     rows, tables, _ = run_together(
         spark,
-        lambda: materialize(monthly_series(by_product, apart=["product"])),
+        lambda: materialize(monthly_series(by_product, apart=["product"], with_origin=True)),
         lambda: outputs.series(HISTORICAL).adopt(stored),
         lambda: outputs.report("unroutable_files", unroutable_files(observations)),
     )
     batch = ["zone_type", "product"]
-    verdicts, _ = outputs.load_batches("satellite", tables, rows, batch)
+    verdicts, _ = outputs.load_batches(tables, rows, batch)
     sizes = tables.read().groupBy("zone_type").count()
     return verdicts.join(sizes, "zone_type", "left").selectExpr(
         *batch,
@@ -138,6 +138,6 @@ def satellite_purge_reload(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _load_months(outputs: Outputs, observations: DataFrame, before: date) -> DataFrame:
-    rows = materialize(monthly_series(observations, before))
+    rows = materialize(monthly_series(observations, before, with_origin=True))
     outputs.load("satellite", outputs.series(HISTORICAL), rows)
-    return rows
+    return rows.drop("origin")

@@ -121,9 +121,10 @@ def zonal_weather(weather: DailyWeather, grids: DataFrame, zones: DataFrame) ->
 
 
 def _deliver(outputs: Outputs, rows: DataFrame) -> DataFrame:
+    """Export and load rows, of which no two share a key, as they were made per zone, variable and month."""
     run_together(
         outputs.spark,
-        lambda: outputs.load("weather", outputs.series(HISTORICAL), rows),
+        lambda: outputs.load("weather", outputs.series(HISTORICAL), rows, doubtful=rows.limit(0)),
         lambda: outputs.export(HISTORICAL, rows),
     )
     return rows

@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.functions.values import nan_to_null
-from gridfold.operators.screening import batch_clashes, fingerprint, screen_rows
+from gridfold.functions.values import nan_to_null, none_null
+from gridfold.identity import content_digest
+from gridfold.operators.screening import batch_clashes, screen_rows
 from gridfold.runtime import measured, new_folder, run_together
 from gridfold.schemas import Family
 from gridfold.sinks.csv_datasets import CsvDatasets
+from gridfold.sinks.ledger import Ledger
 from gridfold.sinks.series_tables import SeriesTables
-from gridfold.sinks.table import Step, Table
+from gridfold.sinks.table import Table
 
 
 class Outputs:
@@ -49,33 +51,41 @@ class Outputs:
         rows = rows.withColumn("value", nan_to_null("value"))
         return self.csv(family.name).replace(rows, dataset, family.csv_columns)
 
-    def load(self, job: str, tables: SeriesTables, rows: DataFrame) -> DataFrame:
-        """Append the materialized rows that the tables accept, report the others, and return the former.
+    def load(self, job: str, tables: SeriesTables, rows: DataFrame, doubtful: DataFrame | None = None) -> DataFrame:
+        """Append the materialized rows that ``screen_rows`` accepts, report the others, and return the former.
 
-        Rows that are already stored are refused, so loading the same rows again adds nothing.
+        Loading the same rows again adds nothing. A complete key that is stored is refused. A row whose key holds a null
+        is never refused; it needs an ``origin``, by which it is passed over if it was loaded before.
         """
-        verdicts = screen_rows(rows, tables.family, tables.rivals_of(rows))
+        append = tables.append
+        if "origin" in rows.columns:
+            ledger, is_keyless = self._ledger(tables), ~none_null(tables.family.key)
+            _, rows = ledger.split(rows.withColumn("origin", F.when(is_keyless, F.col("origin"))))
+            append = ledger.append
+        verdicts = screen_rows(rows, tables.family, None if tables.is_empty() else tables.rivals_of(rows), doubtful)
         run_together(
             self.spark,
-            lambda: tables.append(verdicts.accepted),
-            lambda: self.report(f"{job}_refused_rows", verdicts.refused),
+            lambda: append(verdicts.accepted),
+            lambda: self.report(f"{job}_refused_rows", verdicts.refused.drop("origin")),
         )
-        return verdicts.accepted
+        return verdicts.accepted.drop("origin")
 
-    def load_batches(
-        self, job: str, tables: SeriesTables, rows: DataFrame, batch: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
+    def load_batches(self, tables: SeriesTables, rows: DataFrame, batch: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Append the batches of materialized rows that the tables accept whole.
 
-        Returns the verdict on each batch and the rows added. The verdicts are recorded before the append,
-        under a fingerprint of the rows, so a rerun neither tests a batch against itself nor adds it again.
+        Returns the verdict on each batch, and the rows of those that the tables now hold. A batch is known by its name
+        and by its rows' ``origin``, or else their content. One that was loaded before keeps its verdict and isn't added
+        again. Any other, be it new, changed, refused earlier or since purged, is screened against what is stored now.
         """
-        step = Step(f"{job}-{fingerprint(rows.drop('value'))}")
-        verdicts = self.table(f"loads/{step.name}")
-        if not tables.has_done(step):
-            verdicts.replace(batch_clashes(rows, batch, tables.family, tables.rivals_of(rows)))
-        sound_batches = measured(verdicts.read().where("reason IS NULL").select(*batch))
-        accepted = rows.join(sound_batches, list(batch), "left_semi")
-        if not tables.has_done(step):
-            tables.append(accepted, step)
-        return verdicts.read(), accepted
+        batch, ledger = list(batch), self._ledger(tables)
+        content = ["origin"] if "origin" in rows.columns else tables.family.columns
+        origins = measured(rows.groupBy(*batch).agg(content_digest(*batch, *content).alias("origin")))
+        loaded, offered = ledger.split(rows.drop("origin").join(origins, batch))
+        verdicts = measured(batch_clashes(offered, batch, tables.family, tables.rivals_of(offered)))
+        accepted = offered.join(verdicts.where("reason IS NULL"), batch, "left_semi")
+        ledger.append(accepted)
+        earlier = loaded.groupBy(*batch).agg(F.count("*").alias("offered_rows"))
+        return verdicts.unionByName(earlier, allowMissingColumns=True), accepted.unionByName(loaded).drop("origin")
+
+    def _ledger(self, tables: SeriesTables) -> Ledger:
+        return Ledger(f"{self.root}/loads/{tables.family.name}_origins", tables)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfold.catalog import SATELLITE_VARIABLES, ZONE_TYPES
+from gridfold.identity import fingerprint
 from gridfold.operators.screening import conform, conform_strictly
 from gridfold.runtime import filter_by_match, measured
 from gridfold.schemas import Family
 from gridfold.sinks.table import Step, Table
+from gridfold.storage import Folder
 
 _OTHER_ZONE_TYPES = "other"
-_ADOPTION = Step("adopt")
 
 
 class SeriesTables:
@@ -25,7 +26,7 @@ class SeriesTables:
     """
 
     def __init__(self, spark: SparkSession, root: str, family: Family):
-        self.family = family
+        self.spark, self.family = spark, family
         zone_type, variable = F.col("zone_type"), F.col("variable")
         source = F.when(variable.isin(*SATELLITE_VARIABLES), "satellite").otherwise("climate")
         partitioning = {
@@ -48,7 +49,7 @@ class SeriesTables:
 
         Only these are shuffled to check a load's keys, however many other months the tables hold.
         """
-        if not self._table.partitions():
+        if self.is_empty():
             return self.read()
         layer = ("zone_type", "variable", "date")
         offered = measured(rows.select(*layer).distinct())
@@ -68,10 +69,18 @@ class SeriesTables:
         """Tell whether rows were appended under this step."""
         return self._table.has_done(step)
 
+    def next_step(self, name: str) -> Step:
+        """The first step of this name that isn't done."""
+        return self._table.next_step(name)
+
+    def is_empty(self) -> bool:
+        """Tell whether none of the tables holds a row."""
+        return not self._table.partitions()
+
     def adopt(self, stored: DataFrame) -> "SeriesTables":
-        """Take over the rows of earlier loads just as they are. Only the first call does anything."""
-        if self._lacks(stored):
-            self._table.append(conform(stored, self.family), _ADOPTION)
+        """Take over the rows of earlier loads just as they are, once. Other rows than the first time are an error."""
+        if step := self._adoption(stored):
+            self._table.append(conform(stored, self.family), step)
         return self
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -92,12 +101,17 @@ class SeriesTables:
 
     def cluster(self, stored: DataFrame) -> None:
         """Rewrite all rows in the order of variable, id and newest date, adopting ``stored`` on the way."""
-        rows = self.read().union(conform(stored, self.family)) if self._lacks(stored) else self.read()
-        self._table.replace(rows, step=_ADOPTION, order=("variable", "id", F.desc("date")))
-
-    def _lacks(self, stored: DataFrame) -> bool:
-        """Tell whether stored rows were neither adopted before nor read from these very tables."""
-        return not self.has_done(_ADOPTION) and set(stored.inputFiles()).isdisjoint(self.read().inputFiles())
+        step = self._adoption(stored)
+        rows = self.read().union(conform(stored, self.family)) if step else self.read()
+        self._table.replace(rows, step=step, order=("variable", "id", F.desc("date")))
+
+    def _adoption(self, stored: DataFrame) -> Step | None:
+        """The step that adopts stored rows, unless they were adopted before or read from these very tables."""
+        files, own_folder = stored.inputFiles(), Folder(self.spark, self._table.path)
+        if any(map(own_folder.contains, files)) or not files and stored.isEmpty():
+            return None
+        step = self._table.step_for_input("adoption", fingerprint(conform(stored, self.family)))
+        return None if self.has_done(step) else step
 
     def _rewrite(self, doomed: Column, added: DataFrame | None) -> None:
         touched = self._table.partitions_of(self.read().where(doomed))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridfold.identity import InputChanged
 from gridfold.runtime import filter_by_match
 from gridfold.storage import Folder
 
@@ -64,6 +65,17 @@ class Table:
         """Tell whether a change was committed under this step, or a later one of the same name."""
         return self._state["steps"].get(step.name, -1) >= step.number
 
+    def next_step(self, name: str) -> Step:
+        """The first step of this name that isn't done."""
+        return Step(name, self._state["steps"].get(name, -1) + 1)
+
+    def step_for_input(self, name: str, identity: str) -> Step:
+        """A step that is made once, from one input. Raises if it was already made from another."""
+        step = Step(f"{name}:{identity}")
+        if not self.has_done(step) and any(done.startswith(f"{name}:") for done in self._state["steps"]):
+            raise InputChanged(f"{self.path} was begun ({name}) with other input; give a new output folder")
+        return step
+
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as relative paths like ``month=2020-08``."""
         return {part.partition for part in self._parts()}

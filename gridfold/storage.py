@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ class Folder:
         """The absolute path with its scheme, as Spark's sources report it."""
         return self._files.makeQualified(self._to_path(self.path)).toString()
 
+    def contains(self, file_uri: str) -> bool:
+        """Tell whether a file, named as ``DataFrame.inputFiles`` does, lies anywhere below the folder."""
+        return self._to_path(unquote(file_uri)).toString().startswith(f"{self.uri()}/")
+
     def exists(self) -> bool:
         """Tell whether there is a folder, and not a plain file, at the path."""
         return self._files.isDirectory(self._below("."))

@@ -10,7 +10,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridfold.operators.screening import batch_clashes, fingerprint, screen_rows
+from gridfold.identity import fingerprint
+from gridfold.operators.screening import batch_clashes, screen_rows
 from gridfold.schemas import FUTURE, HISTORICAL
 from gridfold.sinks.outputs import Outputs
 from gridfold.sinks.table import Step, Table
@@ -123,9 +124,9 @@ def test_rows_are_refused_for_the_first_reason_that_applies(history):
         (("renamed", "old"), "stored_key"),
         (("a", None), None),
         (("a", None), None),
-        (("loaded before", None), "stored_key"),
+        (("keyless twin", None), None),
     ]
-    stored = history(("huc", "a", "old", "pr", DAY, 2.0), ("huc", "loaded before", None, "pr", DAY, 1.0))
+    stored = history(("huc", "a", "old", "pr", DAY, 2.0), ("huc", "keyless twin", None, "pr", DAY, 1.0))
     accepted, refused = screen_rows(history(*(("huc", *zone, "pr", DAY, 1.0) for zone, _ in cases)), HISTORICAL, stored)
     assert_rows(accepted.select("name", "id"), [zone for zone, reason in cases if not reason])
     assert_rows(refused.select("name", "id", "reason"), [(*zone, reason) for zone, reason in cases if reason])
