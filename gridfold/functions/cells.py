@@ -10,11 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GRID_STRUCT = "struct<grid_id:string, x0:double, y0:double, dx:double, dy:double, nx:int, ny:int>"
+from gridfold.functions.crs import DEGREES
+
+_GRID_STRUCT = "struct<grid_id:string, x0:double, y0:double, dx:double, dy:double, nx:int, ny:int, crs:string>"
 
 
 class Grid(NamedTuple):
-    """A raster grid in degrees. Its fields are constants, or columns where rows lie on different grids."""
+    """A raster grid. Its fields are constants, or columns where rows lie on different grids.
+
+    Coordinates are in the units of ``crs``, also where the methods speak of longitude and latitude.
+    """
 
     grid_id: str | Column
     x0: float | Column
@@ -23,6 +28,7 @@ class Grid(NamedTuple):
     dy: float | Column
     nx: int | Column
     ny: int | Column
+    crs: str | Column = DEGREES
 
     @classmethod
     def from_struct(cls, struct: Column) -> "Grid":

@@ -61,6 +61,10 @@ class Sinusoidal:
 NATIONAL_ATLAS = LambertAzimuthal(longitude=-100.0, latitude=45.0, radius=6370997.0)
 SATELLITE_SINUSOIDAL = Sinusoidal(radius=6371007.181)
 
+# The coordinate systems that a grid may name, each with the conversion from degrees if it needs one.
+DEGREES = "EPSG:4326"
+GRID_SYSTEMS = {DEGREES: None, "sinusoidal": SATELLITE_SINUSOIDAL.from_degrees}
+
 
 def map_points(geometry: Column | str, convert: Callable[[Column, Column], Point]) -> Column:
     """Convert every point of an outline, keeping the number and order of polygons, rings and points."""

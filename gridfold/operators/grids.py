@@ -1,52 +1,123 @@
-"""The list of raster grids, and cropping cells to the zones."""
+"""The definitions of raster grids, and cropping cells to the zones."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.functions.cells import Grid
+from gridfold.functions.cells import Grid, clamp, each_index, grid_array
+from gridfold.functions.crs import GRID_SYSTEMS, map_points
+from gridfold.functions.values import lookup
+from gridfold.runtime import measured
 
-MAX_GRIDS = 256
+# So many grids become constants of a plan, which is fastest. More stay a table and are joined.
+CONSTANT_GRIDS = 8
 
+# Shapes find the grids of a table through belts from west to east, of which there are at most so many.
+_BELTS = 1024
 
-def list_grids(grids: DataFrame) -> list[Grid]:
-    """Fetch grid definitions, which are few and become constants of a plan."""
-    rows = grids.select(*Grid._fields).take(MAX_GRIDS + 1)
-    if len(rows) > MAX_GRIDS:
-        raise ValueError(f"One job can use at most {MAX_GRIDS} grids")
-    return sorted(Grid(*row) for row in rows if min(row.dx, row.dy, row.nx, row.ny) > 0)
+Grids = Sequence[Grid] | DataFrame
 
 
-def grids_named(grids: DataFrame, *grid_ids: str) -> list[Grid]:
+class UnsupportedCrs(ValueError):
+    """A grid in use has a coordinate system into which zones can't be moved."""
+
+
+def list_grids(grids: DataFrame) -> Grids:
+    """The definitions of the grids that have cells: a few as a list, and any number as a measured table."""
+    grids = grids.select(*Grid._fields).where("least(dx, dy, nx, ny) > 0")
+    some = sorted(Grid(*row) for row in grids.take(CONSTANT_GRIDS + 1))
+    are_all = len(some) <= CONSTANT_GRIDS
+    for grid in some if are_all else grids.where(~has_supported_crs()).take(1):
+        if grid.crs not in GRID_SYSTEMS:
+            raise UnsupportedCrs(f"Grid {grid.grid_id} is in {grid.crs}; supported are {', '.join(GRID_SYSTEMS)}")
+    return some if are_all else measured(grids)
+
+
+def grids_named(grids: DataFrame, *grid_ids: str) -> Grids:
     """The definitions of those of the named grids that exist."""
     return list_grids(grids.where(F.col("grid_id").isin(*grid_ids)))
 
 
-def grids_used_by(grids: DataFrame, listing: DataFrame) -> list[Grid]:
+def grids_used_by(grids: DataFrame, listing: DataFrame) -> Grids:
     """The definitions of the grids named in a list of files, layers or images."""
     return list_grids(grids.join(listing, "grid_id", "left_semi"))
 
 
-def crop_cells(cells: DataFrame, grids: Sequence[Grid], zones: DataFrame) -> DataFrame:
+def has_supported_crs() -> Column:
+    """True if zones can be moved into a grid's ``crs``; never null."""
+    return F.col("crs").isin(*GRID_SYSTEMS).eqNullSafe(True)
+
+
+def with_grid(cells: DataFrame, grids: Grids) -> DataFrame:
+    """Keep the rows within the extent of a known grid, and add its definition as the struct ``grid``."""
+    if isinstance(grids, DataFrame):
+        cells = cells.join(grids.select("grid_id", F.struct("*").alias("grid")), "grid_id")
+    else:
+        position = F.array_position(F.lit([grid.grid_id for grid in grids]).cast("array<string>"), F.col("grid_id"))
+        cells = cells.withColumn("grid", F.get(grid_array(grids), position.cast("int") - 1))
+    return cells.where(Grid.from_struct(F.col("grid")).has_cell(F.col("cx"), F.col("cy")))
+
+
+def in_grid_systems(zones: DataFrame, grids: Grids) -> DataFrame:
+    """Each zone once for every ``crs`` of the grids, with its outline in those coordinates."""
+    systems = GRID_SYSTEMS if isinstance(grids, DataFrame) else {grid.crs for grid in grids}
+    outlines = {crs: map_points("geometry", move) for crs, move in GRID_SYSTEMS.items() if move and crs in systems}
+    zones = zones.withColumn("crs", F.explode(F.lit(sorted(systems)).cast("array<string>")))
+    return zones.withColumn("geometry", lookup(F.col("crs"), outlines, F.col("geometry"))) if outlines else zones
+
+
+def with_touched_grids(shapes: DataFrame, grids: Grids, west: str, east: str, south: str, north: str) -> DataFrame:
+    """Repeat rows that have a ``crs`` and a box for each grid whose extent the box touches, as the struct ``grid``."""
+    grid = Grid.from_struct(F.col("grid"))
+    grid_east, grid_south = grid.x_at(grid.nx), grid.y_at(grid.ny)
+    touches = (F.col(west) <= grid_east) & (F.col(east) >= grid.x0) & (F.col(south) <= grid.y0)
+    touches &= (F.col(north) >= grid_south) & (F.col("crs") == grid.crs)
+    if not isinstance(grids, DataFrame):
+        return shapes.withColumn("grid", F.explode(grid_array(grids))).where(touches)
+
+    listed = grids.select(F.struct("*").alias("grid"))
+    reach = F.min(grid_south), F.max(grid.y0), F.avg(grid.y0 - grid_south)
+    systems = {crs: measures for crs, *measures in listed.groupBy(grid.crs).agg(*reach).collect()}
+
+    def belt(crs: Column, y: Column) -> Column:
+        numbers = {
+            name: (clamp(y, low, high) - low) / max(grid_height, (high - low) / _BELTS)
+            for name, (low, high, grid_height) in systems.items()
+        }
+        return F.floor(lookup(crs, numbers))
+
+    own_crs = F.col("crs")
+    listed = listed.withColumn("belt", each_index(belt(grid.crs, grid_south), belt(grid.crs, grid.y0)))
+    listed = measured(listed.select("grid.*", "belt")).select(F.struct(*Grid._fields).alias("grid"), "belt")
+    met = shapes.withColumn("belt", each_index(belt(own_crs, F.col(south)), belt(own_crs, F.col(north))))
+    is_first_meeting = F.col("belt") == belt(own_crs, F.greatest(south, grid_south))
+    return met.join(listed, "belt").where(touches & is_first_meeting).drop("belt")
+
+
+def crop_cells(cells: DataFrame, grids: Grids, zones: DataFrame) -> DataFrame:
     """Keep the cells that overlap the zones' bounding box with positive area.
 
-    The box becomes constant index bounds per grid, which Spark pushes down to the scan.
+    For a few grids the box becomes constant index bounds, which Spark pushes down to the scan.
     """
-    points = zones.select(F.explode(F.flatten(F.flatten("geometry"))).alias("point"))
+    points = in_grid_systems(zones, grids).select("crs", F.explode(F.flatten(F.flatten("geometry"))).alias("point"))
     x, y = F.get("point", 0), F.get("point", 1)
-    finite = points.where(F.abs(x) + F.abs(y) < math.inf)
-    west, east, south, north = finite.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
-    in_box = F.lit(False)
-    if west == east or south == north:
-        return cells.where(in_box)
+    found = points.where(F.abs(x) + F.abs(y) < math.inf).groupBy("crs").agg(F.min(x), F.max(x), F.min(y), F.max(y))
+    boxes = {crs: box for crs, *box in found.collect() if box[0] < box[1] and box[2] < box[3]}
+
+    def in_box(grid: Grid, crs: str) -> Column:
+        (west, east, south, north), cx, cy = map(F.lit, boxes[crs]), F.col("cx"), F.col("cy")
+        first_cx, end_cx = (clamp(grid.columns_to(side), 0, grid.nx) for side in (west, east))
+        first_cy, end_cy = (clamp(grid.rows_to(side), 0, grid.ny) for side in (north, south))
+        return (cx >= F.floor(first_cx)) & (cx < F.ceil(end_cx)) & (cy >= F.floor(first_cy)) & (cy < F.ceil(end_cy))
+
+    kept = F.lit(False)
+    if isinstance(grids, DataFrame):
+        for crs in boxes:
+            kept |= (F.col("grid.crs") == crs) & in_box(Grid.from_struct(F.col("grid")), crs)
+        return with_grid(cells, grids).where(kept).select(*cells.columns)
     for grid in grids:
-        in_box |= (
-            (F.col("grid_id") == grid.grid_id)
-            & (F.col("cx") >= max(math.floor(grid.columns_to(west)), 0))
-            & (F.col("cx") < min(math.ceil(grid.columns_to(east)), grid.nx))
-            & (F.col("cy") >= max(math.floor(grid.rows_to(north)), 0))
-            & (F.col("cy") < min(math.ceil(grid.rows_to(south)), grid.ny))
-        )
-    return cells.where(in_box)
+        if grid.crs in boxes:
+            kept |= (F.col("grid_id") == grid.grid_id) & in_box(grid, grid.crs)
+    return cells.where(kept)

@@ -1,18 +1,22 @@
 """Moving cells between grids that need not nest."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfold.catalog import RESOLUTION_GRIDS
-from gridfold.functions.cells import Grid, each_index, grid_array
+from gridfold.functions.cells import Grid, each_index
 from gridfold.functions.values import lookup
+from gridfold.operators.grids import Grids, grids_named, grids_used_by, with_grid
 from gridfold.operators.imagery import Collection
 from gridfold.runtime import union_all
 
 
-def at_extraction_resolution(collection: Collection, grids: Sequence[Grid]) -> Collection:
+def target_grid(grids: DataFrame, grid_id: str) -> Grid:
+    """The named grid. One that isn't defined has no cells."""
+    return next(iter(grids_named(grids, grid_id)), Grid(grid_id, 0.0, 0.0, 1.0, 1.0, 0, 0))
+
+
+def at_extraction_resolution(collection: Collection, grids: DataFrame) -> Collection:
     """Mask the images and bring each onto the grid of its product's resolution.
 
     An image from a finer grid is averaged, and any other is sampled at the new cells' centres.
@@ -21,24 +25,23 @@ def at_extraction_resolution(collection: Collection, grids: Sequence[Grid]) -> C
     target_id = lookup(F.col("product"), targets)
     pixel, masked = ("scene_id", "cx", "cy"), collection.masked_pixels()
     bands = sorted({band.lower() for product in collection.products for band in product.bands})
-    parts = []
+    sources, parts = grids_used_by(grids, collection.scenes), []
     for name in sorted(set(targets.values())):
-        own = masked.where(target_id == name)
-        is_finer = F.col("grid_id").isin([grid.grid_id for grid in grids if grid.dx < _target(grids, name).dx])
-        gathered = to_containing_cells(own.where(is_finer), grids, name)
+        own, target = with_grid(masked.where(target_id == name), sources), target_grid(grids, name)
+        finer, others = (own.where((F.col("grid.dx") < target.dx) == is_finer).drop("grid") for is_finer in (True, False))
+        gathered = to_containing_cells(finer, sources, target)
         parts.append(gathered.groupBy(*pixel).agg(*(F.avg(band).alias(band) for band in bands)))
-        parts.append(to_contained_cells(own.where(~is_finer), grids, name).select(*pixel, *bands))
+        parts.append(to_contained_cells(others, sources, target).select(*pixel, *bands))
     all_clear = union_all(parts).withColumn("qa", F.lit(0))
     return Collection(all_clear, collection.scenes.withColumn("grid_id", target_id), collection.products)
 
 
-def to_containing_cells(cells: DataFrame, grids: Sequence[Grid], target_id: str) -> DataFrame:
+def to_containing_cells(cells: DataFrame, grids: Grids, target: Grid) -> DataFrame:
     """Move each row to the target cell that contains its own cell's centre, for a reduction to follow.
 
     Rows off either grid are dropped.
     """
-    cells, source = _on_own_grid(cells, grids)
-    target = _target(grids, target_id)
+    cells, source = _on_own_grid(cells, grids, target)
     cx, cy = F.col("cx"), F.col("cy")
     moved = cells.withColumns(
         {
@@ -50,10 +53,9 @@ def to_containing_cells(cells: DataFrame, grids: Sequence[Grid], target_id: str)
     return moved.where(target.has_cell(cx, cy)).drop("grid")
 
 
-def to_contained_cells(cells: DataFrame, grids: Sequence[Grid], target_id: str) -> DataFrame:
+def to_contained_cells(cells: DataFrame, grids: Grids, target: Grid) -> DataFrame:
     """Repeat each row for every target cell whose centre lies in its own cell. Nothing is interpolated."""
-    cells, source = _on_own_grid(cells, grids)
-    target = _target(grids, target_id)
+    cells, source = _on_own_grid(cells, grids, target)
     cx, cy = F.col("cx"), F.col("cy")
     bounds = {
         "first_cx": target.columns_west_of(source.x_at(cx)),
@@ -70,14 +72,8 @@ def to_contained_cells(cells: DataFrame, grids: Sequence[Grid], target_id: str)
     )
 
 
-def _on_own_grid(cells: DataFrame, grids: Sequence[Grid]) -> tuple[DataFrame, Grid]:
-    """Keep the rows within the extent of a known grid, and give access to that grid's definition."""
-    position = F.array_position(F.lit([grid.grid_id for grid in grids]).cast("array<string>"), F.col("grid_id"))
+def _on_own_grid(cells: DataFrame, grids: Grids, target: Grid) -> tuple[DataFrame, Grid]:
+    """Keep the rows within the extent of a known grid, which must have the target's coordinate system."""
     own = Grid.from_struct(F.col("grid"))
-    cells = cells.withColumn("grid", F.get(grid_array(grids), position.cast("int") - 1))
-    return cells.where(own.has_cell(F.col("cx"), F.col("cy"))), own
-
-
-def _target(grids: Sequence[Grid], grid_id: str) -> Grid:
-    """The named grid. One that isn't defined has no cells."""
-    return next((grid for grid in grids if grid.grid_id == grid_id), Grid(grid_id, 0.0, 0.0, 1.0, 1.0, 0, 0))
+    refusal = F.raise_error(F.format_string("Can't resample from %s to %s", own.crs, F.lit(target.crs)))
+    return with_grid(cells, grids).where(F.when(own.crs != target.crs, refusal).otherwise(True)), own

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfold.functions.cells import Grid, clamp, each_index, grid_array
+from gridfold.functions.cells import Grid, clamp, each_index
+from gridfold.operators.grids import Grids, in_grid_systems, with_touched_grids
 from gridfold.schemas import ZONE
 
 # Shares of a cell this close to 0 or 1 are rounding noise.
@@ -30,7 +31,7 @@ _RING_EDGES = """
 _RING_WINDING = "signum(aggregate(edges, 0D, (sum, e) -> sum + (e.x1 + e.x2 - 2 * edges[0].x1) * (e.y2 - e.y1)))"
 
 
-def centre_spans(zones: DataFrame, grids: Sequence[Grid], carry: Sequence[str] = ()) -> DataFrame:
+def centre_spans(zones: DataFrame, grids: Grids, carry: Sequence[str] = ()) -> DataFrame:
     """The spans of the cells whose centre a zone holds, with the zone's columns named in ``carry``.
 
     A centre on an outline counts as moved slightly east and far more slightly north, so zones that share
@@ -54,7 +55,7 @@ def centre_spans(zones: DataFrame, grids: Sequence[Grid], carry: Sequence[str] =
     )
 
 
-def coverage_spans(zones: DataFrame, grids: Sequence[Grid]) -> DataFrame:
+def coverage_spans(zones: DataFrame, grids: Grids) -> DataFrame:
     """The spans of the cells that a zone overlaps; ``weight`` is the exact share of each cell inside it.
 
     A piece of outline where the zone begins covers the part of its own cell east of it and its full height
@@ -109,23 +110,25 @@ def span_length() -> Column:
     return F.col("cx_hi") - F.col("cx_lo") + 1
 
 
-def _edges(zones: DataFrame, grids: Sequence[Grid], labels: Sequence[str] = ZONE) -> DataFrame:
-    """One row per grid and edge that isn't level; ``side`` is 1 if the zone lies east of it, else -1.
+def _edges(zones: DataFrame, grids: Grids, labels: Sequence[str] = ZONE) -> DataFrame:
+    """One row per edge that isn't level and grid that it bears on; ``side`` is 1 if the zone lies east of it, else -1.
 
     Edges run from south to north whatever the winding, so that neighbours compute identical crossings on
     a shared border. They are spread over the cluster before being cut, which splits up a long outline.
     """
-    rings = zones.select(*labels, F.explode("geometry").alias("polygon")).select(
-        *labels, F.posexplode("polygon").alias("ring_number", "ring")
-    )
+    labels, ring_box = (*labels, "crs"), ("ring_west", "ring_east")
+    polygons = in_grid_systems(zones, grids).select(*labels, F.explode("geometry").alias("polygon"))
+    rings = polygons.select(*labels, F.posexplode("polygon").alias("ring_number", "ring"))
     edges = (
         rings.where(F.size("ring") > 2)
         .withColumn("edges", F.expr(_RING_EDGES))
         .withColumn("inside_left", F.expr(f"{_RING_WINDING} * if(ring_number = 0, 1, -1)"))
-        .select(*labels, "inside_left", F.inline("edges"))
+        .withColumns({"ring_west": F.array_min("edges.x1"), "ring_east": F.array_max("edges.x1")})
+        .select(*labels, *ring_box, "inside_left", F.inline("edges"))
         .where("y1 != y2")
         .selectExpr(
             *labels,
+            *ring_box,
             "if(y1 < y2, x1, x2) AS south_x",
             "if(y1 < y2, x2, x1) AS north_x",
             "least(y1, y2) AS south_y",
@@ -133,7 +136,7 @@ def _edges(zones: DataFrame, grids: Sequence[Grid], labels: Sequence[str] = ZONE
             "if(y1 < y2, -inside_left, inside_left) AS side",
         )
     )
-    return edges.repartition("south_x", "south_y").withColumn("grid", F.explode(grid_array(grids)))
+    return with_touched_grids(edges.repartition("south_x", "south_y"), grids, *ring_box, "south_y", "north_y")
 
 
 def _edge_x(y: Column) -> Column:

@@ -9,9 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.functions.cells import Grid, each_index
+from gridfold.functions.cells import each_index
+from gridfold.operators.grids import Grids
 from gridfold.operators.spans import centre_spans, coverage_spans, span_length
-from gridfold.runtime import bucket_count, bucketed, fits_broadcast, join_side, materialize_observing, row_bytes
+from gridfold.runtime import (
+    bucket_count,
+    bucketed,
+    fits_broadcast,
+    join_side,
+    materialize,
+    materialize_observing,
+    row_bytes,
+)
 from gridfold.schemas import ZONE
 
 MAX_STRIP_WIDTH = 256
@@ -19,14 +28,21 @@ MAX_STRIP_WIDTH = 256
 # Strips are widened once long spans would be listed more often than this, and than twice the spans' number.
 _SPARE_LISTINGS = 200_000
 
-# A shuffled join moves tiles of 2 ** _TILE_SHIFT cells a side, and gives a task about this much of the index.
+# A shuffled join moves tiles of 2 ** _TILE_SHIFT cells a side, and gives a task about this much index or these rows.
 _TILE_SHIFT = 6
 _BUCKET_BYTES = 64 * 1024 * 1024
+_BUCKET_ROWS = 4_000_000
+
+# A deep tile is sliced by these columns, finely enough that every task gets several slices.
+_LAYER_COLUMNS = ("scene_id", "file_id", "variable", "date")
+_SLICES_PER_BUCKET = 4
+_STREAM_SLICES = 8
 
 
 class _Strips(NamedTuple):
-    """The box around one grid's spans, cut into strips of ``2 ** shift`` cells that are numbered from ``first``."""
+    """The box around the spans ``on_grid``, cut into strips of ``2 ** shift`` cells that are numbered from ``first``."""
 
+    on_grid: Column
     min_cx: int
     max_cx: int
     min_cy: int
@@ -67,30 +83,35 @@ class ZoneIndex:
 
     A small index is broadcast, and the cells aren't shuffled at all. With a large one both sides are
     shuffled by tile, which keeps neighbours together, so that most of a zone is summed up within one task.
+    A tile with many rows, as in a long archive, is sliced by layer, and its spans are repeated for each slice.
     """
 
-    def __init__(self, spans: DataFrame, grids: Sequence[Grid]):
-        measures = {f"grid_{n}": _measure_spans(grid) for n, grid in enumerate(grids)}
+    def __init__(self, spans: DataFrame, grids: Grids):
+        # A few grids get strips of their own. Many share theirs, and the grid's id joins the key.
+        are_many = isinstance(grids, DataFrame)
+        self._keys = ["strip", "grid_id"] if are_many else ["strip"]
+        choices = [F.lit(True)] if are_many else [F.col("grid_id") == grid.grid_id for grid in grids]
+        measures = {f"grid_{n}": _measure_spans(on_grid) for n, on_grid in enumerate(choices)}
         self.spans, found = materialize_observing(spans, row_bytes=F.max(row_bytes(spans)), **measures)
-        self._strips: dict[str, _Strips] = {}
+        self._strips: list[_Strips] = []
         self._size_in_bytes = first = 0
-        for grid, name in zip(grids, measures):
+        for on_grid, name in zip(choices, measures):
             count, cells, mean_log_length, *box = found[name]
             if count:
                 width = max(2 * 2**mean_log_length, cells / max(2 * count, _SPARE_LISTINGS))
                 shift = round(math.log2(min(width, MAX_STRIP_WIDTH)))
                 most_listings = min(cells, 2 * count + (cells >> shift))
                 self._size_in_bytes += most_listings * found["row_bytes"]
-                self._strips[grid.grid_id] = _Strips(*box, shift, first)
-                first = self._strips[grid.grid_id].end
+                self._strips.append(_Strips(on_grid, *box, shift, first))
+                first = self._strips[-1].end
 
     @classmethod
-    def by_centre(cls, zones: DataFrame, grids: Sequence[Grid]) -> "ZoneIndex":
+    def by_centre(cls, zones: DataFrame, grids: Grids) -> "ZoneIndex":
         """Match a cell with every zone that holds its centre."""
         return cls(centre_spans(zones, grids), grids)
 
     @classmethod
-    def by_coverage(cls, zones: DataFrame, grids: Sequence[Grid]) -> "ZoneIndex":
+    def by_coverage(cls, zones: DataFrame, grids: Grids) -> "ZoneIndex":
         """Match a cell with every zone that overlaps it, adding its share in the zone as ``weight``."""
         return cls(coverage_spans(zones, grids), grids)
 
@@ -110,11 +131,11 @@ class ZoneIndex:
         """
         listed = self._listed_spans()
         own = listed.where(F.col("zone_type") == zone_type).selectExpr(
-            "strip", "id AS own_id", "cx_lo AS own_lo", "cx_hi AS own_hi"
+            *self._keys, "id AS own_id", "cx_lo AS own_lo", "cx_hi AS own_hi"
         )
         return (
             listed.where(F.col("zone_type") != zone_type)
-            .join(join_side(own, self._size_in_bytes), "strip")
+            .join(join_side(own, self._size_in_bytes), self._keys)
             .withColumns({"cx_lo": F.greatest("cx_lo", "own_lo"), "cx_hi": F.least("cx_hi", "own_hi")})
             .where((span_length() > 0) & (self._strip_of("cx_lo") == F.col("strip")))
             .groupBy("own_id", *ZONE)
@@ -123,26 +144,42 @@ class ZoneIndex:
 
     def _join(self, cells: DataFrame, how: str) -> DataFrame:
         # Cropping to the zones' box uses constants, so it reaches the scan even through an aggregation by cell.
-        boxes = [(F.col("grid_id") == grid_id) & strips.has_cell() for grid_id, strips in self._strips.items()]
+        boxes = [strips.on_grid & strips.has_cell() for strips in self._strips]
         cells = cells.where(reduce(or_, boxes, F.lit(False))).withColumn("strip", self._strip_of("cx"))
-        spans = self._listed_spans().drop("grid_id", "cy")
+        spans = self._listed_spans().drop(*{"grid_id", "cy"} - set(self._keys))
         if fits_broadcast(self._size_in_bytes):
-            keys, spans = ["strip"], F.broadcast(spans)
+            keys, spans = self._keys, F.broadcast(spans)
         else:
-            keys, spans, cells = ["strip", "bucket"], self._by_tile(spans).hint("merge"), self._by_tile(cells)
+            keys, (cells, spans) = [*self._keys, "bucket"], self._by_tile(cells, spans)
         span_keys = {key: f"span_{key}" for key in keys}
         inside = F.expr(" AND ".join([*map(" = ".join, span_keys.items()), "cx >= cx_lo", "cx <= cx_hi"]))
         joined = cells.join(spans.withColumnsRenamed(span_keys), inside, how)
         return joined.drop(*keys, *span_keys.values(), "cx_lo", "cx_hi")
 
-    def _by_tile(self, rows: DataFrame) -> DataFrame:
-        tile = F.coalesce(*(F.when(F.col("strip") < strips.end, strips.tile()) for strips in self._strips.values()))
-        return bucketed(rows, tile, max(bucket_count(self.spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES))
+    def _by_tile(self, cells: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal both sides out to the same buckets, in which the spans are hashed and the cells need no sorting."""
+        tile = F.coalesce(*(F.when(F.col("strip") < strips.end, strips.tile()) for strips in self._strips))
+        cells, spans = (rows.withColumn("tile", tile.cast("bigint")) for rows in (cells, spans))
+        buckets = max(bucket_count(spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES)
+        if cells.isStreaming:
+            cells, spans = (rows.withColumn("slices", F.lit(min(buckets, _STREAM_SLICES))) for rows in (cells, spans))
+        else:
+            depths, found = materialize_observing(cells.groupBy("tile").count(), rows=F.sum("count"))
+            buckets = max(buckets, (found["rows"] or 0) // _BUCKET_ROWS)
+            wanted = F.ceil(F.col("count") / (found["rows"] or 1) * buckets * _SLICES_PER_BUCKET)
+            sliced = depths.select("tile", F.least(wanted, F.lit(buckets)).alias("slices"))
+            # By their size, fewer than _SLICES_PER_BUCKET tiles per bucket can have several slices.
+            cells = cells.join(F.broadcast(sliced.where("slices > 1")), "tile", "left").fillna({"slices": 1})
+            spans = materialize(spans.join(sliced, "tile"))
+        layer = F.hash(F.lit(0), *(name for name in _LAYER_COLUMNS if name in cells.columns))
+        cells = cells.withColumn("slice", F.pmod(layer, "slices"))
+        spans = spans.withColumn("slice", each_index(F.lit(0), F.col("slices") - 1))
+        cells, spans = (bucketed(rows, F.expr("tile + slice"), buckets) for rows in (cells, spans))
+        return cells.drop("tile", "slice", "slices"), spans.drop("tile", "slice", "slices").hint("shuffle_hash")
 
     def _strip_of(self, column: str) -> Column:
         """The strip of a column in the row ``cy``. It is never null, or joins would compute it twice to check."""
-        grid_id = F.col("grid_id")
-        numbers = [F.when(grid_id == name, strips.number(column)) for name, strips in self._strips.items()]
+        numbers = [F.when(strips.on_grid, strips.number(column)) for strips in self._strips]
         return F.coalesce(*numbers, F.lit(-1).cast("bigint"))
 
     def _listed_spans(self) -> DataFrame:
@@ -152,20 +189,25 @@ class ZoneIndex:
 def for_every_zone(stats: DataFrame, zones: DataFrame, layers: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give every zone a row for every layer, with null statistics where it had no cell to summarise.
 
-    Zones and their statistics are hashed into the same buckets, and the list of layers, which follows the
-    calendar and not the land, is repeated per bucket. The rows are thus made where they stay, on all executors.
+    Zones and their statistics are hashed into the same buckets, so the rows are made where they stay, on all
+    executors. The list of layers follows the calendar and not the land. It is measured, and either broadcast or
+    repeated per bucket.
     """
     buckets = bucket_count(zones.sparkSession)
     zone_hash = F.hash(*(name for name in on if name in zones.columns))
     zones, stats = (bucketed(rows.withColumn("hash", zone_hash), F.col("hash"), buckets) for rows in (zones, stats))
-    repeated_layers = layers.withColumn("bucket", each_index(F.lit(0), F.lit(buckets - 1)))
-    wanted = zones.join(bucketed(repeated_layers, F.col("bucket"), buckets).hint("merge"), "bucket")
+    layers, found = materialize_observing(layers, size=F.sum(row_bytes(layers)))
+    if fits_broadcast(found["size"] or 0):
+        one_copy = F.broadcast(layers.withColumn("copy", each_index(F.lit(0), F.lit(0))))
+        wanted = zones.join(one_copy, F.col("bucket") % 1 == F.col("copy")).drop("copy")
+    else:
+        repeated = layers.withColumn("bucket", each_index(F.lit(0), F.lit(buckets - 1)))
+        wanted = zones.join(bucketed(repeated, F.col("bucket"), buckets).hint("merge"), "bucket")
     return wanted.join(stats.hint("merge"), ["hash", "bucket", *on], "left").drop("hash", "bucket")
 
 
-def _measure_spans(grid: Grid) -> Column:
+def _measure_spans(on_grid: Column) -> Column:
     """Aggregates of a grid's spans: their number, cells, mean logarithmic length and bounding box."""
-    on_grid = F.col("grid_id") == grid.grid_id
     length = F.when(on_grid, span_length())
     west, east, row = (F.when(on_grid, F.col(name)) for name in ("cx_lo", "cx_hi", "cy"))
     box = F.min(west), F.max(east), F.min(row), F.max(row)

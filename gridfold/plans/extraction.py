@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridfold.catalog import PRODUCTS, SATELLITE_CUTOFF, ZONE_TYPES
 from gridfold.functions.names import staged_file_name
 from gridfold.functions.values import lookup
-from gridfold.operators.grids import grids_used_by, list_grids
+from gridfold.operators.grids import grids_used_by
 from gridfold.operators.imagery import Collection, zonal_observations
 from gridfold.operators.observations import STAGED_COLUMNS, monthly_series
 from gridfold.operators.resample import at_extraction_resolution
@@ -32,7 +32,7 @@ def satellite_extract(
     pixels, scenes, grids, zones = read_tables(spark, data_dir, *IMAGE_INPUTS)
     collection = Collection(pixels, scenes)
     if resample:
-        collection = at_extraction_resolution(collection, list_grids(grids))
+        collection = at_extraction_resolution(collection, grids)
     rows = materialize(_extract(collection, grids, zones))
     dataset = F.concat_ws("_", "zone_type", "product")
     Outputs(spark, out_dir).csv("extracted").replace(rows, dataset, STAGED_COLUMNS)

@@ -7,10 +7,10 @@ from gridfold import catalog
 from gridfold.functions.dates import month_start
 from gridfold.functions.values import bit_range, is_present, lookup
 from gridfold.operators.gap_fill import fill_gaps
-from gridfold.operators.grids import list_grids
+from gridfold.operators.grids import grids_used_by
 from gridfold.operators.imagery import Collection
 from gridfold.operators.patches import connected_patches
-from gridfold.operators.resample import to_contained_cells, to_containing_cells
+from gridfold.operators.resample import target_grid, to_contained_cells, to_containing_cells
 from gridfold.sources.tables import read_tables
 
 NULL_QA_CODE = -1
@@ -54,15 +54,18 @@ def resample_coarser(spark: SparkSession, data_dir: str, target: str = "coarse")
     """Bring the cover and productivity images onto a coarser grid by averaging, band by band."""
     pixels, scenes, grids = read_tables(spark, data_dir, "scene_pixels", "scenes", "grids")
     collection = Collection(pixels, scenes, catalog.YEARLY_PRODUCTS)
-    moved = to_containing_cells(collection.slotted_pixels(), list_grids(grids), target)
+    sources = grids_used_by(grids, collection.scenes)
+    moved = to_containing_cells(collection.slotted_pixels(), sources, target_grid(grids, target))
     return collection.reduce(moved, ("cx", "cy"), lambda band: {"pixels": F.count(band), "value": F.avg(band)})
 
 
 def resample_finer(spark: SparkSession, data_dir: str, target: str = "fine") -> DataFrame:
     """Sample the second vegetation sensor's masked images at the cell centres of a finer grid."""
     pixels, scenes, grids = read_tables(spark, data_dir, "scene_pixels", "scenes", "grids")
-    masked = Collection(pixels, scenes, [catalog.MYD13]).masked_pixels()
-    return to_contained_cells(masked, list_grids(grids), target).select("scene_id", "cx", "cy", "ndvi", "evi")
+    collection = Collection(pixels, scenes, [catalog.MYD13])
+    sources = grids_used_by(grids, collection.scenes)
+    sampled = to_contained_cells(collection.masked_pixels(), sources, target_grid(grids, target))
+    return sampled.select("scene_id", "cx", "cy", "ndvi", "evi")
 
 
 def greenest_pixel_composite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions.dates import month_label
-from gridfold.operators.grids import crop_cells, grids_named, grids_used_by, list_grids
+from gridfold.operators.grids import crop_cells, grids_named, grids_used_by
 from gridfold.operators.screening import screen_labels
 from gridfold.operators.weather import DailyWeather, cell_months, decoded_readings, historical_series
 from gridfold.operators.zonal import ZoneIndex
@@ -109,9 +109,10 @@ def crop_to_zones(
 ) -> DataFrame:
     """Cut the daily rasters to the bounding box of one type of zones, date their layers and write them."""
     cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
-    cropped = crop_cells(cells, list_grids(grids), zones.where(F.col("zone_type") == zone_type))
+    weather, chosen = DailyWeather(cells), zones.where(F.col("zone_type") == zone_type)
+    cropped = crop_cells(weather.readings(), grids_used_by(grids, weather.layers), chosen)
     columns = ("path", "layer_name", "grid_id", "variable", "date", "cx", "cy", "value")
-    return Outputs(spark, out_dir).save("cropped_cells", DailyWeather(cropped).readings().select(*columns))
+    return Outputs(spark, out_dir).save("cropped_cells", cropped.select(*columns))
 
 
 def zonal_weather(weather: DailyWeather, grids: DataFrame, zones: DataFrame) -> DataFrame:

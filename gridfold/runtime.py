@@ -127,7 +127,7 @@ def bucketed(frame: DataFrame, number: Column, buckets: int) -> DataFrame:
     Two such frames join without another shuffle on ``bucket`` and any further keys, so rows can be kept
     together by something coarser than the join key.
     """
-    return frame.withColumn("bucket", F.pmod(number, F.lit(buckets))).repartitionById(buckets, "bucket")
+    return frame.withColumn("bucket", F.pmod(number, F.lit(buckets)).cast("int")).repartitionById(buckets, "bucket")
 
 
 def filter_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

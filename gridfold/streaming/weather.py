@@ -135,6 +135,11 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _index_cache(grids: DataFrame, zones: DataFrame) -> Callable[[DailyWeather], ZoneIndex]:
-    """Gives the zones on a batch's grids, indexing them only when those grids first turn up."""
+    """Gives the zones on a batch's grids. If these are few, they are indexed only when they first turn up."""
     index_on = cache(partial(ZoneIndex.by_centre, zones))
-    return lambda weather: index_on(tuple(grids_used_by(grids, weather.layers)))
+
+    def index_for(weather: DailyWeather) -> ZoneIndex:
+        used = grids_used_by(grids, weather.layers)
+        return ZoneIndex.by_centre(zones, used) if isinstance(used, DataFrame) else index_on(tuple(used))
+
+    return index_for

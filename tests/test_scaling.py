@@ -1,14 +1,18 @@
 """The plans must be the ones that scale, and the paths for large data must give the same results."""
 
 import re
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridfold import runtime
+from gridfold.functions.cells import Grid
 from gridfold.jobs import all_jobs
-from gridfold.operators import imagery
+from gridfold.operators import grids, imagery
+from gridfold.operators.zonal import ZoneIndex
 from gridfold.plans.sql import statements
-from tests.support import assert_rows, duckdb_over
+from tests.support import assert_rows, box, duckdb_over, write_tables
 
 JOBS = all_jobs()
 
@@ -54,6 +58,47 @@ def test_results_are_the_same_without_broadcasts(nothing_fits, odd_dir, job):
     assert_rows(JOBS[job](nothing_fits, odd_dir), duckdb_over(odd_dir).sql(statements()[job]).fetchall())
 
 
+@pytest.mark.parametrize("job", ["crop_to_zones", "resample_coarser", "resample_finer", "zone_cell_counts", "zone_clear_share"])
+def test_results_are_the_same_with_grids_as_a_table(session, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(grids, "CONSTANT_GRIDS", 1)
+    assert_rows(JOBS[job](session, odd_dir), duckdb_over(odd_dir).sql(statements()[job]).fetchall())
+
+
+def test_three_hundred_grids_can_be_in_use(session, tmp_path):
+    corners = {f"g{n}": (n % 20, n // 20 + 1) for n in range(300)}
+    data_dir = write_tables(
+        tmp_path,
+        grids=[(name, x, y, 0.5, 0.5, 2, 2, "EPSG:4326") for name, (x, y) in corners.items()],
+        zones=[("blm", "1", "n", [[box(2, 3, 12, 8)]])],
+        weather_cells=[("pr_1979.nc", "day=28854", name, 0, 0, x, datetime(2021, 1, 1)) for name, (x, _) in corners.items()],
+    )
+    assert_rows(JOBS["historical_table"](session, data_dir), [("blm", "n", "1", "pr", date(1979, 1, 1), 6.5)])
+    assert JOBS["crop_to_zones"](session, data_dir).count() == 50
+
+
+def test_one_deep_tile_is_spread_over_many_tasks(nothing_fits):
+    nothing_fits.conf.set("spark.sql.shuffle.partitions", "20")
+    zones = nothing_fits.createDataFrame([("huc", "1", [[box(0, 0, 6, 8)]])], ["zone_type", "id", "geometry"])
+    pixels = nothing_fits.range(64 * 500).selectExpr(
+        "id div 64 AS scene_id", "'g' AS grid_id", "int(id % 8) AS cx", "int(id % 64 div 8) AS cy"
+    )
+    joined = ZoneIndex.by_coverage(zones, [Grid("g", 0.0, 8.0, 1.0, 1.0, 8, 8)]).attach(pixels)
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 48 * 500
+    assert len(per_task) == 20 and max(per_task) < 0.1 * sum(per_task)
+
+
+def test_only_the_compared_periods_are_read(session, sample_dir, plan_of):
+    plan = plan_of(JOBS["projected_change"](session, sample_dir))
+    assert re.search(r"PushedFilters: \[[^\n]*LessThanOrEqual\(date,2069-12-31", plan)
+
+
+def test_a_large_list_of_layers_is_not_broadcast(session, sample_dir, plan_of, monkeypatch):
+    assert "BroadcastHashJoin" in plan_of(JOBS["layer_dates"](session, sample_dir))
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(JOBS["layer_dates"](session, sample_dir))
+
+
 def test_with_a_small_index_pixels_are_not_shuffled(session, sample_dir, plan_of):
     plan = plan_of(JOBS["zone_clear_share"](session, sample_dir))
     assert len(re.findall(r"- Exchange ", plan)) == 1
