@@ -19,6 +19,7 @@ STAGED_COLUMNS = ("date", "id", "name", "variable", "value")
 _STAGED_NAME = r"\A[A-Za-z0-9]++_[A-Za-z0-9]++\.csv\z"
 _WORK_FILE_SUFFIX = "_preprocess.csv"
 
+TOTALS = ("total", "values")
 SENSOR_NAMES = tuple(sensor.name for sensor in catalog.VEGETATION_SENSORS)
 
 
@@ -86,7 +87,7 @@ def monthly_series(
     columns. ``with_origin`` adds a digest of each row's observations, which unlike their sum has no rounding noise.
     """
     origin = [content_digest(*HISTORICAL.columns).alias("origin")] if with_origin else []
-    return finish_months(observation_totals(observations, before, apart, *origin), empty_sum)
+    return with_monthly_value(observation_totals(observations, before, apart, *origin), empty_sum).drop(*TOTALS)
 
 
 def observation_totals(
@@ -100,11 +101,11 @@ def observation_totals(
     )
 
 
-def finish_months(totals: DataFrame, empty_sum: float | None = 0.0) -> DataFrame:
-    """Turn monthly totals into a ``value``: the mean for cover and vegetation indices, and otherwise the sum."""
+def with_monthly_value(totals: DataFrame, empty_sum: float | None = 0.0) -> DataFrame:
+    """Give monthly totals their ``value``: the mean for cover and vegetation indices, and otherwise the sum."""
     averaged = F.col("variable").isin(*catalog.AVERAGED_SATELLITE_VARIABLES)
     reduced = F.when(averaged, F.try_divide("total", "values")).otherwise(F.coalesce("total", F.lit(empty_sum)))
-    return totals.withColumn("value", reduced).drop("total", "values")
+    return totals.withColumn("value", reduced)
 
 
 def _prefix() -> Column:

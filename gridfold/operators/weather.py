@@ -52,14 +52,13 @@ class DailyWeather:
         return self._all_layers.where(~none_null(LAYER)).selectExpr("path", "layer_name", "cells", reason)
 
 
-def arriving_readings(cells: DataFrame, *variables: str) -> DataFrame:
+def arriving_readings(cells: DataFrame) -> DataFrame:
     """``DailyWeather.readings`` for a streaming aggregate, whose layers can't be listed beforehand.
 
     Exploding a list of no or one match filters and extracts with a single run of each pattern.
     """
-    named = _likely_of(cells, variables).withColumn("variable", F.explode(_variable_matches()))
-    chosen = named.where(F.col("variable").isin(*variables)) if variables else named
-    dated = chosen.withColumn("date", F.explode(_day_matches()))
+    named = cells.withColumn("variable", F.explode(_variable_matches()))
+    dated = named.withColumn("date", F.explode(_day_matches()))
     return dated.withColumns({"date": _day(F.col("date")), "value": nan_to_null("value")})
 
 

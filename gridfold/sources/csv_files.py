@@ -6,7 +6,7 @@ number of fields. These files have one record per line, so they are split with c
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfold.catalog import ZONE_TYPES
@@ -15,14 +15,17 @@ from gridfold.functions.names import file_name
 from gridfold.functions.values import computed_once, parse_decimal
 from gridfold.operators.observations import STAGED_COLUMNS, loadable_rows
 from gridfold.operators.screening import has_long_label
+from gridfold.runtime import bucket_count, materialize
 from gridfold.schemas import HISTORICAL, Family
-from gridfold.sources.inbox import batch_files, content_text
+from gridfold.sources.inbox import any_loose, batch_files, content_text, with_content
+from gridfold.sources.loose_files import lines_between
 
 # A field with its closing comma: quoted, with inner quotes doubled, or else plain.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _MISSING = "NA"
 
 BLOCK_LINES = 5000
+RANGE_BYTES = 8 * 1024 * 1024
 
 
 class StagedScan(NamedTuple):
@@ -50,24 +53,53 @@ def csv_records(files: DataFrame) -> DataFrame:
     Lines are spread over the cluster in blocks before they are parsed, so a huge file doesn't fall to one task.
     """
     return (
-        files.withColumn("lines", F.split(content_text(), r"\r?\n"))
+        _in_ranges(files)
+        .withColumn("lines", F.split(content_text(), r"\r?\n"))
         .withColumn("first_line", F.explode(F.expr(f"sequence(1, size(lines), {BLOCK_LINES})")))
         .withColumn("lines", F.slice("lines", F.col("first_line"), BLOCK_LINES))
         .drop("content")
-        .repartition("path", "first_line")
+        .repartition("path", "lines_before", "first_line")
         .select("*", F.posexplode("lines").alias("offset", "line"))
-        .withColumn("line_number", F.expr("bigint(first_line + offset)"))
+        .withColumn("line_number", F.expr("lines_before + first_line + offset"))
         .where("line_number > 1 AND line != ''")
         .withColumn("fields", computed_once(csv_fields(F.col("line"))))
-        .drop("lines", "first_line", "offset")
+        .drop("lines", "lines_before", "first_line", "offset")
     )
 
 
+def _in_ranges(files: DataFrame) -> DataFrame:
+    """Give files their ``content``, loose ones in many rows of whole lines, each with the number of ``lines_before`` it.
+
+    Every range is read by a task of its own, and all but a file's last are read once more to count their lines.
+    """
+    if not any_loose(files):
+        return files.withColumn("lines_before", F.lit(0).cast("bigint"))
+    tasks, start = bucket_count(files.sparkSession), F.col("start")
+    content = lines_between(start, start + RANGE_BYTES)
+    ranges = (
+        files.where("root IS NOT NULL")
+        .drop("content")
+        .withColumn("start", F.explode(F.expr(f"sequence(0L, bytes, {RANGE_BYTES}L)")))
+        .repartition(tasks, "path", "start")
+    )
+    has_successor = start + RANGE_BYTES <= F.col("bytes")
+    counted = ranges.where(has_successor).withColumn("count", F.regexp_count(content.cast("string"), F.lit("\n")) - 1)
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = materialize(
+        counted.unionByName(ranges.where(~has_successor), allowMissingColumns=True)
+        .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+        .drop("count")
+    )
+    loose = numbered.repartition(tasks, "path", "start").withColumn("content", content).drop("start", "root")
+    return loose.unionByName(_in_ranges(files.where("root IS NULL").drop("root")))
+
+
 def scan_staged_files(inbox: DataFrame) -> StagedScan:
     """Read the loadable ``staged/<batch>/<prefix>_<product>.csv``, finding the columns by header name."""
     header = csv_fields(F.regexp_replace(F.substring_index(content_text(), "\n", 1), r"\r\z", ""))
+    loadable = loadable_rows(batch_files(inbox, "staged", "csv").withColumn("file_name", file_name("path")))
     files = (
-        loadable_rows(batch_files(inbox, "staged", "csv").withColumn("file_name", file_name("path")))
+        with_content(loadable, first_line_only=True)
         .withColumn("header", header)
         .withColumn("lacking", F.array_except(F.lit(list(STAGED_COLUMNS)), "header"))
     )

@@ -9,7 +9,7 @@ from gridfold.catalog import PRODUCTS, ZONE_TYPES
 from gridfold.functions.names import prefix_zone_type, zone_slug
 from gridfold.functions.values import computed_once, lookup
 from gridfold.schemas import GEOMETRY
-from gridfold.sources.inbox import batch_files, content_text
+from gridfold.sources.inbox import batch_files, content_text, with_content
 
 BLOCK_FEATURES = 100
 
@@ -38,7 +38,7 @@ def scan_features(files: DataFrame) -> FeatureScan:
     """
     enveloped = F.concat(F.lit('{"document": '), content_text(), F.lit(', "end_mark": true}'))
     parsed = F.from_json(enveloped, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"})
-    files = files.withColumn("parsed", computed_once(parsed))
+    files = with_content(files).withColumn("parsed", computed_once(parsed))
     readable = F.expr("parsed.end_mark IS TRUE AND parsed.error IS NULL")
     features = (
         files.where(readable)

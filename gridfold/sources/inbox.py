@@ -1,39 +1,57 @@
-"""The folder of delivered files, as rows of ``path``, ``modified_at`` and ``content``."""
+"""The delivered files, as rows of ``path``, ``modified_at``, ``bytes`` and ``content``.
+
+They lie loose in the folder ``inbox/``, or packed into the table ``inbox_files``, which suits millions of small
+deliveries better, or both. A loose file has a ``root`` in place of its content, which is read only where needed.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions.names import NON_ALPHANUMERIC, filename_fields, is_model_output, model_run
+from gridfold.runtime import materialize
+from gridfold.sources.loose_files import lines_between, list_files
 from gridfold.sources.tables import read_table
 from gridfold.storage import Folder
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+PACKED_FILES = "inbox_files"
+
 
+def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered files. A path that is both loose and packed is taken to be one file, and read from the table."""
+    loose = loose_files(spark, data_dir)
+    if loose is not None and not has_packed_files(spark, data_dir):
+        return loose
+    packed = read_table(spark, data_dir, PACKED_FILES).withColumn("bytes", F.length("content").cast("bigint"))
+    return packed if loose is None else packed.unionByName(loose, allowMissingColumns=True)
 
-def inbox_folder(spark: SparkSession, data_dir: str) -> Folder:
-    """Where deliveries lie as loose files."""
-    return Folder(spark, f"{data_dir}/inbox")
 
+def has_packed_files(spark: SparkSession, data_dir: str) -> bool:
+    """Tell whether there is a table of packed files."""
+    return Folder(spark, data_dir).holds(f"{PACKED_FILES}.parquet")
 
-def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loose files under ``inbox/`` if there is such a folder, or else the table ``inbox_files``.
 
-    The table holds the same files packed into Parquet, which suits millions of small deliveries better.
-    It also shows empty files, which Spark's file sources pass over when they are loose.
-    """
-    folder = inbox_folder(spark, data_dir)
+def loose_files(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The loose files that aren't also packed, or None if there is no folder for them."""
+    folder = Folder(spark, f"{data_dir}/inbox")
     if not folder.exists():
-        return read_table(spark, data_dir, "inbox_files")
-    return as_inbox_rows(spark.read.load(folder.path, "binaryFile", recursiveFileLookup="true"), folder)
+        return None
+    files = list_files(spark, folder.uri()).withColumn("content", F.lit(None).cast("binary"))
+    if has_packed_files(spark, data_dir):
+        files = files.join(read_table(spark, data_dir, PACKED_FILES), "path", "left_anti")
+    return materialize(files)
 
 
-def as_inbox_rows(binary_files: DataFrame, folder: Folder) -> DataFrame:
-    """Bring rows of Spark's ``binaryFile`` source into the table's form, with paths relative to the folder."""
-    return binary_files.select(
-        F.substr("path", F.lit(len(folder.uri()) + 2)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        "content",
-    )
+def any_loose(files: DataFrame) -> bool:
+    """Tell whether some of the files may be loose."""
+    return "root" in files.columns
+
+
+def with_content(files: DataFrame, first_line_only: bool = False) -> DataFrame:
+    """Fill in the ``content`` of loose files: all of it, or enough to hold the first line."""
+    if not any_loose(files):
+        return files
+    end = F.lit(0) if first_line_only else F.col("bytes")
+    return files.withColumn("content", F.coalesce("content", lines_between(F.lit(0), end)))
 
 
 def content_text() -> Column:
@@ -77,6 +95,6 @@ def manifest(inbox: DataFrame) -> DataFrame:
             "weather.year",
             "staged.prefix",
             "staged.product",
-            "bigint(length(content)) AS bytes",
+            "bytes",
         )
     )

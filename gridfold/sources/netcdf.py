@@ -1,16 +1,18 @@
 """Views on the bytes of a classic NetCDF file (versions 1 and 2), for use inside Spark tasks.
 
-The format is a short header followed by big-endian arrays, so numpy can address the data in place.
+The format is a short header followed by big-endian arrays, so any part of an array can be read by its offset.
 """
 
 import math
 import re
 from datetime import date
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 
 from gridfold.runtime import ship_with_tasks
+from gridfold.sources.loose_files import FileBytes
 
 ship_with_tasks(__name__)
 
@@ -18,6 +20,7 @@ ship_with_tasks(__name__)
 _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
 _TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 
+_SPATIAL_AXES = (("lat", "lon"), ("latitude", "longitude"))
 _GREGORIAN_CALENDARS = ("standard", "gregorian", "proleptic_gregorian")
 _TIME_UNITS = re.compile(r"\s*days since\s+(\d+)-(\d+)-(\d+)(?:[ T]+(\d+):(\d+)(?::(\d+))?)?")
 
@@ -27,15 +30,36 @@ class UnreadableRaster(Exception):
 
 
 class Variable(NamedTuple):
-    """A variable's stored numbers, not yet unpacked."""
+    """Where a variable's stored numbers lie in a file."""
 
     dimensions: tuple[str, ...]
     attributes: dict
-    stored: np.ndarray
+    content: bytes | FileBytes
+    dtype: np.dtype
+    start: int
+    shape: list[int]
+    strides: list[int]
+
+    def transposed(self) -> "Variable":
+        """The same numbers with the last two axes swapped."""
+        axes = {name: getattr(self, name) for name in ("dimensions", "shape", "strides")}
+        return self._replace(**{name: (*values[:-2], values[-1], values[-2]) for name, values in axes.items()})
+
+    def stored(self, *index: int | slice) -> np.ndarray:
+        """Read a part of the array. Records, between which other variables lie, are read one by one."""
+        picks = [range(length)[pick] for length, pick in zip_longest(self.shape, index, fillvalue=slice(None))]
+        records, *inner = (range(pick, pick + 1) if isinstance(pick, int) else pick for pick in picks)
+        shape, strides = list(map(len, inner)), self.strides[1:]
+        first = self.start + sum(pick.start * stride for pick, stride in zip(inner, strides))
+        part, size = np.empty((len(records), *shape), self.dtype), _reach(shape, strides, self.dtype)
+        for number, record in enumerate(records if size else ()):
+            start = first + record * self.strides[0]
+            part[number] = np.ndarray(shape, self.dtype, self.content[start : start + size], strides=strides or None)
+        return part.reshape([len(pick) for pick in picks if isinstance(pick, range)])
 
     def unpack(self, *index: int | slice) -> np.ndarray:
         """A part of the array in physical units, with NaN where the fill value is stored."""
-        stored = self.stored[index]
+        stored = self.stored(*index)
         scale, offset = self.attributes.get("scale_factor", 1), self.attributes.get("add_offset", 0)
         values = stored.astype(np.float64) * float(scale) + float(offset)
         if "_FillValue" in self.attributes:
@@ -52,11 +76,12 @@ class Raster(NamedTuple):
     data: Variable
 
 
-def open_raster(content: bytes) -> Raster:
-    """Find a file's variable over (time, lat, lon) and its axes, or raise ``UnreadableRaster``."""
-    variables = {name: one for name, one in _read_variables(content).items() if one.stored.dtype.kind != "S"}
+def open_raster(content: bytes | FileBytes) -> Raster:
+    """Find a file's variable over (time, lat, lon) or (time, lon, lat) and its axes, or raise ``UnreadableRaster``."""
+    variables = {name: one for name, one in _read_variables(content).items() if one.dtype.kind != "S"}
     try:
         data = next(variable for variable in variables.values() if len(variable.dimensions) == 3)
+        data = next(way for way in (data, data.transposed()) if way.dimensions[1:] in _SPATIAL_AXES)
         axes = {name: variable for name, variable in variables.items() if variable.dimensions == (name,)}
         time, latitude, longitude = (axes[name] for name in data.dimensions)
         if time.attributes.get("calendar", "standard") not in _GREGORIAN_CALENDARS:
@@ -73,7 +98,7 @@ def open_raster(content: bytes) -> Raster:
 class _Header:
     """A cursor over the header, whose items are all padded to four bytes."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes | FileBytes):
         self._content, self._position = content, 4
 
     def take(self, size: int) -> bytes:
@@ -111,7 +136,7 @@ class _Header:
         return attributes
 
 
-def _read_variables(content: bytes) -> dict[str, Variable]:
+def _read_variables(content: bytes | FileBytes) -> dict[str, Variable]:
     if content[:4] not in _OFFSET_BYTES:
         raise UnreadableRaster("other_format")
     header = _Header(content)
@@ -137,13 +162,16 @@ def _read_variables(content: bytes) -> dict[str, Variable]:
     for name, axes, shape, strides, attributes, dtype, start in declared:
         if shape[:1] == [0]:
             shape[0], strides[0] = records, record_size
-        try:
-            stored = np.ndarray(shape, dtype, content, start, strides) if all(shape) else np.empty(shape, dtype)
-        except (TypeError, ValueError, OverflowError) as error:
-            raise UnreadableRaster("cut_short") from error
-        variables[name] = Variable(axes, attributes, stored)
+        if all(shape) and start + _reach(shape, strides, dtype) > len(content):
+            raise UnreadableRaster("cut_short")
+        variables[name] = Variable(axes, attributes, content, dtype, start, shape, strides)
     return variables
 
 
+def _reach(shape: list[int], strides: list[int], dtype: np.dtype) -> int:
+    """The bytes from an array's first number to the end of its last."""
+    return sum((length - 1) * stride for length, stride in zip(shape, strides)) + dtype.itemsize if all(shape) else 0
+
+
 def _padded(size: int) -> int:
     return size + -size % 4

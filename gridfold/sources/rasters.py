@@ -2,6 +2,7 @@
 
 Python only cuts each file into slabs: a few rows of one layer, as arrays. Slabs are compact enough to keep
 and to spread over the cluster, and Spark itself expands them into cells and places those on their grid.
+A large loose file is read by many tasks, each of which takes a share of its slabs.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,7 +20,9 @@ from pyspark.sql.types import StructType
 from gridfold.functions.cells import Grid
 from gridfold.functions.dates import month_start
 from gridfold.functions.values import lookup, nan_to_null
-from gridfold.runtime import ship_with_tasks
+from gridfold.runtime import bucket_count, ship_with_tasks
+from gridfold.sources.inbox import any_loose
+from gridfold.sources.loose_files import FileBytes
 from gridfold.sources.netcdf import Raster, UnreadableRaster, open_raster
 
 ship_with_tasks(__name__)
@@ -28,6 +31,7 @@ ship_with_tasks(__name__)
 FOLDER_GRIDS = {"weather": "weather", "projections": "projection"}
 
 SLAB_CELLS = 65_536
+SHARE_BYTES = 32 * 1024 * 1024
 _BATCH_ROWS = 128
 
 _SLAB = "layer int, date date, latitudes array<double>, longitudes array<double>, values array<double>"
@@ -38,12 +42,13 @@ def raster_files(inbox: DataFrame, *folders: str) -> DataFrame:
     """The NetCDF files at any depth of these delivery folders, without sidecars and derived rasters."""
     path = F.col("path")
     in_folder = reduce(or_, (path.startswith(f"{folder}/") for folder in folders))
-    return inbox.where(in_folder & path.endswith(".nc") & ~path.contains("/derived")).select("path", "content")
+    return inbox.where(in_folder & path.endswith(".nc") & ~path.contains("/derived")).drop("modified_at")
 
 
 def summarise_files(files: DataFrame) -> DataFrame:
     """One row per file, with its ``status`` and, if that is ``ok``, its size, period and missing values."""
-    return _read_rasters(files, _summary, _SUMMARY)
+    shares = _read_rasters(files, _summary, _SUMMARY)
+    return shares.groupBy(*shares.columns[:-1]).agg(F.sum("missing_values").alias("missing_values"))
 
 
 def decode_slabs(files: DataFrame, most_cells: int = SLAB_CELLS) -> DataFrame:
@@ -86,43 +91,52 @@ def slab_cells(slabs: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     )
 
 
-def _read_rasters(files: DataFrame, rows_of: Callable[[Raster], Iterator[dict]], columns: str) -> DataFrame:
+def _read_rasters(files: DataFrame, rows_of: Callable[[Raster, int, int], Iterator[dict]], columns: str) -> DataFrame:
     schema = StructType.fromDDL(f"path string, status string, {columns}")
     arrow_schema = to_arrow_schema(schema)
+    if any_loose(files):
+        loose = files.where("root IS NOT NULL").withColumn("shares", F.expr(f"bytes div {SHARE_BYTES} + 1"))
+        loose = loose.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
+        loose = loose.repartition(bucket_count(files.sparkSession), "path", "share")
+        files = loose.unionByName(files.where("root IS NULL").withColumns({"shares": F.lit(1), "share": F.lit(0)}))
 
-    def file_rows(path: str, content: bytes) -> Iterator[dict]:
+    def file_rows(path: str, content: bytes, root: str | None = None, share: int = 0, shares: int = 1) -> Iterator[dict]:
         try:
-            yield from ({"path": path, "status": "ok", **row} for row in rows_of(open_raster(content)))
+            raster = open_raster(FileBytes(root, path) if root else content)
+            yield from ({"path": path, "status": "ok", **row} for row in rows_of(raster, share, shares))
         except UnreadableRaster as reason:
-            yield {"path": path, "status": str(reason)}
+            if share == 0:
+                yield {"path": path, "status": str(reason)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in file_rows(**file))
         while some := list(islice(rows, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return files.mapInArrow(read, schema)
+    return files.drop("bytes").mapInArrow(read, schema)
 
 
-def _slabs(raster: Raster, most_cells: int) -> Iterator[dict]:
+def _slabs(raster: Raster, share: int, shares: int, most_cells: int = SLAB_CELLS) -> Iterator[dict]:
     height = max(most_cells // max(len(raster.longitudes), 1), 1)
-    for layer, day in enumerate(raster.dates):
-        for top in range(0, len(raster.latitudes), height):
-            rows = slice(top, top + height)
-            yield {
-                "layer": layer + 1,
-                "date": day,
-                "latitudes": raster.latitudes[rows],
-                "longitudes": raster.longitudes,
-                "values": raster.data.unpack(layer, rows).ravel(),
-            }
-
-
-def _summary(raster: Raster) -> Iterator[dict]:
+    tops = range(0, len(raster.latitudes), height)
+    count = len(raster.dates) * len(tops)
+    for number in range(count * share // shares, count * (share + 1) // shares):
+        layer, top = number // len(tops), tops[number % len(tops)]
+        rows = slice(top, top + height)
+        yield {
+            "layer": layer + 1,
+            "date": raster.dates[layer],
+            "latitudes": raster.latitudes[rows],
+            "longitudes": raster.longitudes,
+            "values": raster.data.unpack(layer, rows).ravel(),
+        }
+
+
+def _summary(raster: Raster, share: int, shares: int) -> Iterator[dict]:
     yield {
         "layers": len(raster.dates),
         "cells": len(raster.latitudes) * len(raster.longitudes),
         "first_date": min(raster.dates, default=None),
         "last_date": max(raster.dates, default=None),
-        "missing_values": sum(np.isnan(raster.data.unpack(layer)).sum() for layer in range(len(raster.dates))),
+        "missing_values": sum(np.isnan(slab["values"]).sum() for slab in _slabs(raster, share, shares)),
     }

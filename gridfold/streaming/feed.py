@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridfold.runtime import run_together
-from gridfold.schemas import INPUT_TABLES
+from gridfold.identity import InputChanged
+from gridfold.runtime import held
 from gridfold.sinks.outputs import Outputs
-from gridfold.sinks.table import PARQUET, Step, Table
-from gridfold.sources.inbox import BINARY_FILES, as_inbox_rows, inbox_folder
+from gridfold.sinks.table import Step, Table
+from gridfold.sources.inbox import PACKED_FILES, has_packed_files, loose_files
 from gridfold.sources.tables import read_table, table_path
 from gridfold.storage import Folder
 
@@ -24,47 +24,48 @@ BatchWriter = Callable[[DataFrame, Step], None]
 
 
 def table_stream(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream, with its declared schema.
+    """Read an input table as a stream, with its declared schema. Rows added later reach the next run.
 
-    A table that is a folder is watched in place, so files added later reach the next run. One that is a
-    single file is cut into pieces once, in the job's output folder, since a batch takes whole files.
+    A table that is a folder is watched in place. A batch takes whole files, so of a table that is a single file each
+    run copies the rows that are new to a folder of small files. If that file has lost rows, ``InputChanged`` is raised.
     """
     spark = outputs.spark
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if not Folder(spark, folder).exists():
-        pieces = _cut_into_pieces(rows, f"{outputs.root}/feeds/{name}")
-        rows, folder = pieces.read(), pieces.folders()[0]
-    return spark.readStream.load(folder, "parquet", INPUT_TABLES[name], maxFilesPerTrigger=_batch_files(rows))
-
-
-def inbox_stream(outputs: Outputs, data_dir: str) -> DataFrame:
-    """Read the delivered files as a stream, be they loose or packed into a table."""
-    spark = outputs.spark
-    folder = inbox_folder(spark, data_dir)
-    if not folder.exists():
-        return table_stream(outputs, data_dir, "inbox_files")
-    source = {"path": folder.path, "format": "binaryFile", "schema": BINARY_FILES, "recursiveFileLookup": "true"}
-    files = spark.readStream.load(maxFilesPerTrigger=_batch_files(spark.read.load(**source)), **source)
-    return as_inbox_rows(files, folder)
-
-
-def drain(outputs: Outputs, streams: Mapping[str, tuple[DataFrame, BatchWriter]]) -> None:
-    """Run named streams until all that has arrived is handled. An aggregate passes on only changed rows.
+        folder = f"{outputs.root}/feeds/{name}"
+        fed = _fed_rows(spark, folder, rows.schema)
+        if fed is not None and not fed.exceptAll(rows).isEmpty():
+            raise InputChanged(f"Rows of {name} that the stream has taken in are gone; give a new output folder")
+        _feed(rows if fed is None else rows.exceptAll(fed), folder)
+    return _watch(spark, folder, rows.schema)
+
+
+def inbox_streams(outputs: Outputs, data_dir: str) -> dict[str, DataFrame]:
+    """The ``loose`` and the ``packed`` deliveries, as far as there are any, as streams. No path comes twice."""
+    spark, folder, streams = outputs.spark, f"{outputs.root}/feeds/loose_files", {}
+    if (loose := loose_files(spark, data_dir)) is not None:
+        fed = _fed_rows(spark, folder, loose.schema)
+        _feed(loose if fed is None else loose.join(fed, "path", "left_anti"), folder)
+        streams["loose"] = _watch(spark, folder, loose.schema)
+    if has_packed_files(spark, data_dir) or not streams:
+        packed, fed = table_stream(outputs, data_dir, PACKED_FILES), _fed_rows(spark, folder, "path string")
+        streams["packed"] = packed if fed is None else packed.join(fed, "path", "left_anti")
+    return streams
+
+
+def drain(outputs: Outputs, name: str, stream: DataFrame, write: BatchWriter) -> None:
+    """Run a named stream until all that has arrived is handled. An aggregate passes on only changed rows.
 
     After a stop Spark delivers the last batch again, under the same step, by which writers know it.
     """
-
-    def run(name: str, stream: DataFrame, write: BatchWriter) -> None:
-        query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: write(rows, Step(name, number)))
-            .option("checkpointLocation", f"{outputs.root}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
-    run_together(outputs.spark, *(partial(run, name, *streams[name]) for name in streams))
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, number: write(rows, Step(name, number)))
+        .option("checkpointLocation", f"{outputs.root}/checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def appending_to(table: Table) -> BatchWriter:
@@ -77,18 +78,25 @@ def appending_to(table: Table) -> BatchWriter:
     return write
 
 
-def keep_current(
-    outputs: Outputs,
-    name: str,
-    aggregate: DataFrame,
-    key: Sequence[str],
-    partitioning: Mapping[str, Column],
-    set_aside: DataFrame | None = None,
-) -> DataFrame:
-    """Drain a streaming aggregate into the named table, merging by key after each batch; return the table.
+def folding_into(table: Table, combine: Callable[[DataFrame], DataFrame]) -> BatchWriter:
+    """A writer that combines each batch, once, with the stored rows of the partitions that it touches.
 
-    The rows of the stream ``set_aside`` are added to the report ``<name>_set_aside``.
+    ``combine`` turns any rows of the table's form into one per key. The table is thus all the state there is.
     """
+
+    def write(rows: DataFrame, step: Step) -> None:
+        if not table.has_done(step):
+            with held(combine(rows)) as changes:
+                touched = table.partitions_of(changes)
+                table.replace(combine(table.read(touched).unionByName(changes)) if touched else changes, touched, step)
+
+    return write
+
+
+def keep_current(
+    outputs: Outputs, name: str, aggregate: DataFrame, key: Sequence[str], partitioning: Mapping[str, Column]
+) -> DataFrame:
+    """Drain a streaming aggregate into the named table, merging by key after each batch; return the table."""
     table = outputs.table(name, partitioning)
     table.create(aggregate.schema)
 
@@ -98,10 +106,7 @@ def keep_current(
         if not table.has_done(step):
             table.merge(changes, key, step)
 
-    streams = {name: (aggregate, merge)}
-    if set_aside is not None:
-        streams[f"{name}_set_aside"] = (set_aside, appending_to(outputs.table(f"reports/{name}_set_aside")))
-    drain(outputs, streams)
+    drain(outputs, name, aggregate, merge)
     return table.read()
 
 
@@ -115,16 +120,18 @@ def by_quarter(day: str = "date") -> dict[str, Column]:
     return {"quarter": F.concat_ws("-", F.year(day), F.quarter(day))}
 
 
-def _cut_into_pieces(rows: DataFrame, path: str) -> Table:
-    """Write rows, once, as enough files to give every core one per batch, unless they would be tiny."""
-    spark = rows.sparkSession
+def _fed_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(folder) if Folder(spark, folder).exists() else None
+
+
+def _feed(rows: DataFrame, folder: str) -> None:
+    """Add rows to a folder, as enough files to give every core one per batch, unless they would be tiny."""
     batch_rows = rows.count() // BACKLOG_BATCHES + 1
-    batch_files = min(spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _SMALL_FILE_ROWS))
-    pieces = Table(spark, path, options={**PARQUET, "maxRecordsPerFile": str(math.ceil(batch_rows / batch_files))})
-    if not pieces.exists():
-        pieces.replace(rows)
-    return pieces
+    batch_files = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(batch_rows / _SMALL_FILE_ROWS))
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder, mode="append")
 
 
-def _batch_files(backlog: DataFrame) -> int:
-    return min(max(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+def _watch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    batch_files = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=batch_files)

@@ -1,5 +1,7 @@
 """Keeping zonal satellite means and series current while pixels and staged observations arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,17 @@ from gridfold.functions.dates import leading_date
 from gridfold.functions.values import nan_to_null
 from gridfold.operators.grids import grids_used_by
 from gridfold.operators.imagery import Collection, weighted_band_means
-from gridfold.operators.observations import is_work_file, monthly_series, route
+from gridfold.operators.observations import TOTALS, is_work_file, observation_totals, route, with_monthly_value
 from gridfold.operators.screening import Verdicts
 from gridfold.operators.zonal import ZoneIndex
-from gridfold.runtime import run_together
+from gridfold.runtime import held, run_together
 from gridfold.schemas import HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
+from gridfold.sinks.table import Step
 from gridfold.sources.tables import read_tables
-from gridfold.streaming.feed import by_quarter, keep_current, table_stream
+from gridfold.streaming.feed import appending_to, by_quarter, drain, folding_into, keep_current, table_stream
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def stream_satellite_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,10 +41,13 @@ def stream_satellite_extract(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_satellite_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the monthly satellite series current, setting aside rows of unknown zone types or without a day."""
+
+    def added_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in TOTALS)
+        return with_monthly_value(totals.groupBy("zone_type", *HISTORICAL.labels, "date").agg(*sums))
+
     outputs = Outputs(spark, out_dir)
-    observations, unusable = _screened_stream(outputs, data_dir)
-    key = (*HISTORICAL.key, "name")
-    return keep_current(outputs, "satellite_months", monthly_series(observations), key, by_quarter(), unusable)
+    return _fold_observations(outputs, data_dir, "satellite_months", observation_totals, added_up).drop(*TOTALS)
 
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,21 +56,37 @@ def stream_observation_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     The latest arrival wins; ties go to the greatest value and then name, so the order of batches never
     matters. Rows that lack a part of the key are set aside.
     """
-    outputs = Outputs(spark, out_dir)
-    observations, keyless = _screened_stream(outputs, data_dir, "id", "variable")
     key = ("zone_type", "product", "id", "date", "variable")
-    winners = (
-        observations.withColumns({"date": leading_date("date"), "value": nan_to_null("value")})
-        .groupBy(*key)
-        .agg(F.max(F.struct("received_at", "value", "name")).alias("winner"))
-        .select(*key, "winner.name", "winner.value", "winner.received_at")
-    )
-    return keep_current(outputs, "current_observations", winners, key, by_quarter(), keyless)
 
+    def dated(observations: DataFrame) -> DataFrame:
+        return observations.withColumns({"date": leading_date("date"), "value": nan_to_null("value")})
+
+    def winners(observations: DataFrame) -> DataFrame:
+        best = observations.groupBy(*key).agg(F.max(F.struct("received_at", "value", "name")).alias("winner"))
+        return best.select(*key, "winner.name", "winner.value", "winner.received_at")
 
-def _screened_stream(outputs: Outputs, data_dir: str, *required: str) -> Verdicts:
-    """Part the observations by whether they have a zone type, a day and the ``required`` labels."""
+    return _fold_observations(Outputs(spark, out_dir), data_dir, "current_observations", dated, winners, "id", "variable")
+
+
+def _fold_observations(
+    outputs: Outputs, data_dir: str, name: str, prepare: Transform, combine: Transform, *required: str
+) -> DataFrame:
+    """Fold the prepared observations into the named table, and return it.
+
+    Those without a zone type, a day or a ``required`` label are added to the report ``<name>_set_aside`` instead.
+    """
     reason = F.when(F.isnull("zone_type"), "unknown_zone_type").when(F.isnull(leading_date("date")), "no_day")
     for label in required:
         reason = reason.when(F.isnull(label), f"no_{label}")
-    return Verdicts.by(route(table_stream(outputs, data_dir, "observations").where(~is_work_file())), reason)
+    stream = route(table_stream(outputs, data_dir, "observations").where(~is_work_file()))
+    table = outputs.table(name, by_quarter())
+    table.create(combine(prepare(stream)).schema)
+    fold, set_aside = folding_into(table, combine), appending_to(outputs.table(f"reports/{name}_set_aside"))
+
+    def add(observations: DataFrame, step: Step) -> None:
+        with held(observations):
+            usable, unusable = Verdicts.by(observations, reason)
+            run_together(outputs.spark, lambda: fold(prepare(usable), step), lambda: set_aside(unusable, step))
+
+    drain(outputs, name, stream, add)
+    return table.read()

@@ -5,6 +5,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridfold.operators.grids import grids_named, grids_used_by
 from gridfold.operators.weather import DailyWeather, arriving_readings, decoded_readings
@@ -15,26 +16,34 @@ from gridfold.sinks.outputs import Outputs
 from gridfold.sinks.table import Step
 from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
 from gridfold.sources.tables import read_tables
-from gridfold.streaming.feed import appending_to, drain, inbox_stream, keep_current, table_stream
+from gridfold.streaming.feed import appending_to, drain, folding_into, inbox_streams, keep_current, table_stream
 from gridfold.streaming.revision import DailyWaterBalance, MonthlyWeather
 
 DRY_BELOW_MM = 1.0
 LATE_AFTER_DAYS = 7
 
-# The table of dry spells is cut into belts of so many grid rows, so that a regional delivery rewrites little of it.
-BELT_ROWS = 1024
+# The table of dry spells is cut into squares of so many cells a side, so that a regional delivery rewrites little of it.
+REGION_CELLS = 128
+
+# A cell's days are bits in words: bit b of word n stands for the day 64 n + b, counted from 1970.
+_DAY_WORDS = "array<struct<number: int, seen: bigint, wet: bigint>>"
+_SPELLS = "grid_id string, cx int, cy int, last_day date, current_run int, longest_run int, longest_start date"
+_DAYS_OF = """
+    transform(filter(sequence(0, 63), b -> getbit({bits}, b) = 1), b -> date_from_unix_date(64 * {word}.number + b))
+"""
+_DRY_DAYS = f"flatten(transform(words, word -> {_DAYS_OF.format(word='word', bits='word.seen & ~word.wet')}))"
 
 # Walks a cell's dry days in order, carrying the run that ends on the latest one and the longest so far.
 _DRY_RUNS = """
     aggregate(
-        sort_array(array_except(days, wet_days)),
+        {days},
         named_struct('day', date(NULL), 'length', 0, 'longest', 0, 'start', date(NULL)),
         (run, day) -> named_struct(
             'day', day,
             'length', {length},
             'longest', greatest(run.longest, {length}),
             'start', if({length} > run.longest, day - {length} + 1, run.start)))
-""".format(length="if(day = run.day + 1, run.length + 1, 1)")
+""".format(days=_DRY_DAYS, length="if(day = run.day + 1, run.length + 1, 1)")
 
 
 def stream_historical_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +56,7 @@ def stream_historical_table(spark: SparkSession, data_dir: str, out_dir: str | N
         weather = DailyWeather(cells)
         series.add(weather.readings(), index_for(weather), step)
 
-    drain(outputs, {"monthly_weather": (table_stream(outputs, data_dir, "weather_cells"), add)})
+    drain(outputs, "monthly_weather", table_stream(outputs, data_dir, "weather_cells"), add)
     return series.table.read()
 
 
@@ -56,20 +65,21 @@ def stream_raster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     grids, zones = read_tables(spark, data_dir, "grids", "zones")
     grid = grids_named(grids, FOLDER_GRIDS["weather"])
     outputs = Outputs(spark, out_dir)
-    inbox, index = run_together(
-        spark, lambda: inbox_stream(outputs, data_dir), lambda: ZoneIndex.by_centre(zones, grid)
+    deliveries, index = run_together(
+        spark, lambda: inbox_streams(outputs, data_dir), lambda: ZoneIndex.by_centre(zones, grid)
     )
     series = MonthlyWeather(outputs, zones, "ingested_weather")
     store_cells = appending_to(outputs.table("ingested_cells"))
     set_aside = appending_to(outputs.table("reports/unreadable_deliveries"))
 
-    def ingest(slabs: DataFrame, step: Step) -> None:
-        cells = slab_cells(decoded_readings(slabs), grid)
-        with held(slabs):
+    def ingest(files: DataFrame, step: Step) -> None:
+        with held(decode_slabs(raster_files(files, "weather"))) as slabs:
+            cells = slab_cells(decoded_readings(slabs), grid)
             set_aside(unreadable_files(slabs), step)
             run_together(spark, lambda: series.add(cells, index, step), lambda: store_cells(cells, step))
 
-    drain(outputs, {"raster_ingest": (decode_slabs(raster_files(inbox, "weather")), ingest)})
+    for form, files in deliveries.items():
+        drain(outputs, f"{form}_rasters", files, ingest)
     return series.table.read()
 
 
@@ -86,34 +96,29 @@ def stream_daily_water_balance(spark: SparkSession, data_dir: str, out_dir: str
         weather = DailyWeather(cells)
         balance.add(weather, index_for(weather), step)
 
-    drain(outputs, {"water_balance": (table_stream(outputs, data_dir, "weather_cells"), add)})
+    drain(outputs, "water_balance", table_stream(outputs, data_dir, "weather_cells"), add)
     return balance.table.read()
 
 
 def stream_dry_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each cell's longest and current run of dry days up to date.
 
-    A cell's state is the days seen and the days found wet, so a late layer can join or split runs.
+    Its row also holds two bits a day, for seen and for wet, so a late layer can join or split runs.
     """
     outputs = Outputs(spark, out_dir)
-    spells = (
-        arriving_readings(table_stream(outputs, data_dir, "weather_cells"), "pr")
-        .where("value IS NOT NULL")
-        .groupBy(*CELL)
-        .agg(
-            F.max("date").alias("last_day"),
-            F.collect_set("date").alias("days"),
-            F.collect_set(F.when(F.col("value") >= DRY_BELOW_MM, F.col("date"))).alias("wet_days"),
-        )
-        .withColumn("run", F.expr(_DRY_RUNS))
-        .selectExpr(
-            *(*CELL, "last_day"),
-            "if(run.day = last_day, run.length, 0) AS current_run",
-            "run.longest AS longest_run",
-            "run.start AS longest_start",
-        )
-    )
-    return keep_current(outputs, "dry_spells", spells, CELL, {"belt": F.expr(f"cy div {BELT_ROWS}")})
+    region = F.concat_ws("_", *(F.floor(F.col(axis) / REGION_CELLS) for axis in ("cx", "cy")))
+    table = outputs.table("dry_spells", {"region": region})
+    table.create(StructType.fromDDL(f"{_SPELLS}, words {_DAY_WORDS}"))
+    fold, day = folding_into(table, _dry_spells), F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day)
+    word = F.struct(F.shiftright(day, 6), bit, F.when(F.col("value") >= DRY_BELOW_MM, bit).otherwise(0))
+
+    def add(cells: DataFrame, step: Step) -> None:
+        readings = DailyWeather(cells).readings("pr").where("value IS NOT NULL")
+        fold(readings.select(*CELL, F.array(word).cast(_DAY_WORDS).alias("words")), step)
+
+    drain(outputs, "dry_spells", table_stream(outputs, data_dir, "weather_cells"), add)
+    return table.read().drop("words")
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,6 +139,27 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     return keep_current(outputs, "arrivals", weeks, ("variable", "week_start"), {"year": F.year("week_start")})
 
 
+def _dry_spells(cells: DataFrame) -> DataFrame:
+    """Unite the ``words`` of each cell, and find its runs of dry days."""
+    return (
+        cells.select(*CELL, F.inline("words"))
+        .groupBy(*CELL, "number")
+        .agg(F.struct("number", F.bit_or("seen").alias("seen"), F.bit_or("wet").alias("wet")).alias("word"))
+        .groupBy(*CELL)
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .withColumn("latest", F.element_at("words", -1))
+        .withColumn("last_day", F.array_max(F.expr(_DAYS_OF.format(word="latest", bits="latest.seen"))))
+        .withColumn("run", F.expr(_DRY_RUNS))
+        .selectExpr(
+            *(*CELL, "last_day"),
+            "if(run.day = last_day, run.length, 0) AS current_run",
+            "run.longest AS longest_run",
+            "run.start AS longest_start",
+            "words",
+        )
+    )
+
+
 def _index_cache(grids: DataFrame, zones: DataFrame) -> Callable[[DailyWeather], ZoneIndex]:
     """Gives the zones on a batch's grids. If these are few, they are indexed only when they first turn up."""
     index_on = cache(partial(ZoneIndex.by_centre, zones))

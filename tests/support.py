@@ -37,6 +37,14 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
+def write_loose(folder: Path, files: dict[str, bytes]) -> str:
+    """Deliver loose files by path, and return the folder to pass to a job."""
+    for path, content in files.items():
+        (folder / "inbox" / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "inbox" / path).write_bytes(content)
+    return str(folder)
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -13,11 +13,12 @@ from gridfold.plans.projections import projection_table_from_files
 from gridfold.plans.weather import historical_table_from_files
 from gridfold.schemas import FUTURE, HISTORICAL
 from gridfold.sinks.outputs import Outputs
+from gridfold.sources import rasters
 from gridfold.sources.netcdf import UnreadableRaster, open_raster
 from gridfold.sources.rasters import decode_slabs, slab_cells
 from gridfold.streaming.weather import stream_raster_ingest
 from tests.netcdf_writer import netcdf
-from tests.support import NAN, assert_rows, box, write_tables
+from tests.support import NAN, assert_rows, box, write_loose, write_tables
 
 GRIDS = [
     ("weather", -4.0, 4.0, 1.0, 1.0, 4, 4, "EPSG:4326"),
@@ -100,6 +101,23 @@ def test_a_large_layer_is_cut_into_slabs_without_losing_a_cell(spark):
     assert_rows(cells, [(n // 15 + 1, n // 3 % 5, n % 3, float(n)) for n in range(1050)])
 
 
+def test_axes_are_known_by_name_and_not_by_order():
+    content = netcdf(range(6), [0], [10, 20], [1, 2, 3])
+    raster = open_raster(content.replace(b"lat", b"???").replace(b"lon", b"lat").replace(b"???", b"lon"))
+    assert (raster.latitudes.tolist(), raster.longitudes.tolist()) == ([1, 2, 3], [10, 20])
+    assert raster.data.unpack(0, slice(1, 3)).tolist() == [[1, 4], [2, 5]]
+    with pytest.raises(UnreadableRaster, match="other_layout"):
+        open_raster(content.replace(b"lat", b"row"))
+
+
+def test_loose_files_are_read_in_shares_like_packed_ones(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(rasters, "SHARE_BYTES", 100)
+    write_loose(tmp_path / "loose", FILES)
+    loose_dir = write_tables(tmp_path / "loose", grids=GRIDS)
+    for job in (raster_scan, raster_file_audit):
+        assert_rows(job(spark, loose_dir), job(spark, data_dir))
+
+
 def test_audit_tells_what_each_file_covers(spark, data_dir):
     second, mid_january = date(1979, 1, 2), date(2058, 1, 16)
     assert_rows(
@@ -152,24 +170,20 @@ def test_tiles_of_a_model_run_are_pooled(spark, data_dir, out_dir):
 
 
 def test_the_stream_takes_each_loose_file_once(spark, tmp_path, out_dir):
-    def deliver(files):
-        for path, content in files.items():
-            (tmp_path / "inbox" / path).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / "inbox" / path).write_bytes(content)
-
     data_dir = write_tables(tmp_path, grids=GRIDS, zones=ZONES)
-    deliver(FILES)
+    write_loose(tmp_path, FILES)
     assert_rows(stream_raster_ingest(spark, data_dir, out_dir), NORTH)
 
-    deliver({"weather/late one/pr_1979.nc": netcdf([NAN], [28860], [3.5], [-2.5])})
+    write_loose(tmp_path, {"weather/late one/pr_1979.nc": netcdf([NAN], [28860], [3.5], [-2.5])})
     assert_rows(stream_raster_ingest(spark, data_dir, out_dir), [(*NORTH[0][:-1], 4.0), NORTH[1]])
     outputs = Outputs(spark, out_dir)
     cells_per_file = dict(outputs.table("ingested_cells").read().groupBy("path").count().collect())
     assert sorted(cells_per_file.values()) == [1, 2, 4, 4]
     assert "weather/late one/pr_1979.nc" in cells_per_file
-    # Spark's file sources pass over empty files.
-    with_content = [(path, reason) for path, reason in UNREADABLE if FILES[path]]
-    assert_rows(outputs.table("reports/unreadable_deliveries").read(), with_content)
+    assert_rows(outputs.table("reports/unreadable_deliveries").read(), UNREADABLE)
+
+    write_tables(tmp_path, inbox_files=[("weather/a/pr_1979.nc", datetime(2021, 1, 1), RAIN)])
+    assert_rows(stream_raster_ingest(spark, data_dir, out_dir), [(*NORTH[0][:-1], 4.0), NORTH[1]])
 
 
 def test_the_stream_sets_all_unreadable_packed_files_aside(spark, data_dir, out_dir):

@@ -16,8 +16,9 @@ from gridfold.plans.sql import statements
 from gridfold.plans.zones import tribal_id_crosswalk, zone_scan
 from gridfold.schemas import FUTURE, HISTORICAL
 from gridfold.sinks.outputs import Outputs
+from gridfold.sources import csv_files
 from gridfold.sources.csv_files import BLOCK_LINES
-from tests.support import assert_rows, box, duckdb_over, read_rows, write_tables
+from tests.support import assert_rows, box, duckdb_over, read_rows, write_loose, write_tables
 
 STAGED = ["date", "id", "name", "variable", "value"]
 
@@ -280,3 +281,22 @@ def test_loose_files_are_listed_like_packed_ones(spark, tmp_path):
     path.write_text("abc")
     listed = file_manifest(spark, str(tmp_path)).select("path", "prefix", "product", "bytes")
     assert_rows(listed, [("staged/a 100%/huc_mod13.csv", "huc", "mod13", 3)])
+
+
+def test_no_form_of_delivery_hides_another_and_listing_reads_no_loose_file(spark, tmp_path, capsys):
+    loose = {"weather/a/b/c/pr_1979.nc": b"", "staged/_new/_huc.csv": b"ab", "projections/both.nc": b"abc"}
+    file_manifest(spark, write_loose(tmp_path / "an input", loose)).explain()
+    assert not re.search("Python|Arrow|FileScan", capsys.readouterr().out)
+
+    packed = {"projections/both.nc": b"abc", "projections/packed.nc": b"abcd"}
+    data_dir = write_tables(tmp_path / "an input", inbox_files=[(path, datetime.min, packed[path]) for path in packed])
+    expected = [(path, len(content)) for path, content in (loose | packed).items()]
+    assert_rows(file_manifest(spark, data_dir).select("path", "bytes"), expected)
+
+
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+@pytest.mark.parametrize("job", [load_file_quarantine, observation_csv_scan, zone_scan])
+def test_loose_files_read_in_ranges_give_the_same_rows_and_line_numbers(spark, data_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(csv_files, "RANGE_BYTES", 7)
+    loose_dir = write_loose(tmp_path / "loose", {path: text.encode() for path, text in ODD_FILES.items()})
+    assert_rows(job(spark, loose_dir), job(spark, data_dir))
