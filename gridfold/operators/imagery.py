@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridfold.catalog import PRODUCTS, Product
 from gridfold.functions.dates import timestamp_text
 from gridfold.functions.values import lookup, nan_to_null
-from gridfold.operators.observations import STAGED_COLUMNS
 from gridfold.operators.zonal import ZoneIndex, for_every_zone
 from gridfold.schemas import CELL, ZONE
 
@@ -94,7 +93,7 @@ class Collection:
     def scene_bands(self) -> DataFrame:
         """One row per image and band (``variable``) of its product, whether or not the image has pixels."""
         bands = self._by_product(lambda product: F.lit(list(product.bands)))
-        return self.scenes.select("scene_id", "product", "ts", F.explode(bands).alias("variable"))
+        return self.scenes.select("scene_id", "product", "ts", "grid_id", F.explode(bands).alias("variable"))
 
     def _by_product(self, outcome: Callable[[Product], object]) -> Column:
         return lookup(F.col("product"), {product.name: outcome(product) for product in self.products})
@@ -115,7 +114,10 @@ def weighted_band_means(collection: Collection, index: ZoneIndex) -> DataFrame:
 
 
 def zonal_observations(collection: Collection, index: ZoneIndex, zones: DataFrame) -> DataFrame:
-    """An observation for every zone, image and band; its value is null if the zone had no usable pixel."""
+    """An observation for every zone, image and band, with the image's columns and its start as the text ``date``.
+
+    Its value is null if the zone had no usable pixel.
+    """
     means = weighted_band_means(collection, index)
     rows = for_every_zone(means, zones.select(*ZONE, "name"), collection.scene_bands(), (*ZONE, "scene_id", "variable"))
-    return rows.withColumn("date", timestamp_text(F.col("ts"))).select("zone_type", "product", *STAGED_COLUMNS)
+    return rows.withColumn("date", timestamp_text(F.col("ts"))).drop("weight")

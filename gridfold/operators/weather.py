@@ -108,9 +108,13 @@ def zonal_months(
 
 
 def historical_series(readings: DataFrame, layers: DataFrame, index: ZoneIndex, zones: DataFrame) -> DataFrame:
+    """Rows for the historical tables, from readings that are reduced over time first."""
+    return series_of_months(cell_months(readings), layers, index, zones)
+
+
+def series_of_months(months: DataFrame, layers: DataFrame, index: ZoneIndex, zones: DataFrame) -> DataFrame:
     """Rows for the historical tables: each zone's plain mean over the cell months that aren't missing."""
-    held_months = index.attach(cell_months(readings))
-    series = zonal_months(held_months, layers, zones.select(*ZONE, "name"), [F.avg("value").alias("value")])
+    series = zonal_months(index.attach(months), layers, zones.select(*ZONE, "name"), [F.avg("value").alias("value")])
     return series.select(*HISTORICAL.columns)
 
 

@@ -1,13 +1,18 @@
-"""Checks of what the stored tables hold."""
+"""Checks of the zones and of what the stored tables hold, and the repair of their labels."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfold.functions.dates import month_number
+from gridfold.functions.values import none_null
 from gridfold.functions.variables import is_yearly
+from gridfold.operators.outlines import outline_findings
 from gridfold.operators.series import observed_months
-from gridfold.runtime import union_all
-from gridfold.schemas import FAMILIES, SERIES, ZONE
+from gridfold.runtime import materialize, measured, run_together, union_all
+from gridfold.schemas import FAMILIES, LABEL_LIMIT, SERIES, ZONE, Family
+from gridfold.sinks.outputs import Outputs
 from gridfold.sources.tables import read_table, read_tables
 
 
@@ -50,3 +55,71 @@ def stored_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for family, stored in zip(FAMILIES, tables)
     ]
     return union_all(audits)
+
+
+def stored_zone_relabel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give stored rows their zone's current name, and unite tribal series whose ids differ only in apostrophes.
+
+    Returns all rows of the eight tables with their ``change``: kept, renamed or rekeyed; unknown_zone; or refused, if
+    the new label is too long or the new key would also be that of a row with another id.
+    """
+    zones, *stored = read_tables(spark, data_dir, "zones", *(family.input_table for family in FAMILIES))
+    outputs = Outputs(spark, out_dir)
+    future, historical = run_together(spark, *(partial(_relabel, outputs, zones, *pair) for pair in zip(FAMILIES, stored)))
+    return future.unionByName(historical, allowMissingColumns=True)
+
+
+def zone_outline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the faulty rings, stray holes and overlapping polygons of the zones in use and of the drafts."""
+    zones, drafts = read_tables(spark, data_dir, "zones", "zone_drafts")
+    both = drafts.unionByName(zones, allowMissingColumns=True)
+    outlines = materialize(both.withColumn("outline", F.monotonically_increasing_id()))
+    findings = outline_findings(outlines).join(outlines.select("outline", "draft_id", *ZONE), "outline")
+    return findings.select("draft_id", *ZONE, "polygon", "ring", "other_polygon", "problem")
+
+
+def _relabel(outputs: Outputs, zones: DataFrame, family: Family, stored: DataFrame) -> DataFrame:
+    tables = outputs.series(family).adopt(stored)
+    matches = measured(_zones_of(tables.read().select(*ZONE).distinct(), zones))
+    matched = tables.read().join(matches, list(ZONE), "left")
+
+    new_key = ["zone_id" if name == "id" else name for name in family.key]
+    contested = measured(
+        matched.where(none_null(family.key))
+        .join(matches.where("id != zone_id"), ["zone_type", "zone_id"], "left_semi")
+        .groupBy(new_key)
+        .agg(F.expr("min(id) != max(id) AS is_contested"))
+        .where("is_contested")
+    )
+    change = f"""
+        CASE WHEN zone_id IS NULL THEN 'unknown_zone'
+             WHEN id = zone_id AND name <=> zone_name THEN 'kept'
+             WHEN greatest(length(zone_id), length(zone_name)) > {LABEL_LIMIT} THEN 'refused'
+             WHEN id = zone_id THEN 'renamed'
+             WHEN is_contested THEN 'refused'
+             ELSE 'rekeyed' END
+    """
+    has_changed = F.col("change").isin("renamed", "rekeyed")
+    labels = {name: F.when(has_changed, F.col(f"zone_{name}")).otherwise(F.col(name)) for name in ("id", "name")}
+    rows = matched.join(contested, new_key, "left").withColumn("change", F.expr(change)).withColumns(labels)
+    run_together(
+        outputs.spark,
+        lambda: tables.relabel(rows, has_changed),
+        lambda: outputs.report(f"{family.name}_unknown_zones", matched.where("zone_id IS NULL").groupBy(*ZONE).count()),
+        lambda: outputs.report(f"{family.name}_unrepaired_rows", rows.where("change = 'refused'").select(*family.columns)),
+    )
+    return rows.select(F.lit(family.name).alias("family"), *family.columns, "change")
+
+
+def _zones_of(stored_ids: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone with each stored id, or else the only tribal zone whose id differs from it just in apostrophes."""
+    bare_id = F.expr("if(zone_type = 'tribes', replace(id, chr(39)), id)").alias("bare_id")
+    spellings = zones.select("zone_type", bare_id, F.expr("struct(id AS zone_id, name AS zone_name) AS zone"))
+    exact, only = "max(if(id = zone.zone_id, zone, NULL))", "if(count(*) = 1, max(zone), NULL)"
+    return (
+        stored_ids.select("*", bare_id)
+        .join(spellings, ["zone_type", "bare_id"])
+        .groupBy(*ZONE)
+        .agg(F.expr(f"coalesce({exact}, {only}) AS zone"))
+        .select(*ZONE, "zone.*")
+    )

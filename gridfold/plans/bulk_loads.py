@@ -4,28 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.catalog import ZONE_TYPES
+from gridfold.functions.values import lookup
 from gridfold.runtime import materialize, measured, run_together, union_all
 from gridfold.schemas import FAMILIES, FUTURE, HISTORICAL, Family
 from gridfold.sinks.outputs import Outputs
+from gridfold.sinks.series_tables import SeriesTables
 from gridfold.sources.csv_files import scan_load_files
 from gridfold.sources.inbox import read_inbox
 from gridfold.sources.tables import read_table, read_tables
 
 
-def future_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def future_bulk_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exported: bool = False
+) -> DataFrame:
     """Load ``load/<batch>/<zone_type>.csv`` into the future tables and return the rows added.
 
-    One faulty line or clashing key refuses its whole file.
+    One faulty line or clashing key refuses its whole file. With ``exported``, the files are instead the datasets that
+    an earlier job exported into ``data_dir``, and no stored rows are taken over.
     """
-    return _bulk_load(spark, data_dir, Outputs(spark, out_dir), FUTURE)
+    return _bulk_load(spark, data_dir, Outputs(spark, out_dir), FUTURE, exported)
 
 
-def historical_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def historical_bulk_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exported: bool = False
+) -> DataFrame:
     """Load ``load/<batch>/<zone_type>_historical.csv`` into the historical tables and return the rows added.
 
-    One faulty line or clashing key refuses its whole file.
+    One faulty line or clashing key refuses its whole file. With ``exported``, the files are instead the datasets that
+    an earlier job exported into ``data_dir``, and no stored rows are taken over.
     """
-    return _bulk_load(spark, data_dir, Outputs(spark, out_dir), HISTORICAL)
+    return _bulk_load(spark, data_dir, Outputs(spark, out_dir), HISTORICAL, exported)
 
 
 def load_file_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +62,16 @@ def table_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return future.unionByName(historical, allowMissingColumns=True).select("dataset", *FUTURE.labels, "date", "value")
 
 
-def _bulk_load(spark: SparkSession, data_dir: str, outputs: Outputs, family: Family) -> DataFrame:
+def exported_rows(exports: Outputs, family: Family, *zone_types: str) -> DataFrame:
+    """Read the exported datasets of some or all known zone types for loading, with their name as ``path``."""
+    names = {zone_type + family.csv_suffix: zone_type for zone_type in zone_types or ZONE_TYPES}
+    rows = exports.csv(family.name).read(lambda name: name in names).withColumnRenamed("dataset", "path")
+    return materialize(rows.withColumn("zone_type", lookup(F.col("path"), names)))
+
+
+def _bulk_load(spark: SparkSession, data_dir: str, outputs: Outputs, family: Family, exported: bool) -> DataFrame:
+    if exported:
+        return _load_files(outputs, outputs.series(family), exported_rows(Outputs(spark, data_dir), family))
     inbox, stored = read_inbox(spark, data_dir), read_table(spark, data_dir, family.input_table)
 
     def parse() -> tuple[DataFrame, DataFrame]:
@@ -64,7 +81,11 @@ def _bulk_load(spark: SparkSession, data_dir: str, outputs: Outputs, family: Fam
         return lines.join(malformed, "path", "left_anti").select("path", *family.columns), malformed
 
     (rows, malformed_files), tables = run_together(spark, parse, lambda: outputs.series(family).adopt(stored))
+    return _load_files(outputs, tables, rows, malformed_files)
+
+
+def _load_files(outputs: Outputs, tables: SeriesTables, rows: DataFrame, *malformed_files: DataFrame) -> DataFrame:
     verdicts, added = outputs.load_batches(tables, rows, ["path"])
     clashing_files = verdicts.where("reason IS NOT NULL").select("path", "reason")
-    outputs.report(f"{family.name}_refused_files", malformed_files.unionByName(clashing_files))
-    return added.select(*family.columns)
+    outputs.report(f"{tables.family.name}_refused_files", union_all([clashing_files, *malformed_files]))
+    return added.select(*tables.family.columns)

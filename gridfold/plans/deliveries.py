@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridfold.functions.variables import is_summed_weather
 from gridfold.operators.grids import grids_named
-from gridfold.operators.observations import SENSOR_NAMES, STAGED_COLUMNS
+from gridfold.operators.observations import SENSOR_NAMES
 from gridfold.runtime import materialize, run_together
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.csv_files import scan_staged_files
@@ -83,5 +83,5 @@ def flatten_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows, unreadable = scan_export_files(read_inbox(spark, data_dir))
     outputs = Outputs(spark, out_dir)
     rows, _ = run_together(spark, lambda: materialize(rows), lambda: outputs.report("unreadable_exports", unreadable))
-    outputs.csv("flattened").replace(rows, F.concat_ws("_", "zone_type", "product"), STAGED_COLUMNS)
+    outputs.stage(rows, folder="flattened")
     return rows

@@ -5,47 +5,114 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.catalog import PRODUCTS, SATELLITE_CUTOFF, ZONE_TYPES
+from gridfold.catalog import MASKED_PRODUCTS, PRODUCT_BY_NAME, PRODUCTS, SATELLITE_CUTOFF, ZONE_TYPES
+from gridfold.functions.dates import leading_date
 from gridfold.functions.names import staged_file_name
-from gridfold.functions.values import lookup
-from gridfold.operators.grids import grids_used_by
+from gridfold.functions.values import lookup, nan_to_null
+from gridfold.operators.grids import grids_used_by, has_supported_crs
 from gridfold.operators.imagery import Collection, zonal_observations
-from gridfold.operators.observations import STAGED_COLUMNS, monthly_series
+from gridfold.operators.observations import STAGED_COLUMNS, loadable_rows, monthly_series
 from gridfold.operators.resample import at_extraction_resolution
+from gridfold.operators.screening import Verdicts
 from gridfold.operators.zonal import ZoneIndex
-from gridfold.runtime import materialize
-from gridfold.schemas import HISTORICAL
+from gridfold.runtime import materialize, run_together
+from gridfold.schemas import HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
-from gridfold.sources.tables import read_tables
+from gridfold.sources.tables import read_tables, read_zones
 
 IMAGE_INPUTS = ("scene_pixels", "scenes", "grids", "zones")
 
+# Smaller differences than this are no drift, however small the values.
+LEAST_DRIFT = 1e-6
+
 
 def satellite_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resample: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resample: bool = False,
+    zone_types: tuple[str, ...] = (),
+    products: tuple[str, ...] = tuple(PRODUCT_BY_NAME),
+    zones_dir: str | None = None,
 ) -> DataFrame:
     """Mask poor pixels, reduce every image to area-weighted band means per zone, and stage them as CSV.
 
     One pass over the pixels serves all products and zone types. Values stay in the bands' raw units. Images
-    are reduced on their own grid, unless ``resample`` first brings them to their product's resolution.
+    are reduced on their own grid, unless ``resample`` first brings them to their product's resolution. If only some
+    ``zone_types`` or ``products`` are chosen, the other datasets stay. The zones may come from ``zones_dir``.
     """
-    pixels, scenes, grids, zones = read_tables(spark, data_dir, *IMAGE_INPUTS)
-    collection = Collection(pixels, scenes)
+    pixels, scenes, grids = read_tables(spark, data_dir, "scene_pixels", "scenes", "grids")
+    zones = read_zones(spark, zones_dir or data_dir, zone_types)
+    collection = Collection(pixels, scenes, [PRODUCT_BY_NAME[name] for name in products])
     if resample:
         collection = at_extraction_resolution(collection, grids)
-    rows = materialize(_extract(collection, grids, zones))
-    dataset = F.concat_ws("_", "zone_type", "product")
-    Outputs(spark, out_dir).csv("extracted").replace(rows, dataset, STAGED_COLUMNS)
+    rows = materialize(extract_observations(collection, grids, zones).select("zone_type", "product", *STAGED_COLUMNS))
+    Outputs(spark, out_dir).stage(rows, zone_types, products)
     return rows
 
 
+def native_grid_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reduce images to zonal means on the grids they were published on, and write them as CSV.
+
+    The zones are moved into each grid's coordinate system, so no pixel is resampled. Images whose grid is unknown or has
+    an unsupported system are reported.
+    """
+    pixels, scenes, grids, zones = read_tables(spark, data_dir, "native_pixels", "native_scenes", "native_grids", "zones")
+    reason = F.when(F.isnull("crs"), "unknown_grid").when(~has_supported_crs(), "unsupported_crs")
+    placed, unplaced = Verdicts.by(scenes.join(grids.select("grid_id", "crs"), "grid_id", "left"), reason)
+    outputs = Outputs(spark, out_dir)
+    rows, _ = run_together(
+        spark,
+        lambda: materialize(extract_observations(Collection(pixels, placed, MASKED_PRODUCTS), grids, zones)),
+        lambda: outputs.report("unplaced_scenes", unplaced),
+    )
+    outputs.stage(rows, folder="native")
+    return rows.select(*ZONE, "name", "scene_id", "product", "ts", "grid_id", "variable", "value")
+
+
+def extraction_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = 0.05
+) -> DataFrame:
+    """Compare the staged observations with a fresh extraction, to find exports that were made with outdated outlines.
+
+    The latest staged value of each zone, image and band has ``drifted`` if it is off by more than ``tolerance`` of the
+    fresh one. A report counts the values compared and drifted per zone and product.
+    """
+    observations, pixels, scenes, grids, zones = read_tables(spark, data_dir, "observations", *IMAGE_INPUTS)
+    product, variable, key = F.col("product"), F.col("variable"), [*ZONE, "product", "date", "variable"]
+    bands = {known.name: lookup(variable, dict(zip(known.exported_bands, known.bands)), variable) for known in PRODUCTS}
+    staged = (
+        loadable_rows(observations)
+        .withColumns({"date": leading_date("date"), "variable": lookup(product, bands), "value": nan_to_null("value")})
+        .groupBy(key)
+        .agg(F.count("*").alias("staged_rows"), F.max(F.struct("received_at", "value"))["value"].alias("staged_value"))
+    )
+    fresh = extract_observations(Collection(pixels, scenes), grids, zones).withColumn("date", F.col("ts").cast("date"))
+    old, new = F.col("staged_value"), nan_to_null("value")
+    status = (
+        F.when(F.col("staged_rows") == 0, "not_staged")
+        .when(old.isNull(), F.when(new.isNull(), "both_missing").otherwise("staged_missing"))
+        .when(new.isNull(), "fresh_missing")
+        .when(F.abs(old - new) > LEAST_DRIFT + tolerance * F.abs(new), "drifted")
+        .otherwise("agrees")
+    )
+    compared = materialize(
+        fresh.join(staged.hint("merge"), key, "left")
+        .fillna({"staged_rows": 0})
+        .select(*ZONE, "scene_id", *key[2:], "staged_rows", old, new.alias("fresh_value"), status.alias("status"))
+    )
+    counts = "count_if(status IN ('agrees', 'drifted')) AS compared", "count_if(status = 'drifted') AS drifted"
+    Outputs(spark, out_dir).report("drift", compared.groupBy(*ZONE, "product").agg(*map(F.expr, counts)))
+    return compared
+
+
 def scenes_to_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: date = SATELLITE_CUTOFF
 ) -> DataFrame:
     """Go from pixels to monthly rows in the historical tables without staging files; return all the rows."""
     pixels, scenes, grids, zones = read_tables(spark, data_dir, *IMAGE_INPUTS)
     early_scenes = scenes.where(F.col("ts").cast("date") < before)
-    rows = materialize(monthly_series(_extract(Collection(pixels, early_scenes), grids, zones), before))
+    rows = materialize(monthly_series(extract_observations(Collection(pixels, early_scenes), grids, zones), before))
     outputs = Outputs(spark, out_dir)
     outputs.load("satellite", outputs.series(HISTORICAL), rows)
     return rows
@@ -82,6 +149,7 @@ def job_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _extract(collection: Collection, grids: DataFrame, zones: DataFrame) -> DataFrame:
+def extract_observations(collection: Collection, grids: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zonal observations of a collection's images, without writing any."""
     index = ZoneIndex.by_coverage(zones, grids_used_by(grids, collection.scenes))
     return zonal_observations(collection, index, zones)

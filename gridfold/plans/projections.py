@@ -13,27 +13,34 @@ from gridfold.schemas import CELL, FUTURE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.inbox import read_inbox
 from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
-from gridfold.sources.tables import read_tables
+from gridfold.sources.tables import read_tables, read_zones
 
 PROJECTION_INPUTS = ("projection_cells", "projection_files", "grids", "zones")
 
 
 def projection_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, write_csv: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    write_csv: bool = False,
+    zone_types: tuple[str, ...] = (),
+    zones_dir: str | None = None,
 ) -> DataFrame:
     """Reduce the model rasters to a rounded mean per zone, run and date, and load the future tables.
 
     Returns all rows, with their ensemble member. The tables have no such column, so they refuse the keys
-    that two members share instead of averaging them silently.
+    that two members share instead of averaging them silently. If only some ``zone_types`` are chosen, the other
+    exports stay. The zones may come from ``zones_dir``.
     """
-    cells, files, grids, zones = read_tables(spark, data_dir, *PROJECTION_INPUTS)
+    cells, files, grids = read_tables(spark, data_dir, "projection_cells", "projection_files", "grids")
+    zones = read_zones(spark, zones_dir or data_dir, zone_types)
     outputs = Outputs(spark, out_dir)
     rows, _ = run_together(
         spark,
         lambda: materialize(zonal_projections(cells, files, grids, zones)),
         lambda: outputs.report("projection_misnamed_files", misnamed_files(files)),
     )
-    return _deliver(outputs, rows, files, write_csv)
+    return _deliver(outputs, rows, files, write_csv, zone_types)
 
 
 def projection_table_from_files(
@@ -96,9 +103,11 @@ def zonal_projections(cells: DataFrame, files: DataFrame, grids: DataFrame, zone
     return projection_series(dated_cells(cells, files), index, zones)
 
 
-def _deliver(outputs: Outputs, rows: DataFrame, files: DataFrame, write_csv: bool) -> DataFrame:
+def _deliver(
+    outputs: Outputs, rows: DataFrame, files: DataFrame, write_csv: bool, zone_types: tuple[str, ...] = ()
+) -> DataFrame:
     if write_csv:
-        outputs.export(FUTURE, rows)
+        outputs.export(FUTURE, rows, zone_types)
     # Only the members of one run can share a key, and the file names tell which runs have several.
     run = [field for field in RUN_FIELDS if field != "member"]
     ensembles = name_runs(files.select("path")).groupBy(*run).agg(F.count_distinct("member").alias("members"))

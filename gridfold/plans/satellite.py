@@ -1,5 +1,6 @@
 """From staged satellite observations to the historical tables."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,17 @@ def satellite_monthly(
 
 
 def satellite_monthly_from_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: date = SATELLITE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before: date = SATELLITE_CUTOFF,
+    extracted: bool = False,
 ) -> DataFrame:
-    """Run ``satellite_monthly`` on the staged CSV files."""
-    scan = scan_staged_files(read_inbox(spark, data_dir))
+    """Run ``satellite_monthly`` on the delivered CSV files, or on those that were ``extracted`` into ``data_dir``."""
     outputs = Outputs(spark, out_dir)
+    if extracted:
+        return _load_months(outputs, Outputs(spark, data_dir).staged(), before)
+    scan = scan_staged_files(read_inbox(spark, data_dir))
     rows, _ = run_together(
         spark,
         lambda: _load_months(outputs, scan.rows, before),
@@ -122,16 +129,22 @@ def satellite_purge_reload(spark: SparkSession, data_dir: str, out_dir: str | No
     The new rows are screened first, and the purge and the load are one commit. Returns what the tables hold.
     """
     observations, stored = read_tables(spark, data_dir, "observations", "stored_historical")
-    outputs = Outputs(spark, out_dir)
-    months = monthly_series(loadable_rows(observations)).where(F.col("variable").isin(*SATELLITE_VARIABLES))
+    return reload_series(Outputs(spark, out_dir), loadable_rows(observations), stored)
+
+
+def reload_series(
+    outputs: Outputs, observations: DataFrame, stored: DataFrame, zone_types: Collection[str] = ()
+) -> DataFrame:
+    """Put the months of these observations in the place of the satellite series of some or all zone types."""
+    months = monthly_series(observations).where(F.col("variable").isin(*SATELLITE_VARIABLES))
     verdicts, tables = run_together(
-        spark,
+        outputs.spark,
         lambda: screen_rows(materialize(months), HISTORICAL),
         lambda: outputs.series(HISTORICAL).adopt(stored),
     )
     run_together(
-        spark,
-        lambda: tables.replace_variables(SATELLITE_VARIABLES, verdicts.accepted),
+        outputs.spark,
+        lambda: tables.replace_variables(SATELLITE_VARIABLES, verdicts.accepted, zone_types),
         lambda: outputs.report("satellite_refused_rows", verdicts.refused),
     )
     return tables.read()

@@ -3,35 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.functions.dates import month_label
+from gridfold.functions.dates import month_label, month_label_date
 from gridfold.operators.grids import crop_cells, grids_named, grids_used_by
 from gridfold.operators.screening import screen_labels
-from gridfold.operators.weather import DailyWeather, cell_months, decoded_readings, historical_series
+from gridfold.operators.weather import (
+    LAYER,
+    DailyWeather,
+    cell_months,
+    decoded_readings,
+    historical_series,
+    series_of_months,
+)
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.runtime import materialize, measured, run_together
 from gridfold.schemas import HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.inbox import read_inbox
 from gridfold.sources.rasters import FOLDER_GRIDS, decode_slabs, raster_files, slab_cells, unreadable_files
-from gridfold.sources.tables import read_table, read_tables
+from gridfold.sources.tables import read_table, read_tables, read_zones
 
 WEATHER_INPUTS = ("weather_cells", "grids", "zones")
 
 
-def historical_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def historical_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    zone_types: tuple[str, ...] = (),
+    zones_dir: str | None = None,
+) -> DataFrame:
     """Reduce daily weather to months per cell and then to zones, export it and load the historical tables.
 
     Every zone gets a row for every variable and month, with a null value if it has no sound cell.
-    Returns all rows, also those that the tables refuse.
+    Returns all rows, also those that the tables refuse. If only some ``zone_types`` are chosen, the other exports
+    stay. The zones may come from ``zones_dir``.
     """
-    cells, grids, zones = read_tables(spark, data_dir, *WEATHER_INPUTS)
+    cells, grids = read_tables(spark, data_dir, "weather_cells", "grids")
+    zones = read_zones(spark, zones_dir or data_dir, zone_types)
     weather, outputs = DailyWeather(cells), Outputs(spark, out_dir)
     rows, _ = run_together(
         spark,
         lambda: materialize(zonal_weather(weather, grids, zones)),
         lambda: outputs.report("weather_unread_layers", weather.unread_layers()),
     )
-    return _deliver(outputs, rows)
+    return _deliver(outputs, rows, zone_types)
 
 
 def historical_table_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,6 +119,15 @@ def monthly_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stack
 
 
+def historical_from_monthly_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly rasters, and reduce that table to the rows of ``historical_table``, without loading them.
+
+    The table is a thirtieth of the daily one, so it is the cheaper source when zones are redrawn.
+    """
+    grids, zones = read_tables(spark, data_dir, "grids", "zones")
+    return zonal_monthly_layers(monthly_cells(spark, data_dir, out_dir), grids, zones)
+
+
 def crop_to_zones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, zone_type: str = "blm"
 ) -> DataFrame:
@@ -121,11 +145,18 @@ def zonal_weather(weather: DailyWeather, grids: DataFrame, zones: DataFrame) ->
     return historical_series(weather.readings(), weather.layers, index, zones)
 
 
-def _deliver(outputs: Outputs, rows: DataFrame) -> DataFrame:
+def zonal_monthly_layers(stack: DataFrame, grids: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows for the historical tables from the table of ``monthly_cells``, whose layers are dated by their labels."""
+    months = stack.withColumn("date", month_label_date("layer_label"))
+    layers = materialize(months.select("grid_id", *LAYER).distinct())
+    return series_of_months(months, layers, ZoneIndex.by_centre(zones, grids_used_by(grids, layers)), zones)
+
+
+def _deliver(outputs: Outputs, rows: DataFrame, zone_types: tuple[str, ...] = ()) -> DataFrame:
     """Export and load rows, of which no two share a key, as they were made per zone, variable and month."""
     run_together(
         outputs.spark,
         lambda: outputs.load("weather", outputs.series(HISTORICAL), rows, doubtful=rows.limit(0)),
-        lambda: outputs.export(HISTORICAL, rows),
+        lambda: outputs.export(HISTORICAL, rows, zone_types),
     )
     return rows

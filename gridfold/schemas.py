@@ -55,9 +55,12 @@ HISTORICAL = Family(
 )
 FAMILIES = (FUTURE, HISTORICAL)
 
+_GRIDS = "grid_id string, x0 double, y0 double, dx double, dy double, nx int, ny int, crs string"
+
 INPUT_TABLES = {
-    "grids": "grid_id string, x0 double, y0 double, dx double, dy double, nx int, ny int, crs string",
+    "grids": _GRIDS,
     "zones": f"zone_type string, id string, name string, geometry {GEOMETRY}",
+    "zone_drafts": f"draft_id bigint, zone_type string, id string, name string, geometry {GEOMETRY}",
     "county_outlines": f"county_fips string, county_name string, state_name string, geometry {GEOMETRY}",
     "projection_files": "file_id bigint, path string, grid_id string, time_axis array<date>",
     "projection_cells": "file_id bigint, layer int, cx int, cy int, value double",
@@ -71,6 +74,9 @@ INPUT_TABLES = {
         "evi double, afg double, bgr double, ltr double, pfg double, shr double, tre double, "
         "afgnpp double, pfgnpp double, shrnpp double, trenpp double"
     ),
+    "native_grids": _GRIDS,
+    "native_scenes": "scene_id bigint, product string, ts timestamp_ntz, grid_id string",
+    "native_pixels": "scene_id bigint, cx int, cy int, qa int, et double, pet double, gpp double, ndvi double, evi double",
     "observations": (
         "file_name string, date string, id string, name string, variable string, value double, "
         "received_at timestamp_ntz"

@@ -1,48 +1,68 @@
 """Headed CSV output in named datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.runtime import union_all
-from gridfold.sinks.table import Table
+from gridfold.sinks.table import Step, Table
 
-# Quotes are doubled, nothing is trimmed, dates are ISO, and nulls are empty fields.
+# Quotes are doubled, nothing is trimmed, dates are ISO, nulls are empty fields and empty texts are quoted.
 _CSV = {
     "format": "csv",
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
     "lineSep": "\n",
     "multiLine": "true",
     "enforceSchema": "false",
 }
 
+# The reader takes this text for null as well as an empty field. Left at its default, it would do so with "".
+_CSV_READING = {"nullValue": "\uffff"}
+
 
 class CsvDatasets:
     """Datasets with the same columns, each a folder ``dataset=<name>`` of headed CSV files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, {"dataset": F.col("dataset")}, options=_CSV)
+        self._table = Table(spark, path, {"dataset": F.col("dataset")}, _CSV, _CSV_READING)
+
+    def exists(self) -> bool:
+        """Tell whether the datasets have been written."""
+        return self._table.exists()
 
-    def replace(self, rows: DataFrame, dataset: Column, columns: Sequence[str]) -> "CsvDatasets":
-        """Write each row to the dataset that it names. All earlier datasets give way at once."""
-        self._table.replace(rows.select(*columns, dataset.alias("dataset")))
+    def replace(
+        self,
+        rows: DataFrame,
+        dataset: Column,
+        columns: Sequence[str],
+        only: Callable[[str], bool] | None = None,
+        step: Step | None = None,
+    ) -> "CsvDatasets":
+        """Write each row to the dataset that it names, unless the step is done.
+
+        The earlier datasets give way at once: all of them, or ``only`` those whose name passes a test.
+        """
+        if not (step and self._table.has_done(step)):
+            self._table.replace(rows.select(*columns, dataset.alias("dataset")), self._partitions(only), step)
         return self
 
     def folders(self) -> dict[str, str]:
         """The current folder of each dataset."""
-        return {_dataset(name): self._table.folders([name])[0] for name in sorted(self._table.partitions())}
+        return {_dataset(name): self._table.folders([name])[0] for name in self._partitions()}
 
-    def read(self) -> DataFrame:
-        """Read all datasets back with the types they were written with, behind a ``dataset`` column."""
-        datasets = {_dataset(name): self._table.read([name]) for name in sorted(self._table.partitions()) or [""]}
+    def read(self, only: Callable[[str], bool] | None = None) -> DataFrame:
+        """Read all or some datasets back with the types they were written with, behind a ``dataset`` column."""
+        datasets = {_dataset(name): self._table.read([name]) for name in self._partitions(only) or [""]}
         return union_all([rows.select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items()])
 
+    def _partitions(self, only: Callable[[str], bool] | None = None) -> list[str]:
+        return sorted(name for name in self._table.partitions() if not only or only(_dataset(name)))
+
 
 def _dataset(partition: str) -> str:
     return unquote(partition.removeprefix("dataset="))

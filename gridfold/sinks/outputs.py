@@ -1,19 +1,22 @@
 """The layout of a job's output folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfold.functions.values import nan_to_null, none_null
 from gridfold.identity import content_digest
+from gridfold.operators.observations import STAGED_COLUMNS
 from gridfold.operators.screening import batch_clashes, screen_rows
 from gridfold.runtime import measured, new_folder, run_together
 from gridfold.schemas import Family
 from gridfold.sinks.csv_datasets import CsvDatasets
 from gridfold.sinks.ledger import Ledger
 from gridfold.sinks.series_tables import SeriesTables
-from gridfold.sinks.table import Table
+from gridfold.sinks.table import Step, Table
+
+_STAGED = "extracted"
 
 
 class Outputs:
@@ -45,11 +48,42 @@ class Outputs:
         """The series tables of a family, created empty if they aren't there."""
         return SeriesTables(self.spark, self.root, family)
 
-    def export(self, family: Family, rows: DataFrame) -> CsvDatasets:
-        """Write series rows as one CSV dataset per zone type, in the column order of the bulk load."""
-        dataset = F.concat("zone_type", F.lit(family.csv_suffix))
-        rows = rows.withColumn("value", nan_to_null("value"))
-        return self.csv(family.name).replace(rows, dataset, family.csv_columns)
+    def export(self, family: Family, rows: DataFrame, zone_types: Collection[str] = ()) -> CsvDatasets:
+        """Write series rows as one CSV dataset per zone type, in the column order of the bulk load.
+
+        They replace the datasets of ``zone_types``, or all. NaN and empty labels become empty fields.
+        """
+        dataset, chosen = F.concat("zone_type", F.lit(family.csv_suffix)), [name + family.csv_suffix for name in zone_types]
+        blanks = {label: F.nullif(label, F.lit("")) for label in family.labels} | {"value": nan_to_null("value")}
+        return self.csv(family.name).replace(
+            rows.withColumns(blanks), dataset, family.csv_columns, lambda name: _is_among(name, chosen)
+        )
+
+    def stage(
+        self,
+        observations: DataFrame,
+        zone_types: Collection[str] = (),
+        products: Collection[str] = (),
+        once_for: str | None = None,
+        folder: str = _STAGED,
+    ) -> None:
+        """Write observations as CSV datasets ``<zone_type>_<product>``, in place of the chosen ones or of all.
+
+        Nothing happens if observations were staged before under the same ``once_for``.
+        """
+
+        def is_chosen(dataset: str) -> bool:
+            zone_type, _, product = dataset.rpartition("_")
+            return _is_among(zone_type, zone_types) and _is_among(product, products)
+
+        rows, dataset = observations.withColumn("value", nan_to_null("value")), F.concat_ws("_", "zone_type", "product")
+        self.csv(folder).replace(rows, dataset, STAGED_COLUMNS, is_chosen, Step(once_for) if once_for else None)
+
+    def staged(self, *zone_types: str) -> DataFrame:
+        """Read the staged observations of some or all zone types, with their ``zone_type`` and ``product``."""
+        rows = self.csv(_STAGED).read(lambda dataset: _is_among(dataset.rpartition("_")[0], zone_types))
+        zone_type, product = (F.regexp_extract("dataset", r"(?s)(.*)_(.*)", group) for group in (1, 2))
+        return rows.select(zone_type.alias("zone_type"), product.alias("product"), *STAGED_COLUMNS)
 
     def load(self, job: str, tables: SeriesTables, rows: DataFrame, doubtful: DataFrame | None = None) -> DataFrame:
         """Append the materialized rows that ``screen_rows`` accepts, report the others, and return the former.
@@ -89,3 +123,8 @@ class Outputs:
 
     def _ledger(self, tables: SeriesTables) -> Ledger:
         return Ledger(f"{self.root}/loads/{tables.family.name}_origins", tables)
+
+
+def _is_among(name: str, chosen: Collection[str]) -> bool:
+    """Choosing none means choosing all."""
+    return not chosen or name in chosen

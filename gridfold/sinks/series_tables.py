@@ -95,9 +95,14 @@ class SeriesTables:
         """Delete all rows of these variables from the tables of these zone types."""
         self._rewrite(F.col("variable").isin(*variables) & F.col("zone_type").isin(*zone_types), None)
 
-    def replace_variables(self, variables: Collection[str], rows: DataFrame) -> None:
-        """Delete these variables from all tables and add new rows in the same commit."""
-        self._rewrite(F.col("variable").isin(*variables), conform_strictly(rows, self.family))
+    def replace_variables(self, variables: Collection[str], rows: DataFrame, zone_types: Collection[str] = ()) -> None:
+        """Delete these variables from the tables of some or all zone types, and add new rows in the same commit."""
+        in_tables = F.col("zone_type").isin(*zone_types) if zone_types else F.lit(True)
+        self._rewrite(F.col("variable").isin(*variables) & in_tables, conform_strictly(rows, self.family))
+
+    def relabel(self, rows: DataFrame, has_changed: Column) -> None:
+        """Given all rows of the tables, some with a new name or id, rewrite the shards that hold any such row."""
+        self._table.update(conform(rows, self.family), self._table.partitions_of(rows.where(has_changed)))
 
     def cluster(self, stored: DataFrame) -> None:
         """Rewrite all rows in the order of variable, id and newest date, adopting ``stored`` on the way."""

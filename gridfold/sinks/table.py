@@ -40,7 +40,8 @@ class Table:
     """A table at ``path``, as of its newest version. A change fails if another writer has since made one.
 
     ``partitioning`` names folder levels and derives them from a row. Their values must be letters, digits,
-    hyphens and underscores. ``options`` go to Spark's reader and writer. Reading Parquet needs neither.
+    hyphens and underscores. ``options`` go to Spark's writer, and to its reader unless ``read_options`` say
+    otherwise. Reading Parquet needs none of them.
     """
 
     def __init__(
@@ -49,9 +50,11 @@ class Table:
         path: str,
         partitioning: Mapping[str, Column] | None = None,
         options: Mapping[str, str] = PARQUET,
+        read_options: Mapping[str, str] | None = None,
     ):
         self.spark, self.path = spark, path
         self._partitioning, self._options = dict(partitioning or {}), options
+        self._read_options = {**options, **(read_options or {})}
         self._versions = Folder(spark, f"{path}/_versions")
         self._state = {"version": 0, "schema": None, "parts": [], "steps": {}}
         if versions := self._versions.names():
@@ -122,6 +125,12 @@ class Table:
         dropped = self.partitions() if partitions is None else partitions
         self._commit(rows.schema, self._write(rows, order), dropped, step)
 
+    def update(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Of a new state of the whole table, store the rows of those partitions in which it differs."""
+        levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._partitioning.items())
+        if partitions:
+            self.replace(rows.where(F.concat_ws("/", *levels).isin(*partitions)), partitions)
+
     def merge(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
         """Let each row replace the stored rows with its key, nulls matching, or add it if there are none.
 
@@ -142,7 +151,7 @@ class Table:
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"])
-        return self.spark.read.load(self._paths(parts), schema=schema, **self._options)
+        return self.spark.read.load(self._paths(parts), schema=schema, **self._read_options)
 
     def _write(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list[_Part]:
         """Write to a new subfolder. Partitions are gathered into files of even size, large ones into many."""

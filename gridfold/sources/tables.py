@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, under a common folder."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from gridfold.schemas import FAMILIES, INPUT_TABLES
 from gridfold.sinks.table import Table
 from gridfold.storage import Folder
 
-_STORED_FAMILIES = {family.input_table: family.name for family in FAMILIES}
+# The inputs that jobs also write, with their names in an output folder.
+_WRITTEN_AS = {family.input_table: family.name for family in FAMILIES} | {"zones": "zones"}
 
 
 class SchemaMismatch(ValueError):
@@ -25,12 +27,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table after checking it against its declared schema. Extra columns are dropped.
 
-    Where a stored table is absent, the series tables that an earlier job wrote to the folder stand in for it.
+    Where the zones or a stored table are absent, those that an earlier job wrote to the folder stand in for them.
     """
-    folder, family = Folder(spark, data_dir), _STORED_FAMILIES.get(name)
-    if family and folder.holds(family) and not folder.holds(f"{name}.parquet"):
-        return Table(spark, f"{data_dir}/{family}").read()
-    frame = spark.read.parquet(table_path(data_dir, name))
+    folder, written = Folder(spark, data_dir), _WRITTEN_AS.get(name)
+    if written and folder.holds(written) and not folder.holds(f"{name}.parquet"):
+        frame = Table(spark, f"{data_dir}/{written}").read()
+    else:
+        frame = spark.read.parquet(table_path(data_dir, name))
     found = dict(frame.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(INPUT_TABLES[name])}
     faults = [
@@ -46,3 +49,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several input tables, so that all are checked before a job writes anything."""
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+
+
+def read_zones(spark: SparkSession, folder: str, zone_types: Collection[str] = ()) -> DataFrame:
+    """The zones of some or all types, from a folder of inputs or of an earlier job's outputs."""
+    zones = read_table(spark, folder, "zones")
+    return zones.where(zones.zone_type.isin(*zone_types)) if zone_types else zones
