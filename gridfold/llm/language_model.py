@@ -31,7 +31,11 @@ _RECORDS_AT_ONCE = 1 << 19
 _ROOT = Field(np.int64, is_number=False)
 _COUNTS = Parcels(root=_ROOT, before=SHORT_HASH, after=SHORT_HASH, count=NUMBER)
 _QUESTIONS = Parcels(root=_ROOT, before=SHORT_HASH, after=SHORT_HASH, row=RISING)
-_ANSWERS = "row long, n_tokens long, n_known long, log_counts double, score double"
+_ANSWERS = Parcels(row=RISING, n_tokens=NUMBER, n_known=NUMBER, log_counts=Field(np.float64), score=NUMBER)
+_TOTALS = "row long, n_tokens long, n_known long, log_counts double, score long"
+
+# Scores are added up as whole multiples of this, so their sum doesn't depend on its order.
+_SCORE_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -84,8 +88,9 @@ class LanguageModel:
         questions = corpus.select(text=text_col).mapInArrow(lambda batches: _ask(batches, _Layout(folder)), _QUESTIONS.schema)
         # Any task can open any shard, so Spark is free to split the questions for a busy one.
         by_shard = questions.hint("rebalance", "address").sortWithinPartitions("address")
-        answers = by_shard.mapInArrow(lambda batches: _answer(batches, folder), _ANSWERS)
-        totals = answers.groupBy("row").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
+        blocks = corpus.block_count()
+        answers = by_shard.mapInArrow(lambda batches: _answer(batches, folder, blocks), _ANSWERS.schema)
+        totals = answers.groupBy("address").applyInArrow(_add_up, _TOTALS).withColumn("score", F.col("score") * _SCORE_UNIT)
         add_one_total = float(np.log10(layout.tokens + layout.distinct_tokens + 1))
         return corpus.attach(
             totals.select(
@@ -220,8 +225,8 @@ def _ask(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.Reco
         yield from _QUESTIONS.pack(layout.shard_of(roots), roots, before, after, rows).to_batches()
 
 
-def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Look up questions that are sorted by shard, and add up the answers for each text."""
+def _answer(batches: Iterator[pa.RecordBatch], folder: str, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Look up questions that are sorted by shard, and send each shard's sums for a text to that text's block."""
     layout = _Layout(folder)
     for batch in batches:
         for start, length in zip(*runs(batch["address"].to_numpy())):
@@ -233,11 +238,16 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
                 roots, root_of = np.unique(roots, return_inverse=True)
                 places = trie.find_roots(roots)
                 counts, shares = layout.word_statistics(roots, tokens_before[places + 1] - tokens_before[places.clip(0)])
-                terms = {
-                    "n_known": (counts > 0).astype(np.int64)[root_of],
-                    "log_counts": np.log10(counts + 1)[root_of],
-                    "score": trie.log_probabilities(before, places[root_of], after, layout.unigram) + shares[root_of],
-                }
+                scores = trie.log_probabilities(before, places[root_of], after, layout.unigram) + shares[root_of]
                 firsts, lengths = runs(rows)
-                sums = {name: np.add.reduceat(values, firsts) for name, values in terms.items()}
-                yield pa.record_batch({"row": rows[firsts], "n_tokens": lengths} | sums)
+                terms = (counts > 0)[root_of].astype(np.int64), np.log10(counts + 1)[root_of], np.rint(scores / _SCORE_UNIT)
+                sums = (np.add.reduceat(values, firsts) for values in terms)
+                yield from _ANSWERS.pack(bucket_of(mix(rows[firsts]), blocks), rows[firsts], lengths, *sums).to_batches()
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    rows, *terms = _ANSWERS.unpack(answers)
+    order = np.argsort(rows)
+    firsts, _ = runs(rows[order])
+    sums = (np.add.reduceat(values[order], firsts) for values in terms)
+    return pa.table([rows[order[firsts]], *sums], ["row", "n_tokens", "n_known", "log_counts", "score"])
