@@ -1,8 +1,8 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that is as wide as the corpus needs and is never in one place.
 
 Every block of texts sketches its own keys, as the list of the counters that they touch. These sketches are merged
-stripe by stripe, and each stripe tells every block the totals of the counters that the block touched. A key that is
-everywhere thus costs one record per block, and nothing is broadcast or collected.
+stripe by stripe, and each stripe tells every block the totals of those of its counters that others touched too. A
+key that is everywhere thus costs one record per block, and nothing is broadcast or collected.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridfold.llm.arrays import bucket_of, mix
-from gridfold.llm.parcels import NUMBER, Field, Parcels, senders
+from gridfold.llm.parcels import NUMBER, RISING, SMALL_NUMBER, Field, Parcels
 
 # With two rows of four counters per key, about one in twenty keys that occur once is estimated higher.
 DEPTH = 2
@@ -21,9 +21,6 @@ COUNTERS_PER_KEY = 4
 BYTES_PER_WORD = 6
 STRIPE_COUNTERS = 1 << 22
 
-_SKETCHES = Parcels(counter=Field(np.int32, rising=True), count=NUMBER)
-_TOTALS = Parcels(total=NUMBER)
-
 
 class Keyed(Protocol):
     keys: np.ndarray
@@ -34,6 +31,7 @@ Block = TypeVar("Block", bound=Keyed)
 
 def with_estimates(
     blocks: DataFrame,
+    block_count: int,
     corpus_bytes: int,
     read: Callable[[pa.Table], Block],
     finish: Callable[[Block, np.ndarray], pa.Table],
@@ -45,26 +43,32 @@ def with_estimates(
     wherever its key occurs.
     """
     width = COUNTERS_PER_KEY * (corpus_bytes // BYTES_PER_WORD + 1)
+    stripes = DEPTH * width // STRIPE_COUNTERS + 1
+    to_stripes = Parcels(stripes, counter=Field(np.int32, rising=True), count=SMALL_NUMBER, sender=SMALL_NUMBER)
+    to_blocks = Parcels(block_count, counter=RISING, total=NUMBER)
 
     def counters_of(keys: np.ndarray) -> np.ndarray:
         return np.concatenate([row * width + bucket_of(mix(keys, row), width) for row in range(DEPTH)])
 
     def sketch(key: tuple, block: pa.Table) -> pa.Table:
         counters, counts = np.unique(counters_of(read(block).keys), return_counts=True)
-        return _SKETCHES.pack(*np.divmod(counters, STRIPE_COUNTERS), counts, sender=key[0].as_py())
+        return to_stripes.pack(*np.divmod(counters, STRIPE_COUNTERS), counts, key[0].as_py())
 
-    def merge(sketches: pa.Table) -> pa.Table:
-        counters, counts = _SKETCHES.unpack(sketches)
-        totals = np.zeros(STRIPE_COUNTERS, np.int64)
-        np.add.at(totals, counters, counts)
-        return _TOTALS.pack(senders(sketches), totals[counters], sender=sketches["address"][0].as_py())
+    def merge(key: tuple, sketches: pa.Table) -> pa.Table:
+        counters, counts, senders = to_stripes.unpack(sketches)
+        stripe = np.zeros(STRIPE_COUNTERS, np.int64)
+        np.add.at(stripe, counters, counts.astype(np.int64))
+        totals = stripe[counters]
+        shared = np.flatnonzero(totals > counts)
+        first = np.int64(key[0].as_py() * STRIPE_COUNTERS)
+        return to_blocks.pack(senders[shared], first + counters[shared], totals[shared])
 
     def estimate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        content = read(block)
-        (totals,) = _TOTALS.unpack(answers.sort_by("sender"))
-        _, places = np.unique(counters_of(content.keys), return_inverse=True)
-        return finish(content, totals[places].reshape(DEPTH, -1).min(axis=0))
+        content, (shared, totals) = read(block), to_blocks.unpack(answers)
+        counters, places, counts = np.unique(counters_of(content.keys), return_inverse=True, return_counts=True)
+        counts[np.searchsorted(counters, shared)] = totals
+        return finish(content, counts[places].reshape(DEPTH, -1).min(axis=0))
 
-    sketches = blocks.groupBy("block").applyInArrow(sketch, _SKETCHES.schema)
-    answers = sketches.groupBy("address").applyInArrow(merge, _TOTALS.schema)
+    sketches = to_stripes.delivered(blocks.groupBy("block").applyInArrow(sketch, to_stripes.schema))
+    answers = to_blocks.delivered(sketches.groupBy("address").applyInArrow(merge, to_blocks.schema))
     return blocks.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(estimate, schema)

@@ -64,6 +64,7 @@ def jaccard_components(
     rows = stored(
         with_estimates(
             corpus.blocks(block_bytes),
+            corpus.block_count(block_bytes),
             corpus.size,
             lambda block: _Shingles(block, width),
             lambda shingles, frequencies: shingles.matrix_rows(frequencies, least, tile_entries // TILE_ROWS),

@@ -7,17 +7,18 @@ by shorter hashes, their labels. A word's probability is that of its label, time
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.llm.arrays import bucket_of, mix, offsets_of, owners_of, portions, runs
+from gridfold.llm.arrays import bucket_of, mix, offsets_of, owners_of, runs
 from gridfold.llm.corpus import Corpus, releasing_shuffles, stored
 from gridfold.llm.elias_fano import EliasFano, encode_sequence
 from gridfold.llm.ngram_trie import LABEL_BITS, Smoothing, Trie, build_trie, map_arrays, save_arrays
-from gridfold.llm.parcels import NUMBER, RISING, SHORT_HASH, Field, Parcels
+from gridfold.llm.parcels import NUMBER, RISING, SHORT_HASH, Field, Parcels, in_portions
 from gridfold.llm.words import Words, hash_strings, text_batches
 from gridfold.runtime import new_folder
 from gridfold.storage import Folder
@@ -27,11 +28,8 @@ SHARD_TOKENS = 1 << 20
 # A word that alone would fill much of a shard is sliced. No more than so many words are.
 MAX_SLICED_WORDS = 1 << 20
 
-_RECORDS_AT_ONCE = 1 << 19
-_ROOT = Field(np.int64, is_number=False)
-_COUNTS = Parcels(root=_ROOT, before=SHORT_HASH, after=SHORT_HASH, count=NUMBER)
-_QUESTIONS = Parcels(root=_ROOT, before=SHORT_HASH, after=SHORT_HASH, row=RISING)
-_ANSWERS = Parcels(row=RISING, n_tokens=NUMBER, n_known=NUMBER, log_counts=Field(np.float64), score=NUMBER)
+_TRIGRAM = {"root": Field(np.int64, is_number=False), "before": SHORT_HASH, "after": SHORT_HASH}
+_SUMS = {"row": RISING, "n_tokens": NUMBER, "n_known": NUMBER, "log_counts": Field(np.float64), "score": NUMBER}
 _TOTALS = "row long, n_tokens long, n_known long, log_counts double, score long"
 
 # Scores are added up as whole multiples of this, so their sum doesn't depend on its order.
@@ -65,15 +63,16 @@ class LanguageModel:
         folder, texts = target.uri(), docs.select(F.col(text_col).alias("text"))
         save_arrays(folder, "layout", _plan_layout(texts, shard_tokens))
 
-        counts = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), _COUNTS.schema)
+        to_shards = _Layout(folder).counts
+        counts = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), to_shards.schema)
         # An empty parcel for each shard has it written even if no trigram falls to it.
-        every_shard = spark.range(_Layout(folder).shards).select(F.col("id").alias("address"), F.lit(0).alias("records"))
+        every_shard = spark.range(to_shards.addresses).selectExpr("id AS address", "0 AS records")
 
         def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             save_arrays(folder, f"shard-{key[0].as_py()}", _build_shard(batches, _Layout(folder), smoothing))
             yield pa.record_batch({"shard": [key[0].as_py()]})
 
-        shards = counts.unionByName(every_shard, allowMissingColumns=True).groupBy("address")
+        shards = to_shards.delivered(counts).unionByName(every_shard, allowMissingColumns=True).groupBy("address")
         with releasing_shuffles(spark):
             shards.applyInArrow(write_shard, "shard long").count()
         return cls(folder)
@@ -85,12 +84,15 @@ class LanguageModel:
         ``base_score`` by an add-one unigram model. A null or empty text is one end token. Equal texts score alike.
         """
         corpus, folder, layout = Corpus(docs, id_col, text_col), self.folder, _Layout(self.folder)
-        questions = corpus.select(text=text_col).mapInArrow(lambda batches: _ask(batches, _Layout(folder)), _QUESTIONS.schema)
+        to_shards, to_blocks = layout.questions, Parcels(corpus.block_count(), **_SUMS)
+        texts = corpus.select(text=text_col)
+        questions = texts.mapInArrow(lambda batches: _ask(batches, _Layout(folder)), to_shards.schema)
         # Any task can open any shard, so Spark is free to split the questions for a busy one.
-        by_shard = questions.hint("rebalance", "address").sortWithinPartitions("address")
-        blocks = corpus.block_count()
-        answers = by_shard.mapInArrow(lambda batches: _answer(batches, folder, blocks), _ANSWERS.schema)
-        totals = answers.groupBy("address").applyInArrow(_add_up, _TOTALS).withColumn("score", F.col("score") * _SCORE_UNIT)
+        by_shard = to_shards.delivered(questions).hint("rebalance", "address").sortWithinPartitions("address")
+        answers = by_shard.mapInArrow(lambda batches: _answer(batches, folder, to_blocks), to_blocks.schema)
+        by_block = to_blocks.delivered(answers).groupBy("address")
+        totals = by_block.applyInArrow(lambda parcels: _add_up(*to_blocks.unpack(parcels)), _TOTALS)
+        totals = totals.withColumn("score", F.col("score") * _SCORE_UNIT)
         add_one_total = float(np.log10(layout.tokens + layout.distinct_tokens + 1))
         return corpus.attach(
             totals.select(
@@ -115,6 +117,8 @@ class _Layout:
     def __init__(self, folder: str):
         arrays = map_arrays(folder, "layout")
         self.tokens, self.distinct_tokens, singletons, self.shards, slice_tokens = arrays["totals"].tolist()
+        self.counts = Parcels(self.shards, **_TRIGRAM, count=NUMBER)
+        self.questions = Parcels(self.shards, **_TRIGRAM, row=RISING)
         self._sliced_words, self._sliced_counts = arrays["sliced_words"], arrays["sliced_counts"]
         self._slices = self._sliced_counts // slice_tokens + 1
         # Unknown words are together as likely as those seen once, and fall evenly on the labels.
@@ -203,16 +207,14 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Itera
     for _, words in _in_words(batches):
         roots, before, after = layout.trigrams(words)
         records = _records(*_tally(roots, before, after, np.ones(len(roots))))
-        yield from _COUNTS.pack(layout.shard_of(records[0]), *records).to_batches()
+        yield from layout.counts.pack(layout.shard_of(records[0]), *records).to_batches()
 
 
 def _build_shard(batches: Iterator[pa.RecordBatch], layout: _Layout, smoothing: Smoothing) -> dict[str, np.ndarray]:
     """Fold a shard's parcels into one tally, so that it holds each trigram once however many batches sent it."""
     tally = (np.empty(0, np.int64),) * 3
-    for batch in batches:
-        parcels = batch.drop_null()
-        for part in portions(parcels["records"].to_numpy(), 2 * _RECORDS_AT_ONCE):
-            tally = _tally(*map(np.concatenate, zip(_records(*tally), _COUNTS.unpack(parcels[part]))))
+    for parcels in in_portions(batch.filter(batch["root"].is_valid()) for batch in batches):
+        tally = _tally(*map(np.concatenate, zip(_records(*tally), layout.counts.unpack(parcels))))
     _, trigrams, counts = tally
     root_counts = np.bincount(trigrams >> 2 * LABEL_BITS, counts).astype(np.int64)
     return build_trie(*tally, layout.unigram, smoothing) | {"tokens_before": encode_sequence(offsets_of(root_counts))}
@@ -222,32 +224,28 @@ def _ask(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.Reco
     for batch, words in _in_words(batches):
         roots, before, after = layout.trigrams(words)
         rows = batch["row"].to_numpy()[owners_of(words.counts + 1)]
-        yield from _QUESTIONS.pack(layout.shard_of(roots), roots, before, after, rows).to_batches()
+        yield from layout.questions.pack(layout.shard_of(roots), roots, before, after, rows).to_batches()
 
 
-def _answer(batches: Iterator[pa.RecordBatch], folder: str, blocks: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], folder: str, to_blocks: Parcels) -> Iterator[pa.RecordBatch]:
     """Look up questions that are sorted by shard, and send each shard's sums for a text to that text's block."""
     layout = _Layout(folder)
-    for batch in batches:
-        for start, length in zip(*runs(batch["address"].to_numpy())):
-            parcels = batch.slice(start, length)
-            arrays = map_arrays(folder, f"shard-{parcels['address'][0].as_py()}")
-            trie, tokens_before = Trie(arrays), EliasFano(arrays["tokens_before"])
-            for part in portions(parcels["records"].to_numpy(), _RECORDS_AT_ONCE):
-                roots, before, after, rows = _QUESTIONS.unpack(parcels[part])
-                roots, root_of = np.unique(roots, return_inverse=True)
-                places = trie.find_roots(roots)
-                counts, shares = layout.word_statistics(roots, tokens_before[places + 1] - tokens_before[places.clip(0)])
-                scores = trie.log_probabilities(before, places[root_of], after, layout.unigram) + shares[root_of]
-                firsts, lengths = runs(rows)
-                terms = (counts > 0)[root_of].astype(np.int64), np.log10(counts + 1)[root_of], np.rint(scores / _SCORE_UNIT)
-                sums = (np.add.reduceat(values, firsts) for values in terms)
-                yield from _ANSWERS.pack(bucket_of(mix(rows[firsts]), blocks), rows[firsts], lengths, *sums).to_batches()
-
-
-def _add_up(answers: pa.Table) -> pa.Table:
-    rows, *terms = _ANSWERS.unpack(answers)
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["address"].to_numpy())))
+    for shard, questions in groupby(parts, lambda part: part["address"][0].as_py()):
+        arrays = map_arrays(folder, f"shard-{shard}")
+        trie, tokens_before = Trie(arrays), EliasFano(arrays["tokens_before"])
+        for roots, before, after, rows in map(layout.questions.unpack, in_portions(questions)):
+            roots, root_of = np.unique(roots, return_inverse=True)
+            places = trie.find_roots(roots)
+            counts, shares = layout.word_statistics(roots, tokens_before[places + 1] - tokens_before[places.clip(0)])
+            scores = trie.log_probabilities(before, places[root_of], after, layout.unigram) + shares[root_of]
+            terms = np.minimum(counts, 1)[root_of], np.log10(counts + 1)[root_of], np.rint(scores / _SCORE_UNIT)
+            firsts, lengths = runs(rows)
+            rows, sums = rows[firsts], (np.add.reduceat(values, firsts) for values in terms)
+            yield from to_blocks.pack(bucket_of(mix(rows), to_blocks.addresses), rows, lengths, *sums).to_batches()
+
+
+def _add_up(rows: np.ndarray, *terms: np.ndarray) -> pa.Table:
     order = np.argsort(rows)
     firsts, _ = runs(rows[order])
-    sums = (np.add.reduceat(values[order], firsts) for values in terms)
-    return pa.table([rows[order[firsts]], *sums], ["row", "n_tokens", "n_known", "log_counts", "score"])
+    return pa.table([rows[order[firsts]], *(np.add.reduceat(values[order], firsts) for values in terms)], list(_SUMS))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from gridfold.llm.arrays import offsets_of, owners_of, runs
+from gridfold.llm.arrays import owners_of, runs
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
 
 LABEL_BITS = 20

@@ -1,15 +1,24 @@
 """Shuffling very many tiny records cheaply.
 
 A Spark row for every word of a corpus would take several times the room of the corpus. A task therefore sends all
-its records for one address as a single row, a parcel, with each field as a compressed array.
+its records for one address as a single row, a parcel, with each field as a compressed array. With very many addresses
+the parcels would be nearly empty, so records then travel by way of relays, each of which sorts them more finely.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from gridfold.llm.arrays import runs
+from gridfold.llm.arrays import portions, runs
+
+# A batch of records is cut into so many parcels at most.
+FAN_OUT = 2048
+RECORDS_AT_ONCE = 1 << 19
 
 
 class Field(NamedTuple):
@@ -33,35 +42,61 @@ class Field(NamedTuple):
 HASH = Field(np.uint64, is_number=False)
 SHORT_HASH = Field(np.uint32, is_number=False)
 NUMBER = Field(np.int64)
+SMALL_NUMBER = Field(np.int32)
 RISING = Field(np.int64, rising=True)
 
 
 class Parcels:
-    """A layout of parcels: the columns ``address``, ``sender`` and ``records`` (their number), then the fields."""
-
-    def __init__(self, **fields: Field):
-        self._fields = fields
-        self.schema = "address long, sender long, records long, " + ", ".join(f"`{name}` binary" for name in fields)
-
-    def pack(self, addresses: np.ndarray, *values: np.ndarray, sender: int = 0) -> pa.Table:
-        """One parcel per address, in which the records keep their order."""
-        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-        starts, counts = runs(addresses[order])
-        columns = {"address": addresses[order[starts]], "sender": np.full(len(starts), sender), "records": counts}
-        for (name, field), column in zip(self._fields.items(), values, strict=True):
-            parts = np.split(column[order], starts)[1:]
-            columns[name] = pa.array([field.encode(part) for part in parts], pa.binary())
-        return pa.table(columns)
+    """Records with some fields, on their way to numbered ``addresses``.
+
+    A parcel has the columns ``address``, ``records`` (their number) and the fields. Before the last relay its address
+    stands for a span of addresses, and ``within`` tells each record's place in that.
+    """
+
+    def __init__(self, addresses: int, **fields: Field):
+        self.addresses, self._fields, self._spans = addresses, fields, [1]
+        while self._spans[0] * FAN_OUT < addresses:
+            self._spans.insert(0, self._spans[0] * FAN_OUT)
+        self.schema = "address long, records long, " + ", ".join(f"`{name}` binary" for name in (*fields, "within"))
+
+    def pack(self, addresses: np.ndarray, *values: np.ndarray | int) -> pa.Table:
+        """Make parcels of records, given field by field. A single number stands for that value in every record."""
+        return self._pack(self._spans[0], addresses, [np.broadcast_to(field, addresses.shape) for field in values])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """Pass packed parcels through the relays, if any are needed, after which each bears its records' address."""
+        for span, finer in pairwise(self._spans):
+            gathered = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+            parcels = gathered.mapInArrow(partial(self._relay, span, finer), self.schema)
+        return parcels
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
         """The fields of all records, parcel after parcel."""
-        counts = parcels["records"].to_pylist()
-        return [
-            np.concatenate([np.empty(0, field.dtype), *map(field.decode, parcels[name].to_pylist(), counts)])
-            for name, field in self._fields.items()
-        ]
+        return [_decode(parcels, name, field) for name, field in self._fields.items()]
+
+    def _pack(self, span: int, addresses: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
+        coarse = addresses.astype(np.int64) // span
+        order = np.argsort(coarse.astype(np.min_scalar_type(coarse.max(initial=0))), kind="stable")
+        starts, counts = runs(coarse[order])
+
+        def encode(field: Field, column: np.ndarray) -> pa.Array:
+            return pa.array([field.encode(part) for part in np.split(column[order], starts)[1:]], pa.binary())
+
+        encoded = dict(zip(self._fields, map(encode, self._fields.values(), values), strict=True))
+        within = encode(NUMBER, addresses % span) if span > 1 else pa.nulls(len(starts), pa.binary())
+        return pa.table({"address": coarse[order[starts]], "records": counts, **encoded, "within": within})
+
+    def _relay(self, span: int, finer: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcels in in_portions(batches):
+            firsts = np.repeat(parcels["address"].to_numpy() * span, parcels["records"].to_numpy())
+            yield from self._pack(finer, firsts + _decode(parcels, "within", NUMBER), self.unpack(parcels)).to_batches()
+
+
+def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of parcels into runs that hold about ``RECORDS_AT_ONCE``."""
+    return (batch[part] for batch in batches for part in portions(batch["records"].to_numpy(), RECORDS_AT_ONCE))
 
 
-def senders(parcels: pa.Table) -> np.ndarray:
-    """The sender of each record."""
-    return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
+def _decode(parcels: pa.Table | pa.RecordBatch, name: str, field: Field) -> np.ndarray:
+    parts = map(field.decode, parcels[name].to_pylist(), parcels["records"].to_pylist())
+    return np.concatenate([np.empty(0, field.dtype), *parts])

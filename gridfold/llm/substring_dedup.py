@@ -9,12 +9,11 @@ from pyspark.sql.types import StructType
 from gridfold.llm.arrays import bucket_of, list_sums, runs, to_lists
 from gridfold.llm.corpus import Corpus, unused_name
 from gridfold.llm.count_min import with_estimates
-from gridfold.llm.parcels import HASH, RISING, SHORT_HASH, Field, Parcels, senders
+from gridfold.llm.parcels import HASH, RISING, SHORT_HASH, SMALL_NUMBER, Field, Parcels
 from gridfold.llm.words import BATCH_BYTES, Words, span_hashes
 
 # A window is known by a 96-bit hash, and found again by its place among the words of its block.
-_CANDIDATES = Parcels(key=HASH, check=SHORT_HASH, start=RISING, is_repeated=Field(np.bool_))
-_REPEATS = Parcels(start=RISING)
+_CANDIDATE = {"key": HASH, "check": SHORT_HASH, "block": SMALL_NUMBER, "start": RISING, "is_repeated": Field(np.bool_)}
 _RESULT = "text string, n_words long, n_removed long, removed_words array<struct<start:long,length:long>>"
 
 
@@ -35,23 +34,31 @@ def remove_repeated_substrings(
     corpus = Corpus(docs, id_col, text_col)
     others = [F.lit("").alias(name) if name == text_col else F.col(f"`{name}`") for name in docs.columns]
     blocks = corpus.blocks(block_bytes, doc=F.struct(*others))
-    shards = corpus.block_count(block_bytes) // 2 + 1
+    block_count = corpus.block_count(block_bytes)
+    to_shards, to_blocks = Parcels(block_count // 2 + 1, **_CANDIDATE), Parcels(block_count, start=RISING)
+
+    def confirm(candidates: pa.Table) -> pa.Table:
+        keys, checks, senders, starts, is_repeated = to_shards.unpack(candidates)
+        is_repeated |= _group(keys, checks)[1]
+        return to_blocks.pack(senders[is_repeated], starts[is_repeated])
 
     candidates = with_estimates(
         blocks,
+        block_count,
         corpus.size,
         lambda block: _Windows(block, width),
-        lambda windows, estimates: windows.candidates(estimates > 1, shards),
-        _CANDIDATES.schema,
+        lambda windows, estimates: windows.candidates(estimates > 1, to_shards),
+        to_shards.schema,
     )
-    repeats = candidates.groupBy("address").applyInArrow(_confirm, _REPEATS.schema)
+    confirmed = to_shards.delivered(candidates).groupBy("address").applyInArrow(confirm, to_blocks.schema)
+    repeats = to_blocks.delivered(confirmed)
 
     found = unused_name(docs, "found")
     schema = StructType().add(blocks.schema["doc"]).add(found, StructType.fromDDL(_RESULT))
 
     def rewrite(block: pa.Table, parcels: pa.Table) -> pa.Table:
         block = block.sort_by("row")
-        return pa.table({"doc": block["doc"], found: _cut(block["text"], *_REPEATS.unpack(parcels), width)})
+        return pa.table({"doc": block["doc"], found: _cut(block["text"], *to_blocks.unpack(parcels), width)})
 
     cut = blocks.groupBy("block").cogroup(repeats.groupBy("address")).applyInArrow(rewrite, schema)
     results = {text_col if name == "text" else name: F.col(found)[name] for name in schema[found].dataType.names}
@@ -67,7 +74,7 @@ class _Windows:
         _, self._starts = words.windows(width)
         self.keys = span_hashes(self._hashes, self._starts, self._starts + width)
 
-    def candidates(self, chosen: np.ndarray, shards: int) -> pa.Table:
+    def candidates(self, chosen: np.ndarray, to_shards: Parcels) -> pa.Table:
         """Address the chosen windows to the shards that group them.
 
         A window that repeats within the block goes to its shard once. Its other occurrences need no answer from
@@ -76,8 +83,8 @@ class _Windows:
         keys, starts = self.keys[chosen], self._starts[chosen]
         checks = span_hashes(self._hashes, starts, starts + self._width, seed=1).astype(np.uint32)
         is_first, is_repeated = _group(keys, checks)
-        addresses = np.where(is_first, bucket_of(keys, shards), self._block % shards)
-        return _CANDIDATES.pack(addresses, keys * is_first, checks * is_first, starts, is_repeated, sender=self._block)
+        addresses = np.where(is_first, bucket_of(keys, to_shards.addresses), self._block % to_shards.addresses)
+        return to_shards.pack(addresses, keys * is_first, checks * is_first, self._block, starts, is_repeated)
 
 
 def _group(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +97,6 @@ def _group(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return is_first, is_repeated
 
 
-def _confirm(candidates: pa.Table) -> pa.Table:
-    """Tell each block which of its candidates do repeat."""
-    keys, checks, starts, is_repeated = _CANDIDATES.unpack(candidates)
-    is_repeated |= _group(keys, checks)[1]
-    return _REPEATS.pack(senders(candidates)[is_repeated], starts[is_repeated])
-
-
 def _cut(texts: pa.ChunkedArray, starts: np.ndarray, width: int) -> pa.StructArray:
     """Cut the windows with these starts out of a block's texts."""
     words = Words(texts)

@@ -93,6 +93,7 @@ def test_the_sketch_never_underestimates(spark, corpus_bytes, most_false_alarms)
     keys = spark.range(20_000).selectExpr("id % 7 AS block", "if(id < 3000, id % 50, id) AS key")
     found = with_estimates(
         keys,
+        7,
         corpus_bytes,
         lambda block: SimpleNamespace(keys=block["key"].to_numpy()),
         lambda block, estimates: pa.table({"key": block.keys, "estimate": estimates}),
