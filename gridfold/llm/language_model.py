@@ -64,14 +64,19 @@ class LanguageModel:
         save_arrays(folder, "layout", _plan_layout(texts, shard_tokens))
 
         to_shards = _Layout(folder).counts
-        counts = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), to_shards.schema)
-        # An empty parcel for each shard has it written even if no trigram falls to it.
-        every_shard = spark.range(to_shards.addresses).selectExpr("id AS address", "0 AS records")
+
+        def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            records = _records(*_fold(batches, to_shards))
+            return iter(to_shards.pack(_address(records[0], to_shards), *records).to_batches())
 
         def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             save_arrays(folder, f"shard-{key[0].as_py()}", _build_shard(batches, _Layout(folder), smoothing))
             yield pa.record_batch({"shard": [key[0].as_py()]})
 
+        partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), to_shards.schema)
+        counts = to_shards.delivered(partial).groupBy("address").applyInArrow(merge_counts, to_shards.schema)
+        # An empty parcel for each shard has it written even if no trigram falls to it.
+        every_shard = spark.range(to_shards.addresses).selectExpr("id AS address", "0 AS records")
         shards = to_shards.delivered(counts).unionByName(every_shard, allowMissingColumns=True).groupBy("address")
         with releasing_shuffles(spark):
             shards.applyInArrow(write_shard, "shard long").count()
@@ -116,9 +121,9 @@ class _Layout:
 
     def __init__(self, folder: str):
         arrays = map_arrays(folder, "layout")
-        self.tokens, self.distinct_tokens, singletons, self.shards, slice_tokens = arrays["totals"].tolist()
-        self.counts = Parcels(self.shards, **_TRIGRAM, count=NUMBER)
-        self.questions = Parcels(self.shards, **_TRIGRAM, row=RISING)
+        self.tokens, self.distinct_tokens, singletons, shards, slice_tokens = arrays["totals"].tolist()
+        self.counts = Parcels(shards, **_TRIGRAM, count=NUMBER)
+        self.questions = Parcels(shards, **_TRIGRAM, row=RISING)
         self._sliced_words, self._sliced_counts = arrays["sliced_words"], arrays["sliced_counts"]
         self._slices = self._sliced_counts // slice_tokens + 1
         # Unknown words are together as likely as those seen once, and fall evenly on the labels.
@@ -131,17 +136,18 @@ class _Layout:
         keys, codes = _tokens(words)
         labels = self._label(keys)[codes]
         before = np.roll(labels, 1) * (labels > 0)
-        nearest = np.searchsorted(self._sliced_words, keys, side="right") - 1
-        slices = np.where(self._sliced_words[nearest] == keys, self._slices[nearest], 1)
+        nearest, is_sliced = self.slice_of(keys)
+        slices = np.where(is_sliced, self._slices[nearest], 1)
         return keys[codes] + before % slices[codes], before, np.roll(labels, -1)
 
-    def shard_of(self, roots: np.ndarray) -> np.ndarray:
-        return bucket_of(mix(roots), self.shards)
+    def slice_of(self, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the last sliced word at or before each root, and whether the root is a slice of it."""
+        nearest = np.searchsorted(self._sliced_words, roots, side="right") - 1
+        return nearest, roots - self._sliced_words[nearest] < self._slices[nearest]
 
     def word_statistics(self, roots: np.ndarray, root_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count of each root's word over all its slices, and the log10 of that word's share of its label."""
-        nearest = np.searchsorted(self._sliced_words, roots, side="right") - 1
-        is_slice = roots - self._sliced_words[nearest] < self._slices[nearest]
+        nearest, is_slice = self.slice_of(roots)
         counts = np.where(is_slice, self._sliced_counts[nearest], root_counts)
         labels = self._label(np.where(is_slice, self._sliced_words[nearest], roots))
         return counts, np.log10(np.where(counts > 0, counts, self._unknown_count) / self._label_counts[labels])
@@ -203,19 +209,29 @@ def _records(roots: np.ndarray, trigrams: np.ndarray, counts: np.ndarray) -> tup
     return roots[places], before, after, counts
 
 
+def _address(keys: np.ndarray, parcels: Parcels) -> np.ndarray:
+    return bucket_of(mix(keys), parcels.addresses)
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Send each batch's counts to be merged. Those of common words go by their last label, so no context is hot."""
     for _, words in _in_words(batches):
         roots, before, after = layout.trigrams(words)
-        records = _records(*_tally(roots, before, after, np.ones(len(roots))))
-        yield from layout.counts.pack(layout.shard_of(records[0]), *records).to_batches()
+        roots, before, after, counts = _records(*_tally(roots, before, after, np.ones(len(roots))))
+        addresses = _address(roots + (after << 32) * layout.slice_of(roots)[1], layout.counts)
+        yield from layout.counts.pack(addresses, roots, before, after, counts).to_batches()
 
 
-def _build_shard(batches: Iterator[pa.RecordBatch], layout: _Layout, smoothing: Smoothing) -> dict[str, np.ndarray]:
-    """Fold a shard's parcels into one tally, so that it holds each trigram once however many batches sent it."""
+def _fold(batches: Iterator[pa.RecordBatch], counts: Parcels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fold parcels into one tally, which holds each trigram once however many of them bring it."""
     tally = (np.empty(0, np.int64),) * 3
     for parcels in in_portions(batch.filter(batch["root"].is_valid()) for batch in batches):
-        tally = _tally(*map(np.concatenate, zip(_records(*tally), layout.counts.unpack(parcels))))
-    _, trigrams, counts = tally
+        tally = _tally(*map(np.concatenate, zip(_records(*tally), counts.unpack(parcels))))
+    return tally
+
+
+def _build_shard(batches: Iterator[pa.RecordBatch], layout: _Layout, smoothing: Smoothing) -> dict[str, np.ndarray]:
+    tally = _, trigrams, counts = _fold(batches, layout.counts)
     root_counts = np.bincount(trigrams >> 2 * LABEL_BITS, counts).astype(np.int64)
     return build_trie(*tally, layout.unigram, smoothing) | {"tokens_before": encode_sequence(offsets_of(root_counts))}
 
@@ -224,7 +240,7 @@ def _ask(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.Reco
     for batch, words in _in_words(batches):
         roots, before, after = layout.trigrams(words)
         rows = batch["row"].to_numpy()[owners_of(words.counts + 1)]
-        yield from layout.questions.pack(layout.shard_of(roots), roots, before, after, rows).to_batches()
+        yield from layout.questions.pack(_address(roots, layout.questions), roots, before, after, rows).to_batches()
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str, to_blocks: Parcels) -> Iterator[pa.RecordBatch]:
@@ -242,7 +258,7 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str, to_blocks: Parcels)
             terms = np.minimum(counts, 1)[root_of], np.log10(counts + 1)[root_of], np.rint(scores / _SCORE_UNIT)
             firsts, lengths = runs(rows)
             rows, sums = rows[firsts], (np.add.reduceat(values, firsts) for values in terms)
-            yield from to_blocks.pack(bucket_of(mix(rows), to_blocks.addresses), rows, lengths, *sums).to_batches()
+            yield from to_blocks.pack(_address(rows, to_blocks), rows, lengths, *sums).to_batches()
 
 
 def _add_up(rows: np.ndarray, *terms: np.ndarray) -> pa.Table:
