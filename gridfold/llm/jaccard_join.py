@@ -1,18 +1,20 @@
 """Finding all documents with similar sets of word n-grams, as a blocked sparse matrix product.
 
 Let A have a row per document and a column per n-gram, with ones where a document holds an n-gram. Then A times its
-transpose holds the overlap of every two documents. Only those blocks of that product are computed that can hold a link:
+transpose holds the overlap of every two documents. Only the blocks of that product that matter are computed:
 
 1. Columns with a single entry add nothing, and a row left with too few entries for its size links with nothing.
    Equal rows are multiplied once.
-2. The remaining rows are dealt to tiles of bounded weight, similar rows mostly to the same tile.
-3. Two linked rows have compatible sizes and share one of their rarest columns (Bayardo and others, 2007). A row
-   meets another tile only if that tile has such a partner for it.
-4. A task multiplies the rows that met, and reports a spanning forest and a count of the links instead of the pairs.
+2. The other rows are dealt to tiles of bounded weight, similar rows mostly to the same one, and each tile is
+   multiplied with itself. A second, different deal knits together a crowd of near copies that fills many tiles.
+3. Two linked rows have compatible sizes and share one of their rarest columns (Bayardo and others, 2007). A row visits
+   every tile that has such a partner for it in a larger component. A crowd's own rows thus never meet again.
+4. A task reports a spanning forest of the links that it found, and not the pairs.
 
-No step loses a link. N-grams are compared by 64-bit hashes.
+No step loses a link that would join two components. N-grams are compared by 64-bit hashes.
 """
 
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -39,13 +41,15 @@ _PANEL_COLUMNS = 1024
 _PAIRS = 1 << 21
 _DENSE_SHARE = 1 / 256
 
-_ROWS = "row long, size long, weight long, digest binary, locality long, rarest array<long>, entries array<long>"
+_ROWS = "row long, size long, weight long, digest binary, rarest array<long>, entries array<long>"
+_LINKS = "node long, parent long, links long"
 
 
 def jaccard_components(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = BATCH_BYTES,
@@ -54,9 +58,11 @@ def jaccard_components(
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     A to Z count as lower case, and a text with fewer words than a shingle is one shingle. Adds ``n_shingles``,
-    ``n_links`` (how many other documents it links with), ``component_id`` (the first id that links lead to) and
-    ``is_representative``, which holds for the first row of each component, and so for one of several repeated rows.
-    A text without words, or a null one, links with nothing.
+    ``component_id`` (the first id that links lead to) and ``is_representative``, which holds for the first row of each
+    component, and so for one of several repeated rows. A text without words, or a null one, links with nothing.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each links with. That takes every pair within
+    a crowd of different near copies, so its time grows with the square of the crowd.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
@@ -71,37 +77,34 @@ def jaccard_components(
             _ROWS,
         )
     )
-    linkable = rows.where(F.col("digest").isNotNull())
-    copies = with_group_totals(
-        linkable.drop("rarest", "entries"), "digest", "row", original=(F.min, "row"), copies=(F.sum, F.lit(1))
-    )
+    matrix = rows.where(F.col("digest").isNotNull())
+    ends = F.array_min("entries").alias("first_column"), F.array_max("entries").alias("last_column")
+    narrow = matrix.select("row", "size", "weight", "digest", *ends)
+    copies = with_group_totals(narrow, "digest", "row", original=(F.min, "row"), copies=(F.sum, F.lit(1)))
     is_original = F.col("row") == F.col("original")
     copies, found = materialize_observing(copies.drop("digest"), weight=F.sum(F.when(is_original, F.col("weight"))))
-    tiled = materialize(_deal_to_tiles(copies.where(is_original), found["weight"] or 0, tile_entries))
-
-    products = _tile_pairs(tiled, linkable, least).groupBy("low", "high")
-    links = stored(products.applyInArrow(lambda met: _links(met, least), "node long, parent long, links long"))
-    roots = component_roots(links.where("node != parent").drop("links"))
-    degrees = Lookup(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
-
-    members = roots.join(degrees.join(copies, F.col("original"), "degree", "row"), F.col("original"), "root", "row")
-    members = members.select(
-        "row",
-        F.coalesce("root.parent", "original").alias("root"),
-        (F.col("copies") - 1 + F.coalesce("degree.links", F.lit(0))).alias("links"),
-    ).join(corpus.select(id=id_col), "row")
+    product = _BlockedProduct(matrix, least, found["weight"] or 0, tile_entries)
+    links = product.all_links(copies.where(is_original)) if count_links else product.forest(copies.where(is_original))
+
+    members = _with_root(copies, "original", links).join(corpus.select(id=id_col), "row")
     is_root = F.col("row") == F.coalesce("root", "row")
     members = with_group_totals(members, "root", "row", root_id=(F.min, F.when(is_root, F.col("id")))).drop("id")
-    everyone = corpus.select(id=id_col).join(rows.select("row", "size"), "row").join(members, "row", "left")
-    return corpus.attach(
-        everyone.select(
-            "row",
-            F.col("size").alias("n_shingles"),
-            F.when(is_root, F.col("id")).otherwise(F.col("root_id")).alias("component_id"),
-            F.coalesce("links", F.lit(0)).alias("n_links"),
-            is_root.alias("is_representative"),
-        )
-    )
+    results = {
+        "n_shingles": F.col("size"),
+        "component_id": F.when(is_root, F.col("id")).otherwise(F.col("root_id")),
+        "is_representative": is_root,
+    }
+    if count_links:
+        degrees = Lookup(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        members = degrees.join(members, F.col("original"), "degree", spread_by="row")
+        results["n_links"] = F.expr("coalesce(copies - 1, 0) + coalesce(degree.links, 0)")
+    everyone = corpus.select(id=id_col).join(rows.select("row", "size"), "row").join(members.drop("size"), "row", "left")
+    return corpus.attach(everyone.withColumns(results).select("row", *results))
+
+
+def _with_root(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    rooted = component_roots(links.where("node != parent").drop("links")).join(rows, F.col(node), "root", "row")
+    return rooted.withColumn("root", F.coalesce("root.parent", node))
 
 
 class _Shingles:
@@ -127,65 +130,98 @@ class _Shingles:
         kept = np.flatnonzero((frequencies > 1) & (counts > 0)[owners])
         entries = self.keys[kept[np.lexsort((self.keys[kept], frequencies[kept], owners[kept]))]].view(np.int64)
 
-        offsets, digests, localities = offsets_of(counts), [None] * len(counts), np.zeros(len(counts), np.int64)
+        offsets, digests = offsets_of(counts), [None] * len(counts)
         for text in np.flatnonzero(counts):
             own = entries[offsets[text] : offsets[text + 1]]
             # A text with a shingle of its own equals no other.
             mark = b"" if counts[text] == self._sizes[text] else b"%d" % self._rows[text].as_py()
-            digests[text], localities[text] = xxhash.xxh3_128_digest(own.tobytes()) + mark, own.min()
+            digests[text] = xxhash.xxh3_128_digest(own.tobytes()) + mark
         rare_counts = np.where(counts > 0, counts - needed + 1, 0)
         columns = {
             "row": self._rows,
             "size": self._sizes,
             "weight": np.maximum(counts, least_weight),
             "digest": pa.array(digests, pa.binary()),
-            "locality": localities,
             "rarest": to_lists(rare_counts, entries[ranges(offsets[:-1], rare_counts)]),
             "entries": to_lists(counts, entries),
         }
         return pa.table(columns)
 
 
-def _deal_to_tiles(rows: DataFrame, total_weight: int, tile_entries: int) -> DataFrame:
-    """Keep rows with the same smallest column together, in as many tiles as they fill."""
-    crowds = with_group_totals(rows, "locality", "row", crowd=(F.sum, "weight"))
-    tiles = F.lit(total_weight // tile_entries + 1)
-    share = F.pmod(F.xxhash64("row"), F.ceil(F.col("crowd") / tile_entries))
-    return crowds.select("row", "size", "copies", F.pmod(F.pmod("locality", tiles) + share, tiles).alias("tile"))
-
+class _BlockedProduct:
+    """Plans and multiplies the blocks for the distinct rows of a matrix, whose entries it fetches only at the end."""
+
+    def __init__(self, matrix: DataFrame, least: Fraction, total_weight: int, tile_entries: int):
+        self._matrix, self._least, self._tile_entries = matrix, least, tile_entries
+        self._tiles = F.lit(total_weight // tile_entries + 1)
+
+    def all_links(self, rows: DataFrame) -> DataFrame:
+        """Find each link exactly once: within a tile, or as a row visits a tile with a higher number."""
+        tiled = materialize(self._deal(rows, "first_column").withColumn("rank", F.col("tile")))
+        return self._multiply(tiled).union(self._multiply(self._visits(tiled)))
+
+    def forest(self, rows: DataFrame) -> DataFrame:
+        """Find enough links to connect all that the links would."""
+        tiled = materialize(self._deal(rows, "first_column"))
+        near = self._multiply(tiled.union(self._deal(rows, "last_column").withColumn("tile", -1 - F.col("tile"))))
+        sized = with_group_totals(_with_root(tiled, "row", near), "root", "row", members=(F.sum, F.lit(1)))
+        rank = F.col("members").cast("decimal(38)") * F.lit(Decimal(2**64)) + F.col("root")
+        return near.union(self._multiply(self._visits(materialize(sized.select(*tiled.columns, rank.alias("rank"))))))
+
+    def _deal(self, rows: DataFrame, column: str) -> DataFrame:
+        """Keep rows that agree in a column together, in as many tiles as they fill."""
+        crowds = with_group_totals(rows, column, "row", crowd=(F.sum, "weight"))
+        share = F.pmod(F.xxhash64("row", column), F.ceil(F.col("crowd") / self._tile_entries))
+        tile = F.pmod(F.pmod(column, self._tiles) + share, self._tiles)
+        return crowds.select("row", "size", "weight", "copies", tile.alias("tile"))
+
+    def _visits(self, tiled: DataFrame) -> DataFrame:
+        """Bring each row as a guest to the other tiles in which a row of a higher ``rank`` may link with it.
+
+        A tile's guests come in parties of bounded weight, each of which meets the tile's own rows.
+        """
+        postings = tiled.join(self._matrix.select("row", "rarest").hint("merge"), "row")
+        postings = postings.withColumn("column", F.explode("rarest")).drop("rarest")
+        bounds = "min(rank) AS lowest", "max(rank) AS highest", "min(size) AS smallest", "max(size) AS largest"
+        column = Window.partitionBy("column")
+        holders = materialize(
+            postings.groupBy("column", "tile")
+            .agg(*map(F.expr, bounds))
+            .withColumns({"bottom": F.min("lowest").over(column), "top": F.max("highest").over(column)})
+            .where("bottom < top")
+        )
+        hosts = holders.selectExpr("column", "tile AS host", "highest", "smallest", "largest")
+        routes = holders.where("lowest < top").select("column", "tile", "lowest").join(hosts.hint("merge"), "column")
+        above, below = self._least.numerator, self._least.denominator
+        guests = materialize(
+            postings.join(routes.where("host != tile AND lowest < highest").hint("merge"), ["column", "tile"])
+            .where(f"rank < highest AND largest * {below} >= size * {above} AND size * {below} >= smallest * {above}")
+            .selectExpr("row", "size", "weight", "copies", "host AS tile")
+            .distinct()
+        )
+        parties = Lookup(guests.groupBy("tile").agg(F.ceil(F.sum("weight") / self._tile_entries).alias("count")), "tile")
+        guests, residents = (parties.join(rows, F.col("tile"), "parties", "row") for rows in (guests, tiled.drop("rank")))
+        guests = guests.selectExpr("*", "pmod(xxhash64(row, tile), parties.count) AS party", "true AS is_guest")
+        return guests.union(residents.selectExpr("*", "explode(sequence(0, parties.count - 1))", "false")).drop("parties")
 
-def _tile_pairs(tiled: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
-    """Each row with its entries, once for every block (``low``, ``high``) of the product that it takes part in."""
-    postings = tiled.join(matrix.select("row", "rarest").hint("merge"), "row")
-    postings = postings.select("row", "size", "tile", F.explode("rarest").alias("column"))
-    holders = (
-        postings.groupBy("column", "tile")
-        .agg(F.struct("tile", F.min("size").alias("smallest"), F.max("size").alias("largest")).alias("holder"))
-        .select("column", "tile", F.collect_list("holder").over(Window.partitionBy("column")).alias("holders"))
-        .where(F.size("holders") > 1)
-    )
-    size, above, below = F.col("size"), least.numerator, least.denominator
-    fitting = F.filter(
-        "holders", lambda other: (other["largest"] * below >= size * above) & (size * below >= other["smallest"] * above)
-    )
-    partners = (
-        postings.join(holders.hint("merge"), ["column", "tile"])
-        .groupBy("row")
-        .agg(F.array_distinct(F.flatten(F.collect_set(fitting["tile"]))).alias("partners"))
-    )
-    rows = tiled.join(partners, "row", "left").join(matrix.select("row", "entries").hint("merge"), "row")
-    met = rows.withColumn("other", F.explode(F.array_union(F.array("tile"), F.coalesce("partners", F.array()))))
-    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    return met.select(low, high, "tile", "row", "size", "copies", "entries")
+    def _multiply(self, rows: DataFrame) -> DataFrame:
+        least, block = self._least, [name for name in ("tile", "party") if name in rows.columns]
+        filled = rows.join(self._matrix.select("row", "entries").hint("merge"), "row")
+        return stored(filled.groupBy(block).applyInArrow(lambda met: _links(met, least), _LINKS))
 
 
 def _links(met: pa.Table, least: Fraction) -> pa.Table:
-    """Multiply one block. Each linked row is given the first row that it reaches there, and its number of links."""
+    """Multiply guests with residents, or a tile with itself.
+
+    Each linked row is given the first row that it reaches in this block, and its number of links there.
+    """
     met = met.sort_by("row")
-    numbers, tiles, sizes, copies = (met[name].to_numpy() for name in ("row", "tile", "size", "copies"))
-    entries, by_size = met["entries"].combine_chunks(), np.argsort(sizes)
-    low, high = met["low"][0].as_py(), met["high"][0].as_py()
-    lefts, rights = by_size[tiles[by_size] == low], by_size[tiles[by_size] == high]
+    numbers, sizes, copies = (met[name].to_numpy() for name in ("row", "size", "copies"))
+    entries, has_guests = met["entries"].combine_chunks(), "is_guest" in met.column_names
+    lefts = rights = np.argsort(sizes)
+    if has_guests:
+        is_guest = met["is_guest"].to_numpy()[lefts]
+        lefts, rights = lefts[is_guest], rights[~is_guest]
     above, below = least.numerator, least.denominator
     roots, links = np.arange(len(met)), np.zeros(len(met), np.int64)
     for start in range(0, len(lefts), _STRIP_ROWS):
@@ -194,7 +230,7 @@ def _links(met: pa.Table, least: Fraction) -> pa.Table:
         right = rights[fits]
         overlaps = _product(entries.take(left), entries.take(right))
         linked = overlaps * (above + below) >= np.add.outer(sizes[left], sizes[right]) * above
-        if low == high:
+        if not has_guests:
             linked &= np.less.outer(left, right)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked

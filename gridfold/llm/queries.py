@@ -103,7 +103,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of every document, where links join those that share 90 % of their three-word shingles."""
     joined = jaccard_components(_read(spark, data_dir), width=3, threshold=0.9)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from gridfold.llm import jaccard_join
 from gridfold.llm.components import component_roots
 from gridfold.llm.jaccard_join import jaccard_components
 from gridfold.llm.spot_signatures import ANCHORS, fingerprint_documents, match_fingerprints, pruned_jaccard
@@ -48,13 +49,15 @@ def signatures(text, chain=2, distance=1):
     "rows, width, threshold, tile_entries",
     [(odd_rows(), 3, 0.9, 1 << 18), (near_copies(), 3, 0.9, 1500), (near_copies(), 5, 0.8, 1 << 18), (near_copies(), 2, 1, 400)],
 )
-def test_the_join_finds_every_link(spark, rows, width, threshold, tile_entries):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_join_finds_every_link(spark, rows, width, threshold, tile_entries, count_links):
     rows = in_order(rows)
     sets = [shingles(text, width) for _, text in rows]
     roots, links = linked_groups(sets, are_alike(threshold))
-    expected = [(rows[at][0], len(sets[at]), rows[root][0], links[at], at == root) for at, root in enumerate(roots)]
-    result = jaccard_components(frame(spark, rows), width, threshold, block_bytes=40_000, tile_entries=tile_entries)
-    assert_rows(result.select("doc_id", "n_shingles", "component_id", "n_links", "is_representative"), expected)
+    expected = [(rows[at][0], len(sets[at]), rows[root][0], at == root, links[at]) for at, root in enumerate(roots)]
+    sizes = {"block_bytes": 40_000, "tile_entries": tile_entries}
+    result = jaccard_components(frame(spark, rows).select("doc_id", "text"), width, threshold, count_links, **sizes)
+    assert_rows(result.drop("text"), [row if count_links else row[:-1] for row in expected])
 
 
 def test_a_similarity_equal_to_the_threshold_links(spark):
@@ -65,10 +68,21 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 
 def test_a_crowd_larger_than_a_strip_is_counted_in_full(spark):
     text = prose(1, 80)
-    result = jaccard_components(frame(spark, [(at, f"{text} end{at}") for at in range(1300)]))
+    result = jaccard_components(frame(spark, [(at, f"{text} end{at}") for at in range(1300)]), count_links=True)
     assert_rows(result.select("component_id", "n_links").distinct(), [(0, 1299)])
 
 
+def test_a_crowd_that_fills_many_tiles_is_multiplied_in_linear_time(spark, monkeypatch):
+    multiplied, multiply = [], jaccard_join._BlockedProduct._multiply
+    monkeypatch.setattr(
+        jaccard_join._BlockedProduct, "_multiply", lambda own, rows: multiplied.append(rows) or multiply(own, rows)
+    )
+    text = prose(1, 150)
+    result = jaccard_components(frame(spark, [(at, edited(text, at, 1)) for at in range(2000)]), tile_entries=6000)
+    assert_rows(result.select("component_id").distinct(), [(0,)])
+    assert sum(rows.count() for rows in multiplied) < 4 * 2000
+
+
 def test_components_follow_long_chains_and_hubs(spark, either_lookup):
     path = random.Random(0).sample(range(60), 60)
     pairs = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199))]
