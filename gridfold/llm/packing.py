@@ -16,6 +16,7 @@ from gridfold.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_li
 from gridfold.llm.chunks import ChunkEncoder
 from gridfold.llm.corpus import Corpus
 from gridfold.llm.words import text_batches
+from gridfold.runtime import bucket_count
 
 SHARD_BYTES = 32 * 1024 * 1024
 
@@ -99,8 +100,9 @@ def pack_documents(
         yield from pieces.append_column("offset", [places[:, 1]]).to_batches()
 
     schema = StructType([shards.schema["id"], *StructType.fromDDL(_PIECES)])
-    one_per_task = shards.withColumn("block", F.col("block").cast("int")).repartitionById(shard_count, "block")
-    return one_per_task.groupBy("block").applyInArrow(pack, schema).withColumnRenamed("id", id_col)
+    tasks = min(shard_count, bucket_count(docs.sparkSession))
+    dealt = shards.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
+    return dealt.groupBy("block").applyInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
