@@ -120,7 +120,8 @@ def _domain_and_suffix(host: Column, suffixes: Sequence[str]) -> dict[str, Colum
         return F.call_function("substring_index", name, F.lit("."), -count)
 
     return {
-        "domain": F.when(is_numeric, name).otherwise(ending(labels + 1)),
+        # No host holds a slash, so this domain can't be that of any name.
+        "domain": F.when(is_numeric, F.concat(F.lit("/"), name)).otherwise(ending(labels + 1)),
         "suffix": F.when(is_numeric, "").otherwise(ending(labels)),
     }
 

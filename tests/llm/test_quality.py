@@ -76,6 +76,8 @@ def test_hosts_are_blocked_on_evidence_of_their_own_or_of_their_domain(spark, ei
         "unlabelled.farm.co.uk:8080": "block",
         "unlabelled.co.uk": "allow",
         "10.0.0.1": "allow",
+        "0.1": "allow",
+        "x.0.1": "allow",
         "h1.farm.co.uk": "allow",
     }
     pages = pages_of(spark, [f"https://{host}/" for host in verdicts])
