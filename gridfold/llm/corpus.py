@@ -29,9 +29,9 @@ class Corpus:
         if distinct_ids == self.count and isinstance(weighed.schema["id"].dataType, IntegralType):
             self._docs = docs.withColumn(self._number, F.col(id_col).cast("long"))
         else:
-            # The provisional number lets the sort spread a crowd of identical rows over many tasks.
-            apart = docs.withColumn(self._number, F.monotonically_increasing_id())
-            ordered = materialize(apart).orderBy(F.asc_nulls_last(id_col), text_col, self._number)
+            # Breaking the last ties by origin lets the sort spread a crowd of identical rows over many tasks.
+            ties = [text_col, self._number] if distinct_ids < self.count else []
+            ordered = docs.withColumn(self._number, F.spark_partition_id()).orderBy(F.asc_nulls_last(id_col), *ties)
             self._docs = materialize(ordered.withColumn(self._number, F.monotonically_increasing_id()))
 
     def select(self, **columns: Column | str) -> DataFrame:

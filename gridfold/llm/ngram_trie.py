@@ -14,6 +14,7 @@ from pyarrow import fs
 
 from gridfold.llm.arrays import owners_of, runs
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
+from gridfold.sources.loose_files import arrow_file_system
 
 LABEL_BITS = 20
 LABEL_MASK = (1 << LABEL_BITS) - 1
@@ -123,5 +124,5 @@ def map_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    files, path = arrow_file_system(folder)
     return fs.LocalFileSystem(use_mmap=True) if isinstance(files, fs.LocalFileSystem) else files, path
