@@ -14,7 +14,7 @@ def overall_rate(groups: DataFrame) -> float:
 
 
 def prior_strength(groups: DataFrame, expected: Column) -> float:
-    """Fit a beta prior around each group's ``expected`` rate by the method of moments, and say how many trials it is worth.
+    """Fit a beta prior around each group's ``expected`` rate by its moments, and say how many trials it is worth.
 
     The more the groups' rates scatter beyond binomial noise, the weaker the prior. Every group counts once, so a huge
     one doesn't set the prior for all.

@@ -3,7 +3,7 @@
 import heapq
 import json
 import unicodedata
-from itertools import chain, starmap
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,7 @@ class BytePairs:
         spellings = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         bounds = np.frombuffer(spellings.buffers()[1], np.int64)[offsets_of(counts)].tolist()
         data = memoryview(spellings.buffers()[2] or b"")
-        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(bounds, bounds[1:])], pa.string())
+        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)], pa.string())
 
     def _split_with_care(self, texts: list[str]) -> list[list[str]]:
         """Keep special tokens whole. Pattern engines disagree on the newest characters, so ask the tokenizer's own."""
@@ -110,7 +110,9 @@ class BytePairs:
         places = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[places] == pairs, self._pair_ranks[places], _NO_MERGE)
 
-    def _merge_short_words(self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _merge_short_words(
+        self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Merge all short words in step, and return how many tokens each has.
 
         Words with equally many parts share two matrices, with one row each: ``parts`` holds the token after each
@@ -124,7 +126,8 @@ class BytePairs:
             places = starts[joining, None] + np.arange(width)
             first_ranks = np.full(places.shape, _NO_MERGE, np.int32)
             first_ranks[:, :-1] = self._byte_pair_ranks[data[places[:, :-1]], data[places[:, 1:]]]
-            words, parts, ranks = np.append(words, joining), np.vstack([parts, ids[places]]), np.vstack([ranks, first_ranks])
+            words = np.append(words, joining)
+            parts, ranks = np.vstack([parts, ids[places]]), np.vstack([ranks, first_ranks])
 
             best = ranks.argmin(axis=1)
             lowest = ranks[np.arange(len(best)), best]

@@ -26,7 +26,8 @@ def with_group_totals(
     """
     salted = rows.withColumn("salt", salt(rows, spread_by))
     partial = salted.groupBy(key, "salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    whole = partial.withColumns({name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()})
+    all_salts = Window.partitionBy(key)
+    whole = partial.withColumns({name: total(name).over(all_salts) for name, (total, _) in totals.items()})
     return salted.join(whole.hint("merge"), [key, "salt"]).drop("salt")
 
 

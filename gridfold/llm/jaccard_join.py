@@ -98,7 +98,8 @@ def jaccard_components(
         degrees = Lookup(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
         members = degrees.join(members, F.col("original"), "degree", spread_by="row")
         results["n_links"] = F.expr("coalesce(copies - 1, 0) + coalesce(degree.links, 0)")
-    everyone = corpus.select(id=id_col).join(rows.select("row", "size"), "row").join(members.drop("size"), "row", "left")
+    sized = corpus.select(id=id_col).join(rows.select("row", "size"), "row")
+    everyone = sized.join(members.drop("size"), "row", "left")
     return corpus.attach(everyone.withColumns(results).select("row", *results))
 
 
@@ -199,10 +200,12 @@ class _BlockedProduct:
             .selectExpr("row", "size", "weight", "copies", "host AS tile")
             .distinct()
         )
-        parties = Lookup(guests.groupBy("tile").agg(F.ceil(F.sum("weight") / self._tile_entries).alias("count")), "tile")
-        guests, residents = (parties.join(rows, F.col("tile"), "parties", "row") for rows in (guests, tiled.drop("rank")))
+        needed = F.ceil(F.sum("weight") / self._tile_entries).alias("count")
+        parties = Lookup(guests.groupBy("tile").agg(needed), "tile")
+        guests, residents = (parties.join(rows, F.col("tile"), "parties", "row") for rows in (guests, tiled))
         guests = guests.selectExpr("*", "pmod(xxhash64(row, tile), parties.count) AS party", "true AS is_guest")
-        return guests.union(residents.selectExpr("*", "explode(sequence(0, parties.count - 1))", "false")).drop("parties")
+        residents = residents.selectExpr("*", "explode(sequence(0, parties.count - 1)) AS party", "false AS is_guest")
+        return guests.unionByName(residents.drop("rank")).drop("parties")
 
     def _multiply(self, rows: DataFrame) -> DataFrame:
         least, block = self._least, [name for name in ("tile", "party") if name in rows.columns]

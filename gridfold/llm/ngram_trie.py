@@ -61,10 +61,11 @@ def build_trie(
         context_of, counts, smoothing.trigram_discount, by_bigram[bigram_of]
     )
     used_contexts, parents = np.unique(context_of[has_trigram], return_inverse=True)
+    followers = parents << LABEL_BITS | trigrams[has_trigram] & LABEL_MASK
     levels = {
         "bigram": (bigrams[has_bigram], len(roots), by_bigram[has_bigram]),
         "context": (contexts[used_contexts], len(roots), context_backoff[used_contexts]),
-        "trigram": (parents << LABEL_BITS | trigrams[has_trigram] & LABEL_MASK, len(used_contexts), by_trigram[has_trigram]),
+        "trigram": (followers, len(used_contexts), by_trigram[has_trigram]),
     }
     arrays = {"roots": encode_sequence(roots), "root_values": _quantise(root_backoff)}
     for name, (nodes, parent_count, values) in levels.items():
@@ -88,11 +89,14 @@ class Trie:
         places, is_equal = self._roots.successor(roots)
         return np.where(is_equal, places, -1)
 
-    def log_probabilities(self, before: np.ndarray, roots: np.ndarray, after: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, before: np.ndarray, roots: np.ndarray, after: np.ndarray, unigram: np.ndarray
+    ) -> np.ndarray:
         """The log10 probability of each label ``after``, given the label ``before`` and the place of the root."""
         bigrams, contexts = self._levels["bigram"].find(roots, after), self._levels["context"].find(roots, before)
         trigrams = self._levels["trigram"].find(contexts, after)
-        lower = np.where(bigrams < 0, self._value("root", roots) + np.log10(unigram[after]), self._value("bigram", bigrams))
+        by_unigram = self._value("root", roots) + np.log10(unigram[after])
+        lower = np.where(bigrams < 0, by_unigram, self._value("bigram", bigrams))
         return np.where(trigrams < 0, self._value("context", contexts) + lower, self._value("trigram", trigrams))
 
     def _value(self, level: str, nodes: np.ndarray) -> np.ndarray:

@@ -56,10 +56,11 @@ class QualityClassifier:
         """
         known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
         known = known.groupBy("id").agg(F.avg("label").alias("label"))
-        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _metadata_slots(metadata).alias("slots"))
+        rows = docs.select(id_col, text_col, _metadata_slots(metadata)).toDF("id", "text", "slots")
         chosen = known.join(rows.select("id"), "id", "left_semi").orderBy(F.xxhash64("id")).limit(max_rows)
         features = over_texts(_feature_lists, "slots array<short>, values array<float>", "text", "slots")
-        examples = rows.join(F.broadcast(chosen), "id").select(F.xxhash64("id", "text").alias("order"), "label", features.alias("x"))
+        order = F.xxhash64("id", "text").alias("order")
+        examples = rows.join(F.broadcast(chosen), "id").select(order, "label", features.alias("x"))
         sample = examples.select("order", "label", "x.*").orderBy("order").limit(max_rows).toArrow()
 
         model = cls(*_blank_parameters(rank), tuple(metadata))
@@ -69,7 +70,7 @@ class QualityClassifier:
         return model
 
     def score(self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability of label 1 for each whole text, and ``predicted``: 1 from ``threshold`` up, else 0.
+        """Add ``score``, the probability of label 1 for each whole text, and ``predicted``, 1 from ``threshold`` up.
 
         A null text scores like an empty one, and a null is a metadata value like any other. Rows are scored one by one
         and nothing is shuffled, so repeated rows stay and score alike.
@@ -158,7 +159,8 @@ def _features(texts: pa.Array, metadata: pa.ListArray) -> tuple[np.ndarray, np.n
 
 def _feature_lists(texts: pa.Array, metadata: pa.ListArray) -> pa.StructArray:
     counts, slots, values = _features(texts, metadata)
-    return pa.StructArray.from_arrays([to_lists(counts, slots.astype(np.int16)), to_lists(counts, values)], ["slots", "values"])
+    lists = [to_lists(counts, slots.astype(np.int16)), to_lists(counts, values)]
+    return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
 
 def _structure(texts: pa.Array, words: Words) -> np.ndarray:

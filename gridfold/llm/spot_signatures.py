@@ -91,9 +91,10 @@ def match_fingerprints(
 ) -> DataFrame:
     """Add ``class_id``: the first id that matches lead to, a match being a Jaccard similarity of ``threshold`` or more.
 
-    Matching documents share a bucket: a length partition and one of their rarest signatures. Each is first compared with
-    the first document of its buckets, which settles a crowd of copies in linear time. Only documents that then still
-    lie in different classes are compared with each other, so no match is lost. A null or wordless text matches nothing.
+    Matching documents share a bucket: a length partition and one of their rarest signatures. Each is first compared
+    with the first document of its buckets, which settles a crowd of copies in linear time. Only documents that then
+    still lie in different classes are compared with each other, so no match is lost. A null or wordless text matches
+    nothing.
     """
     corpus = Corpus(docs, id_col, text_col)
     sets = stored(corpus.select(signatures=spot_signatures(F.col(text_col), **chains)))
@@ -129,7 +130,8 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """Put each set into buckets for as many of its rarest signatures as a matching set can't all lack."""
     entries = sets.select("row", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = with_group_totals(entries, "signature", "row", holders=(F.sum, F.lit(1))).where("holders > 1")
-    ranked = shared.groupBy("row", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "signature"))).alias("rare"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature")))
+    ranked = shared.groupBy("row", "size").agg(rarest_first.alias("rare"))
     may_lack = F.size("rare") - F.floor(F.col("size") * threshold).cast("int")
     partition = length_partition(F.col("size"), threshold)
     return (

@@ -13,7 +13,8 @@ WITH texts AS (
     FROM texts
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS covered
-    FROM (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(3) steps(step)
+    FROM (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+         range(3) steps(step)
     GROUP BY doc_id
 ), judged AS (
     SELECT doc_id, source, len(words) AS n_words,
@@ -46,12 +47,14 @@ WITH texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 33)) AS place,
-           unnest(list_transform(range(1, len(words) - 33), lambda i: md5(array_to_string(words[i:i + 34], ' ')))) AS content
+           unnest(list_transform(range(1, len(words) - 33), lambda i: md5(array_to_string(words[i:i + 34], ' '))))
+           AS content
     FROM texts
 ), repeated AS (
     SELECT doc_id, place, content FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1
 ), marked AS (
-    SELECT doc_id, place, word, count(content) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 0 AS covered
+    SELECT doc_id, place, word,
+           count(content) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 0 AS covered
     FROM (SELECT doc_id, unnest(range(1, len(words) + 1)) AS place, unnest(words) AS word FROM texts)
     LEFT JOIN repeated USING (doc_id, place)
 )
@@ -65,7 +68,8 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, {_WORDS} AS words
     FROM (
-        SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+        SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        FROM documents
     )
 ), shingles AS (
     SELECT DISTINCT doc_id,

@@ -14,7 +14,7 @@ from gridfold.llm.hot_keys import Lookup
 from gridfold.runtime import materialize
 
 # Common public suffixes of more than one label. Pass the whole Public Suffix List for a real crawl.
-COMPOUND_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "com.br", "com.cn", "co.in", "co.jp", "co.nz", "co.za")
+COMPOUND_SUFFIXES = tuple("ac.uk co.uk gov.uk org.uk com.au com.br com.cn co.in co.jp co.nz co.za".split())
 
 # Words that are typical of gambling, pharmacy, adult and advertising spam.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -41,7 +41,8 @@ def filter_urls(
     """Give each page the verdict of the longest rule that fits it, or else of its host's reputation.
 
     ``outcomes`` holds the ``url`` and ``is_bad`` of labelled pages. A host is blocked if even the lower bound of its
-    rate of bad pages is above ``max_bad_rate``. Of equally long rules the one with the longer host wins, then ``block``.
+    rate of bad pages is above ``max_bad_rate``. Of equally long rules the one with the longer host wins, then
+    ``block``.
 
     Adds ``host``, ``path``, ``rule`` (its host and path, or null), ``verdict``, ``bad_rate`` and ``bad_rate_bound``.
     A null address, or one without ``://``, has an empty host and path, and the empty host has a reputation like any

@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(6, 90)),
         (None, None),
         (9, "again and " * 60),
-        (10, "no break here \x1c\x85 😀 é İ \0 <|endoftext|>"),
+        (10, "no\u00a0break\u2003here \x1c\x85 😀 e\u0301 İ \0 <|endoftext|>"),
         (2**62, prose(7, 30_000) + "\n" + shared),
     ]
 
@@ -75,7 +75,9 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 
 def linked_groups(items: Sequence, are_linked: Callable) -> tuple[list[int], list[int]]:
     """Compare all pairs. Returns each item's first reachable item, and its number of links."""
-    neighbours = [[b for b, other in enumerate(items) if a != b and are_linked(own, other)] for a, own in enumerate(items)]
+    neighbours = [
+        [b for b, other in enumerate(items) if a != b and are_linked(own, other)] for a, own in enumerate(items)
+    ]
     roots = list(range(len(items)))
     while roots != (lower := [min(roots[at] for at in (own, *others)) for own, others in enumerate(neighbours)]):
         roots = lower

@@ -23,7 +23,11 @@ OPERATORS = {
     "line_dedup": dedup_lines,
     "packing": lambda docs: pack_documents(docs, read_tokenizer(queries.PACKING_TOKENIZER)),
     "url_filter": lambda docs: filter_urls(
-        docs, docs.selectExpr("source AS url", "n_chars < 9 AS is_bad"), queries.URL_RULES, id_col="doc_id", url_col="source"
+        docs,
+        docs.selectExpr("source AS url", "n_chars < 9 AS is_bad"),
+        queries.URL_RULES,
+        id_col="doc_id",
+        url_col="source",
     ),
     "bpe": lambda docs: decode_ids(encode_texts(docs, BYTE_JSON), BYTE_JSON),
     "quality_rules": apply_quality_rules,
@@ -34,7 +38,7 @@ OPERATORS = {
     "classifier": lambda docs: queries.classify_quality(docs, docs.selectExpr("doc_id", "int(n_chars > 9) AS quality")),
     "jaccard_join": jaccard_components,
 }
-WORKING_NAMES = "row row_number id block salt found covered doc size label slots reputation asked_salt others a.b".split()
+WORKING_NAMES = "row row_number id block salt found covered doc size label slots reputation asked_salt a.b".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -53,7 +57,9 @@ def test_ids_and_texts_may_have_other_names_and_types(spark):
     docs = spark.createDataFrame([("b", "x\ny\nz"), ("a", "x\ny\nz"), ("c", "own")], "key string, body string")
     columns = {"id_col": "key", "text_col": "body"}
     assert_rows(dedup_lines(docs, **columns).select("key", "body"), [("a", "x\ny\nz"), ("b", ""), ("c", "own")])
-    assert_rows(remove_repeated_substrings(docs, 2, **columns).select("key", "body"), [("a", ""), ("b", ""), ("c", "own")])
+    assert_rows(
+        remove_repeated_substrings(docs, 2, **columns).select("key", "body"), [("a", ""), ("b", ""), ("c", "own")]
+    )
     assert_rows(jaccard_components(docs, **columns).select("key", "component_id"), [("a", "a"), ("b", "a"), ("c", "c")])
 
 

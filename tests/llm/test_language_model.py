@@ -76,7 +76,9 @@ def test_a_coded_sequence_is_compact():
 def test_a_level_finds_labels_only_below_their_own_parent(nodes):
     nodes, questions = sorted(nodes), [(parent, label) for parent in range(-1, 6) for label in range(25)]
     level = Level(*encode_level(*np.array(nodes, np.int64).reshape(-1, 2).T, 6))
-    assert level.find(*np.array(questions).T).tolist() == [nodes.index(each) if each in nodes else -1 for each in questions]
+    assert level.find(*np.array(questions).T).tolist() == [
+        nodes.index(each) if each in nodes else -1 for each in questions
+    ]
 
 
 def test_saved_arrays_are_mapped_and_not_read(tmp_path):
@@ -98,14 +100,15 @@ def test_scores_are_kneser_ney_probabilities_up_to_quantisation(spark):
 @pytest.mark.parametrize("training, shard_tokens", [(odd_rows()[3:], 4000), (odd_rows()[:2], 1), ([], 4000)])
 def test_counts_are_exact_even_where_common_words_are_sliced(spark, training, shard_tokens):
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    result = LanguageModel.fit(frame(spark, training), shard_tokens=shard_tokens).score(frame(spark, odd_rows())).collect()
+    model = LanguageModel.fit(frame(spark, training), shard_tokens=shard_tokens)
+    result, add_one_total = model.score(frame(spark, odd_rows())).collect(), counts.total() + len(counts) + 1
     expected = [
         (
             doc_id,
             len(tokens),
             sum(token in counts for token in tokens),
             counts.total(),
-            sum(math.log10((counts[token] + 1)) for token in tokens) - len(tokens) * math.log10(counts.total() + len(counts) + 1),
+            sum(math.log10((counts[token] + 1) / add_one_total) for token in tokens),
         )
         for doc_id, tokens in ((doc_id, tokens_of(text)) for doc_id, text in odd_rows())
     ]

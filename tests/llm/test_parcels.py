@@ -30,7 +30,8 @@ def test_relays_change_no_result(spark, monkeypatch):
     def results():
         docs = frame(spark, odd_rows())
         scored = LanguageModel.fit(docs, shard_tokens=4000).score(docs)
-        return scored.select("doc_id", "score").collect() + remove_repeated_substrings(docs, block_bytes=30_000).collect()
+        cut = remove_repeated_substrings(docs, block_bytes=30_000)
+        return scored.select("doc_id", "score").collect() + cut.collect()
 
     direct = results()
     monkeypatch.setattr(parcels, "FAN_OUT", 3)

@@ -28,7 +28,9 @@ def write_inputs(spark, folder, docs, labels):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts = CLEAN | JUNK | PLANTED
-    docs = frame(spark, texts.items()).withColumns({name: F.lit("extra") for name in ("score", "n_links", "others", "a.b")})
+    docs = frame(spark, texts.items()).withColumns(
+        {name: F.lit("extra") for name in ("score", "n_links", "others", "a.b")}
+    )
     folder = write_inputs(spark, tmp_path, docs, [(at, int(at in CLEAN)) for at in CLEAN | JUNK if at % 5])
     changes = [
         dict.fromkeys(JUNK),

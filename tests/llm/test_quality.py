@@ -102,13 +102,19 @@ def test_the_prior_is_recovered_from_beta_binomial_counts(spark):
 
 
 def test_spam_is_told_by_whole_words_or_symbols(spark):
-    cases = [("<p>Best CASINO</p>", True), ("buy$$$ now", True), ("roads and alphabets", False), ("", False), (None, None)]
-    assert_rows(spark.createDataFrame(cases, "html string, bad boolean").select("html", looks_like_spam(F.col("html"))), cases)
+    cases = [
+        ("<p>Best CASINO</p>", True), ("buy$$$ now", True), ("roads and alphabets", False), ("", False), (None, None)
+    ]
+    assert_rows(
+        spark.createDataFrame(cases, "html string, bad boolean").select("html", looks_like_spam(F.col("html"))), cases
+    )
 
 
 def test_statistics_match_counting_by_hand(spark):
     draw = random.Random(0)
-    rows = odd_rows() + [(100 + at, "".join(draw.choices(["a ", "b ", "é#", "\n", "\n", "|\r"], k=at))) for at in range(80)]
+    rows = odd_rows() + [
+        (100 + at, "".join(draw.choices(["a ", "b ", "é#", "\n", "\n", "|\r"], k=at))) for at in range(80)
+    ]
     result = apply_quality_rules(frame(spark, rows)).select("doc_id", *STATISTICS)
     assert_rows(result, [(doc_id, *statistics_by_brute_force(text)) for doc_id, text in rows])
 
@@ -119,7 +125,9 @@ def test_a_value_equal_to_its_limit_passes(spark):
 
     texts = [text(50), text(49), text(25, 25), text(25, 26), text(50, symbols=10), text(50, symbols=11)]
     docs = frame(spark, enumerate(texts)).withColumn("source", F.lit(None).cast("string"))
-    expected = [(0, False, True), (1, True, False), (2, False, True), (3, True, False), (4, False, True), (5, False, False)]
+    expected = [
+        (0, False, True), (1, True, False), (2, False, True), (3, True, False), (4, False, True), (5, False, False)
+    ]
     assert_rows(apply_quality_rules(docs).select("doc_id", "base_failed", "kept"), expected)
 
 
@@ -136,12 +144,16 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     model = QualityClassifier(draw.normal(0, 0.2, 30), draw.normal(0, 0.2, (3, 30)))
     slots, values = draw.permutation(30)[:12], draw.normal(size=12)
     pairs = combinations(zip(slots, values), 2)
-    logit = model.weights[slots] @ values + sum(model.factors[:, a] @ model.factors[:, b] * x * y for (a, x), (b, y) in pairs)
+    logit = model.weights[slots] @ values + sum(
+        model.factors[:, a] @ model.factors[:, b] * x * y for (a, x), (b, y) in pairs
+    )
     assert model.forward(np.array([12]), slots, values)[0] == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
 def test_interactions_learn_what_no_linear_model_can(spark, tmp_path):
-    rows = [(at, ("alpha", "omega")[at % 2], ("forum", "shop")[at // 2 % 2], int(at % 4 in (0, 3))) for at in range(200)]
+    rows = [
+        (at, ("alpha", "omega")[at % 2], ("forum", "shop")[at // 2 % 2], int(at % 4 in (0, 3))) for at in range(200)
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kind string, quality int")
     QualityClassifier.fit(docs, docs, metadata=["kind"], max_rows=100).save(spark, str(tmp_path / "model"))
     scored = QualityClassifier.load(spark, str(tmp_path / "model")).score(docs)
@@ -150,15 +162,20 @@ def test_interactions_learn_what_no_linear_model_can(spark, tmp_path):
 
 def test_every_odd_document_gets_a_score(spark):
     docs = frame(spark, odd_rows())
-    labels = spark.createDataFrame([(0, 0), (5, 1), (5, 1), (6, None), (None, 1), (7, 1), (9, 0), (99, 0)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [(0, 0), (5, 1), (5, 1), (6, None), (None, 1), (7, 1), (9, 0), (99, 0)], "doc_id long, quality int"
+    )
     result = QualityClassifier.fit(docs, labels).score(docs).collect()
     scores = {row.text: row.score for row in result}
     assert len(result) == len(odd_rows()) and all(0 <= row.score == scores[row.text] <= 1 for row in result)
     assert scores[None] == scores[""]
-    assert_rows(QualityClassifier.fit(docs, labels.limit(0)).score(docs).select("score", "predicted").distinct(), [(0.5, 1)])
+    assert_rows(
+        QualityClassifier.fit(docs, labels.limit(0)).score(docs).select("score", "predicted").distinct(), [(0.5, 1)]
+    )
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    judged = quality_scores(spark, sample_dir).where("held_out").join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    judged = quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     recalls = dict(judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect())
     assert recalls[0] >= 0.8 and recalls[1] >= 0.97

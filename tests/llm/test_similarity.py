@@ -40,14 +40,22 @@ def signatures(text, chain=2, distance=1):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     heads = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
     return {
-        (words[at], *[word for word in words[at + 1 : at + 40] if word not in ANCHORS][distance - 1 :: distance][:chain])
+        (
+            words[at],
+            *[word for word in words[at + 1 : at + 40] if word not in ANCHORS][distance - 1 :: distance][:chain],
+        )
         for at in heads
     }
 
 
 @pytest.mark.parametrize(
     "rows, width, threshold, tile_entries",
-    [(odd_rows(), 3, 0.9, 1 << 18), (near_copies(), 3, 0.9, 1500), (near_copies(), 5, 0.8, 1 << 18), (near_copies(), 2, 1, 400)],
+    [
+        (odd_rows(), 3, 0.9, 1 << 18),
+        (near_copies(), 3, 0.9, 1500),
+        (near_copies(), 5, 0.8, 1 << 18),
+        (near_copies(), 2, 1, 400),
+    ],
 )
 @pytest.mark.parametrize("count_links", [False, True])
 def test_the_join_finds_every_link(spark, rows, width, threshold, tile_entries, count_links):
@@ -95,7 +103,8 @@ def test_components_follow_long_chains_and_hubs(spark, either_lookup):
 def test_signatures_are_chains_of_content_words(spark, chain, distance):
     base = prose(1, 90)
     texts = [base, edited(base, 1, 9), base.upper(), "the the of", "x y z w x y", "of x the a y z to w", "!?", "", None]
-    result = fingerprint_documents(frame(spark, enumerate(texts)), chain=chain, distance=distance).orderBy("doc_id").collect()
+    docs = frame(spark, enumerate(texts))
+    result = fingerprint_documents(docs, chain=chain, distance=distance).orderBy("doc_id").collect()
     found, expected = [set(row.signatures) for row in result], [signatures(text, chain, distance) for text in texts]
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
     assert result[0].fingerprint == result[2].fingerprint != result[1].fingerprint
@@ -103,7 +112,13 @@ def test_signatures_are_chains_of_content_words(spark, chain, distance):
 
 
 def test_only_sets_of_distant_lengths_are_pruned(spark):
-    cases = [([1, 2, 3], [2, 3, 4], 0.5), ([1], list(range(10)), 0.0), ([1, 2], [1, 2, 3, 4], 0.5), ([], [], 1.0), ([], [1], 0.0)]
+    cases = [
+        ([1, 2, 3], [2, 3, 4], 0.5),
+        ([1], list(range(10)), 0.0),
+        ([1, 2], [1, 2, 3, 4], 0.5),
+        ([], [], 1.0),
+        ([], [1], 0.0),
+    ]
     pairs = spark.createDataFrame(cases, "a array<long>, b array<long>, expected double")
     assert_rows(pairs.select("a", "b", pruned_jaccard(F.col("a"), F.col("b"), 0.5)), cases)
 

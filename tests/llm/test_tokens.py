@@ -19,9 +19,11 @@ from tests.llm.corpora import frame, odd_rows, prose
 from tests.support import assert_rows
 
 BYTE_JSON, WORD_JSON = read_tokenizer(BYTE_TOKENIZER), read_tokenizer(PACKING_TOKENIZER)
-BYTE_LIBRARY, WORD_LIBRARY, BYTE_PAIRS = Tokenizer.from_str(BYTE_JSON), Tokenizer.from_str(WORD_JSON), BytePairs(BYTE_JSON)
+BYTE_LIBRARY, WORD_LIBRARY = Tokenizer.from_str(BYTE_JSON), Tokenizer.from_str(WORD_JSON)
+BYTE_PAIRS = BytePairs(BYTE_JSON)
 
-AWKWARD = [*" \n\t\r.,'!sA1é́  　\x85\x1c\0😀Σİ࢏", " ", " the", "'ll", "<|endoftext|>", "<|startoftext|>"]
+AWKWARD = [*" \n\t\r.,'!sA1é\u0301\xa0\u2028\u3000\x85\x1c\0😀Σİ\u088f"]
+AWKWARD += [" ", " the", "'ll", "<|endoftext|>", "<|startoftext|>"]
 
 
 def ids_of(library, text):
@@ -39,7 +41,9 @@ def test_any_text_is_encoded_as_the_library_does(texts):
 @pytest.mark.parametrize("length", [127, 128, 129, 5000])
 def test_long_words_merge_like_short_ones(length):
     texts = ["a" * length, " " * length, "=" * length, "".join(random.Random(0).choices("theand", k=length))]
-    assert ChunkEncoder(BYTE_PAIRS.encode)(pa.array(texts)).to_pylist() == [ids_of(BYTE_LIBRARY, text) for text in texts]
+    assert ChunkEncoder(BYTE_PAIRS.encode)(pa.array(texts)).to_pylist() == [
+        ids_of(BYTE_LIBRARY, text) for text in texts
+    ]
 
 
 def test_forgetting_chunks_changes_nothing(monkeypatch):
@@ -56,7 +60,8 @@ def test_odd_documents_make_the_round_trip(spark):
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark):
-    lists = [[random.Random(seed + at).randrange(300) for at in range(9)] for seed in range(40)] + [[50256, 99999, 64], []]
+    lists = [[random.Random(seed + at).randrange(300) for at in range(9)] for seed in range(40)]
+    lists += [[50256, 99999, 64], []]
     ids = spark.createDataFrame([(each,) for each in [*lists, None, [None, -1, 64]]], "ids array<int>")
     expected = [BYTE_LIBRARY.decode(each, skip_special_tokens=False) for each in lists] + ["", "a"]
     assert [row.text for row in decode_ids(ids, BYTE_JSON).collect()] == expected
