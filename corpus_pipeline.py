@@ -39,7 +39,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are linked by a similarity of 0.8 or more."""
-    return _keeping_columns(docs, lambda own: jaccard_components(own, width=5, threshold=0.8).where("is_representative"))
+    return _keeping_columns(
+        docs, lambda own: jaccard_components(own, width=5, threshold=0.8).where("is_representative")
+    )
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
