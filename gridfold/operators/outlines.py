@@ -40,7 +40,7 @@ _SOLID_POLYGONS = "filter(around, (r, i) -> r.ring = 1 AND NOT get(around, i + 1
 
 
 def outline_findings(outlines: DataFrame) -> DataFrame:
-    """One row per ``problem`` of each numbered ``outline``, with its ``polygon``, ``ring`` and ``other_polygon`` from 1.
+    """One row per ``problem`` of each numbered ``outline``; ``polygon``, ``ring`` and ``other_polygon`` count from 1.
 
     An outline or polygon may be ``empty``. A ring has the first that applies of ``bad_point``, ``degenerate``, ``open``
     and ``self_crossing``. Polygons with only sound rings are then searched for a ``stray_hole`` and an ``overlap``.
@@ -86,7 +86,7 @@ def _checked_rings(polygons: DataFrame) -> DataFrame:
 
 def _edges(rings: DataFrame) -> DataFrame:
     """The edges from ``a`` to ``b``, with a point of their outline as ``origin`` and its mean edge as ``side``."""
-    edges = F.expr("transform(slice(corners, 2, size(corners)), (b, i) -> struct(i AS number, corners[i] AS a, b AS b))")
+    edges = F.expr("transform(slice(corners, 2, size(corners)), (p, i) -> struct(i number, corners[i] a, p b))")
     length = F.aggregate(edges, F.lit(0.0), lambda total, edge: total + _reach(edge["a"], edge["b"]))
     scales = rings.groupBy("outline").agg(
         (F.sum(length) / F.sum(F.size("corners") - 1)).alias("side"),
@@ -107,7 +107,8 @@ def _meetings(edges: DataFrame) -> DataFrame:
     pieces = F.ceil(_reach(a, b) / side)
 
     def squares(axis: str) -> Column:
-        ends = [(a[axis] - F.col("origin")[axis] + (b[axis] - a[axis]) * at / pieces) / side for at in (piece - 1, piece)]
+        start = a[axis] - F.col("origin")[axis]
+        ends = [(start + (b[axis] - a[axis]) * at / pieces) / side for at in (piece - 1, piece)]
         return each_index(F.floor(F.least(*ends) - _MARGIN), F.floor(F.greatest(*ends) + _MARGIN))
 
     listed = (
@@ -124,7 +125,8 @@ def _meetings(edges: DataFrame) -> DataFrame:
         for axis in "xy"
     )
     turns = F.array(_turn(a, b, c), _turn(a, b, d), _turn(c, d, a), _turn(c, d, b))
-    near = pairs.where(F.expr("own < other") & (shared_x >= 0) & (shared_y >= 0)).withColumn("turns", computed_once(turns))
+    boxes_touch = (shared_x >= 0) & (shared_y >= 0)
+    near = pairs.where(F.expr("own < other") & boxes_touch).withColumn("turns", computed_once(turns))
     to_c, to_d, to_a, to_b = (F.col("turns")[at] for at in range(4))
     sides = F.greatest(F.signum(to_c) * F.signum(to_d), F.signum(to_a) * F.signum(to_b))
     doubles_back = (to_c == 0) & (to_d == 0) & (shared_x + shared_y > 0)
@@ -164,11 +166,12 @@ def _ring_sets(edges: DataFrame, crossings: DataFrame) -> DataFrame:
     (x1, y1), (x2, y2) = ([F.col(end)[axis] - F.col("origin")[axis] for axis in "xy"] for end in ("south", "north"))
     height = F.expr("((y - origin.y) + (next_y - origin.y)) / 2")
     x = F.when(x1 == x2, x1).otherwise((x1 * y2 - x2 * y1) / (y2 - y1) + (x2 - x1) / (y2 - y1) * height)
+    crossing = F.struct(x.alias("x"), F.struct("polygon", "ring").alias("of"))
     return (
         rising.withColumn("line", each_index(F.col("south_line"), F.col("north_line") - 1))
         .join(heights.where("is_worth"), ["outline", "line"])
         .groupBy("outline", "line")
-        .agg(F.sort_array(F.collect_list(F.struct(x.alias("x"), F.struct("polygon", "ring").alias("of")))).alias("crossings"))
+        .agg(F.sort_array(F.collect_list(crossing)).alias("crossings"))
         .select("outline", F.explode(F.expr(_RING_SETS)).alias("around"))
         .distinct()
     )

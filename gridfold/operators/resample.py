@@ -28,7 +28,8 @@ def at_extraction_resolution(collection: Collection, grids: DataFrame) -> Collec
     sources, parts = grids_used_by(grids, collection.scenes), []
     for name in sorted(set(targets.values())):
         own, target = with_grid(masked.where(target_id == name), sources), target_grid(grids, name)
-        finer, others = (own.where((F.col("grid.dx") < target.dx) == is_finer).drop("grid") for is_finer in (True, False))
+        is_finer = F.col("grid.dx") < target.dx
+        finer, others = own.where(is_finer).drop("grid"), own.where(~is_finer).drop("grid")
         gathered = to_containing_cells(finer, sources, target)
         parts.append(gathered.groupBy(*pixel).agg(*(F.avg(band).alias(band) for band in bands)))
         parts.append(to_contained_cells(others, sources, target).select(*pixel, *bands))

@@ -40,7 +40,7 @@ _STREAM_SLICES = 8
 
 
 class _Strips(NamedTuple):
-    """The box around the spans ``on_grid``, cut into strips of ``2 ** shift`` cells that are numbered from ``first``."""
+    """The box around the spans ``on_grid``, cut into strips of ``2 ** shift`` cells, numbered from ``first``."""
 
     on_grid: Column
     min_cx: int

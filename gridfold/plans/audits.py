@@ -65,7 +65,8 @@ def stored_zone_relabel(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     zones, *stored = read_tables(spark, data_dir, "zones", *(family.input_table for family in FAMILIES))
     outputs = Outputs(spark, out_dir)
-    future, historical = run_together(spark, *(partial(_relabel, outputs, zones, *pair) for pair in zip(FAMILIES, stored)))
+    repairs = (partial(_relabel, outputs, zones, *pair) for pair in zip(FAMILIES, stored))
+    future, historical = run_together(spark, *repairs)
     return future.unionByName(historical, allowMissingColumns=True)
 
 
@@ -102,11 +103,12 @@ def _relabel(outputs: Outputs, zones: DataFrame, family: Family, stored: DataFra
     has_changed = F.col("change").isin("renamed", "rekeyed")
     labels = {name: F.when(has_changed, F.col(f"zone_{name}")).otherwise(F.col(name)) for name in ("id", "name")}
     rows = matched.join(contested, new_key, "left").withColumn("change", F.expr(change)).withColumns(labels)
+    refused = rows.where("change = 'refused'")
     run_together(
         outputs.spark,
         lambda: tables.relabel(rows, has_changed),
         lambda: outputs.report(f"{family.name}_unknown_zones", matched.where("zone_id IS NULL").groupBy(*ZONE).count()),
-        lambda: outputs.report(f"{family.name}_unrepaired_rows", rows.where("change = 'refused'").select(*family.columns)),
+        lambda: outputs.report(f"{family.name}_unrepaired_rows", refused.select(*family.columns)),
     )
     return rows.select(F.lit(family.name).alias("family"), *family.columns, "change")
 

@@ -54,10 +54,12 @@ def satellite_extract(
 def native_grid_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce images to zonal means on the grids they were published on, and write them as CSV.
 
-    The zones are moved into each grid's coordinate system, so no pixel is resampled. Images whose grid is unknown or has
-    an unsupported system are reported.
+    The zones are moved into each grid's coordinate system, so no pixel is resampled. Images whose grid is unknown or
+    has an unsupported system are reported.
     """
-    pixels, scenes, grids, zones = read_tables(spark, data_dir, "native_pixels", "native_scenes", "native_grids", "zones")
+    pixels, scenes, grids, zones = read_tables(
+        spark, data_dir, "native_pixels", "native_scenes", "native_grids", "zones"
+    )
     reason = F.when(F.isnull("crs"), "unknown_grid").when(~has_supported_crs(), "unsupported_crs")
     placed, unplaced = Verdicts.by(scenes.join(grids.select("grid_id", "crs"), "grid_id", "left"), reason)
     outputs = Outputs(spark, out_dir)

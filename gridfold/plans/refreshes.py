@@ -66,10 +66,10 @@ def zone_type_onboarding(
         weather, satellite = run_together(
             spark, lambda: materialize(zonal_weather(DailyWeather(weather_cells), grids, zones)), satellite_months
         )
-        offered = weather.withColumn("is_weather", F.lit(True)).unionByName(satellite.withColumn("is_weather", F.lit(False)))
+        offered = weather.selectExpr("*", "true AS is_weather").union(satellite.selectExpr(*weather.columns, "false"))
         accepted = screened(HISTORICAL, offered)
         load_through_csv(HISTORICAL, accepted.where("is_weather"))
-        outputs.load(f"{zone_type}_satellite", outputs.series(HISTORICAL), accepted.where("NOT is_weather").drop("is_weather"))
+        outputs.load(f"{zone_type}_satellite", outputs.series(HISTORICAL), accepted.where("NOT is_weather"))
 
     run_together(spark, fill_future, fill_historical)
     future, historical = (

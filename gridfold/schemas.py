@@ -76,7 +76,9 @@ INPUT_TABLES = {
     ),
     "native_grids": _GRIDS,
     "native_scenes": "scene_id bigint, product string, ts timestamp_ntz, grid_id string",
-    "native_pixels": "scene_id bigint, cx int, cy int, qa int, et double, pet double, gpp double, ndvi double, evi double",
+    "native_pixels": (
+        "scene_id bigint, cx int, cy int, qa int, et double, pet double, gpp double, ndvi double, evi double"
+    ),
     "observations": (
         "file_name string, date string, id string, name string, variable string, value double, "
         "received_at timestamp_ntz"

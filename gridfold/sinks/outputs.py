@@ -53,7 +53,8 @@ class Outputs:
 
         They replace the datasets of ``zone_types``, or all. NaN and empty labels become empty fields.
         """
-        dataset, chosen = F.concat("zone_type", F.lit(family.csv_suffix)), [name + family.csv_suffix for name in zone_types]
+        dataset = F.concat("zone_type", F.lit(family.csv_suffix))
+        chosen = [name + family.csv_suffix for name in zone_types]
         blanks = {label: F.nullif(label, F.lit("")) for label in family.labels} | {"value": nan_to_null("value")}
         return self.csv(family.name).replace(
             rows.withColumns(blanks), dataset, family.csv_columns, lambda name: _is_among(name, chosen)

@@ -68,7 +68,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 def _in_ranges(files: DataFrame) -> DataFrame:
-    """Give files their ``content``, loose ones in many rows of whole lines, each with the number of ``lines_before`` it.
+    """Give files their ``content``, loose ones in many rows of whole lines, each with its ``lines_before``.
 
     Every range is read by a task of its own, and all but a file's last are read once more to count their lines.
     """

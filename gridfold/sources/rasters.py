@@ -100,7 +100,9 @@ def _read_rasters(files: DataFrame, rows_of: Callable[[Raster, int, int], Iterat
         loose = loose.repartition(bucket_count(files.sparkSession), "path", "share")
         files = loose.unionByName(files.where("root IS NULL").withColumns({"shares": F.lit(1), "share": F.lit(0)}))
 
-    def file_rows(path: str, content: bytes, root: str | None = None, share: int = 0, shares: int = 1) -> Iterator[dict]:
+    def file_rows(
+        path: str, content: bytes, root: str | None = None, share: int = 0, shares: int = 1
+    ) -> Iterator[dict]:
         try:
             raster = open_raster(FileBytes(root, path) if root else content)
             yield from ({"path": path, "status": "ok", **row} for row in rows_of(raster, share, shares))

@@ -65,7 +65,8 @@ def stream_observation_upsert(spark: SparkSession, data_dir: str, out_dir: str |
         best = observations.groupBy(*key).agg(F.max(F.struct("received_at", "value", "name")).alias("winner"))
         return best.select(*key, "winner.name", "winner.value", "winner.received_at")
 
-    return _fold_observations(Outputs(spark, out_dir), data_dir, "current_observations", dated, winners, "id", "variable")
+    outputs = Outputs(spark, out_dir)
+    return _fold_observations(outputs, data_dir, "current_observations", dated, winners, "id", "variable")
 
 
 def _fold_observations(

@@ -22,7 +22,7 @@ from gridfold.streaming.revision import DailyWaterBalance, MonthlyWeather
 DRY_BELOW_MM = 1.0
 LATE_AFTER_DAYS = 7
 
-# The table of dry spells is cut into squares of so many cells a side, so that a regional delivery rewrites little of it.
+# The table of dry spells is cut into squares of so many cells a side, so that a regional delivery rewrites little.
 REGION_CELLS = 128
 
 # A cell's days are bits in words: bit b of word n stands for the day 64 n + b, counted from 1970.

@@ -83,9 +83,15 @@ def test_scenes_to_monthly_stores_reports_and_resumes(spark, run, out_dir):
 def test_only_the_named_quality_bits_mask_a_pixel(run):
     words = [0, 1, 2, 4, 8, 16, 32, None]
     pixels = [{"qa": qa, "et": 1, "pet": NAN, "ndvi": 2} for qa in words]
-    masked = run("quality_mask", **images(("mod16", june(1), pixels), ("myd13", june(1), pixels), ("cover", june(1), pixels)))
-    expected = [(0, cx, qa in (0, 2, 4, 32), 1.0 if qa in (0, 2, 4, 32) else None, None, None) for cx, qa in enumerate(words)]
-    expected += [(1, cx, qa not in (1, 2, None), None, None, None if qa in (1, 2, None) else 2.0) for cx, qa in enumerate(words)]
+    masked = run(
+        "quality_mask", **images(("mod16", june(1), pixels), ("myd13", june(1), pixels), ("cover", june(1), pixels))
+    )
+    expected = [
+        (0, cx, qa in (0, 2, 4, 32), 1.0 if qa in (0, 2, 4, 32) else None, None, None) for cx, qa in enumerate(words)
+    ]
+    expected += [
+        (1, cx, qa not in (1, 2, None), None, None, None if qa in (1, 2, None) else 2.0) for cx, qa in enumerate(words)
+    ]
     assert_rows(masked.select("scene_id", "cx", "kept", "et", "pet", "ndvi"), expected)
 
 
@@ -101,7 +107,9 @@ def test_quality_codes_are_counted_and_masked_bands_stay_as_rows(run):
 def test_a_centre_on_a_border_is_resampled_to_the_east(run):
     coarser = run("resample_coarser", **images(("cover", june(1), [{"tre": NAN}, {"tre": 2}, {"tre": 4}, {"tre": 99}])))
     assert_rows(coarser.where("variable = 'TRE'").select("cx", "pixels", "value"), [(0, 0, None), (1, 2, 3.0)])
-    finer = run("resample_finer", "g", **images(("myd13", june(1), [{"ndvi": 1, "qa": 2}, {"ndvi": 7}]), grid_id="coarse"))
+    finer = run(
+        "resample_finer", "g", **images(("myd13", june(1), [{"ndvi": 1, "qa": 2}, {"ndvi": 7}]), grid_id="coarse")
+    )
     assert_rows(finer.select("cx", "ndvi"), [(0, None), (1, 7.0), (2, 7.0)])
 
 
@@ -117,7 +125,9 @@ def test_the_greenest_look_wins_then_the_earliest_then_the_first_sensor(run):
 
 def test_cover_changes_from_ten_points_on(run):
     years = {2019: (20, 20), 2020: (10, 29.5), 2021: (20, NAN)}
-    tables = images(*(("cover", datetime(year, 1, 1), [{"tre": tre} for tre in cover]) for year, cover in years.items()))
+    tables = images(
+        *(("cover", datetime(year, 1, 1), [{"tre": tre} for tre in cover]) for year, cover in years.items())
+    )
     expected = [(1, 0, "TRE", 2, 20.0, 19.75, 1, 0), (2, 1, "TRE", 1, 10.0, 20.0, 0, 1)]
     assert_rows(run("cover_change", **tables).drop("zone_type", "id"), expected)
 
@@ -125,7 +135,9 @@ def test_cover_changes_from_ten_points_on(run):
 def test_a_cell_counts_once_in_a_pool_and_shared_borders_are_no_overlap(run):
     zones = [ZONE, ("county", "0", "n", [[box(1, 0, 2.5, 1)]]), ("county", "2", "N", [[box(2.5, 0, 3, 1)]])]
     tables = {"zones": [*zones, ("huc", "3", None, ZONE[3])], "weather_cells": readings("pr", (1, 1, 4, 10, None))}
-    assert_rows(run("historical_by_name", **tables).select("name", "ids", "value"), [("n", ["0", "1"], 2.5), ("N", ["2"], 10.0)])
+    assert_rows(
+        run("historical_by_name", **tables).select("name", "ids", "value"), [("n", ["0", "1"], 2.5), ("N", ["2"], 10.0)]
+    )
     problems = run("county_tiling_check", **tables).select("cx", "problem", "county_ids")
     assert_rows(problems, [(1, "overlap", ["0", "1"]), (3, "gap", [])])
     counts = run("zone_cell_counts", **tables).where("id = '0'").select("grid_id", "held_cells", "covered_cells")
@@ -162,7 +174,9 @@ def test_keys_clash_whatever_the_name_but_never_with_a_null(run):
 
 def test_observations_are_cleaned_up_to_the_cutoff(run):
     bands = [("2020-12-31T23:00:00", "mean"), ("2021-01-01", "mean"), ("2020-02-30", "ET"), ("2020-01-01", "LTR")]
-    cleaned = run("clean_observations", observations=[("tribe_x.csv", day, "1", "n", band, 20, ARRIVAL) for day, band in bands])
+    cleaned = run(
+        "clean_observations", observations=[("tribe_x.csv", day, "1", "n", band, 20, ARRIVAL) for day, band in bands]
+    )
     assert_rows(cleaned, [("tribes", "x", "n", "1", "gpp", date(2020, 12, 31), 0.002)])
 
 
@@ -170,9 +184,13 @@ def test_members_clash_only_where_several_have_a_value(run):
     days = [date(2058, 1, 15), date(2058, 2, 15)]
     tables = {
         "projection_files": [(number, f"M_s_{member}_pr.nc", "g", days) for number, member in enumerate(["r2", "r10"])],
-        "projection_cells": [(0, 1, 0, 0, 1.0004), (1, 1, 0, 0, 2), (0, 2, 0, 0, 3), (1, 2, 0, 0, NAN), (1, 3, 0, 0, 9)],
+        "projection_cells": [
+            (0, 1, 0, 0, 1.0004), (1, 1, 0, 0, 2), (0, 2, 0, 0, 3), (1, 2, 0, 0, NAN), (1, 3, 0, 0, 9)
+        ],
     }
-    assert_rows(run("projection_member_clashes", **tables), [("county", "1", "M", "s", "pr", days[0], ["r10", "r2"], 1.0, 2.0)])
+    assert_rows(
+        run("projection_member_clashes", **tables), [("county", "1", "M", "s", "pr", days[0], ["r10", "r2"], 1.0, 2.0)]
+    )
     dated = [("r2", days[0], 1.0004), ("r10", days[0], 2.0), ("r2", days[1], 3.0), ("r10", days[1], None)]
     assert_rows(run("layer_dates", **tables).select("member", "date", "value"), dated)
 
@@ -181,7 +199,9 @@ def test_periods_include_their_first_and_last_years(run):
     rows = future("A", "pr", {(2014, 12, 31): 99, (2015, 1, 1): 1, (2034, 12, 31): 3, (2035, 1, 1): 99})
     rows += future("A", "pr", {(2039, 12, 31): 99, (2040, 1, 1): 5, (2069, 12, 31): 7, (2070, 1, 1): 99})
     rows += future("B", "pr", {(2020, 2, 1): 4, (2050, 2, 1): 4 + 1e-10}) + future("C", "pr", {(2020, 2, 1): 50})
-    assert_rows(run("projected_change", stored_future=rows), [("county", "1", "s", "pr", "DJF", 2, 3.0, 2.0, 0.0, 4.0, 1)])
+    assert_rows(
+        run("projected_change", stored_future=rows), [("county", "1", "s", "pr", "DJF", 2, 3.0, 2.0, 0.0, 4.0, 1)]
+    )
 
 
 def test_amounts_are_corrected_by_a_factor_and_temperatures_by_a_shift(run):
@@ -201,12 +221,18 @@ def test_models_weigh_alike_in_the_ensemble(run):
 
 def test_a_missing_value_is_a_gap_but_a_yearly_series_has_none(run):
     months = {(2019, 10): None, (2019, 11): 1, (2019, 12): NAN, (2020, 2): 1, (2020, 3): 1}
-    gaps = run("stored_series_gaps", stored_historical=history("pr", months) + history("tre", months) + history("xnpp", months))
+    gaps = run(
+        "stored_series_gaps", stored_historical=history("pr", months) + history("tre", months) + history("xnpp", months)
+    )
     assert_rows(gaps, [("county", "1", "pr", date(2019, 12, 1), date(2020, 1, 1), 2)])
 
 
 def test_stored_zones_are_reconciled_by_exact_id_and_name(run):
-    rows = [row for zone in [("1", "n"), ("1", "n "), ("1", None), ("01", "x"), (None, "n")] for row in history("pr", {(2020, 1): 1}, *zone)]
+    rows = [
+        row
+        for zone in [("1", "n"), ("1", "n "), ("1", None), ("01", "x"), (None, "n")]
+        for row in history("pr", {(2020, 1): 1}, *zone)
+    ]
     audit = run("stored_zone_audit", stored_historical=rows, stored_future=[]).drop("zone_type")
     historical = [("historical", "1", "outdated_name", 3, 2), ("historical", "01", "unknown_zone", 1, 0)]
     assert_rows(audit, [*historical, ("future", "1", "not_loaded", 0, 0)])
@@ -216,7 +242,9 @@ def test_normals_cover_thirty_years_and_ties_share_a_rank(run):
     rows = 2 * history("pr", {(1990, 1): 9, (1991, 1): 1, (2020, 1): 3, (2021, 1): 3, (2021, 2): 5})
     normals = run("climate_normals", stored_historical=rows).drop("zone_type", "id", "variable")
     assert_rows(normals, [(1, 2, 2.0, 2**0.5, 1.0, 3.0)])
-    anomalies = run("monthly_anomalies", stored_historical=rows).select("value", "anomaly", "years", "rank_high", "percentile")
+    anomalies = run("monthly_anomalies", stored_historical=rows).select(
+        "value", "anomaly", "years", "rank_high", "percentile"
+    )
     january = [(9.0, 7.0, 4, 1, 100.0), (1.0, -1.0, 4, 4, 25.0), *2 * [(3.0, 1.0, 4, 2, 75.0)]]
     assert_rows(anomalies, [*january, (5.0, None, 1, 1, 100.0)])
 
@@ -236,8 +264,9 @@ def test_a_drought_is_three_months_in_the_lowest_quarter(run):
 
 def test_trailing_balances_never_bridge_a_gap(run):
     months = [(2020, month) for month in range(1, 13)] + [(2021, 2)]
-    rows = history("pr", {month: month[1] + 1 for month in [*months, (2021, 1)]}) + history("etr", dict.fromkeys(months, 1))
-    balances = run("water_balance", stored_historical=rows).where("date >= '2020-11-01'").drop("zone_type", "id", "date")
+    rain = history("pr", {month: month[1] + 1 for month in [*months, (2021, 1)]})
+    balances = run("water_balance", stored_historical=rain + history("etr", dict.fromkeys(months, 1)))
+    balances = balances.where("date >= '2020-11-01'").drop("zone_type", "id", "date")
     assert_rows(balances, [(11.0, 30.0, None), (12.0, 33.0, 78.0), (2.0, None, None)])
 
 

@@ -25,8 +25,14 @@ CASES = [
     ([[ring((-170, -80), (170, 80 + STEP), (170 - 2 * STEP, 80))]], []),
     ([[SHELL, box(0, 0, 2, 2), box(2, 0, 4, 2)], [box(0, 0, 2, 2)], [box(9, 1, 12, 3)]], []),
     ([[ring((0, 0), (9, 3), (0, 3))], [ring((0, 0), (9, 0), (6, 2), (3, 1))]], []),
-    ([[SHELL, box(1, 1, 5, 5), box(2, 2, 3, 3), box(20, 20, 21, 21), box(8, 8, 9 + STEP, 9)]], [(1, n, None, "stray_hole") for n in (3, 4, 5)]),
-    ([[SHELL], [box(1, 1, 2, 2)], [SHELL[::-1]]], [(1, None, 2, "overlap"), (1, None, 3, "overlap"), (2, None, 3, "overlap")]),
+    (
+        [[SHELL, box(1, 1, 5, 5), box(2, 2, 3, 3), box(20, 20, 21, 21), box(8, 8, 9 + STEP, 9)]],
+        [(1, n, None, "stray_hole") for n in (3, 4, 5)],
+    ),
+    (
+        [[SHELL], [box(1, 1, 2, 2)], [SHELL[::-1]]],
+        [(1, None, 2, "overlap"), (1, None, 3, "overlap"), (2, None, 3, "overlap")],
+    ),
     ([[ring((0, 0), (STEP, 0), (9, 9))], [ring((2, 0), (2 + STEP, 0), (0, 9))]], [(1, None, 2, "overlap")]),
     ([[SHELL, box(20, 20, 21, 21), []], [SHELL]], [(1, 3, None, "degenerate")]),
 ]
@@ -114,9 +120,13 @@ def test_findings_equal_those_of_exact_arithmetic(spark, sample_dir, tmp_path, s
         return ring(*((-110 + 12345 * STEP * x, 45 + 54321 * STEP * y) for x, y in corners))
 
     if source == "random":
-        outlines = [[[small_ring() for _ in range(draw.randint(1, 2))] for _ in range(draw.randint(1, 3))] for _ in range(400)]
+        outlines = [
+            [[small_ring() for _ in range(draw.randint(1, 2))] for _ in range(draw.randint(1, 3))] for _ in range(400)
+        ]
     else:
         outlines = [row["geometry"] for row in read_rows(sample_dir, "zone_drafts") if len(str(row["geometry"])) < 2500]
-    expected = [(number, *finding) for number, outline in enumerate(outlines) for finding in findings_by_brute_force(outline)]
+    expected = [
+        (number, *finding) for number, outline in enumerate(outlines) for finding in findings_by_brute_force(outline)
+    ]
     assert {"self_crossing", "stray_hole", "overlap"} <= {finding[-1] for finding in expected}
     assert_rows(audit(spark, tmp_path, outlines), expected)

@@ -58,7 +58,9 @@ def test_results_are_the_same_without_broadcasts(nothing_fits, odd_dir, job):
     assert_rows(JOBS[job](nothing_fits, odd_dir), duckdb_over(odd_dir).sql(statements()[job]).fetchall())
 
 
-@pytest.mark.parametrize("job", ["crop_to_zones", "resample_coarser", "resample_finer", "zone_cell_counts", "zone_clear_share"])
+@pytest.mark.parametrize(
+    "job", ["crop_to_zones", "resample_coarser", "resample_finer", "zone_cell_counts", "zone_clear_share"]
+)
 def test_results_are_the_same_with_grids_as_a_table(session, odd_dir, monkeypatch, job):
     monkeypatch.setattr(grids, "CONSTANT_GRIDS", 1)
     assert_rows(JOBS[job](session, odd_dir), duckdb_over(odd_dir).sql(statements()[job]).fetchall())
@@ -70,7 +72,9 @@ def test_three_hundred_grids_can_be_in_use(session, tmp_path):
         tmp_path,
         grids=[(name, x, y, 0.5, 0.5, 2, 2, "EPSG:4326") for name, (x, y) in corners.items()],
         zones=[("blm", "1", "n", [[box(2, 3, 12, 8)]])],
-        weather_cells=[("pr_1979.nc", "day=28854", name, 0, 0, x, datetime(2021, 1, 1)) for name, (x, _) in corners.items()],
+        weather_cells=[
+            ("pr_1979.nc", "day=28854", name, 0, 0, x, datetime(2021, 1, 1)) for name, (x, _) in corners.items()
+        ],
     )
     assert_rows(JOBS["historical_table"](session, data_dir), [("blm", "n", "1", "pr", date(1979, 1, 1), 6.5)])
     assert JOBS["crop_to_zones"](session, data_dir).count() == 50
