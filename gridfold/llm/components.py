@@ -10,9 +10,9 @@ from gridfold.runtime import materialize_observing
 def component_roots(edges: DataFrame) -> Lookup:
     """Look up the smallest node that each ``node`` can reach, as ``parent``. The smallest nodes have no entry.
 
-    ``edges`` leads from ``node`` to a smaller ``parent``. In each round every node takes its smallest neighbour as
+    ``edges`` leads from ``node`` to a smaller ``parent``. In each pass every node takes its smallest neighbour as
     its parent and skips to its grandparent, and all other edges move up to the parents of their ends (Liu and Tarjan,
-    2019). Chains halve in each round, and the rounds go on until only stars are left.
+    2019). Chains halve in each pass, and the passes go on until only stars are left.
     """
     node, other = F.col("node"), F.col("parent")
     own_parent, others_parent = F.col("own.parent"), F.coalesce("others.parent", other)

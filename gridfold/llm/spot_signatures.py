@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridfold.llm.components import component_roots
 from gridfold.llm.corpus import Corpus, let, stored
 from gridfold.llm.hot_keys import with_group_totals
+from gridfold.runtime import materialize
 
 # Articles, forms of "to be" and the commonest prepositions and conjunctions of English, German, French and Spanish.
 ANCHORS = (
@@ -91,19 +92,22 @@ def match_fingerprints(
 ) -> DataFrame:
     """Add ``class_id``: the first id that matches lead to, a match being a Jaccard similarity of ``threshold`` or more.
 
-    Matching documents share a bucket: a length partition and one of their rarest signatures. Each is first compared
-    with the first document of its buckets, which settles a crowd of copies in linear time. Only documents that then
-    still lie in different classes are compared with each other, so no match is lost. A null or wordless text matches
-    nothing.
+    Equal fingerprints are matched once. Matching ones share a bucket: a length partition and one of their rarest
+    signatures. Each is first compared with the first of its buckets, which settles a crowd of near copies in linear
+    time. Only those that then still lie in different classes are compared with each other, so no match is lost. A null
+    or wordless text matches nothing.
     """
     corpus = Corpus(docs, id_col, text_col)
-    sets = stored(corpus.select(signatures=spot_signatures(F.col(text_col), **chains)))
-    buckets = stored(_buckets(sets, threshold))
+    sets = stored(corpus.select(id=id_col, signatures=spot_signatures(F.col(text_col), **chains)))
+    digest = F.when(F.size("signatures") > 0, F.md5(fingerprint(F.col("signatures")))).otherwise(F.hex("row"))
+    digests = materialize(sets.select("row", "id", digest.alias("digest")))
+    copies = materialize(with_group_totals(digests, "digest", "row", original=(F.min, "row")))
+    buckets = stored(_buckets(sets.join(copies.where("row = original").hint("merge"), "row", "left_semi"), threshold))
 
     def matching(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("parent < node").distinct()
         for end in ("node", "parent"):
-            pairs = pairs.join(sets.toDF(end, f"{end}_set").hint("merge"), end)
+            pairs = pairs.join(sets.drop("id").toDF(end, f"{end}_set").hint("merge"), end)
         similarity = pruned_jaccard(F.col("node_set"), F.col("parent_set"), threshold)
         return stored(pairs.where(similarity >= threshold).select("node", "parent"))
 
@@ -120,8 +124,8 @@ def match_fingerprints(
         .select(F.greatest("row", "other").alias("node"), F.least("row", "other").alias("parent"))
     )
     roots = component_roots(stars.unionByName(matching(unsettled)))
-    rooted = roots.join(corpus.select(id=id_col), F.col("row"), "root", spread_by="row")
-    rooted = rooted.withColumn("root", F.coalesce("root.parent", "row"))
+    rooted = roots.join(copies, F.col("original"), "root", spread_by="row")
+    rooted = rooted.withColumn("root", F.coalesce("root.parent", "original"))
     root_id = F.when(F.col("row") == F.col("root"), F.col("id"))
     return corpus.attach(with_group_totals(rooted, "root", "row", class_id=(F.min, root_id)).select("row", "class_id"))
 
