@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from gridfold.llm.arrays import offsets_of, ranges, to_lists
+from gridfold.llm.arrays import to_lists
 
 REMEMBERED_BYTES = 16 * 1024 * 1024
+_CHUNKS_AT_ONCE = 1 << 15
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -64,15 +65,15 @@ class ChunkEncoder:
         chunks, text_starts = split_chunks(texts)
         known = len(self._chunks)
         encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        lengths, ids = self._encode_chunks(encoded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
         self._chunks = encoded.dictionary
-        self._lengths = np.concatenate([self._lengths, lengths], dtype=np.int32)
-        self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-
-        codes = encoded.indices.to_numpy()[known:]
-        lengths = self._lengths[codes]
-        ids = self._ids[ranges(offsets_of(self._lengths)[codes], lengths)]
-        return to_lists(np.diff(offsets_of(lengths)[text_starts]), ids)
+        for start in range(known, len(self._chunks), _CHUNKS_AT_ONCE):
+            new = self._chunks[start : start + _CHUNKS_AT_ONCE]
+            lengths, ids = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
+            self._lengths = np.concatenate([self._lengths, lengths], dtype=np.int32)
+            self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
+
+        by_chunk = to_lists(self._lengths, self._ids).take(encoded.indices[known:])
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(text_starts), by_chunk.values)
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_string())

@@ -70,6 +70,7 @@ def over_texts(function: Callable[..., pa.Array], returns: str, *columns: Column
         for batch in batches:
             for part in text_batches(batch.field(0)):
                 yield function(*batch[part].flatten())
+                pa.default_memory_pool().release_unused()
 
     fields = ((F.col(each) if isinstance(each, str) else each).alias(f"_{at}") for at, each in enumerate(columns))
     # Spark would otherwise run the function a second time for a filter on its result.
