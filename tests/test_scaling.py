@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridfold import runtime
 from gridfold.functions.cells import Grid
 from gridfold.jobs import all_jobs
-from gridfold.operators import grids, imagery
+from gridfold.operators import grids, imagery, screening
 from gridfold.operators.zonal import ZoneIndex
 from gridfold.plans.sql import statements
 from tests.support import assert_rows, box, duckdb_over, write_tables
@@ -92,6 +92,13 @@ def test_one_deep_tile_is_spread_over_many_tasks(nothing_fits):
     assert len(per_task) == 20 and max(per_task) < 0.1 * sum(per_task)
 
 
+def test_only_the_keys_of_runs_with_several_members_are_shuffled_for_checking(session, odd_dir, monkeypatch):
+    checked, key_clashes = [], screening.key_clashes
+    monkeypatch.setattr(screening, "key_clashes", lambda rows, *rest: checked.append(rows) or key_clashes(rows, *rest))
+    JOBS["projection_table"](session, odd_dir)
+    assert_rows(checked[0].select("model", "variable").distinct(), [("M-1", "pr")])
+
+
 def test_only_the_compared_periods_are_read(session, sample_dir, plan_of):
     plan = plan_of(JOBS["projected_change"](session, sample_dir))
     assert re.search(r"PushedFilters: \[[^\n]*LessThanOrEqual\(date,2069-12-31", plan)
