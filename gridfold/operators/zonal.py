@@ -198,6 +198,7 @@ def for_every_zone(stats: DataFrame, zones: DataFrame, layers: DataFrame, on: Se
     zones, stats = (bucketed(rows.withColumn("hash", zone_hash), F.col("hash"), buckets) for rows in (zones, stats))
     layers, found = materialize_observing(layers, size=F.sum(row_bytes(layers)))
     if fits_broadcast(found["size"] or 0):
+        # All buckets share the one copy, and looking it up by key keeps them where they are.
         one_copy = F.broadcast(layers.withColumn("copy", each_index(F.lit(0), F.lit(0))))
         wanted = zones.join(one_copy, F.col("bucket") % 1 == F.col("copy")).drop("copy")
     else:

@@ -17,6 +17,8 @@ from gridfold.sources.tables import read_tables, read_zones
 
 PROJECTION_INPUTS = ("projection_cells", "projection_files", "grids", "zones")
 
+_RUN = ["model", "scenario", "variable"]
+
 
 def projection_table(
     spark: SparkSession,
@@ -35,12 +37,13 @@ def projection_table(
     cells, files, grids = read_tables(spark, data_dir, "projection_cells", "projection_files", "grids")
     zones = read_zones(spark, zones_dir or data_dir, zone_types)
     outputs = Outputs(spark, out_dir)
-    rows, _ = run_together(
+    rows, ensembles, _ = run_together(
         spark,
         lambda: materialize(zonal_projections(cells, files, grids, zones)),
+        lambda: _runs_with_several_members(files),
         lambda: outputs.report("projection_misnamed_files", misnamed_files(files)),
     )
-    return _deliver(outputs, rows, files, write_csv, zone_types)
+    return _deliver(outputs, rows, ensembles, write_csv, zone_types)
 
 
 def projection_table_from_files(
@@ -57,12 +60,13 @@ def projection_table_from_files(
         lambda: ZoneIndex.by_centre(zones, grid),
         lambda: outputs.report("projection_misnamed_files", misnamed_files(files)),
     )
-    rows, _ = run_together(
+    rows, ensembles, _ = run_together(
         spark,
         lambda: materialize(projection_series(slab_cells(name_runs(slabs), grid), index, zones)),
+        lambda: _runs_with_several_members(files),
         lambda: outputs.report("projection_unreadable_files", unreadable_files(slabs)),
     )
-    return _deliver(outputs, rows, files, write_csv)
+    return _deliver(outputs, rows, ensembles, write_csv)
 
 
 def projection_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,18 +103,24 @@ def layer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zonal_projections(cells: DataFrame, files: DataFrame, grids: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows of ``projection_table``, without writing any."""
-    index = ZoneIndex.by_centre(zones, grids_used_by(grids, files))
-    return projection_series(dated_cells(cells, files), index, zones)
+    dated, index = run_together(
+        cells.sparkSession,
+        lambda: dated_cells(cells, files),
+        lambda: ZoneIndex.by_centre(zones, grids_used_by(grids, files)),
+    )
+    return projection_series(dated, index, zones)
+
+
+def _runs_with_several_members(files: DataFrame) -> DataFrame:
+    runs = name_runs(files.select("path")).groupBy(_RUN).agg(F.expr("min(member) != max(member) AS has_several"))
+    return measured(runs.where("has_several"))
 
 
 def _deliver(
-    outputs: Outputs, rows: DataFrame, files: DataFrame, write_csv: bool, zone_types: tuple[str, ...] = ()
+    outputs: Outputs, rows: DataFrame, ensembles: DataFrame, write_csv: bool, zone_types: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Export and load rows, of which only those of different members of one run can share a key."""
     if write_csv:
         outputs.export(FUTURE, rows, zone_types)
-    # Only the members of one run can share a key, and the file names tell which runs have several.
-    run = [field for field in RUN_FIELDS if field != "member"]
-    ensembles = name_runs(files.select("path")).groupBy(*run).agg(F.count_distinct("member").alias("members"))
-    doubtful = rows.join(measured(ensembles.where("members > 1")), run, "left_semi")
-    outputs.load("projection", outputs.series(FUTURE), rows, doubtful)
+    outputs.load("projection", outputs.series(FUTURE), rows, doubtful=rows.join(ensembles, _RUN, "left_semi"))
     return rows

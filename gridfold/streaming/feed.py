@@ -126,7 +126,10 @@ def _fed_rows(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
 
 def _feed(rows: DataFrame, folder: str) -> None:
     """Add rows to a folder, as enough files to give every core one per batch, unless they would be tiny."""
-    batch_rows = rows.count() // BACKLOG_BATCHES + 1
+    count = rows.count()
+    if not count and Folder(rows.sparkSession, folder).exists():
+        return
+    batch_rows = count // BACKLOG_BATCHES + 1
     batch_files = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(batch_rows / _SMALL_FILE_ROWS))
     rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder, mode="append")
 
