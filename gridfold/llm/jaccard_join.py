@@ -166,6 +166,7 @@ class _BlockedProduct:
         tiled = materialize(self._deal(rows, "first_column"))
         near = self._multiply(tiled.union(self._deal(rows, "last_column").withColumn("tile", -1 - F.col("tile"))))
         sized = with_group_totals(_with_root(tiled, "row", near), "root", "row", members=(F.sum, F.lit(1)))
+        # Components rank by their size and then by their root, so the rows of a large one stay where they are.
         rank = F.col("members").cast("decimal(38)") * F.lit(Decimal(2**64)) + F.col("root")
         return near.union(self._multiply(self._visits(materialize(sized.select(*tiled.columns, rank.alias("rank"))))))
 

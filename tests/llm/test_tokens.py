@@ -1,6 +1,8 @@
 """Encoding, decoding and packing, against the tokenizers library and a plain best fit."""
 
 import random
+import zlib
+from hashlib import sha256
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -14,9 +16,9 @@ from gridfold.llm import chunks
 from gridfold.llm.bpe import BytePairs, decode_ids, encode_texts
 from gridfold.llm.chunks import ChunkEncoder, read_tokenizer
 from gridfold.llm.packing import BestFit, assemble_sequences, pack_documents
-from gridfold.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER
+from gridfold.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, best_fit_packing, bpe_round_trip
 from tests.llm.corpora import frame, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, read_rows
 
 BYTE_JSON, WORD_JSON = read_tokenizer(BYTE_TOKENIZER), read_tokenizer(PACKING_TOKENIZER)
 BYTE_LIBRARY, WORD_LIBRARY = Tokenizer.from_str(BYTE_JSON), Tokenizer.from_str(WORD_JSON)
@@ -110,3 +112,14 @@ def test_packing_is_tight_and_ignores_partitioning(spark, sample_dir):
     pieces = pack_documents(docs, WORD_JSON).drop("ids").collect()
     assert len({piece.sequence_id for piece in pieces}) <= 1.01 * sum(piece.length for piece in pieces) / 2048
     assert_rows(pack_documents(docs.repartition(5), WORD_JSON).drop("ids"), pieces)
+
+
+def test_the_queries_digest_the_ids_of_every_sample_document(spark, sample_dir):
+    encoded, pieces = [], []
+    for doc in read_rows(sample_dir, "documents"):
+        ids, ended = ids_of(BYTE_LIBRARY, doc["text"]), np.array([*ids_of(WORD_LIBRARY, doc["text"]), 0], "<u4")
+        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"] or ""))
+        encoded.append((doc["doc_id"], len(ids), *digests))
+        pieces += [(doc["doc_id"], at, zlib.crc32(ended[at : at + 2048])) for at in range(0, len(ended), 2048)]
+    assert_rows(bpe_round_trip(spark, sample_dir), encoded)
+    assert_rows(best_fit_packing(spark, sample_dir).select("doc_id", "start", "ids_crc32"), pieces)
