@@ -3,6 +3,7 @@
 import heapq
 import json
 import unicodedata
+from array import array
 from itertools import chain, pairwise, starmap
 
 import numpy as np
@@ -26,8 +27,9 @@ _NO_MERGE = np.iinfo(np.int32).max
 def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the token ids of each whole text, without truncation, padding or added special tokens.
 
-    A special token that is spelled out in a text gets its id. A null or empty text has no ids. Rows are encoded one
-    by one and nothing is shuffled, so repeated rows stay.
+    A special token that is spelled out in a text gets its id. A null or empty text has no ids. Rows are encoded one by
+    one and nothing is shuffled, so repeated rows stay. Texts of any length are taken whole, an empty table stays empty,
+    and a result column replaces one of its name.
     """
     encode = ChunkEncoder(BytePairs(tokenizer_json).encode)
     return docs.withColumn(ids_col, over_texts(encode, "array<int>", text_col))
@@ -80,8 +82,10 @@ class BytePairs:
         for word in (at for at, word in enumerate(words) if word in self._special_ids) if has_specials else ():
             ids[starts[word]], lengths[word] = self._special_ids[words[word]], 1
         counts = self._merge_short_words(data, ids, starts, lengths)
-        for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
-            merged = self._merge_long_word(ids[starts[word] : starts[word] + lengths[word]])
+        long_words = np.flatnonzero(lengths > SHORT_WORD_BYTES)
+        rank_of = dict(zip(self._pairs.tolist(), self._pair_ranks.tolist())) if len(long_words) else {}
+        for word in long_words:
+            merged = self._merge_long_word(ids[starts[word] : starts[word] + lengths[word]].tolist(), rank_of)
             ids[starts[word] : starts[word] + len(merged)], counts[word] = merged, len(merged)
         return list_sums(np.fromiter(map(len, split), np.int64, len(split)), counts), ids[ranges(starts, counts)]
 
@@ -144,25 +148,25 @@ class BytePairs:
                 ranks[row, column] = self._rank(parts[row, column], parts[row, column + 1])
         return counts
 
-    def _merge_long_word(self, ids: np.ndarray) -> np.ndarray:
+    def _merge_long_word(self, ids: list[int], rank_of: dict[int, int]) -> list[int]:
         """Make the same merges in the same order, on a linked list of parts."""
-        ids, end = ids.copy(), len(ids)
-        ranks = [*self._rank(ids[:-1], ids[1:]).tolist(), _NO_MERGE]
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        waiting = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE)
+        end = len(ids)
+        ranks = [rank_of.get(left << 32 | right) for left, right in pairwise(ids)] + [None]
+        before, after = array("i", range(-1, end)), array("i", range(1, end + 1))
+        waiting = sorted(rank << 32 | at for at, rank in enumerate(ranks) if rank is not None)
         while waiting:
-            rank, at = heapq.heappop(waiting)
+            rank, at = divmod(heapq.heappop(waiting), 1 << 32)
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            ids[at], ids[gone], ranks[at], ranks[gone] = self._merged_ids[rank], -1, _NO_MERGE, _NO_MERGE
+            ids[at], ids[gone], ranks[at], ranks[gone] = int(self._merged_ids[rank]), None, None, None
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
-                    ranks[left] = int(self._rank(ids[left], ids[after[left]]))
-                    if ranks[left] != _NO_MERGE:
-                        heapq.heappush(waiting, (ranks[left], left))
-        return ids[ids >= 0]
+                    ranks[left] = rank_of.get(ids[left] << 32 | ids[after[left]])
+                    if ranks[left] is not None:
+                        heapq.heappush(waiting, ranks[left] << 32 | left)
+        return [token for token in ids if token is not None]
 
 
 def _byte_alphabet() -> list[str]:
