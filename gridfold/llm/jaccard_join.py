@@ -61,8 +61,9 @@ def jaccard_components(
     ``component_id`` (the first id that links lead to) and ``is_representative``, which holds for the first row of each
     component, and so for one of several repeated rows. A text without words, or a null one, links with nothing.
 
-    ``count_links`` adds ``n_links``, the number of other documents that each links with. That takes every pair within
-    a crowd of different near copies, so its time grows with the square of the crowd.
+    ``count_links`` adds ``n_links``, the number of other documents that each links with. That takes every pair within a
+    crowd of different near copies, so its time grows with the square of the crowd. Null ids come last. Texts of any
+    length are taken whole, an empty table stays empty, and a result column replaces one of its name.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")

@@ -87,6 +87,7 @@ class LanguageModel:
 
         Also adds ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and for comparison
         ``base_score`` by an add-one unigram model. A null or empty text is one end token. Equal texts score alike.
+        Texts of any length are taken whole, an empty table stays empty, and a result column replaces one of its name.
         """
         corpus, folder, layout = Corpus(docs, id_col, text_col), self.folder, _Layout(self.folder)
         to_shards, to_blocks = layout.questions, Parcels(corpus.block_count(), **_SUMS)

@@ -15,9 +15,11 @@ def dedup_lines(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_co
     Lines end at ``\\n`` and are compared without the white space around them. Blank lines don't count, and go only
     if they lie inside a removed span. Windows overlap, are judged on the input, and may repeat within one document.
 
-    Returns the documents with their remaining text, ``removed_lines`` (merged spans from ``first`` to ``last``,
-    counted from 0) and ``n_removed_lines``. A text with fewer lines than a window, null and empty ones included, is
-    unchanged. Of repeated rows one keeps its lines; a text that loses all its lines is left blank.
+    Returns the documents with their remaining text, ``removed_lines`` (merged spans from ``first`` to ``last``, counted
+    from 0) and ``n_removed_lines``. A text with fewer lines than a window, null and empty ones included, is unchanged.
+    Of repeated rows one keeps its lines; a text that loses all its lines is left blank. Smaller ids are earlier, and
+    null ids last. Texts of any length are taken whole, an empty table stays empty, and a result column replaces one of
+    its name.
     """
     if width < 1:
         raise ValueError("A window needs at least one line")

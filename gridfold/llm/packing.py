@@ -79,7 +79,8 @@ def pack_documents(
 
     Returns one row per piece, without the documents' other columns: the id, ``piece`` (from 0), ``start`` (the
     document's tokens before it), ``length``, ``ids`` (little-endian 32-bit), ``sequence_id`` and ``offset``. A null or
-    empty text is just the end token, and repeated rows are each packed.
+    empty text is just the end token, and repeated rows are each packed. Pieces of equal length are placed in the order
+    of their ids, null ids last. An empty table gives no pieces.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for a token and an open bin")

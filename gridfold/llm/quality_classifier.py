@@ -73,7 +73,8 @@ class QualityClassifier:
         """Add ``score``, the probability of label 1 for each whole text, and ``predicted``, 1 from ``threshold`` up.
 
         A null text scores like an empty one, and a null is a metadata value like any other. Rows are scored one by one
-        and nothing is shuffled, so repeated rows stay and score alike.
+        and nothing is shuffled, so repeated rows stay and score alike. Texts of any length are taken whole, an empty
+        table stays empty, and a result column replaces one of its name.
         """
 
         def probabilities(texts: pa.Array, metadata: pa.ListArray) -> pa.Array:

@@ -45,7 +45,8 @@ def apply_quality_rules(
 
     Adds the ``text_statistics``, ``base_failed``, ``failed``, ``host_failure_rate`` and ``kept``. A null or empty text
     has no words and fails. A document with a null host is judged on its own, and has a null rate. Repeated rows each
-    count. A value equal to its limit passes.
+    count. A value equal to its limit passes. Texts of any length are taken whole, an empty table stays empty, and a
+    result column replaces one of its name.
     """
     corpus = Corpus(docs, id_col, text_col)
     statistics = over_texts(_measure, ", ".join(f"{name} long" for name in STATISTICS), text_col)

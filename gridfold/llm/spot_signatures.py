@@ -81,7 +81,8 @@ def pruned_jaccard(left: Column, right: Column, threshold: float) -> Column:
 def fingerprint_documents(docs: DataFrame, text_col: str = "text", **chains) -> DataFrame:
     """Add the ``signatures`` and ``fingerprint`` of each text, which are empty for a null or empty one.
 
-    Equal texts, as in repeated rows, have equal fingerprints. ``chains`` are the options of ``spot_signatures``.
+    Equal texts, as in repeated rows, have equal fingerprints. ``chains`` are the options of ``spot_signatures``. Texts
+    of any length are taken whole, an empty table stays empty, and a result column replaces one of its name.
     """
     signed = docs.withColumn("signatures", spot_signatures(F.col(text_col), **chains))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))

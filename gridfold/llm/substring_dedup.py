@@ -27,7 +27,8 @@ def remove_repeated_substrings(
 
     Returns the documents with their remaining text, ``n_words``, ``n_removed`` and ``removed_words`` (spans of
     ``length`` words from ``start``, counted from 0). Kept words keep the white space after them. A text with fewer
-    words than a window, null and empty ones included, is unchanged. Repeated rows repeat each other.
+    words than a window, null and empty ones included, is unchanged. Repeated rows repeat each other. Texts of any
+    length are taken whole, an empty table stays empty, and a result column replaces one of its name.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")

@@ -44,9 +44,10 @@ def filter_urls(
     rate of bad pages is above ``max_bad_rate``. Of equally long rules the one with the longer host wins, then
     ``block``.
 
-    Adds ``host``, ``path``, ``rule`` (its host and path, or null), ``verdict``, ``bad_rate`` and ``bad_rate_bound``.
-    A null address, or one without ``://``, has an empty host and path, and the empty host has a reputation like any
-    other. A null outcome is no label. Repeated rows each count.
+    Adds ``host``, ``path``, ``rule`` (its host and path, or null), ``verdict``, ``bad_rate`` and ``bad_rate_bound``. A
+    null address, or one without ``://``, has an empty host and path, and the empty host has a reputation like any
+    other. A null outcome is no label. Repeated rows each count. Addresses of any length are taken whole, an empty table
+    stays empty, and a result column replaces one of its name.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is allow or block")
