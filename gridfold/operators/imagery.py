@@ -102,7 +102,7 @@ class Collection:
 def weighted_band_means(collection: Collection, index: ZoneIndex) -> DataFrame:
     """Per zone, image and band with a usable pixel: their summed shares (``weight``) and mean ``value``.
 
-    ``index`` must be by coverage. The aggregation also works on a stream of pixels.
+    ``index`` must be by coverage.
     """
 
     def measures(band: Column) -> dict[str, Column]:

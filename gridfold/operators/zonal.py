@@ -36,7 +36,6 @@ _BUCKET_ROWS = 4_000_000
 # A deep tile is sliced by these columns, finely enough that every task gets several slices.
 _LAYER_COLUMNS = ("scene_id", "file_id", "variable", "date")
 _SLICES_PER_BUCKET = 4
-_STREAM_SLICES = 8
 
 
 class _Strips(NamedTuple):
@@ -159,22 +158,19 @@ class ZoneIndex:
     def _by_tile(self, cells: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal both sides out to the same buckets, in which the spans are hashed and the cells need no sorting."""
         tile = F.coalesce(*(F.when(F.col("strip") < strips.end, strips.tile()) for strips in self._strips))
-        cells, spans = (rows.withColumn("tile", tile.cast("bigint")) for rows in (cells, spans))
-        buckets = max(bucket_count(spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES)
-        if cells.isStreaming:
-            cells, spans = (rows.withColumn("slices", F.lit(min(buckets, _STREAM_SLICES))) for rows in (cells, spans))
-        else:
-            depths, found = materialize_observing(cells.groupBy("tile").count(), rows=F.sum("count"))
-            buckets = max(buckets, (found["rows"] or 0) // _BUCKET_ROWS)
-            wanted = F.ceil(F.col("count") / (found["rows"] or 1) * buckets * _SLICES_PER_BUCKET)
-            sliced = depths.select("tile", F.least(wanted, F.lit(buckets)).alias("slices"))
-            # By their size, fewer than _SLICES_PER_BUCKET tiles per bucket can have several slices.
-            cells = cells.join(F.broadcast(sliced.where("slices > 1")), "tile", "left").fillna({"slices": 1})
-            spans = materialize(spans.join(sliced, "tile"))
+        cells, spans = (side.withColumn("tile", tile.cast("bigint")) for side in (cells, spans))
+        depths, found = materialize_observing(cells.groupBy("tile").count(), rows=F.sum("count"))
+        rows = found["rows"] or 1
+        buckets = max(bucket_count(spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES, rows // _BUCKET_ROWS)
+        wanted = F.ceil(F.col("count") / rows * buckets * _SLICES_PER_BUCKET)
+        sliced = depths.select("tile", F.least(wanted, F.lit(buckets)).alias("slices"))
+        # By their size, fewer than _SLICES_PER_BUCKET tiles per bucket can have several slices.
+        cells = cells.join(F.broadcast(sliced.where("slices > 1")), "tile", "left").fillna({"slices": 1})
+        spans = materialize(spans.join(sliced, "tile"))
         layer = F.hash(F.lit(0), *(name for name in _LAYER_COLUMNS if name in cells.columns))
         cells = cells.withColumn("slice", F.pmod(layer, "slices"))
         spans = spans.withColumn("slice", each_index(F.lit(0), F.col("slices") - 1))
-        cells, spans = (bucketed(rows, F.expr("tile + slice"), buckets) for rows in (cells, spans))
+        cells, spans = (bucketed(side, F.expr("tile + slice"), buckets) for side in (cells, spans))
         return cells.drop("tile", "slice", "slices"), spans.drop("tile", "slice", "slices").hint("shuffle_hash")
 
     def _strip_of(self, column: str) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridfold.functions.dates import leading_date
 from gridfold.functions.values import nan_to_null
@@ -17,10 +18,15 @@ from gridfold.schemas import HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sinks.table import Step
 from gridfold.sources.tables import read_tables
-from gridfold.streaming.feed import appending_to, by_quarter, drain, folding_into, keep_current, table_stream
+from gridfold.streaming.feed import appending_to, by_quarter, drain, folding_into, table_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MEANS = """
+    zone_type string, id string, scene_id bigint, product string, ts timestamp_ntz, variable string,
+    weight double, value double
+"""
+
 
 def stream_satellite_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mask arriving pixels and keep their area-weighted zonal means current, also if an image comes in pieces."""
@@ -31,12 +37,17 @@ def stream_satellite_extract(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: table_stream(outputs, data_dir, "scene_pixels"),
         lambda: ZoneIndex.by_coverage(zones, grids_used_by(grids, scenes)),
     )
-    means = (
-        weighted_band_means(Collection(pixels, scenes), index)
-        .join(scenes, "scene_id")
-        .select(*ZONE, "scene_id", "product", "ts", "variable", "weight", "value")
-    )
-    return keep_current(outputs, "zonal_means", means, (*ZONE, "scene_id", "variable"), by_quarter("ts"))
+    table = outputs.table("zonal_means", by_quarter("ts"))
+    table.create(StructType.fromDDL(_MEANS))
+    labels = (*ZONE, "scene_id", "product", "ts", "variable")
+    pooled = F.sum("weight").alias("weight"), F.expr("sum(weight * value) / sum(weight)").alias("value")
+    fold = folding_into(table, lambda means: means.groupBy(*labels).agg(*pooled))
+
+    def add(batch: DataFrame, step: Step) -> None:
+        fold(weighted_band_means(Collection(batch, scenes), index).join(scenes, "scene_id"), step)
+
+    drain(outputs, "zonal_means", pixels, add)
+    return table.read()
 
 
 def stream_satellite_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
