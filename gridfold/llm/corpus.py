@@ -63,6 +63,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def over_texts(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """Apply a function of Arrow columns, the first of which holds texts, to batches of bounded size."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfold.llm.arrays import bucket_of, list_sums, runs, to_lists
-from gridfold.llm.corpus import Corpus, unused_name
+from gridfold.llm.corpus import Corpus, column_named, unused_name
 from gridfold.llm.count_min import with_estimates
 from gridfold.llm.parcels import HASH, RISING, SHORT_HASH, SMALL_NUMBER, Field, Parcels
 from gridfold.llm.words import BATCH_BYTES, Words, span_hashes
@@ -33,7 +33,7 @@ def remove_repeated_substrings(
     if width < 1:
         raise ValueError("A window needs at least one word")
     corpus = Corpus(docs, id_col, text_col)
-    others = [F.lit("").alias(name) if name == text_col else F.col(f"`{name}`") for name in docs.columns]
+    others = [F.lit("").alias(name) if name == text_col else column_named(name) for name in docs.columns]
     blocks = corpus.blocks(block_bytes, doc=F.struct(*others))
     block_count = corpus.block_count(block_bytes)
     to_shards, to_blocks = Parcels(block_count // 2 + 1, **_CANDIDATE), Parcels(block_count, start=RISING)
