@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gridfold.llm.bpe import decode_ids, encode_texts
 from gridfold.llm.chunks import read_tokenizer
+from gridfold.llm.fingerprint_matching import match_fingerprints
 from gridfold.llm.jaccard_join import jaccard_components
 from gridfold.llm.language_model import LanguageModel
 from gridfold.llm.line_dedup import dedup_lines
 from gridfold.llm.packing import pack_documents
 from gridfold.llm.quality_classifier import QualityClassifier
 from gridfold.llm.quality_rules import apply_quality_rules
-from gridfold.llm.spot_signatures import match_fingerprints
 from gridfold.llm.substring_dedup import remove_repeated_substrings
 from gridfold.llm.url_filter import Rule, filter_urls, looks_like_spam
 from gridfold.llm.words import WHITE_SPACE

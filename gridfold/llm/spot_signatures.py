@@ -10,10 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.llm.components import component_roots
-from gridfold.llm.corpus import Corpus, let, stored
-from gridfold.llm.hot_keys import with_group_totals
-from gridfold.runtime import materialize
+from gridfold.llm.corpus import let
 
 # Articles, forms of "to be" and the commonest prepositions and conjunctions of English, German, French and Spanish.
 ANCHORS = (
@@ -86,62 +83,3 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text", **chains) ->
     """
     signed = docs.withColumn("signatures", spot_signatures(F.col(text_col), **chains))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
-
-
-def match_fingerprints(
-    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text", **chains
-) -> DataFrame:
-    """Add ``class_id``: the first id that matches lead to, a match being a Jaccard similarity of ``threshold`` or more.
-
-    Equal fingerprints are matched once. Matching ones share a bucket: a length partition and one of their rarest
-    signatures. Each is first compared with the first of its buckets, which settles a crowd of near copies in linear
-    time. Only those that then still lie in different classes are compared with each other, so no match is lost. A null
-    or wordless text matches nothing.
-    """
-    corpus = Corpus(docs, id_col, text_col)
-    sets = stored(corpus.select(id=id_col, signatures=spot_signatures(F.col(text_col), **chains)))
-    digest = F.when(F.size("signatures") > 0, F.md5(fingerprint(F.col("signatures")))).otherwise(F.hex("row"))
-    digests = materialize(sets.select("row", "id", digest.alias("digest")))
-    copies = materialize(with_group_totals(digests, "digest", "row", original=(F.min, "row")))
-    buckets = stored(_buckets(sets.join(copies.where("row = original").hint("merge"), "row", "left_semi"), threshold))
-
-    def matching(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("parent < node").distinct()
-        for end in ("node", "parent"):
-            pairs = pairs.join(sets.drop("id").toDF(end, f"{end}_set").hint("merge"), end)
-        similarity = pruned_jaccard(F.col("node_set"), F.col("parent_set"), threshold)
-        return stored(pairs.where(similarity >= threshold).select("node", "parent"))
-
-    leaders = with_group_totals(buckets, "bucket", "row", parent=(F.min, "row"))
-    stars = matching(leaders.select(F.col("row").alias("node"), "parent"))
-    classed = component_roots(stars).join(buckets, F.col("row"), "root", spread_by="bucket")
-    classed = classed.select("bucket", F.coalesce("root.parent", "row").alias("class"), "row")
-    classes = classed.select("bucket", "class").distinct()
-    unsettled = (
-        classes.join(classes.toDF("bucket", "other_class"), "bucket")
-        .where("class < other_class")
-        .join(classed, ["bucket", "class"])
-        .join(classed.toDF("bucket", "other_class", "other"), ["bucket", "other_class"])
-        .select(F.greatest("row", "other").alias("node"), F.least("row", "other").alias("parent"))
-    )
-    roots = component_roots(stars.unionByName(matching(unsettled)))
-    rooted = roots.join(copies, F.col("original"), "root", spread_by="row")
-    rooted = rooted.withColumn("root", F.coalesce("root.parent", "original"))
-    root_id = F.when(F.col("row") == F.col("root"), F.col("id"))
-    return corpus.attach(with_group_totals(rooted, "root", "row", class_id=(F.min, root_id)).select("row", "class_id"))
-
-
-def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Put each set into buckets for as many of its rarest signatures as a matching set can't all lack."""
-    entries = sets.select("row", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = with_group_totals(entries, "signature", "row", holders=(F.sum, F.lit(1))).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature")))
-    ranked = shared.groupBy("row", "size").agg(rarest_first.alias("rare"))
-    may_lack = F.size("rare") - F.floor(F.col("size") * threshold).cast("int")
-    partition = length_partition(F.col("size"), threshold)
-    return (
-        ranked.where(may_lack >= 0)
-        .select("row", "size", F.explode(F.slice("rare.signature", 1, may_lack + 1)).alias("signature"))
-        .select("row", "signature", F.explode(F.array(partition, partition + 1)).alias("partition"))
-        .select("row", F.xxhash64("partition", "signature").alias("bucket"))
-    )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from gridfold.llm import queries, sql
 from gridfold.llm.bpe import decode_ids, encode_texts
 from gridfold.llm.chunks import read_tokenizer
+from gridfold.llm.fingerprint_matching import match_fingerprints
 from gridfold.llm.jaccard_join import jaccard_components
 from gridfold.llm.language_model import LanguageModel
 from gridfold.llm.line_dedup import dedup_lines
 from gridfold.llm.packing import pack_documents
 from gridfold.llm.quality_rules import apply_quality_rules
-from gridfold.llm.spot_signatures import fingerprint_documents, match_fingerprints
+from gridfold.llm.spot_signatures import fingerprint_documents
 from gridfold.llm.substring_dedup import remove_repeated_substrings
 from gridfold.llm.url_filter import filter_urls
 from tests.llm.corpora import frame, odd_rows
@@ -38,7 +39,7 @@ OPERATORS = {
     "classifier": lambda docs: queries.classify_quality(docs, docs.selectExpr("doc_id", "int(n_chars > 9) AS quality")),
     "jaccard_join": jaccard_components,
 }
-WORKING_NAMES = "row row_number id block salt found covered doc size label slots reputation asked_salt a.b".split()
+WORKING_NAMES = "row row_number id block salt found covered doc size label slots reputation asked_salt a.b a`b".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

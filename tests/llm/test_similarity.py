@@ -7,10 +7,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from gridfold.llm import jaccard_join
+from gridfold.llm import fingerprint_matching, jaccard_join
 from gridfold.llm.components import component_roots
+from gridfold.llm.fingerprint_matching import match_fingerprints
 from gridfold.llm.jaccard_join import jaccard_components
-from gridfold.llm.spot_signatures import ANCHORS, fingerprint_documents, match_fingerprints, pruned_jaccard
+from gridfold.llm.spot_signatures import ANCHORS, fingerprint_documents, pruned_jaccard
 from tests.llm.corpora import edited, frame, in_order, linked_groups, odd_rows, prose, words_of
 from tests.support import assert_rows
 
@@ -48,6 +49,12 @@ def signatures(text, chain=2, distance=1):
     }
 
 
+def classes_by_brute_force(rows, threshold):
+    rows = in_order(rows)
+    roots, _ = linked_groups([signatures(text) for _, text in rows], are_alike(threshold))
+    return [(row[0], rows[root][0]) for row, root in zip(rows, roots)]
+
+
 @pytest.mark.parametrize(
     "rows, width, threshold, tile_entries",
     [
@@ -125,10 +132,28 @@ def test_only_sets_of_distant_lengths_are_pruned(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), near_copies()])
 def test_matching_fingerprints_loses_no_match(spark, rows):
-    rows = in_order(rows)
-    roots, _ = linked_groups([signatures(text) for _, text in rows], are_alike(0.8))
     result = match_fingerprints(frame(spark, rows))
-    assert_rows(result.select("doc_id", "class_id"), [(row[0], rows[root][0]) for row, root in zip(rows, roots)])
+    assert_rows(result.select("doc_id", "class_id"), classes_by_brute_force(rows, 0.8))
+
+
+def test_the_tiles_find_every_match_without_any_leader(spark, monkeypatch):
+    no_pairs = spark.createDataFrame([], "node long, parent long")
+    monkeypatch.setattr(fingerprint_matching, "_leader_pairs", lambda *_: no_pairs)
+    result = match_fingerprints(frame(spark, near_copies()), 0.9, tile_sets=4)
+    assert_rows(result.select("doc_id", "class_id"), classes_by_brute_force(near_copies(), 0.9))
+
+
+def test_a_crowd_behind_a_stray_text_is_matched_in_linear_time(spark, monkeypatch):
+    compared, matches = [], fingerprint_matching._matches
+    monkeypatch.setattr(
+        fingerprint_matching, "_matches", lambda pairs, *rest: compared.append(pairs) or matches(pairs, *rest)
+    )
+    # The first two texts hold all signatures of the crowd, and too many others to match it.
+    text, tail = prose(1, 300), prose(2, 80)
+    rows = [(-2, f"{text} {tail}"), (-1, f"{text} {tail} the end"), *((at, edited(text, at, 1)) for at in range(600))]
+    result = match_fingerprints(frame(spark, rows))
+    assert_rows(result.groupBy("class_id").count(), [(-2, 2), (0, 600)])
+    assert sum(pairs.count() for pairs in compared) < 4 * len(rows)
 
 
 def test_fingerprints_need_no_python(spark, sample_dir):
