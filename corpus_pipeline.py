@@ -8,19 +8,23 @@ pass through. Of repeated rows with any words, one is left after the third stage
 columns pass through unchanged, whatever their names, up to the packing.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfold.identity import files_fingerprint
 from gridfold.llm.chunks import read_tokenizer
-from gridfold.llm.corpus import stored
+from gridfold.llm.corpus import column_named, releasing_shuffles
 from gridfold.llm.jaccard_join import jaccard_components
 from gridfold.llm.line_dedup import dedup_lines
 from gridfold.llm.packing import pack_documents
 from gridfold.llm.queries import PACKING_TOKENIZER, classify_quality
 from gridfold.llm.substring_dedup import remove_repeated_substrings
 from gridfold.llm.words import WHITE_SPACE
+from gridfold.runtime import build_session
+from gridfold.sinks.outputs import Outputs
 from gridfold.sources.tables import table_path
 
 _OWN_COLUMNS = ("doc_id", "text", "n_chars")
@@ -63,18 +67,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read back."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the result of the last.
+
+    Each result is written as Parquet, to the table of its stage's name in ``out_dir``, and read back from there. By
+    default that is a new folder in shared storage. A run with the same ``out_dir`` goes on after the last finished
+    stage, and raises ``InputChanged`` if the files of the documents or labels are no longer the same.
+    """
+    docs, labels = (spark.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels"))
+    outputs, inputs = Outputs(spark, out_dir), files_fingerprint(docs, labels)
+    for name, stage in STAGES:
+        table = outputs.table(name)
+        step = table.step_for_input("corpus", inputs)
+        if not table.has_done(step):
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                table.replace(result, step=step)
+        docs = table.read()
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="the folder for the stages' tables; reuse it to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data_dir, options.out_dir)
+    for name, _ in STAGES:
+        table = Outputs(spark, options.out_dir).table(name)
+        print(name, table.read().count(), *table.folders())
+
+
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step with the other columns wrapped up, where its result columns can't replace them."""
     others = [name for name in docs.columns if name not in _OWN_COLUMNS]
-    wrapped = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("others")] if others else []
+    wrapped = [F.struct(*map(column_named, others)).alias("others")] if others else []
     result = step(docs.select(*_OWN_COLUMNS, *wrapped))
     return result.select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))
 
@@ -82,3 +110,7 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 def _shortened(docs: DataFrame, has_changed: Column) -> DataFrame:
     remaining = docs.where(~has_changed | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return remaining.withColumn("n_chars", F.when(has_changed, F.length("text")).otherwise(F.col("n_chars")))
+
+
+if __name__ == "__main__":
+    main()

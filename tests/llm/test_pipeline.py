@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridfold.identity import InputChanged
 from gridfold.llm.corpus import stored
 from tests.llm.corpora import edited, frame, odd_rows, prose
 
@@ -29,7 +30,7 @@ def write_inputs(spark, folder, docs, labels):
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts = CLEAN | JUNK | PLANTED
     docs = frame(spark, texts.items()).withColumns(
-        {name: F.lit("extra") for name in ("score", "n_links", "others", "a.b")}
+        {name: F.lit("extra") for name in ("score", "n_links", "others", "a.b", "a`b")}
     )
     folder = write_inputs(spark, tmp_path, docs, [(at, int(at in CLEAN)) for at in CLEAN | JUNK if at % 5])
     changes = [
@@ -53,3 +54,24 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_empty_and_odd_tables_run_through(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, frame(spark, rows), []))
     assert [piece.doc_id for piece in pieces.where("piece = 0").orderBy("doc_id").collect()] == packed
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spark, tmp_path, monkeypatch, capsys):
+    folder, out_dir, begun = write_inputs(spark, tmp_path, frame(spark, CLEAN.items()), []), str(tmp_path / "out"), []
+
+    def halve(spark, docs, sf_dir):
+        begun.append(docs.count())
+        if len(begun) == 2:
+            raise ConnectionError
+        return docs.where(F.col("doc_id") < begun[-1] / 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, out_dir)
+    corpus_pipeline.main([folder, out_dir])
+    assert begun == [60, 30, 30]
+    assert [line.split()[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "30"], ["second", "15"]]
+
+    frame(spark, [(99, "late")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(InputChanged):
+        corpus_pipeline.run(spark, folder, out_dir)
