@@ -27,8 +27,8 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int =
     """The sorted, distinct 64-bit signatures of a whole text: each anchor with the next ``chain`` content words.
 
     A chain takes every ``distance``-th content word and is cut short by the end of the text. Case and punctuation are
-    ignored. In a text without anchors every word starts a chain, so only a text without words, or a null one, has no
-    signatures.
+    ignored. The start of a text counts as an anchor too, which tells apart short texts whose only anchor comes late. In
+    a text without other anchors every word starts a chain. A text without words, or a null one, has no signatures.
     """
     if chain < 1 or distance < 1:
         raise ValueError("A chain needs at least one word, at a distance of at least one")
@@ -44,7 +44,8 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int =
             # The nth anchor has n anchors before it, so the other words before it are content.
             anchored = F.transform(places, lambda at, nth: chained(words[at], at - nth))
             unanchored = F.transform(content, lambda word, at: chained(word, at + 1))
-            return F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored)
+            opening = F.transform(F.slice(words, 1, 1), lambda _: chained(F.lit(""), F.lit(0)))
+            return F.concat(opening, F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored))
 
         return let(content, chains)
 

@@ -42,10 +42,10 @@ def signatures(text, chain=2, distance=1):
     heads = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
     return {
         (
-            words[at],
+            words[at] if at >= 0 else None,
             *[word for word in words[at + 1 : at + 40] if word not in ANCHORS][distance - 1 :: distance][:chain],
         )
-        for at in heads
+        for at in ([-1, *heads] if words else [])
     }
 
 
@@ -118,6 +118,11 @@ def test_signatures_are_chains_of_content_words(spark, chain, distance):
     assert [row.fingerprint for row in result[-3:]] == ["", "", ""]
 
 
+def test_short_texts_that_only_end_alike_have_different_fingerprints(spark):
+    docs = frame(spark, enumerate(["Kalo mine rusta of.", "Vendor ilka of.", "Loka stami of dor.", "Neru of dor."]))
+    assert fingerprint_documents(docs).select("fingerprint").distinct().count() == 4
+
+
 def test_only_sets_of_distant_lengths_are_pruned(spark):
     cases = [
         ([1, 2, 3], [2, 3, 4], 0.5),
