@@ -17,9 +17,8 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-# The first bytes of all Unicode white space in UTF-8.
-_MAY_START_SPACE = _byte_set(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
-_VISIBLE = _byte_set(bytes(range(33, 127)))
+# The first bytes of all white space that takes one, two and three bytes in UTF-8.
+_MAY_START_SPACE = [_byte_set(firsts) for firsts in (b"\t\n\v\f\r ", b"\xc2", b"\xe1\xe2\xe3")]
 _LETTERS = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
 CUT_CHARACTERS = " \n.,"
 
@@ -32,18 +31,19 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into chunks of about a word, and tell where the chunks of each text start.
 
-    Cuts are made only where a pattern that parts letters, punctuation and white space ends a token anyway: before the
-    last space of a run, before a line break that follows a visible character, and between a letter and a stop or comma.
+    Cuts are made only where a pattern that parts letters, punctuation and white space ends a token anyway: before a
+    space or line break that starts a run of white space, and between a letter and a stop or comma.
     """
     texts = texts.fill_null("").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces, breaks = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero(data == ord("\n"))
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    for width, may_start_space in enumerate(_MAY_START_SPACE, 1):
+        gaps = gaps[~may_start_space[data.take(gaps - width, mode="clip")]]
     stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
-    is_cut[breaks] = _VISIBLE[data[breaks - 1]]
+    is_cut[gaps] = True
     is_cut[stops] = _LETTERS[data[stops - 1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)

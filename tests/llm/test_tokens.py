@@ -1,5 +1,6 @@
 """Encoding, decoding and packing, against the tokenizers library and a plain best fit."""
 
+import json
 import random
 import zlib
 from hashlib import sha256
@@ -48,6 +49,17 @@ def test_long_words_merge_like_short_ones(length):
     ]
 
 
+def test_spaces_merge_at_the_end_of_a_text_and_before_a_special_token():
+    # The vocabulary's last token gives way to one of two spaces, which many other vocabularies have.
+    definition = json.loads(BYTE_JSON)
+    vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    vocabulary["ĠĠ"] = vocabulary.pop("".join(merges[-1]).replace(" ", ""))
+    merges[-1] = "Ġ Ġ" if isinstance(merges[0], str) else ["Ġ", "Ġ"]
+    changed, texts = json.dumps(definition), ["a  ", "b  <|endoftext|>", "c   d", "  ", "e"]
+    ids, library = ChunkEncoder(BytePairs(changed).encode)(pa.array(texts)), Tokenizer.from_str(changed)
+    assert ids.to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_forgetting_chunks_changes_nothing(monkeypatch):
     monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 3000)
     encode, texts = ChunkEncoder(BYTE_PAIRS.encode), pa.array([prose(seed % 4, 100) for seed in range(9)])
