@@ -44,20 +44,13 @@ def decode_ids(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_
 
 
 class BytePairs:
-    """The vocabulary and the ranked merges of a byte-level tokenizer, as arrays."""
+    """A byte-level tokenizer: how it splits a text into words, merges their bytes and spells its tokens."""
 
     def __init__(self, tokenizer_json: str):
         definition = json.loads(tokenizer_json)
         _check_supported(definition)
         vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-        pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges] + [2**62])
-        self._pair_ranks = np.argsort(pairs).astype(np.int32)
-        self._pairs = pairs[self._pair_ranks]
-        self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
-        self._byte_ids = np.array([vocabulary[letter] for letter in alphabet], np.int32)
-        self._byte_pair_ranks = self._rank(self._byte_ids[:, None], self._byte_ids[None, :])
-
+        self._merges = Merges(definition["model"])
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
@@ -74,20 +67,14 @@ class BytePairs:
         is_plain = not has_specials and all(unicodedata.category(letter) != "Cn" for letter in set(joined))
         split = list(map(_WORDS.findall, texts)) if is_plain else self._split_with_care(texts)
         words = list(chain.from_iterable(split))
-        lengths = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
-        data, starts = np.frombuffer("".join(words).encode(), np.uint8), offsets_of(lengths)[:-1]
-
-        # The tokens of a word overwrite the front of its bytes.
-        ids = self._byte_ids[data]
-        for word in (at for at, word in enumerate(words) if word in self._special_ids) if has_specials else ():
-            ids[starts[word]], lengths[word] = self._special_ids[words[word]], 1
-        counts = self._merge_short_words(data, ids, starts, lengths)
-        long_words = np.flatnonzero(lengths > SHORT_WORD_BYTES)
-        rank_of = dict(zip(self._pairs.tolist(), self._pair_ranks.tolist())) if len(long_words) else {}
-        for word in long_words:
-            merged = self._merge_long_word(ids[starts[word] : starts[word] + lengths[word]].tolist(), rank_of)
-            ids[starts[word] : starts[word] + len(merged)], counts[word] = merged, len(merged)
-        return list_sums(np.fromiter(map(len, split), np.int64, len(split)), counts), ids[ranges(starts, counts)]
+        specials = {at: word for at, word in enumerate(words) if word in self._special_ids} if has_specials else {}
+
+        # A single byte holds the place of each special token.
+        for at in specials:
+            words[at] = " "
+        counts, ids = self._merges.apply(pa.array(words, pa.string()))
+        ids[offsets_of(counts)[list(specials)]] = [self._special_ids[word] for word in specials.values()]
+        return list_sums(np.fromiter(map(len, split), np.int64, len(split)), counts), ids
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -109,13 +96,48 @@ class BytePairs:
 
         return [list(chain.from_iterable(starmap(words, enumerate(self._specials.split(text))))) for text in texts]
 
+
+class Merges:
+    """The ranked merges of a model over bytes, as arrays.
+
+    A symbol is a byte, or 256 more if it ends its word, which some vocabularies mark with a suffix.
+    """
+
+    def __init__(self, model: dict):
+        vocabulary, alphabet = model["vocab"], _byte_alphabet()
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges] + [2**62])
+        self._pair_ranks = np.argsort(pairs).astype(np.int32)
+        self._pairs = pairs[self._pair_ranks]
+        self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
+        endings = "", model.get("end_of_word_suffix") or ""
+        self._symbol_ids = np.array([vocabulary[letter + end] for end in endings for letter in alphabet], np.int32)
+        self._first_ranks = self._rank(self._symbol_ids[:256, None], self._symbol_ids[None, :])
+
+    def apply(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens in each word, none of which is empty, and all their ids."""
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1].astype(np.int64)
+        symbols = np.frombuffer(words.buffers()[2] or b"", np.uint8).astype(np.uint16)
+        symbols[bounds[1:] - 1] += 256
+        starts, lengths = bounds[:-1], np.diff(bounds)
+
+        # The tokens of a word overwrite the front of its symbols.
+        ids = self._symbol_ids[symbols]
+        counts = self._merge_short_words(symbols, ids, starts, lengths)
+        long_words = np.flatnonzero(lengths > SHORT_WORD_BYTES)
+        rank_of = dict(zip(self._pairs.tolist(), self._pair_ranks.tolist())) if len(long_words) else {}
+        for word in long_words:
+            merged = self._merge_long_word(ids[starts[word] : starts[word] + lengths[word]].tolist(), rank_of)
+            ids[starts[word] : starts[word] + len(merged)], counts[word] = merged, len(merged)
+        return counts, ids[ranges(starts, counts)]
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
         places = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[places] == pairs, self._pair_ranks[places], _NO_MERGE)
 
     def _merge_short_words(
-        self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self, symbols: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """Merge all short words in step, and return how many tokens each has.
 
@@ -129,7 +151,7 @@ class BytePairs:
             joining = np.flatnonzero(lengths == width)
             places = starts[joining, None] + np.arange(width)
             first_ranks = np.full(places.shape, _NO_MERGE, np.int32)
-            first_ranks[:, :-1] = self._byte_pair_ranks[data[places[:, :-1]], data[places[:, 1:]]]
+            first_ranks[:, :-1] = self._first_ranks[symbols[places[:, :-1]], symbols[places[:, 1:]]]
             words = np.append(words, joining)
             parts, ranks = np.vstack([parts, ids[places]]), np.vstack([ranks, first_ranks])
 
@@ -169,6 +191,12 @@ class BytePairs:
         return [token for token in ids if token is not None]
 
 
+def is_plain_model(model: dict) -> bool:
+    """Tell whether a tokenizer's model does nothing but apply its ``Merges`` to each word."""
+    options = "dropout", "continuing_subword_prefix", "ignore_merges"
+    return model.get("type") == "BPE" and not any(map(model.get, options))
+
+
 def _byte_alphabet() -> list[str]:
     """The letter by which a vocabulary spells each byte: itself if it is visible, else one from U+0100 onwards."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -178,8 +206,8 @@ def _byte_alphabet() -> list[str]:
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = [definition.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    extras.append(model.get("end_of_word_suffix"))
     for token in definition["added_tokens"]:
         extras += [*map(token.get, ("single_word", "lstrip", "rstrip")), set(token["content"]) & set(CUT_CHARACTERS)]
-    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
+    if not is_plain_model(model) or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")

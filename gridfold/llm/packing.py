@@ -1,26 +1,22 @@
 """Packing tokenised documents into training sequences by bounded-space online best fit."""
 
-import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from gridfold.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
-from gridfold.llm.chunks import ChunkEncoder
 from gridfold.llm.corpus import Corpus
+from gridfold.llm.word_tokens import WordTokens
 from gridfold.llm.words import text_batches
 from gridfold.runtime import bucket_count
 
 SHARD_BYTES = 32 * 1024 * 1024
 
-_CHUNKS_PER_CALL = 32
 _PIECES = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -86,11 +82,11 @@ def pack_documents(
         raise ValueError("Packing needs room for a token and an open bin")
     corpus = Corpus(docs, id_col, text_col)
     shards, shard_count = corpus.blocks(shard_bytes, id=id_col), corpus.block_count(shard_bytes)
-    definition = json.dumps(json.loads(tokenizer_json) | {"truncation": None, "padding": None})
+    tokens = WordTokens(tokenizer_json, splits_words)
 
     def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(batches).sort_by("row")
-        texts, encode = shard["text"].combine_chunks(), _encoder(Tokenizer.from_str(definition), splits_words)
+        texts, encode = shard["text"].combine_chunks(), tokens.encoder()
         pieces = pa.concat_tables(
             _cut(shard["id"][part], encode(texts[part]), capacity, end_id) for part in text_batches(texts)
         )
@@ -116,23 +112,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(tokenizer: Tokenizer, splits_words: bool) -> Callable[[pa.Array], pa.ListArray]:
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, ids = np.zeros(len(chunks), np.int32), []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            part = chunks[start : start + _CHUNKS_PER_CALL]
-            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            lengths[start : start + len(part)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(part))
-            ids.append(encoding.ids)
-        return lengths, np.fromiter(chain.from_iterable(ids), np.int32)
-
-    return ChunkEncoder(encode_chunks) if splits_words else encode_texts
-
-
 def _cut(doc_ids: pa.ChunkedArray, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.Table:
     """End each document and cut it into pieces."""
     counts, ids = from_lists(tokens)

@@ -18,6 +18,7 @@ from gridfold.llm.bpe import BytePairs, decode_ids, encode_texts
 from gridfold.llm.chunks import ChunkEncoder, read_tokenizer
 from gridfold.llm.packing import BestFit, assemble_sequences, pack_documents
 from gridfold.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, best_fit_packing, bpe_round_trip
+from gridfold.llm.word_tokens import WordTokens
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.support import assert_rows, read_rows
 
@@ -81,6 +82,18 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(spark):
     assert [row.text for row in decode_ids(ids, BYTE_JSON).collect()] == expected
 
 
+@pytest.mark.parametrize("changes", [{}, {"normalizer": None}], ids=["lower_case", "keeping_case"])
+def test_words_of_any_letters_get_the_ids_of_the_library(changes):
+    definition, draw = json.dumps(json.loads(WORD_JSON) | changes), random.Random(0)
+    letters = [chr(code) for code in range(0x500)]
+    texts = [f"{letter} a{letter}\n\n{letter}b{letter}." for letter in letters]
+    texts += ["".join(draw.choices([*letters[65:384], *AWKWARD], k=9)) for _ in range(500)]
+    texts += [prose(1, 500), "Theand" * 50, "", None]
+    encode, library = WordTokens(definition).encoder(), Tokenizer.from_str(definition)
+    for batch in (["1 + 2"], ["only plain words"], texts):
+        assert encode(pa.array(batch)).to_pylist() == [ids_of(library, text) for text in batch]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairs(WORD_JSON)
