@@ -37,6 +37,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct values, and the place of each value among them. Only the distinct ones need sorting."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices that weigh less than the limit, not counting their last element."""
     for start, length in zip(*runs(offsets_of(weights)[:-1] // limit)):

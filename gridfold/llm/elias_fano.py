@@ -35,6 +35,9 @@ class EliasFano:
         self._ones_before = offsets_of(np.bitwise_count(self._unary))
         self._zeros_before = 64 * np.arange(len(self._ones_before)) - self._ones_before
 
+    def __len__(self) -> int:
+        return self._count
+
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._select(places, ones=True) - places - 1) << self._width | self._low(places)
 

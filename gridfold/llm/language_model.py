@@ -1,8 +1,8 @@
 """Scoring texts with a trigram model that is learned from a whole corpus and sharded like it.
 
 The model is never broadcast or collected. Each trigram, in training and in scoring, travels to the shard of its
-middle word, which is an ``ngram_trie`` in shared storage. The middle word is known by a 62-bit hash and its neighbours
-by shorter hashes, their labels. A word's probability is that of its label, times the word's share of that label.
+middle word, which is an ``ngram_trie`` in shared storage. All three words are told apart by their 62-bit hashes,
+however many words there are. The commonest travel under short ids in place of those, which only saves room.
 """
 
 from collections.abc import Iterator
@@ -14,21 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfold.llm.arrays import bucket_of, mix, offsets_of, owners_of, runs
+from gridfold.llm.arrays import bucket_of, mix, offsets_of, owners_of, ranges, ranked, runs
 from gridfold.llm.corpus import Corpus, releasing_shuffles, stored
-from gridfold.llm.elias_fano import EliasFano, encode_sequence
-from gridfold.llm.ngram_trie import LABEL_BITS, Smoothing, Trie, build_trie, map_arrays, save_arrays
-from gridfold.llm.parcels import NUMBER, RISING, SHORT_HASH, Field, Parcels, in_portions
+from gridfold.llm.ngram_trie import NO_WORD, Counts, Smoothing, Trie, build_trie, map_arrays, save_arrays
+from gridfold.llm.parcels import ID, NUMBER, RISING, SHORT_IDS, Field, Parcels, in_portions
 from gridfold.llm.words import Words, hash_strings, text_batches
 from gridfold.runtime import new_folder
 from gridfold.storage import Folder
 
 SHARD_TOKENS = 1 << 20
 
-# A word that alone would fill much of a shard is sliced. No more than so many words are.
-MAX_SLICED_WORDS = 1 << 20
+# No more than so many words have a short id and their count in the layout. The shards hold the counts of all others.
+MAX_COMMON_WORDS = 1 << 20
 
-_TRIGRAM = {"root": Field(np.int64, is_number=False), "before": SHORT_HASH, "after": SHORT_HASH}
+_TRIGRAM = {"root": ID, "before": ID, "after": ID}
 _SUMS = {"row": RISING, "n_tokens": NUMBER, "n_known": NUMBER, "log_counts": Field(np.float64), "score": NUMBER}
 _TOTALS = "row long, n_tokens long, n_known long, log_counts double, score long"
 
@@ -63,18 +62,19 @@ class LanguageModel:
         folder, texts = target.uri(), docs.select(F.col(text_col).alias("text"))
         save_arrays(folder, "layout", _plan_layout(texts, shard_tokens))
 
-        to_shards = _Layout(folder).counts
+        layout = _Layout(folder)
+        to_merge, to_shards = layout.partial_counts, layout.counts
 
         def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            records = _records(*_fold(batches, to_shards))
-            return iter(to_shards.pack(_address(records[0], to_shards), *records).to_batches())
+            records = _records(*_fold(batches, to_merge), _Layout(folder), smoothing)
+            return iter(to_shards.pack(_address(records.root, to_shards), *records).to_batches())
 
         def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             save_arrays(folder, f"shard-{key[0].as_py()}", _build_shard(batches, _Layout(folder), smoothing))
             yield pa.record_batch({"shard": [key[0].as_py()]})
 
-        partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), to_shards.schema)
-        counts = to_shards.delivered(partial).groupBy("address").applyInArrow(merge_counts, to_shards.schema)
+        partial = texts.mapInArrow(lambda batches: _count_trigrams(batches, _Layout(folder)), to_merge.schema)
+        counts = to_merge.delivered(partial).groupBy("address").applyInArrow(merge_counts, to_shards.schema)
         # An empty parcel for each shard has it written even if no trigram falls to it.
         every_shard = spark.range(to_shards.addresses).selectExpr("id AS address", "0 AS records")
         shards = to_shards.delivered(counts).unionByName(every_shard, allowMissingColumns=True).groupBy("address")
@@ -114,66 +114,69 @@ class LanguageModel:
 
 
 class _Layout:
-    """The part of a model that every task needs, which has a bounded size: the labels, and where trigrams go.
+    """The part of a model that every task needs, which has a bounded size: the common words, and where trigrams go.
 
-    The word 0, with the label 0, stands between texts: it ends one and starts the next. A very common word is sliced
-    into several roots, by the label before it. Each slice has its contexts whole, and its own bigrams.
+    The word 0 stands between texts: it ends one and starts the next. A word that alone would fill much of a shard is
+    sliced into several roots, which follow its id. Its contexts are dealt to them by the word before, and its bigrams
+    by the word after. All are smoothed with the counts of the whole word, so slicing doesn't change a score.
     """
 
     def __init__(self, folder: str):
         arrays = map_arrays(folder, "layout")
-        self.tokens, self.distinct_tokens, singletons, shards, slice_tokens = arrays["totals"].tolist()
-        self.counts = Parcels(shards, **_TRIGRAM, count=NUMBER)
+        self.tokens, self.distinct_tokens, singletons, shards = arrays["totals"].tolist()
+        self.partial_counts = Parcels(shards, **_TRIGRAM, count=NUMBER)
+        self.counts = Parcels(shards, **_TRIGRAM, count=NUMBER, preceders=NUMBER, after_count=NUMBER)
         self.questions = Parcels(shards, **_TRIGRAM, row=RISING)
-        self._sliced_words, self._sliced_counts = arrays["sliced_words"], arrays["sliced_counts"]
-        self._slices = self._sliced_counts // slice_tokens + 1
-        # Unknown words are together as likely as those seen once, and fall evenly on the labels.
-        self._unknown_count = max(singletons, 1) / len(arrays["label_counts"])
-        self._label_counts = arrays["label_counts"] + self._unknown_count
-        self.unigram = self._label_counts / self._label_counts.sum()
+        self._common_words, self._common_ids = arrays["common_words"], arrays["common_ids"]
+        self._counts, self._slices, self._unknown_count = arrays["counts"], arrays["slices"], max(singletons, 1)
 
     def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token of some texts, the root of the word before it, the label before that, and its own label."""
+        """For each token of some texts, the id of the word before it, the id before that, and its own id."""
         keys, codes = _tokens(words)
-        labels = self._label(keys)[codes]
-        before = np.roll(labels, 1) * (labels > 0)
-        nearest, is_sliced = self.slice_of(keys)
-        slices = np.where(is_sliced, self._slices[nearest], 1)
-        return keys[codes] + before % slices[codes], before, np.roll(labels, -1)
+        keys, key_of = np.unique(keys, return_inverse=True)
+        nearest = np.searchsorted(self._common_words, keys, side="right") - 1
+        ids = np.where(self._common_words[nearest] == keys, self._common_ids[nearest], keys + SHORT_IDS)[key_of][codes]
+        return ids, np.where(ids == self._common_ids[0], ids, np.roll(ids, 1)), np.roll(ids, -1)
 
-    def slice_of(self, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the last sliced word at or before each root, and whether the root is a slice of it."""
-        nearest = np.searchsorted(self._sliced_words, roots, side="right") - 1
-        return nearest, roots - self._sliced_words[nearest] < self._slices[nearest]
+    def slices(self, ids: np.ndarray) -> np.ndarray:
+        """The number of roots of each word, given by its id or by any of those roots."""
+        return self._slices.take(ids, mode="clip")
 
-    def word_statistics(self, roots: np.ndarray, root_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each root's word over all its slices, and the log10 of that word's share of its label."""
-        nearest, is_slice = self.slice_of(roots)
-        counts = np.where(is_slice, self._sliced_counts[nearest], root_counts)
-        labels = self._label(np.where(is_slice, self._sliced_words[nearest], roots))
-        return counts, np.log10(np.where(counts > 0, counts, self._unknown_count) / self._label_counts[labels])
+    def common_counts(self, ids: np.ndarray) -> np.ndarray:
+        """The count of each common word, given by its id or by any of its roots; 0 for other words."""
+        return self._counts.take(ids, mode="clip")
 
-    def _label(self, keys: np.ndarray) -> np.ndarray:
-        return (1 + keys % (len(self.unigram) - 1)) * (keys > 0)
+    def unigram(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words with these counts.
+
+        Unknown words are together as likely as those seen once, and taken to be two to four times as many as the known.
+        """
+        unknown = self._unknown_count / (2 << self.distinct_tokens.bit_length())
+        return np.where(counts > 0, counts, unknown) / (self.tokens + self._unknown_count)
 
 
 def _plan_layout(texts: DataFrame, shard_tokens: int) -> dict[str, np.ndarray]:
     """Count all words, and derive a layout's arrays."""
     partial = texts.mapInArrow(_count_words, "word long, count long")
     words = stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct, singletons = words.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).first()
-    tokens, labels = tokens or 0, min(2 << distinct.bit_length(), 1 << LABEL_BITS)
-    slice_tokens = max(shard_tokens // 8, tokens // MAX_SLICED_WORDS) + 1
-
-    label = F.when(F.col("word") == 0, 0).otherwise(1 + F.col("word") % (labels - 1)).alias("label")
-    by_label, label_counts = words.groupBy(label).agg(F.sum("count").alias("count")).toArrow(), np.zeros(labels)
-    label_counts[by_label["label"].to_numpy()] = by_label["count"].to_numpy()
-    sliced = words.where((F.col("count") >= slice_tokens) | (F.col("word") == 0)).toArrow().sort_by("word")
+    spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    counts, sizes = spectrum["count"].to_numpy(), spectrum["words"].to_numpy()
+    tokens, rare_count = int(counts @ sizes), int(counts[sizes.cumsum() > MAX_COMMON_WORDS].max(initial=0))
+    totals = np.array([tokens, sizes.sum(), sizes[counts == 1].sum(), tokens // shard_tokens + 1])
+    slice_tokens = max(shard_tokens // 8, tokens // MAX_COMMON_WORDS) + 1
+
+    common = words.where((F.col("count") > rare_count) | (F.col("word") == 0)).toArrow().sort_by("word")
+    keys, counts = (common[name].to_numpy() if tokens else np.zeros(1, np.int64) for name in ("word", "count"))
+    order, ids = np.argsort(-counts, kind="stable"), np.empty_like(keys)
+    slices = counts[order] // slice_tokens + 1
+    ids[order] = NO_WORD + 1 + offsets_of(slices)[:-1]
+    # The arrays by id begin with an entry for no word, and end with one for all words that aren't common.
     return {
-        "totals": np.array([tokens, distinct, singletons, tokens // shard_tokens + 1, slice_tokens]),
-        "label_counts": label_counts,
-        "sliced_words": sliced["word"].to_numpy() if tokens else np.zeros(1, np.int64),
-        "sliced_counts": sliced["count"].to_numpy() if tokens else np.zeros(1, np.int64),
+        "totals": totals,
+        "common_words": keys,
+        "common_ids": ids,
+        "counts": np.pad(np.repeat(counts[order], slices), 1),
+        "slices": np.pad(np.repeat(slices, slices), 1, constant_values=1),
     }
 
 
@@ -196,18 +199,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": keys[counts > 0], "count": counts[counts > 0]})
 
 
-def _tally(roots: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray):
-    """Add up equal trigrams. Returns the distinct roots, and the trigrams and counts as ``build_trie`` takes them."""
-    roots, places = np.unique(roots, return_inverse=True)
-    trigrams, trigram_of = np.unique((places << LABEL_BITS | before) << LABEL_BITS | after, return_inverse=True)
-    return roots, trigrams, np.bincount(trigram_of, counts).astype(np.int64)
-
-
-def _records(roots: np.ndarray, trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A tally as the fields that it can be made from."""
-    contexts, after = np.divmod(trigrams, 1 << LABEL_BITS)
-    places, before = np.divmod(contexts, 1 << LABEL_BITS)
-    return roots[places], before, after, counts
+def _tally(middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add up equal trigrams, and sort them by their last word and then their middle one."""
+    keys = np.zeros(len(counts), np.int64)
+    for words, places in map(ranked, (after, middle, before)):
+        # Numbering the keys anew keeps them within 64 bits for any vocabulary.
+        if (int(keys.max(initial=0)) + 1) * len(words) >> 63:
+            keys = ranked(keys)[1]
+        keys = keys * len(words) + places
+    order = np.argsort(keys)
+    firsts, _ = runs(keys[order])
+    kept = order[firsts]
+    return middle[kept], before[kept], after[kept], np.add.reduceat(counts[order], firsts)
+
+
+def _records(
+    middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray, layout: _Layout, smoothing: Smoothing
+) -> Counts:
+    """What the shards need of a tally that has all trigrams of its bigrams, and all that end in its rare words."""
+    firsts, lengths = runs(after)
+    rare_counts = np.repeat(np.add.reduceat(counts, firsts) * (after[firsts] >= SHORT_IDS), lengths)
+    (firsts, preceders), slices = runs(after, middle), layout.slices(middle)
+    trigrams = middle + before % slices, before, after, counts, np.repeat(preceders, preceders), rare_counts
+
+    is_sliced = slices[firsts] > 1
+    at, preceders = firsts[is_sliced], preceders[is_sliced]
+    bigrams = middle[at] + after[at] % slices[at], NO_WORD, after[at], 0, preceders, rare_counts[at]
+
+    groups, group_of = ranked(middle[at] * 2 + (preceders > smoothing.bigram_discount))
+    slices = layout.slices(groups // 2)
+    sums = (np.repeat(np.bincount(group_of, weights).astype(np.int64), slices) for weights in (None, preceders))
+    totals = ranges(groups // 2, slices), NO_WORD, NO_WORD, *sums, 0
+    return Counts(*map(np.concatenate, zip(*(np.broadcast_arrays(*kind) for kind in (trigrams, bigrams, totals)))))
 
 
 def _address(keys: np.ndarray, parcels: Parcels) -> np.ndarray:
@@ -215,51 +238,60 @@ def _address(keys: np.ndarray, parcels: Parcels) -> np.ndarray:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    """Send each batch's counts to be merged. Those of common words go by their last label, so no context is hot."""
+    """Send each batch's counts to be merged: by their last word if that is rare, and else by their last two."""
     for _, words in _in_words(batches):
-        roots, before, after = layout.trigrams(words)
-        roots, before, after, counts = _records(*_tally(roots, before, after, np.ones(len(roots))))
-        addresses = _address(roots + (after << 32) * layout.slice_of(roots)[1], layout.counts)
-        yield from layout.counts.pack(addresses, roots, before, after, counts).to_batches()
+        middle, before, after = layout.trigrams(words)
+        tally = middle, _, after, _ = _tally(middle, before, after, np.ones(len(middle), np.int64))
+        addresses = _address(after ^ mix(middle).view(np.int64) * (after < SHORT_IDS), layout.partial_counts)
+        yield from layout.partial_counts.pack(addresses, *tally).to_batches()
 
 
-def _fold(batches: Iterator[pa.RecordBatch], counts: Parcels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fold(batches: Iterator[pa.RecordBatch], counts: Parcels) -> tuple[np.ndarray, ...]:
     """Fold parcels into one tally, which holds each trigram once however many of them bring it."""
-    tally = (np.empty(0, np.int64),) * 3
-    for parcels in in_portions(batch.filter(batch["root"].is_valid()) for batch in batches):
-        tally = _tally(*map(np.concatenate, zip(_records(*tally), counts.unpack(parcels))))
+    tally = (np.empty(0, np.int64),) * 4
+    for parcels in in_portions(batches):
+        tally = _tally(*map(np.concatenate, zip(tally, counts.unpack(parcels))))
     return tally
 
 
 def _build_shard(batches: Iterator[pa.RecordBatch], layout: _Layout, smoothing: Smoothing) -> dict[str, np.ndarray]:
-    tally = _, trigrams, counts = _fold(batches, layout.counts)
-    root_counts = np.bincount(trigrams >> 2 * LABEL_BITS, counts).astype(np.int64)
-    return build_trie(*tally, layout.unigram, smoothing) | {"tokens_before": encode_sequence(offsets_of(root_counts))}
+    parcels = pa.Table.from_batches(batches)
+    records = Counts(*layout.counts.unpack(parcels.filter(parcels["root"].is_valid())))
+    unigram = layout.unigram(records.after_count + layout.common_counts(records.after))
+    return build_trie(records, layout.slices(records.root) > 1, unigram, smoothing)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Send a question for each token. After a sliced word a second one, without a word before, asks for the bigram."""
     for batch, words in _in_words(batches):
-        roots, before, after = layout.trigrams(words)
-        rows = batch["row"].to_numpy()[owners_of(words.counts + 1)]
-        yield from layout.questions.pack(_address(roots, layout.questions), roots, before, after, rows).to_batches()
+        middle, before, after = layout.trigrams(words)
+        rows, slices = batch["row"].to_numpy()[owners_of(words.counts + 1)], layout.slices(middle)
+        sliced, token_of = np.flatnonzero(slices > 1), owners_of(1 + (slices > 1))
+        roots, before, seconds = (middle + before % slices)[token_of], before[token_of], sliced + np.arange(len(sliced))
+        roots[seconds], before[seconds] = middle[sliced] + after[sliced] % slices[sliced], NO_WORD
+        addresses = _address(roots, layout.questions)
+        yield from layout.questions.pack(addresses, roots, before, after[token_of], rows[token_of]).to_batches()
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str, to_blocks: Parcels) -> Iterator[pa.RecordBatch]:
-    """Look up questions that are sorted by shard, and send each shard's sums for a text to that text's block."""
+    """Look up questions that are sorted by shard, and send each shard's sums for a text to that text's block.
+
+    Each token of a text is the middle word of one trigram, so its unigram probability is added by its own shard.
+    """
     layout = _Layout(folder)
     parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["address"].to_numpy())))
     for shard, questions in groupby(parts, lambda part: part["address"][0].as_py()):
-        arrays = map_arrays(folder, f"shard-{shard}")
-        trie, tokens_before = Trie(arrays), EliasFano(arrays["tokens_before"])
+        trie = Trie(map_arrays(folder, f"shard-{shard}"))
         for roots, before, after, rows in map(layout.questions.unpack, in_portions(questions)):
-            roots, root_of = np.unique(roots, return_inverse=True)
-            places = trie.find_roots(roots)
-            counts, shares = layout.word_statistics(roots, tokens_before[places + 1] - tokens_before[places.clip(0)])
-            scores = trie.log_probabilities(before, places[root_of], after, layout.unigram) + shares[root_of]
-            terms = np.minimum(counts, 1)[root_of], np.log10(counts + 1)[root_of], np.rint(scores / _SCORE_UNIT)
-            firsts, lengths = runs(rows)
-            rows, sums = rows[firsts], (np.add.reduceat(values, firsts) for values in terms)
-            yield from to_blocks.pack(_address(rows, to_blocks), rows, lengths, *sums).to_batches()
+            roots, root_of = ranked(roots)
+            places, is_token = trie.find_roots(roots), before != NO_WORD
+            counts = np.maximum(trie.root_counts(places), layout.common_counts(roots))
+            by_root = np.ones_like(counts), np.sign(counts), np.log10(counts + 1), np.log10(layout.unigram(counts))
+            *terms, scores = (values[root_of] * is_token for values in by_root)
+            scores += trie.log_factors(before, places[root_of], after, ~is_token | (layout.slices(roots) == 1)[root_of])
+            firsts, _ = runs(rows)
+            sums = (np.add.reduceat(values, firsts) for values in (*terms, np.rint(scores / _SCORE_UNIT)))
+            yield from to_blocks.pack(_address(rows[firsts], to_blocks), rows[firsts], *sums).to_batches()
 
 
 def _add_up(rows: np.ndarray, *terms: np.ndarray) -> pa.Table:

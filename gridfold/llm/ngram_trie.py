@@ -1,8 +1,11 @@
 """One shard of a trigram model: an Elias-Fano trie of quantised Kneser-Ney probabilities, in a memory-mapped file.
 
 A root of the trie is the middle word of trigrams. Below it hang the words that follow it (bigrams) and the words that
-precede it (contexts), and below each context the words that follow both (trigrams). All counts that smoothing needs
-for a trigram thus lie in the shard of its middle word.
+precede it (contexts), and below each context the words that follow both (trigrams). A node's label is the place of its
+word in one of the shard's own vocabularies, so no two words share one.
+
+A word's probability is its unigram probability times a factor for each node that is found: the back-off weights of the
+root and the context, and what the bigram and the trigram gain over backing off.
 """
 
 import uuid
@@ -12,21 +15,22 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from gridfold.llm.arrays import owners_of, runs
+from gridfold.llm.arrays import offsets_of, owners_of, ranked, runs
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
+from gridfold.llm.parcels import SHORT_IDS
 from gridfold.sources.loose_files import arrow_file_system
 
-LABEL_BITS = 20
-LABEL_MASK = (1 << LABEL_BITS) - 1
+# The id that stands where a record or a question leaves out a word.
+NO_WORD = 0
 
-# A probability is stored in a byte, as a multiple of this step in log10.
+# A factor is stored as a multiple of this step in log10, which nearly always fits a byte.
 LOG_STEP = 0.04
 
 
 class Smoothing(NamedTuple):
     """What each count gives up to the next lower order, and how many imagined counts each context adds for it.
 
-    An n-gram whose count is all given up needs no entry, which at a discount of 1 is true of most trigrams.
+    An n-gram whose count is all given up gains nothing, which at a discount of 1 is true of most trigrams.
     """
 
     bigram_discount: float = 0.9
@@ -34,43 +38,82 @@ class Smoothing(NamedTuple):
     strength: float = 10.0
 
 
-def build_trie(
-    roots: np.ndarray, trigrams: np.ndarray, counts: np.ndarray, unigram: np.ndarray, smoothing: Smoothing
-) -> dict[str, np.ndarray]:
-    """Smooth the counts of sorted, distinct trigrams and code them.
+class Counts(NamedTuple):
+    """The records from which a shard is built. Each is one of three kinds.
 
-    A trigram is the place of its root, then the labels before and after it, as bit fields. ``unigram`` holds the
-    probability of each label.
+    A trigram has its ``count``, the number of distinct ``preceders`` of its last two words, and the count of its last.
+    A word that is sliced into several roots also has records for its bigrams, without a word ``before``, and for its
+    totals, with neither neighbour: a ``count`` of bigrams on one side of the discount, and all their ``preceders``.
     """
-    first_trigrams, trigrams_per_context = runs(trigrams >> LABEL_BITS)
-    contexts, context_of = trigrams[first_trigrams] >> LABEL_BITS, owners_of(trigrams_per_context)
-    # A bigram counts once for each word that precedes it.
-    bigrams, bigram_of, preceders = np.unique(
-        trigrams >> 2 * LABEL_BITS << LABEL_BITS | trigrams & LABEL_MASK, return_inverse=True, return_counts=True
-    )
-
-    def interpolate(parents: np.ndarray, counts: np.ndarray, discount: float, lower: np.ndarray):
+
+    root: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    count: np.ndarray
+    preceders: np.ndarray
+    after_count: np.ndarray
+
+
+def build_trie(
+    records: Counts, is_sliced: np.ndarray, unigram: np.ndarray, smoothing: Smoothing
+) -> dict[str, np.ndarray]:
+    """Smooth and code records, given whether the root of each is a slice, and the probability of its last word."""
+    roots, root_of = ranked(records.root)
+    befores, before_of = ranked(records.before)
+    afters, after_of = ranked(records.after)
+    is_trigram, is_total = records.before != NO_WORD, records.after == NO_WORD
+
+    def nodes(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chosen records in the order of their keys, the first with each key, and how many have it."""
+        order = np.argsort(keys)
+        firsts, lengths = runs(keys[order])
+        return chosen[order], chosen[order[firsts]], lengths
+
+    chosen = np.flatnonzero(~is_total & ~(is_trigram & is_sliced))
+    _, bigrams, _ = nodes(chosen, root_of[chosen] * len(afters) + after_of[chosen])
+    chosen = np.flatnonzero(is_trigram)
+    chosen, contexts, trigrams_per_context = nodes(chosen, root_of[chosen] * len(befores) + before_of[chosen])
+    context_of = owners_of(trigrams_per_context)
+    trigrams = chosen[np.argsort(context_of * len(afters) + after_of[chosen], kind="stable")]
+    counts = records.count[trigrams]
+
+    def weigh(parents: np.ndarray, counts: np.ndarray, discount: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         totals = np.bincount(parents, counts) + smoothing.strength
-        backoff = (np.bincount(parents, np.minimum(counts, discount)) + smoothing.strength) / totals
-        return np.maximum(counts - discount, 0) / totals[parents] + backoff[parents] * lower, backoff, counts > discount
-
-    by_bigram, root_backoff, has_bigram = interpolate(
-        bigrams >> LABEL_BITS, preceders, smoothing.bigram_discount, unigram[bigrams & LABEL_MASK]
-    )
-    by_trigram, context_backoff, has_trigram = interpolate(
-        context_of, counts, smoothing.trigram_discount, by_bigram[bigram_of]
-    )
-    used_contexts, parents = np.unique(context_of[has_trigram], return_inverse=True)
-    followers = parents << LABEL_BITS | trigrams[has_trigram] & LABEL_MASK
+        return totals, (np.bincount(parents, np.minimum(counts, discount)) + smoothing.strength) / totals
+
+    summed = np.concatenate([bigrams[~is_sliced[bigrams]], np.flatnonzero(is_total)])
+    discounts = np.where(is_total[summed], records.count[summed], 1) * smoothing.bigram_discount
+    root_totals, root_backoff = weigh(root_of[summed], records.preceders[summed], discounts)
+    context_totals, context_backoff = weigh(context_of, counts, smoothing.trigram_discount)
+
+    def by_bigram(at: np.ndarray) -> np.ndarray:
+        kept, parents = np.maximum(records.preceders[at] - smoothing.bigram_discount, 0), root_of[at]
+        return kept / root_totals[parents] + root_backoff[parents] * unigram[at]
+
+    def gain(probabilities: np.ndarray, at: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """The steps up from those already reached, so that roundings don't add up and no probability exceeds 1."""
+        base = _steps(unigram[at])
+        return np.maximum(np.minimum(np.rint(_steps(probabilities) - base), np.floor(-base)) - reached, 0)
+
+    root_steps, context_steps = np.rint(_steps(root_backoff)), np.rint(_steps(context_backoff))
+    lower, kept = by_bigram(trigrams), np.maximum(counts - smoothing.trigram_discount, 0)
+    by_trigram = kept / context_totals[context_of] + context_backoff[context_of] * lower
+    reached = root_steps[root_of[trigrams]]
+    reached += gain(lower, trigrams, reached) + context_steps[context_of]
+    bigram_steps = gain(by_bigram(bigrams), bigrams, root_steps[root_of[bigrams]])
     levels = {
-        "bigram": (bigrams[has_bigram], len(roots), by_bigram[has_bigram]),
-        "context": (contexts[used_contexts], len(roots), context_backoff[used_contexts]),
-        "trigram": (followers, len(used_contexts), by_trigram[has_trigram]),
+        "bigram": (root_of[bigrams], after_of[bigrams], len(roots), bigram_steps),
+        "context": (root_of[contexts], before_of[contexts], len(roots), -context_steps),
+        "trigram": (context_of, after_of[trigrams], len(contexts), gain(by_trigram, trigrams, reached)),
     }
-    arrays = {"roots": encode_sequence(roots), "root_values": _quantise(root_backoff)}
-    for name, (nodes, parent_count, values) in levels.items():
-        pointers, labels = encode_level(nodes >> LABEL_BITS, nodes & LABEL_MASK, parent_count)
-        arrays |= {f"{name}_pointers": pointers, f"{name}_labels": labels, f"{name}_values": _quantise(values)}
+    root_counts = np.bincount(root_of[trigrams], counts, len(roots)).astype(np.int64)
+    arrays = {"root_values": _narrow(-root_steps), "tokens_before": encode_sequence(offsets_of(root_counts))}
+    for name, ids in (("roots", roots), ("befores", befores), ("afters", afters)):
+        short, long = np.split(ids, [np.searchsorted(ids, SHORT_IDS)])
+        arrays |= {f"short_{name}": encode_sequence(short), f"long_{name}": encode_sequence(long)}
+    for name, (parents, words, parent_count, steps) in levels.items():
+        pointers, labels = encode_level(parents, words, parent_count)
+        arrays |= {f"{name}_pointers": pointers, f"{name}_labels": labels, f"{name}_values": _narrow(steps)}
     return arrays
 
 
@@ -78,7 +121,11 @@ class Trie:
     """Answers questions from the arrays that ``build_trie`` made."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
-        self._arrays, self._roots = arrays, EliasFano(arrays["roots"])
+        self._arrays, self._tokens_before = arrays, EliasFano(arrays["tokens_before"])
+        self._vocabularies = {
+            name: (EliasFano(arrays[f"short_{name}"]), EliasFano(arrays[f"long_{name}"]))
+            for name in ("roots", "befores", "afters")
+        }
         self._levels = {
             name: Level(arrays[f"{name}_pointers"], arrays[f"{name}_labels"])
             for name in ("bigram", "context", "trigram")
@@ -86,26 +133,46 @@ class Trie:
 
     def find_roots(self, roots: np.ndarray) -> np.ndarray:
         """The place of each root, or -1."""
-        places, is_equal = self._roots.successor(roots)
-        return np.where(is_equal, places, -1)
+        return self._find("roots", roots)
 
-    def log_probabilities(
-        self, before: np.ndarray, roots: np.ndarray, after: np.ndarray, unigram: np.ndarray
+    def root_counts(self, places: np.ndarray) -> np.ndarray:
+        """How often the root at each place was seen, which is never for -1."""
+        return self._tokens_before[places + 1] - self._tokens_before[places.clip(0)]
+
+    def log_factors(
+        self, before: np.ndarray, roots: np.ndarray, after: np.ndarray, with_bigram: np.ndarray
     ) -> np.ndarray:
-        """The log10 probability of each label ``after``, given the label ``before`` and the place of the root."""
-        bigrams, contexts = self._levels["bigram"].find(roots, after), self._levels["context"].find(roots, before)
-        trigrams = self._levels["trigram"].find(contexts, after)
-        by_unigram = self._value("root", roots) + np.log10(unigram[after])
-        lower = np.where(bigrams < 0, by_unigram, self._value("bigram", bigrams))
-        return np.where(trigrams < 0, self._value("context", contexts) + lower, self._value("trigram", trigrams))
+        """The log10 of how much likelier each word ``after`` is, given the word ``before`` and the place of the root.
+
+        The factors of the root and the bigram count only ``with_bigram``, as another slice may be asked for them.
+        """
+        before, after = self._find("befores", before), self._find("afters", after)
+        bigram_roots, contexts = np.where(with_bigram, roots, -1), self._child("context", roots, before)
+        bigrams, trigrams = self._child("bigram", bigram_roots, after), self._child("trigram", contexts, after)
+        gains = self._value("bigram", bigrams) + self._value("trigram", trigrams)
+        return gains - self._value("root", bigram_roots) - self._value("context", contexts)
+
+    def _find(self, vocabulary: str, ids: np.ndarray) -> np.ndarray:
+        distinct, id_of = ranked(ids)
+        short, long = self._vocabularies[vocabulary]
+        short_ids, long_ids = np.split(distinct, [np.searchsorted(distinct, SHORT_IDS)])
+        found = (0, *short.successor(short_ids)), (len(short), *long.successor(long_ids))
+        return np.concatenate([np.where(is_equal, first + places, -1) for first, places, is_equal in found])[id_of]
+
+    def _child(self, level: str, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return self._levels[level].find(np.where(labels < 0, -1, parents), labels)
 
     def _value(self, level: str, nodes: np.ndarray) -> np.ndarray:
-        return self._arrays[f"{level}_values"][nodes] * -LOG_STEP
+        return self._arrays[f"{level}_values"][nodes] * LOG_STEP
+
+
+def _steps(factors: np.ndarray) -> np.ndarray:
+    return np.log10(factors) / LOG_STEP
 
 
-def _quantise(probabilities: np.ndarray) -> np.ndarray:
-    """One byte each, and after them that of a probability of 1, which the absent node -1 reads."""
-    return np.rint(np.log10(np.append(probabilities, 1)) / -LOG_STEP).clip(0, 255).astype(np.uint8)
+def _narrow(steps: np.ndarray) -> np.ndarray:
+    """Whole steps in the smallest type that holds them all, and after them 0, which the absent node -1 reads."""
+    return np.append(steps, 0).astype(np.min_scalar_type(int(steps.max(initial=0))))
 
 
 def save_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:

@@ -19,6 +19,7 @@ from gridfold.llm.arrays import portions, runs
 # A batch of records is cut into so many parcels at most.
 FAN_OUT = 2048
 RECORDS_AT_ONCE = 1 << 19
+SHORT_IDS = 1 << 23
 
 
 class Field(NamedTuple):
@@ -39,6 +40,21 @@ class Field(NamedTuple):
         return values.cumsum(dtype=self.dtype) if self.rising else values
 
 
+class IdField(Field):
+    """Stores ids that are mostly below ``SHORT_IDS``. The others are set apart, whole, and leave a mark behind."""
+
+    def encode(self, values: np.ndarray) -> bytes:
+        long = values[values >= SHORT_IDS].astype(self.dtype).tobytes()
+        return len(long).to_bytes(4, "little") + long + SMALL_NUMBER.encode(np.minimum(values, SHORT_IDS))
+
+    def decode(self, packed: bytes, count: int) -> np.ndarray:
+        end = 4 + int.from_bytes(packed[:4], "little")
+        values = SMALL_NUMBER.decode(packed[end:], count).astype(self.dtype)
+        values[values == SHORT_IDS] = np.frombuffer(packed[4:end], self.dtype)
+        return values
+
+
+ID = IdField(np.int64)
 HASH = Field(np.uint64, is_number=False)
 SHORT_HASH = Field(np.uint32, is_number=False)
 NUMBER = Field(np.int64)

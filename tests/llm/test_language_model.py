@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridfold.llm import language_model
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
 from gridfold.llm.language_model import LanguageModel
 from gridfold.llm.ngram_trie import LOG_STEP, Smoothing, map_arrays, save_arrays
@@ -26,33 +26,29 @@ def tokens_of(text):
     return [*words_of(text, lower=True), END]
 
 
-def kneser_ney(training, label_count, smoothing):
+def kneser_ney(training, smoothing):
     """Returns a function from a text to its log10 probability."""
 
-    def label(word):
-        return 0 if word == END else 1 + (xxhash.xxh3_64_intdigest(word.encode()) >> 2) % (label_count - 1)
-
     def trigrams(text):
         tokens = [END, END, *tokens_of(text)]
-        return [(label(before), middle, after) for before, middle, after in zip(tokens, tokens[1:], tokens[2:])]
+        return zip(tokens, tokens[1:], tokens[2:])
 
     words, by_context, by_word = Counter(), defaultdict(Counter), defaultdict(Counter)
     for before, middle, after in (trigram for text in training for trigram in trigrams(text)):
         words[after] += 1
-        by_context[before, middle][label(after)] += 1
+        by_context[before, middle][after] += 1
     for (_, middle), followers in by_context.items():
         by_word[middle].update(followers.keys())
-    labels, unknown = Counter(map(label, words.elements())), max(list(words.values()).count(1), 1) / label_count
+    unknown = max(list(words.values()).count(1), 1)
 
     def smoothed(followers, after, discount, lower):
         freed = sum(min(count, discount) for count in followers.values()) + smoothing.strength
-        return (max(followers[label(after)] - discount, 0) + freed * lower) / (followers.total() + smoothing.strength)
+        return (max(followers[after] - discount, 0) + freed * lower) / (followers.total() + smoothing.strength)
 
     def probability(before, middle, after):
-        unigram = (labels[label(after)] + unknown) / (words.total() + unknown * label_count)
+        unigram = (words[after] or unknown / (2 << len(words).bit_length())) / (words.total() + unknown)
         bigram = smoothed(by_word[middle], after, smoothing.bigram_discount, unigram)
-        share = (words[after] or unknown) / (labels[label(after)] + unknown)
-        return smoothed(by_context[before, middle], after, smoothing.trigram_discount, bigram) * share
+        return smoothed(by_context[before, middle], after, smoothing.trigram_discount, bigram)
 
     return lambda text: sum(math.log10(probability(*trigram)) for trigram in trigrams(text))
 
@@ -92,11 +88,28 @@ def test_scores_are_kneser_ney_probabilities_up_to_quantisation(spark):
     phrases = [" ".join(f"w{draw.randrange(400)}" for _ in range(draw.randint(1, 4))) for _ in range(300)]
     texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(80)] + ["never seen", *phrases[:9], "", None]
     model = LanguageModel.fit(frame(spark, enumerate(texts[:60])), smoothing=smoothing, shard_tokens=1000)
-    expected = kneser_ney(texts[:60], len(map_arrays(model.folder, "layout")["label_counts"]), smoothing)
+    expected = kneser_ney(texts[:60], smoothing)
     for row in LanguageModel(model.folder).score(frame(spark, enumerate(texts))).collect():
         assert row.score == pytest.approx(expected(row.text), abs=1.5 * LOG_STEP * math.sqrt(row.n_tokens))
 
 
+@pytest.mark.parametrize(
+    "common_words, shard_tokens, smoothing",
+    [(1, 1 << 20, Smoothing()), (40, 400, Smoothing()), (1 << 20, 400, Smoothing(1.5, 0.5, 1.0))],
+)
+def test_rare_and_sliced_words_are_scored_by_their_own_counts(
+    spark, monkeypatch, common_words, shard_tokens, smoothing
+):
+    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", common_words, raising=False)
+    draw, words = random.Random(0), [f"w{at}" for at in range(600)]
+    training = [" ".join(draw.choices(words, [1 / (at + 1) for at in range(600)], k=20)) for _ in range(300)]
+    texts = [*training[:20], *(f"w1 w0 {word}" for word in words), *(f"new{at} w0 other{at}" for at in range(300))]
+    model = LanguageModel.fit(frame(spark, enumerate(training)), smoothing=smoothing, shard_tokens=shard_tokens)
+    expected = kneser_ney(training, smoothing)
+    for row in model.score(frame(spark, enumerate(texts))).collect():
+        assert row.score == pytest.approx(expected(row.text), abs=1.5 * LOG_STEP * math.sqrt(row.n_tokens))
+
+
 @pytest.mark.parametrize("training, shard_tokens", [(odd_rows()[3:], 4000), (odd_rows()[:2], 1), ([], 4000)])
 def test_counts_are_exact_even_where_common_words_are_sliced(spark, training, shard_tokens):
     counts = Counter(token for _, text in training for token in tokens_of(text))
