@@ -30,11 +30,11 @@ LOG_STEP = 0.04
 class Smoothing(NamedTuple):
     """What each count gives up to the next lower order, and how many imagined counts each context adds for it.
 
-    An n-gram whose count is all given up gains nothing, which at a discount of 1 is true of most trigrams.
+    Discounts below 1 leave some weight to the n-grams that were seen once, which most trigrams are.
     """
 
     bigram_discount: float = 0.9
-    trigram_discount: float = 1.0
+    trigram_discount: float = 0.9
     strength: float = 10.0
 
 

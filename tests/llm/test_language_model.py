@@ -110,6 +110,15 @@ def test_rare_and_sliced_words_are_scored_by_their_own_counts(
         assert row.score == pytest.approx(expected(row.text), abs=1.5 * LOG_STEP * math.sqrt(row.n_tokens))
 
 
+def test_a_trigram_seen_once_is_likelier_than_one_never_seen(spark):
+    # Both texts that are scored have equally common words and bigrams.
+    training = [f"first{at} middle last{at}" for at in range(100)]
+    model = LanguageModel.fit(frame(spark, enumerate(training)))
+    texts = frame(spark, enumerate(["first0 middle last0", "first0 middle last1"]))
+    seen, unseen = model.score(texts).orderBy("doc_id").collect()
+    assert seen.score > unseen.score + 5 * LOG_STEP
+
+
 @pytest.mark.parametrize("training, shard_tokens", [(odd_rows()[3:], 4000), (odd_rows()[:2], 1), ([], 4000)])
 def test_counts_are_exact_even_where_common_words_are_sliced(spark, training, shard_tokens):
     counts = Counter(token for _, text in training for token in tokens_of(text))
