@@ -20,6 +20,9 @@ ANCHORS = (
     *"el los las una es son y en por con".split(),
 )
 
+# A word that is more than so many words away from every anchor starts a chain of its own.
+ANCHOR_REACH = 8
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -27,8 +30,9 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int =
     """The sorted, distinct 64-bit signatures of a whole text: each anchor with the next ``chain`` content words.
 
     A chain takes every ``distance``-th content word and is cut short by the end of the text. Case and punctuation are
-    ignored. The start of a text counts as an anchor too, which tells apart short texts whose only anchor comes late. In
-    a text without other anchors every word starts a chain. A text without words, or a null one, has no signatures.
+    ignored. The start of a text counts as an anchor too, which tells apart short texts whose only anchor comes late.
+    Every word beyond ``ANCHOR_REACH`` of the other anchors also starts a chain, so lists and unknown languages are
+    covered and an edit changes only the signatures near it. A text without words, or a null one, has no signatures.
     """
     if chain < 1 or distance < 1:
         raise ValueError("A chain needs at least one word, at a distance of at least one")
@@ -37,17 +41,24 @@ def spot_signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int =
         content = F.filter(words, lambda word: ~word.isin(*anchors))
         places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*anchors), at)))
 
-        def chains(content: Column) -> Column:
+        def chains(content: Column, places: Column) -> Column:
             def chained(head: Column, first: Column) -> Column:
                 return F.xxhash64(head, *(F.get(content, first + (step + 1) * distance - 1) for step in range(chain)))
 
+            def unanchored(end: Column, nth: Column) -> Column:
+                """The chains of the words out of reach in the stretch that ends at the nth anchor."""
+                first = F.coalesce(F.get(places, nth - 1) + ANCHOR_REACH + 1, F.lit(0))
+                last = end - ANCHOR_REACH - 1
+                heads = F.when(first <= last, F.sequence(first, last))
+                return F.transform(heads, lambda at: chained(words[at], at - nth + 1))
+
             # The nth anchor has n anchors before it, so the other words before it are content.
             anchored = F.transform(places, lambda at, nth: chained(words[at], at - nth))
-            unanchored = F.transform(content, lambda word, at: chained(word, at + 1))
+            stretches = F.transform(F.concat(places, F.array(F.size(words) + ANCHOR_REACH)), unanchored)
             opening = F.transform(F.slice(words, 1, 1), lambda _: chained(F.lit(""), F.lit(0)))
-            return F.concat(opening, F.when(F.size(content) < F.size(words), anchored).otherwise(unanchored))
+            return F.concat(opening, anchored, F.flatten(F.array_compact(stretches)))
 
-        return let(content, chains)
+        return let(content, lambda content: let(places, lambda places: chains(content, places)))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(let(words, signatures)))

@@ -11,7 +11,7 @@ from gridfold.llm import fingerprint_matching, jaccard_join
 from gridfold.llm.components import component_roots
 from gridfold.llm.fingerprint_matching import match_fingerprints
 from gridfold.llm.jaccard_join import jaccard_components
-from gridfold.llm.spot_signatures import ANCHORS, fingerprint_documents, pruned_jaccard
+from gridfold.llm.spot_signatures import ANCHOR_REACH, ANCHORS, fingerprint_documents, pruned_jaccard
 from tests.llm.corpora import edited, frame, in_order, linked_groups, odd_rows, prose, words_of
 from tests.support import assert_rows
 
@@ -39,7 +39,9 @@ def shingles(text, width):
 
 def signatures(text, chain=2, distance=1):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    heads = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
+    anchors = [at for at, word in enumerate(words) if word in ANCHORS]
+    reached = {at + step for at in anchors for step in range(-ANCHOR_REACH, ANCHOR_REACH + 1)}
+    heads = anchors + [at for at in range(len(words)) if at not in reached]
     return {
         (
             words[at] if at >= 0 else None,
@@ -118,6 +120,18 @@ def test_signatures_are_chains_of_content_words(spark, chain, distance):
     assert [row.fingerprint for row in result[-3:]] == ["", "", ""]
 
 
+def test_a_stray_anchor_changes_only_the_signatures_near_it(spark):
+    words = [f"item{at}" for at in range(200)]
+    strays = [(), (0,), (100,), (200,), (50, 66), (50, 67), (8, 191)]
+    texts = [" ".join("the " * (at in places) + word for at, word in enumerate([*words, ""])) for places in strays]
+    docs = frame(spark, enumerate(texts))
+    found = [set(row.signatures) for row in fingerprint_documents(docs).orderBy("doc_id").collect()]
+    assert all(are_alike(0.8)(found[0], other) for other in found)
+    expected = list(map(signatures, texts))
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+    assert_rows(match_fingerprints(docs).select("class_id").distinct(), [(0,)])
+
+
 def test_short_texts_that_only_end_alike_have_different_fingerprints(spark):
     docs = frame(spark, enumerate(["Kalo mine rusta of.", "Vendor ilka of.", "Loka stami of dor.", "Neru of dor."]))
     assert fingerprint_documents(docs).select("fingerprint").distinct().count() == 4
