@@ -9,12 +9,13 @@ columns pass through unchanged, whatever their names, up to the packing.
 """
 
 import argparse
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfold.identity import files_fingerprint
+from gridfold.identity import InputChanged, files_fingerprint
 from gridfold.llm.chunks import read_tokenizer
 from gridfold.llm.corpus import column_named, releasing_shuffles
 from gridfold.llm.jaccard_join import jaccard_components
@@ -23,9 +24,9 @@ from gridfold.llm.packing import pack_documents
 from gridfold.llm.queries import PACKING_TOKENIZER, classify_quality
 from gridfold.llm.substring_dedup import remove_repeated_substrings
 from gridfold.llm.words import WHITE_SPACE
-from gridfold.runtime import build_session
-from gridfold.sinks.outputs import Outputs
+from gridfold.runtime import build_session, new_folder
 from gridfold.sources.tables import table_path
+from gridfold.storage import Folder
 
 _OWN_COLUMNS = ("doc_id", "text", "n_chars")
 
@@ -70,20 +71,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the result of the last.
 
-    Each result is written as Parquet, to the table of its stage's name in ``out_dir``, and read back from there. By
-    default that is a new folder in shared storage. A run with the same ``out_dir`` goes on after the last finished
-    stage, and raises ``InputChanged`` if the files of the documents or labels are no longer the same.
+    Each result is written as plain Parquet, below the folder of its stage's name in ``out_dir``, and read back from
+    there. By default that is a new folder in shared storage. A run with the same ``out_dir`` goes on after the last
+    finished stage, and raises ``InputChanged`` if the files of the documents or labels are no longer the same.
     """
     docs, labels = (spark.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels"))
-    outputs, inputs = Outputs(spark, out_dir), files_fingerprint(docs, labels)
+    out_dir, inputs = out_dir or new_folder(spark), files_fingerprint(docs, labels)
     for name, stage in STAGES:
-        table = outputs.table(name)
-        step = table.step_for_input("corpus", inputs)
-        if not table.has_done(step):
-            result = stage(spark, docs, sf_dir)
+        folder = f"{out_dir}/{name}"
+        attempt = _finished_attempt(spark, folder)
+        if attempt is None:
+            # Each attempt has a folder of its own, so what a stopped one left is neither read nor removed.
+            attempt, result = f"{inputs}.{uuid.uuid4().hex}", stage(spark, docs, sf_dir)
             with releasing_shuffles(spark):
-                table.replace(result, step=step)
-        docs = table.read()
+                result.write.parquet(f"{folder}/{attempt}")
+        elif not attempt.startswith(f"{inputs}."):
+            raise InputChanged(f"{folder} was begun with other input; give a new output folder")
+        docs = spark.read.parquet(f"{folder}/{attempt}")
     return docs
 
 
@@ -95,8 +99,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options, spark = parser.parse_args(arguments), build_session()
     run(spark, options.data_dir, options.out_dir)
     for name, _ in STAGES:
-        table = Outputs(spark, options.out_dir).table(name)
-        print(name, table.read().count(), *table.folders())
+        folder = f"{options.out_dir}/{name}"
+        path = f"{folder}/{_finished_attempt(spark, folder)}"
+        print(name, spark.read.parquet(path).count(), path)
+
+
+def _finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The subfolder of a stage that Spark has marked as wholly written, if there is one."""
+    folder = Folder(spark, path)
+    return next((name for name in folder.names() if folder.holds(f"{name}/_SUCCESS")), None)
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

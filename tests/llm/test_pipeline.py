@@ -75,3 +75,17 @@ def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spa
     frame(spark, [(99, "late")]).write.mode("append").parquet(f"{folder}/documents.parquet")
     with pytest.raises(InputChanged):
         corpus_pipeline.run(spark, folder, out_dir)
+
+
+def test_stages_are_plain_parquet_and_count_only_once_marked_as_finished(spark, tmp_path, monkeypatch):
+    folder, out_dir = write_inputs(spark, tmp_path, frame(spark, CLEAN.items()), []), tmp_path / "out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+    first_files = set(corpus_pipeline.run(spark, folder, str(out_dir)).inputFiles())
+    (attempt,) = (out_dir / "only").iterdir()
+    assert spark.read.parquet(str(attempt)).count() == len(CLEAN)
+
+    (attempt / "_SUCCESS").unlink()
+    left = set(attempt.iterdir())
+    again = corpus_pipeline.run(spark, folder, str(out_dir))
+    assert again.count() == len(CLEAN) and first_files.isdisjoint(again.inputFiles())
+    assert set(attempt.iterdir()) == left
