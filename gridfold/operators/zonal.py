@@ -159,14 +159,16 @@ class ZoneIndex:
         """Deal both sides out to the same buckets, in which the spans are hashed and the cells need no sorting."""
         tile = F.coalesce(*(F.when(F.col("strip") < strips.end, strips.tile()) for strips in self._strips))
         cells, spans = (side.withColumn("tile", tile.cast("bigint")) for side in (cells, spans))
-        depths, found = materialize_observing(cells.groupBy("tile").count(), rows=F.sum("count"))
+        depths = cells.groupBy("tile").count()
+        depths, found = materialize_observing(depths, rows=F.sum("count"), size=F.sum(row_bytes(depths)))
         rows = found["rows"] or 1
         buckets = max(bucket_count(spans.sparkSession), self._size_in_bytes // _BUCKET_BYTES, rows // _BUCKET_ROWS)
         wanted = F.ceil(F.col("count") / rows * buckets * _SLICES_PER_BUCKET)
         sliced = depths.select("tile", F.least(wanted, F.lit(buckets)).alias("slices"))
         # By their size, fewer than _SLICES_PER_BUCKET tiles per bucket can have several slices.
         cells = cells.join(F.broadcast(sliced.where("slices > 1")), "tile", "left").fillna({"slices": 1})
-        spans = materialize(spans.join(sliced, "tile"))
+        # Left to choose, Spark would take the spans to be as small as their outlines, and broadcast them all.
+        spans = materialize(spans.join(join_side(sliced, found["size"] or 0), "tile"))
         layer = F.hash(F.lit(0), *(name for name in _LAYER_COLUMNS if name in cells.columns))
         cells = cells.withColumn("slice", F.pmod(layer, "slices"))
         spans = spans.withColumn("slice", each_index(F.lit(0), F.col("slices") - 1))
