@@ -29,6 +29,7 @@ def session(spark):
     "job",
     [
         "cell_zone_coverage",
+        "extraction_drift",
     ],
 )
 def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_dir, monkeypatch, capsys, job):
