@@ -31,6 +31,7 @@ def session(spark):
         "cell_zone_coverage",
         "extraction_drift",
         "satellite_extract",
+        "scenes_to_monthly",
     ],
 )
 def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_dir, monkeypatch, capsys, job):
