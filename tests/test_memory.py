@@ -33,6 +33,7 @@ def session(spark):
         "satellite_extract",
         "scenes_to_monthly",
         "stream_satellite_extract",
+        "native_grid_extract",
     ],
 )
 def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_dir, monkeypatch, capsys, job):
