@@ -34,6 +34,7 @@ def session(spark):
         "scenes_to_monthly",
         "stream_satellite_extract",
         "native_grid_extract",
+        "zone_type_onboarding",
     ],
 )
 def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_dir, monkeypatch, capsys, job):
