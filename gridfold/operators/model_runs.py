@@ -41,7 +41,7 @@ def projection_series(cells: DataFrame, index: ZoneIndex, zones: DataFrame) -> D
         .groupBy(*ZONE, *RUN_FIELDS, "date")
         .agg(round_half_even(F.avg("value"), DECIMALS).alias("value"))
     )
-    named = means.join(zones.select(*ZONE, "name"), list(ZONE))
+    named = means.join(measured(zones.select(*ZONE, "name")), list(ZONE))
     return named.select("zone_type", *RUN_FIELDS, "name", "date", "value", "id")
 
 

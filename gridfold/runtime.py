@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a session, shared storage, sized joins and concurrent steps."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 
+# So many narrow rows take about 200 MB in a task that sorts or groups them.
+TASK_ROWS = 1_500_000
+
 # Cell tables compress to a few bytes a row, so partitions of the usual size would make very long tasks.
 SUGGESTED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -121,6 +125,19 @@ def bucket_count(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to give none more than ``TASK_ROWS`` of so many rows, and at least one for every core.
+
+    Spark sizes tasks by compressed bytes, which for series and cells say little about the memory that they take.
+    """
+    return max(math.ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def fits_task(rows: int) -> bool:
+    """Tell whether one task may sort or group so many rows."""
+    return rows <= TASK_ROWS
+
+
 def bucketed(frame: DataFrame, number: Column, buckets: int) -> DataFrame:
     """Shuffle rows into the partition that ``number`` picks, and name it in the column ``bucket``.
 

@@ -48,3 +48,21 @@ def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_d
         JOBS[job](session, sample_dir)
     plans = capsys.readouterr().out
     assert "cx_lo" in plans and "Join" in plans and "Broadcast" not in plans
+
+
+@pytest.mark.parametrize("with_stored", [True, False])
+def test_many_clashes_are_shuffled_once_and_not_by_each_reader(session, monkeypatch, capsys, with_stored):
+    def rows(*ids):
+        return [("huc", "n", zone_id, "pr", date(2020, 1, 1), 1.0) for zone_id in ids]
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    offered = session.createDataFrame(rows("new", "old", "twice", "twice", None, None, "x" * 65), HISTORICAL.schema)
+    stored = session.createDataFrame(rows("old", "old", "twice", "other", None), HISTORICAL.schema)
+    accepted, refused = screen_rows(offered, HISTORICAL, stored if with_stored else None)
+    accepted.explain()
+    refused.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(accepted, rows("new", None, None) + ([] if with_stored else rows("old")))
+    reasons = [("x" * 65, "long_label"), ("twice", "repeated_key"), ("twice", "repeated_key")]
+    assert_rows(refused.select("id", "reason"), reasons + ([("old", "stored_key")] if with_stored else []))
