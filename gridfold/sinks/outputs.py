@@ -26,9 +26,9 @@ class Outputs:
         self.spark = spark
         self.root = out_dir or new_folder(spark)
 
-    def table(self, name: str, partitioning: Mapping[str, Column] | None = None) -> Table:
+    def table(self, name: str, partitioning: Mapping[str, Column] | None = None, count_first: bool = False) -> Table:
         """A Parquet table, such as ``cells`` or ``reports/refused_rows``."""
-        return Table(self.spark, f"{self.root}/{name}", partitioning)
+        return Table(self.spark, f"{self.root}/{name}", partitioning, count_first=count_first)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of a table, and return them as read from there."""

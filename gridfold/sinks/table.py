@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfold.identity import InputChanged
-from gridfold.runtime import filter_by_match
+from gridfold.runtime import filter_by_match, fits_task, task_count
 from gridfold.storage import Folder
 
 PARQUET = {"format": "parquet"}
@@ -42,6 +42,9 @@ class Table:
     ``partitioning`` names folder levels and derives them from a row. Their values must be letters, digits,
     hyphens and underscores. ``options`` go to Spark's writer, and to its reader unless ``read_options`` say
     otherwise. Reading Parquet needs none of them.
+
+    With ``count_first``, a write is cut into tasks by its number of rows and not by their compressed size, which bounds
+    a task's memory. The rows are then read more than once, so they should be stored or materialized.
     """
 
     def __init__(
@@ -51,8 +54,9 @@ class Table:
         partitioning: Mapping[str, Column] | None = None,
         options: Mapping[str, str] = PARQUET,
         read_options: Mapping[str, str] | None = None,
+        count_first: bool = False,
     ):
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._count_first = spark, path, count_first
         self._partitioning, self._options = dict(partitioning or {}), options
         self._read_options = {**options, **(read_options or {})}
         self._versions = Folder(spark, f"{path}/_versions")
@@ -137,10 +141,12 @@ class Table:
         The key must decide a row's partition; only the partitions that receive a row are rewritten.
         ``rows`` is read several times, so it should be materialized.
         """
-        touched = self.partitions_of(rows)
+        touched, at_most = self.partitions_of(rows), rows
         if touched:
-            rows = filter_by_match(self.read(touched), rows.hint("merge"), key, "left_anti").unionByName(rows)
-        self.replace(rows, touched, step)
+            stored = self.read(touched)
+            at_most = stored.unionByName(rows)
+            rows = filter_by_match(stored, rows.hint("merge"), key, "left_anti").unionByName(rows)
+        self._commit(rows.schema, self._write(rows, at_most=at_most), touched, step)
 
     def _parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
         parts = map(_Part._make, self._state["parts"])
@@ -153,13 +159,24 @@ class Table:
         schema = StructType.fromJson(self._state["schema"])
         return self.spark.read.load(self._paths(parts), schema=schema, **self._read_options)
 
-    def _write(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list[_Part]:
-        """Write to a new subfolder. Partitions are gathered into files of even size, large ones into many."""
+    def _write(
+        self, rows: DataFrame, order: Sequence[Column | str] = (), at_most: DataFrame | None = None
+    ) -> list[_Part]:
+        """Write to a new subfolder. Partitions are gathered into files of even size, large ones into many.
+
+        ``at_most`` holds no fewer rows and is cheaper to count.
+        """
         levels = list(self._partitioning)
+        count = (rows if at_most is None else at_most).count() if levels and self._count_first else 0
+        # A task that is run again may add up its fractions in another order, so they mustn't decide where a row goes.
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
         rows = rows.withColumns(self._partitioning)
-        if order:
+        if order or not fits_task(count):
             # Breaking ties by origin lets a great number of equal rows span several ranges.
-            ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*levels, *order, "origin")
+            by = [*levels, *order, "origin"]
+            if not fits_task(count):
+                by = [task_count(self.spark, count), *by, F.hash("origin", *exact)]
+            ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*by)
             rows = ranges.drop("origin").sortWithinPartitions(*levels, *order)
         elif levels:
             rows = rows.hint("rebalance", *levels)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gridfold.operators.weather import LAYER, DailyWeather, monthly_totals, monthly_values
 from gridfold.operators.zonal import ZoneIndex
+from gridfold.runtime import task_count
 from gridfold.schemas import CELL, HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sinks.table import Step, Table
@@ -19,6 +20,9 @@ from gridfold.streaming.feed import by_month
 # A month's sums from separate batches are added up and rewritten once there are more than this many.
 MAX_PARTIAL_SUMS = 4
 
+# A day's readings are paired in squares of 2 ** _SQUARE_SHIFT cells a side, so one task sums up most of a zone.
+_SQUARE_SHIFT = 6
+
 _BALANCES = "zone_type string, id string, date date, cells bigint, pr double, etr double, balance double"
 _BALANCED = ("pr", "etr")
 
@@ -52,7 +56,7 @@ class DailyWaterBalance:
     """Each zone's daily precipitation minus evaporative demand, over the cells that have both."""
 
     def __init__(self, outputs: Outputs):
-        self._readings = outputs.table("balance_readings", by_month())
+        self._readings = outputs.table("balance_readings", by_month(), count_first=True)
         self.table = outputs.table("water_balance", by_month())
         self.table.create(StructType.fromDDL(_BALANCES))
 
@@ -64,11 +68,14 @@ class DailyWaterBalance:
         variable = F.col("variable")
         days = weather.layers.where(variable.isin(*_BALANCED)).agg(F.collect_set("date")).first()[0]
         touched = F.col("date").isin(days)
+        readings = self._readings.read(months).where(touched)
+        square = F.hash(*(F.shiftright(axis, _SQUARE_SHIFT) for axis in ("cx", "cy")))
         paired = (
-            self._readings.read(months)
-            .where(touched)
-            .groupBy(*CELL, "date")
+            readings.withColumn("square", square)
+            .repartition(task_count(readings.sparkSession, readings.count()), "grid_id", "square", "date")
+            .groupBy(*CELL, "square", "date")
             .agg(*(F.avg(F.when(variable == name, F.col("value"))).alias(name) for name in _BALANCED))
+            .drop("square")
             .dropna()
         )
         revised = (

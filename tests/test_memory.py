@@ -50,6 +50,39 @@ def test_a_large_index_is_not_broadcast_for_its_small_outlines(session, sample_d
     assert "cx_lo" in plans and "Join" in plans and "Broadcast" not in plans
 
 
+def rows_by_task(table):
+    """The rows that each task of each write put into a Parquet table."""
+    rows = Counter()
+    for file in Path(table).rglob("part-*.parquet"):
+        rows[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+    return list(rows.values())
+
+
+def test_readings_are_stored_and_paired_in_bounded_tasks(session, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "in",
+        grids=[("g", 0.0, 10.0, 1.0, 1.0, 10, 10, "EPSG:4326")],
+        zones=[("blm", "1", "n", [[box(0, 0, 10, 10)]])],
+        weather_cells=[
+            (f"{variable}_1979.nc", f"day={28854 + day}", "g", cell % 10, cell // 10, value, datetime(2021, 1, 1))
+            for variable, value in (("pr", 3.0), ("etr", 1.0))
+            for day in range(30)
+            for cell in range(100)
+        ],
+    )
+    paired, attach = [], zonal.ZoneIndex.attach
+
+    def count_and_attach(index, cells):
+        paired.extend(rows for _, rows in cells.groupBy(F.spark_partition_id()).count().collect())
+        return attach(index, cells)
+
+    monkeypatch.setattr(runtime, "TASK_ROWS", 500)
+    monkeypatch.setattr(zonal.ZoneIndex, "attach", count_and_attach)
+    balances = JOBS["stream_daily_water_balance"](session, data_dir, out_dir)
+    assert_rows(balances, [("blm", "1", date(1979, 1, 1 + day), 100, 3.0, 1.0, 2.0) for day in range(30)])
+    assert max(rows_by_task(f"{out_dir}/balance_readings")) < 1000 and max(paired) < 1000
+
+
 @pytest.mark.parametrize("with_stored", [True, False])
 def test_many_clashes_are_shuffled_once_and_not_by_each_reader(session, monkeypatch, capsys, with_stored):
     def rows(*ids):
