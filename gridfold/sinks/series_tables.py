@@ -33,7 +33,7 @@ class SeriesTables:
             "table": F.when(zone_type.isin(*ZONE_TYPES), zone_type).otherwise(_OTHER_ZONE_TYPES),
             "shard": F.concat_ws("-", source, F.expr("year(date) div 10 * 10")),
         }
-        self._table = Table(spark, f"{root}/{family.name}", partitioning)
+        self._table = Table(spark, f"{root}/{family.name}", partitioning, count_first=True)
         self._table.create(StructType.fromDDL(family.schema))
 
     def read(self, *zone_types: str) -> DataFrame:

@@ -58,6 +58,32 @@ def rows_by_task(table):
     return list(rows.values())
 
 
+def test_copies_of_one_row_are_written_by_many_tasks(session, out_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    row = ("huc", "n", "1", "pr", date(2020, 1, 1), 1.0)
+    copies = session.range(0, 800, 1, 8).select(*map(F.lit, row)).toDF(*HISTORICAL.columns)
+    assert_rows(Outputs(session, out_dir).series(HISTORICAL).adopt(copies).read(), [row] * 800)
+    assert max(rows_by_task(f"{out_dir}/historical")) <= 200
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "new_zone_backfill",
+    ],
+)
+def test_no_task_writes_a_whole_large_shard(session, odd_dir, tmp_path, out_dir, monkeypatch, job):
+    stored = [("county", "n", f"z{n}", "pr", date(2020, 1, 1), 1.0) for n in range(6000)]
+    data_dir = write_tables(tmp_path / "in", stored_historical=stored, county_outlines=[])
+    for table in Path(odd_dir).iterdir():
+        if not Path(data_dir, table.name).exists():
+            Path(data_dir, table.name).symlink_to(table)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    JOBS[job](session, data_dir, out_dir)
+    assert max(rows_by_task(f"{out_dir}/historical")) < 2000
+    assert_rows(Outputs(session, out_dir).series(HISTORICAL).read().where("id RLIKE '^z[0-9]+$'"), stored)
+
+
 def test_readings_are_stored_and_paired_in_bounded_tasks(session, tmp_path, out_dir, monkeypatch):
     data_dir = write_tables(
         tmp_path / "in",
