@@ -10,6 +10,7 @@ from gridfold.functions.dates import month_start, season
 from gridfold.functions.values import lookup
 from gridfold.functions.variables import is_amount
 from gridfold.operators.series import observed_months, projected_values, sorted_quantile
+from gridfold.runtime import task_count
 from gridfold.schemas import SERIES, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.tables import read_table, read_tables
@@ -29,8 +30,11 @@ def ensemble_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Models date a month differently, so each is first reduced to one value per calendar month.
     """
     quantiles = {f"p{percent}": sorted_quantile(F.col("values"), percent / 100) for percent in (10, 50, 90)}
+    stored = read_table(spark, data_dir, "stored_future")
+    # Nearly every row is a group of its own at first, so each of the three groupings holds all rows of a task.
+    by_ensemble = stored.repartition(task_count(spark, 3 * stored.count()), *_ENSEMBLE)
     return (
-        projected_values(read_table(spark, data_dir, "stored_future"))
+        projected_values(by_ensemble)
         .groupBy(*_ENSEMBLE, month_start("date").alias("date"), "model")
         .agg(F.avg("value").alias("value"))
         .groupBy(*_ENSEMBLE, "date")

@@ -109,6 +109,15 @@ def test_readings_are_stored_and_paired_in_bounded_tasks(session, tmp_path, out_
     assert max(rows_by_task(f"{out_dir}/balance_readings")) < 1000 and max(paired) < 1000
 
 
+def test_ensembles_are_summarised_in_more_tasks_the_more_rows_they_have(session, tmp_path, monkeypatch):
+    stored = [("huc", "n", str(n), model, "ssp245", "pr", date(2030, 1, 1), n) for n in range(1000) for model in "AB"]
+    data_dir = write_tables(tmp_path, stored_future=stored)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 600)
+    summary = JOBS["ensemble_summary"](session, data_dir)
+    assert max(rows for _, rows in summary.groupBy(F.spark_partition_id()).count().collect()) < 150
+    assert_rows(summary, duckdb_over(data_dir).sql(statements()["ensemble_summary"]).fetchall())
+
+
 @pytest.mark.parametrize("with_stored", [True, False])
 def test_many_clashes_are_shuffled_once_and_not_by_each_reader(session, monkeypatch, capsys, with_stored):
     def rows(*ids):
