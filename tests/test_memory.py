@@ -75,6 +75,7 @@ def test_copies_of_one_row_are_written_by_many_tasks(session, out_dir, monkeypat
         "satellite_purge_reload",
         "county_series_refresh",
         "historical_upsert",
+        "routed_append",
     ],
 )
 def test_no_task_writes_a_whole_large_shard(session, odd_dir, tmp_path, out_dir, monkeypatch, job):
