@@ -45,7 +45,8 @@ def zone_type_onboarding(
     zones = read_zones(spark, outputs.root, [zone_type])
 
     def satellite_months() -> DataFrame:
-        outputs.stage(extract_observations(Collection(pixels, scenes), grids, zones), [zone_type])
+        extracted = extract_observations(Collection(pixels, scenes), grids, zones)
+        outputs.stage(materialize(extracted.select("zone_type", "product", *STAGED_COLUMNS)), [zone_type])
         return materialize(monthly_series(outputs.staged(zone_type)))
 
     def screened(family: Family, rows: DataFrame) -> DataFrame:

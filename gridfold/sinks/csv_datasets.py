@@ -29,7 +29,7 @@ class CsvDatasets:
     """Datasets with the same columns, each a folder ``dataset=<name>`` of headed CSV files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, {"dataset": F.col("dataset")}, _CSV, _CSV_READING)
+        self._table = Table(spark, path, {"dataset": F.col("dataset")}, _CSV, _CSV_READING, count_first=True)
 
     def exists(self) -> bool:
         """Tell whether the datasets have been written."""

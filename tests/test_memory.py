@@ -76,6 +76,7 @@ def test_copies_of_one_row_are_written_by_many_tasks(session, out_dir, monkeypat
         "county_series_refresh",
         "historical_upsert",
         "routed_append",
+        "satellite_product_refresh",
     ],
 )
 def test_no_task_writes_a_whole_large_shard(session, odd_dir, tmp_path, out_dir, monkeypatch, job):
@@ -90,6 +91,14 @@ def test_no_task_writes_a_whole_large_shard(session, odd_dir, tmp_path, out_dir,
     assert_rows(Outputs(session, out_dir).series(HISTORICAL).read().where("id RLIKE '^z[0-9]+$'"), stored)
 
 
+def test_large_csv_datasets_are_written_by_many_tasks(session, out_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    rows = session.range(6000).selectExpr("string(id) AS id")
+    datasets = Outputs(session, out_dir).csv("large").replace(rows, F.lit("one"), ["id"])
+    assert max(len(file.read_text().splitlines()) for file in Path(out_dir).rglob("part-*.csv")) < 2000
+    assert_rows(datasets.read().select("id"), rows)
+
+
 def test_readings_are_stored_and_paired_in_bounded_tasks(session, tmp_path, out_dir, monkeypatch):
     data_dir = write_tables(
         tmp_path / "in",
