@@ -6,11 +6,17 @@ All lookups take whole arrays of questions.
 
 import numpy as np
 
-from gridfold.llm.arrays import offsets_of
+from gridfold.llm.arrays import offsets_of, runs
 
 # For each byte, the places of its set bits.
 _SET_BITS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, axis=1, kind="stable")
 
+# Listing the places of all ones, or all zeros, pays off from one question for so many high bits.
+_BITS_PER_QUESTION = 32
+
+# So many searches go step by step together, whose arrays then stay in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 14
+
 
 def encode_sequence(values: np.ndarray) -> np.ndarray:
     """Code numbers that never fall as 64-bit words: count, low width, the packed low bits, the high bits in unary."""
@@ -34,6 +40,8 @@ class EliasFano:
         self._lows, self._unary = np.split(words[2:], [_low_words(self._count, self._width)])
         self._ones_before = offsets_of(np.bitwise_count(self._unary))
         self._zeros_before = 64 * np.arange(len(self._ones_before)) - self._ones_before
+        self._lows_by_byte = np.ndarray(self._lows.nbytes - 7, "<i8", self._lows, strides=1)
+        self._listed: dict[bool, np.ndarray] = {}
 
     def __len__(self) -> int:
         return self._count
@@ -46,21 +54,40 @@ class EliasFano:
         high = np.minimum(targets >> self._width, self._zeros_before[-1] - 2)
         low = targets & (1 << self._width) - 1
         first, end = self._select(high, ones=False) - high, self._select(high + 1, ones=False) - high - 1
-        last, searching = end.copy(), np.flatnonzero(first < end)
+        is_equal = np.empty(len(targets), bool)
+        for start in range(0, len(targets), _SEARCHES_AT_ONCE):
+            some = slice(start, start + _SEARCHES_AT_ONCE)
+            is_equal[some] = self._search_lows(first[some], end[some], low[some])
+        return first, is_equal
+
+    def _search_lows(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Move each ``first`` on, up to its ``end``, past the values below ``low``; tell whether it then is at that."""
+        searching = np.flatnonzero(first < end)
+        start, size, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
-            middle = (first[searching] + last[searching]) >> 1
-            is_below = self._low(middle) < low[searching]
-            first[searching[is_below]], last[searching[~is_below]] = middle[is_below] + 1, middle[~is_below]
-            searching = searching[first[searching] < last[searching]]
-        return first, (first < end) & (self._low(first) == low)
+            half = size >> 1
+            is_below = self._low(start + half) < wanted
+            start += (half + 1) * is_below
+            first[searching], size = start, (size - is_below) >> 1
+            left = np.flatnonzero(size > 0)
+            searching, start, size, wanted = searching[left], start[left], size[left], wanted[left]
+        return (first < end) & (self._low(first) == low)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
+        if self._width <= 56:
+            # Wherever in a byte they start, so few bits end within eight bytes.
+            starts = places * self._width
+            return self._lows_by_byte[starts >> 3] >> (starts & 7) & (1 << self._width) - 1
         word, shift = _bit_places(places, self._width)
         bits = self._lows[word] >> shift | self._lows[word + 1] << 1 << 63 - shift
         return bits.view(np.int64) & (1 << self._width) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where the ones, or the zeros, with these ranks stand among the high bits."""
+        if ones not in self._listed and len(ranks) * _BITS_PER_QUESTION >= 64 * len(self._unary):
+            self._listed[ones] = np.flatnonzero(np.unpackbits(self._unary.view(np.uint8), bitorder="little") == ones)
+        if ones in self._listed:
+            return self._listed[ones][ranks]
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, side="right") - 1
         bits, left = self._unary[word] if ones else ~self._unary[word], (ranks - before[word]).astype(np.uint8)
@@ -94,11 +121,12 @@ class Level:
         """The node below each parent with each label; -1 where there is none, or where the parent is -1."""
         asked = np.flatnonzero(parents >= 0)
         questions, question_of = np.unique(parents[asked] << 32 | labels[asked], return_inverse=True)
-        contexts, context_of = np.unique(questions >> 32, return_inverse=True)
+        firsts, lengths = runs(questions >> 32)
+        contexts = questions[firsts] >> 32
         bases, ends = self._labels[self._pointers[contexts]], self._pointers[contexts + 1]
-        places, is_equal = self._labels.successor(bases[context_of] + 1 + (questions & 0xFFFFFFFF))
+        places, is_equal = self._labels.successor(np.repeat(bases + 1, lengths) + (questions & 0xFFFFFFFF))
         nodes = np.full(len(parents), -1)
-        nodes[asked] = np.where(is_equal & (places <= ends[context_of]), places - 1, -1)[question_of]
+        nodes[asked] = np.where(is_equal & (places <= np.repeat(ends, lengths)), places - 1, -1)[question_of]
         return nodes
 
 

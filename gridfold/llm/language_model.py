@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridfold.llm.arrays import bucket_of, mix, offsets_of, owners_of, ranges, ranked, runs
 from gridfold.llm.corpus import Corpus, releasing_shuffles, stored
 from gridfold.llm.ngram_trie import NO_WORD, Counts, Smoothing, Trie, build_trie, map_arrays, save_arrays
-from gridfold.llm.parcels import ID, NUMBER, RISING, SHORT_IDS, Field, Parcels, in_portions
+from gridfold.llm.parcels import ID, NUMBER, RISING, SHORT_IDS, Field, Parcels, in_portions, ranked_ids
 from gridfold.llm.words import Words, hash_strings, text_batches
 from gridfold.runtime import new_folder
 from gridfold.storage import Folder
@@ -202,7 +202,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tally(middle: np.ndarray, before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Add up equal trigrams, and sort them by their last word and then their middle one."""
     keys = np.zeros(len(counts), np.int64)
-    for words, places in map(ranked, (after, middle, before)):
+    for words, places in map(ranked_ids, (after, middle, before)):
         # Numbering the keys anew keeps them within 64 bits for any vocabulary.
         if (int(keys.max(initial=0)) + 1) * len(words) >> 63:
             keys = ranked(keys)[1]
@@ -283,7 +283,7 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str, to_blocks: Parcels)
     for shard, questions in groupby(parts, lambda part: part["address"][0].as_py()):
         trie = Trie(map_arrays(folder, f"shard-{shard}"))
         for roots, before, after, rows in map(layout.questions.unpack, in_portions(questions)):
-            roots, root_of = ranked(roots)
+            roots, root_of = ranked_ids(roots)
             places, is_token = trie.find_roots(roots), before != NO_WORD
             counts = np.maximum(trie.root_counts(places), layout.common_counts(roots))
             by_root = np.ones_like(counts), np.sign(counts), np.log10(counts + 1), np.log10(layout.unigram(counts))

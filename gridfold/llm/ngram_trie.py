@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from gridfold.llm.arrays import offsets_of, owners_of, ranked, runs
+from gridfold.llm.arrays import offsets_of, owners_of, runs
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
-from gridfold.llm.parcels import SHORT_IDS
+from gridfold.llm.parcels import SHORT_IDS, ranked_ids
 from gridfold.sources.loose_files import arrow_file_system
 
 # The id that stands where a record or a question leaves out a word.
@@ -58,9 +58,9 @@ def build_trie(
     records: Counts, is_sliced: np.ndarray, unigram: np.ndarray, smoothing: Smoothing
 ) -> dict[str, np.ndarray]:
     """Smooth and code records, given whether the root of each is a slice, and the probability of its last word."""
-    roots, root_of = ranked(records.root)
-    befores, before_of = ranked(records.before)
-    afters, after_of = ranked(records.after)
+    roots, root_of = ranked_ids(records.root)
+    befores, before_of = ranked_ids(records.before)
+    afters, after_of = ranked_ids(records.after)
     is_trigram, is_total = records.before != NO_WORD, records.after == NO_WORD
 
     def nodes(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +153,7 @@ class Trie:
         return gains - self._value("root", bigram_roots) - self._value("context", contexts)
 
     def _find(self, vocabulary: str, ids: np.ndarray) -> np.ndarray:
-        distinct, id_of = ranked(ids)
+        distinct, id_of = ranked_ids(ids)
         short, long = self._vocabularies[vocabulary]
         short_ids, long_ids = np.split(distinct, [np.searchsorted(distinct, SHORT_IDS)])
         found = (0, *short.successor(short_ids)), (len(short), *long.successor(long_ids))

@@ -32,7 +32,7 @@ class Field(NamedTuple):
     def encode(self, values: np.ndarray) -> bytes:
         values = (np.diff(values, prepend=0) if self.rising else values).astype(self.dtype)
         raw = values.view(np.uint8).reshape(len(values), -1).T if self.is_number else values
-        return pa.compress(raw.tobytes(), "zstd", asbytes=True)
+        return pa.compress(np.ascontiguousarray(raw).tobytes(), "zstd", asbytes=True)
 
     def decode(self, packed: bytes, count: int) -> np.ndarray:
         raw = np.frombuffer(pa.decompress(packed, count * np.dtype(self.dtype).itemsize, "zstd"), np.uint8)
@@ -108,6 +108,22 @@ class Parcels:
             yield from self._pack(finer, firsts + _decode(parcels, "within", NUMBER), self.unpack(parcels)).to_batches()
 
 
+def ranked_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct ids, and the place of each id among them. Short ones are ticked off, not sorted."""
+    at_long = np.flatnonzero(ids >= SHORT_IDS)
+    long, long_places = np.unique(ids[at_long], return_inverse=True)
+    # The long ids share one more entry at the end of the list.
+    entries = ids.copy()
+    entries[at_long] = -1
+    is_seen = np.zeros(entries.max(initial=0) + 2, bool)
+    is_seen[entries] = True
+    short, place_of = np.flatnonzero(is_seen[:-1]), np.empty(len(is_seen), np.int32)
+    place_of[short] = np.arange(len(short))
+    places = place_of[entries].astype(np.int64)
+    places[at_long] = len(short) + long_places
+    return np.concatenate([short, long]), places
+
+
 def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches of parcels into runs that hold about ``RECORDS_AT_ONCE``."""
     return (batch[part] for batch in batches for part in portions(batch["records"].to_numpy(), RECORDS_AT_ONCE))

@@ -14,6 +14,7 @@ from gridfold.llm import language_model
 from gridfold.llm.elias_fano import EliasFano, Level, encode_level, encode_sequence
 from gridfold.llm.language_model import LanguageModel
 from gridfold.llm.ngram_trie import LOG_STEP, Smoothing, map_arrays, save_arrays
+from gridfold.llm.parcels import SHORT_IDS, ranked_ids
 from gridfold.llm.queries import language_model_scores
 from tests.llm.corpora import frame, odd_rows, words_of
 from tests.support import assert_rows
@@ -63,6 +64,25 @@ def test_a_coded_sequence_reads_and_searches_like_an_array(values, others):
     assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
+@pytest.mark.parametrize("top", [10**4, 10**7, 2**62])
+@pytest.mark.parametrize("questions", [10, 40_000])
+def test_few_and_many_questions_to_a_long_sequence_are_answered_alike(top, questions):
+    dice = np.random.default_rng(0)
+    values, asked = np.sort(dice.integers(0, top, 20_000)), dice.integers(0, 20_000, questions)
+    coded, targets = EliasFano(encode_sequence(values)), values[asked] + asked % 2
+    places, is_equal = coded.successor(targets)
+    assert coded[asked].tolist() == values[asked].tolist()
+    assert places.tolist() == np.searchsorted(values, targets).tolist()
+    assert is_equal.tolist() == np.isin(targets, values).tolist()
+
+
+@given(st.lists(NUMBERS | st.integers(SHORT_IDS - 1, SHORT_IDS + 1)))
+def test_short_and_long_ids_are_ranked_as_by_sorting(ids):
+    distinct, places = ranked_ids(np.array(ids, np.int64))
+    assert distinct.tolist() == sorted(set(ids))
+    assert distinct[places].tolist() == ids
+
+
 def test_a_coded_sequence_is_compact():
     values = np.sort(np.random.default_rng(0).integers(0, 64 * 10_000, 10_000))
     assert 8 * encode_sequence(values).nbytes / len(values) < 2.1 + 6
