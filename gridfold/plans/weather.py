@@ -15,7 +15,7 @@ from gridfold.operators.weather import (
     series_of_months,
 )
 from gridfold.operators.zonal import ZoneIndex
-from gridfold.runtime import materialize, measured, run_together
+from gridfold.runtime import materialize, run_together
 from gridfold.schemas import HISTORICAL, ZONE
 from gridfold.sinks.outputs import Outputs
 from gridfold.sources.inbox import read_inbox
@@ -84,11 +84,11 @@ def historical_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     old_keys = tables.rivals_of(fresh).selectExpr(*key, "'updated' AS change").distinct().hint("merge")
     changes, *_ = run_together(
         spark,
-        lambda: measured(fresh.select(key).join(old_keys, key, "left").fillna({"change": "inserted"})),
+        lambda: materialize(fresh.select(key).join(old_keys, key, "left").fillna({"change": "inserted"})),
         lambda: tables.upsert(fresh),
         lambda: outputs.report("weather_refused_rows", refused),
     )
-    return tables.read().join(changes, key, "left").fillna({"change": "kept"}).select(*HISTORICAL.columns, "change")
+    return tables.read_with(changes).fillna({"change": "kept"}).select(*HISTORICAL.columns, "change")
 
 
 def new_zone_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

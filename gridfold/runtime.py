@@ -147,6 +147,14 @@ def bucketed(frame: DataFrame, number: Column, buckets: int) -> DataFrame:
     return frame.withColumn("bucket", F.pmod(number, F.lit(buckets)).cast("int")).repartitionById(buckets, "bucket")
 
 
+def bucketed_alike(key: Sequence[str], rows: int, *sides: DataFrame) -> list[DataFrame]:
+    """Deal the sides of a join, with so many rows in all, into ``bucketed`` tasks of bounded size by their key.
+
+    The key's columns must have the same types on all sides.
+    """
+    return [bucketed(side, F.hash(*key), task_count(side.sparkSession, rows)) for side in sides]
+
+
 def filter_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join in which a null matches a null."""
     same = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in columns))

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfold.catalog import SATELLITE_VARIABLES, ZONE_TYPES
+from gridfold.functions.values import none_null
 from gridfold.identity import fingerprint
 from gridfold.operators.screening import conform, conform_strictly
-from gridfold.runtime import filter_by_match, measured
+from gridfold.runtime import bucketed_alike, filter_by_match, fits_broadcast, measured, row_bytes
 from gridfold.schemas import Family
 from gridfold.sinks.table import Step, Table
 from gridfold.storage import Folder
 
 _OTHER_ZONE_TYPES = "other"
+_LAYER = ("zone_type", "variable", "date")
 
 
 class SeriesTables:
@@ -51,9 +53,24 @@ class SeriesTables:
         """
         if self.is_empty():
             return self.read()
-        layer = ("zone_type", "variable", "date")
-        offered = measured(rows.select(*layer).distinct())
-        return filter_by_match(self._table.read(self._table.partitions_of(offered)), offered, layer, "left_semi")
+        offered = measured(rows.select(*_LAYER).distinct())
+        return filter_by_match(self._table.read(self._table.partitions_of(offered)), offered, _LAYER, "left_semi")
+
+    def read_with(self, notes: DataFrame, *zone_types: str) -> DataFrame:
+        """``read`` rows with the further columns of the materialized notes on their key, or nulls if there are none.
+
+        Notes that are too many to broadcast meet only the rows of their tables, variables and dates, in tasks of
+        bounded size. The rest of the history is neither shuffled nor sorted.
+        """
+        rows, key = self.read(*zone_types), list(self.family.key)
+        count, size = notes.agg(F.count("*"), F.sum(row_bytes(notes))).first()
+        if fits_broadcast(size or 0):
+            return rows.join(F.broadcast(notes), key, "left")
+        layers, complete = measured(notes.select(*_LAYER).distinct()), none_null(key)
+        rivals, others = (rows.where(complete).join(layers, list(_LAYER), how) for how in ("left_semi", "left_anti"))
+        rivals, notes = bucketed_alike(key, rivals.count() + count, rivals, notes)
+        noted = rivals.join(notes.hint("merge"), [*key, "bucket"], "left").drop("bucket")
+        return noted.unionByName(others.unionByName(rows.where(~complete)), allowMissingColumns=True)
 
     def fetch_series(self, zone_type: str, zone_id: str, variable: str) -> DataFrame:
         """One zone's series, newest first. After ``cluster`` this reads only the row groups that hold it."""

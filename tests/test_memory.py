@@ -91,6 +91,36 @@ def test_no_task_writes_a_whole_large_shard(session, odd_dir, tmp_path, out_dir,
     assert_rows(Outputs(session, out_dir).series(HISTORICAL).read().where("id RLIKE '^z[0-9]+$'"), stored)
 
 
+def write_crowded_month(folder):
+    """Inputs with fresh weather for two counties, one of them stored, and the other stored rows, most of that month."""
+    month = date(1979, 1, 1)
+    others = [("county", "n", f"z{n}", "pr", month, 1.0) for n in range(6000)]
+    others += [("county", "n", None, "pr", month, 1.0)] * 2 + [("county", "n", "z0", "pr", date(1978, 1, 1), 1.0)]
+    data_dir = write_tables(
+        folder,
+        grids=[("g", -101.0, 46.0, 2.0, 2.0, 1, 1, "EPSG:4326")],
+        zones=[("county", zone_id, "n", [[box(-101, 44, -99, 46)]]) for zone_id in "12"],
+        weather_cells=[("pr_1979.nc", "day=28854", "g", 0, 0, 3.0, datetime(2021, 1, 1))],
+        stored_historical=[("county", "n", "1", "pr", month, 2.0), *others],
+    )
+    return data_dir, others
+
+
+def most_rows_in_a_task(frame):
+    return max(rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_many_upserted_rows_are_marked_in_bounded_tasks(session, tmp_path, monkeypatch):
+    data_dir, others = write_crowded_month(tmp_path)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    rows = JOBS["historical_upsert"](session, data_dir)
+    changes = {"1": "updated", "2": "inserted"}
+    fresh = [("county", "n", zone_id, "pr", date(1979, 1, 1), 3.0, change) for zone_id, change in changes.items()]
+    assert_rows(rows, fresh + [(*row, "kept") for row in others])
+    assert most_rows_in_a_task(rows) < 2000
+
+
 def test_large_csv_datasets_are_written_by_many_tasks(session, out_dir, monkeypatch):
     monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
     rows = session.range(6000).selectExpr("string(id) AS id")
