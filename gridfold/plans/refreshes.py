@@ -124,12 +124,12 @@ def county_series_refresh(
     changes = fresh.select(key).join(replaced.withColumn("change", F.lit("recomputed")).hint("merge"), key, "left")
     changes, outdated, *_ = run_together(
         spark,
-        lambda: measured(changes.fillna({"change": "added"})),
+        lambda: materialize(changes.fillna({"change": "added"})),
         lambda: measured(redrawn.selectExpr("id", "'stale' AS otherwise")),
         lambda: tables.upsert(fresh),
         lambda: outputs.report("weather_refused_rows", refused),
     )
-    counties = tables.read("county").join(changes, key, "left").join(outdated, "id", "left")
+    counties = tables.read_with(changes, "county").join(outdated, "id", "left")
     return counties.selectExpr(*HISTORICAL.csv_columns, "old_value", "coalesce(change, otherwise, 'kept') AS change")
 
 

@@ -155,10 +155,17 @@ def bucketed_alike(key: Sequence[str], rows: int, *sides: DataFrame) -> list[Dat
     return [bucketed(side, F.hash(*key), task_count(side.sparkSession, rows)) for side in sides]
 
 
-def filter_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join in which a null matches a null."""
+def filter_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str, count: int = 0) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which a null matches a null.
+
+    If the ``count`` of both sides' rows is too great for one task, they are merge-joined in tasks of bounded size.
+    """
     same = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in columns))
-    return rows.alias("own").join(others.alias("other"), same, how)
+    if fits_task(count):
+        return rows.alias("own").join(others.alias("other"), same, how)
+    rows, others = bucketed_alike(columns, count, rows, others)
+    same &= F.expr("own.bucket = other.bucket")
+    return rows.alias("own").join(others.alias("other").hint("merge"), same, how).drop("bucket")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -141,11 +141,11 @@ class Table:
         The key must decide a row's partition; only the partitions that receive a row are rewritten.
         ``rows`` is read several times, so it should be materialized.
         """
-        touched, at_most = self.partitions_of(rows), rows
+        touched, at_most = self.partitions_of(rows), None
         if touched:
             stored = self.read(touched)
-            at_most = stored.unionByName(rows)
-            rows = filter_by_match(stored, rows.hint("merge"), key, "left_anti").unionByName(rows)
+            at_most = self._count(stored.unionByName(rows))
+            rows = filter_by_match(stored, rows.hint("merge"), key, "left_anti", at_most).unionByName(rows)
         self._commit(rows.schema, self._write(rows, at_most=at_most), touched, step)
 
     def _parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
@@ -159,15 +159,17 @@ class Table:
         schema = StructType.fromJson(self._state["schema"])
         return self.spark.read.load(self._paths(parts), schema=schema, **self._read_options)
 
-    def _write(
-        self, rows: DataFrame, order: Sequence[Column | str] = (), at_most: DataFrame | None = None
-    ) -> list[_Part]:
+    def _count(self, rows: DataFrame) -> int:
+        """The number of rows by which to size tasks, or 0 where that is left to Spark."""
+        return rows.count() if self._partitioning and self._count_first else 0
+
+    def _write(self, rows: DataFrame, order: Sequence[Column | str] = (), at_most: int | None = None) -> list[_Part]:
         """Write to a new subfolder. Partitions are gathered into files of even size, large ones into many.
 
-        ``at_most`` holds no fewer rows and is cheaper to count.
+        Knowing how many rows there are ``at_most`` spares counting them.
         """
         levels = list(self._partitioning)
-        count = (rows if at_most is None else at_most).count() if levels and self._count_first else 0
+        count = self._count(rows) if at_most is None else at_most
         # A task that is run again may add up its fractions in another order, so they mustn't decide where a row goes.
         exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
         rows = rows.withColumns(self._partitioning)

@@ -13,8 +13,10 @@ from gridfold.jobs import all_jobs
 from gridfold.operators import zonal
 from gridfold.operators.screening import screen_rows
 from gridfold.plans.sql import statements
+from gridfold.plans.zones import DEFAULT_STATE
 from gridfold.schemas import HISTORICAL
 from gridfold.sinks.outputs import Outputs
+from gridfold.sinks.table import Table
 from tests.support import assert_rows, box, duckdb_over, write_tables
 
 JOBS = all_jobs()
@@ -121,6 +123,39 @@ def test_many_upserted_rows_are_marked_in_bounded_tasks(session, tmp_path, monke
     assert most_rows_in_a_task(rows) < 2000
 
 
+def test_many_recomputed_rows_are_marked_in_bounded_tasks(session, tmp_path, monkeypatch):
+    data_dir, others = write_crowded_month(tmp_path)
+    outline = [[box(-1000, -1000, 1000, 1000)]]
+    write_tables(tmp_path, county_outlines=[(zone_id, "n", DEFAULT_STATE, outline) for zone_id in "12"])
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 200)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    rows = JOBS["county_series_refresh"](session, data_dir)
+    changes = {"1": (2.0, "recomputed"), "2": (None, "added")}
+    fresh = [("n", zone_id, "pr", date(1979, 1, 1), 3.0, *change) for zone_id, change in changes.items()]
+    assert_rows(rows, fresh + [(*row[1:], None, "kept") for row in others])
+    assert most_rows_in_a_task(rows) < 2000
+
+
+def test_a_large_shard_is_merged_in_bounded_tasks(session, out_dir, monkeypatch):
+    def rows(value, *ids):
+        return [("huc", "n", zone_id, "pr", date(2020, 1, 1), value) for zone_id in ids]
+
+    kept, fresh = rows(1.0, *map(str, range(6000))), rows(3.0, "old", "new", None)
+    stored = session.createDataFrame(kept + rows(2.0, "old", "old", None), HISTORICAL.schema)
+    tables = Outputs(session, out_dir).series(HISTORICAL).adopt(stored)
+    merged, write = [], Table._write
+
+    def count_and_write(table, frame, **options):
+        merged.append(most_rows_in_a_task(frame))
+        return write(table, frame, **options)
+
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    monkeypatch.setattr(Table, "_write", count_and_write)
+    tables.upsert(session.createDataFrame(fresh, HISTORICAL.schema))
+    assert_rows(tables.read(), kept + fresh)
+    assert max(merged) < 2000
+
+
 def test_large_csv_datasets_are_written_by_many_tasks(session, out_dir, monkeypatch):
     monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
     rows = session.range(6000).selectExpr("string(id) AS id")
